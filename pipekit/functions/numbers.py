@@ -15,8 +15,9 @@ _DOUBLE_BITS = 53
 
 
 def floor_div(value: ColumnOrName, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
-    return F.call_function("div", round_down(value, divisor), F.lit(divisor))
+    """Exact integer division by a positive divisor that rounds down, also below zero."""
+    value = as_column(value)
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("int")
 
 
 def round_down(value: ColumnOrName, step: int) -> Column:

@@ -38,6 +38,10 @@ class Versions:
         """Where a version is kept."""
         return f"{self._parent}/{number:010d}"
 
+    def latest(self) -> int | None:
+        """The number of the newest version, if there is one."""
+        return max(map(int, visible_names(self._spark, self._parent)), default=None)
+
     def write(self, number: int, write: Writer) -> None:
         """Store a version, unless it exists."""
         if exists(self._spark, self.folder(number)):

@@ -10,6 +10,7 @@ from pipekit.functions.columns import as_type
 from pipekit.functions.time import MICROS_PER_SECOND, epoch_micros
 from pipekit.sources.tables import TableAppender, create_table, literal_table
 from pipekit.sources.topics import is_kafka
+from pipekit.streaming.counters import observed_metrics
 from pipekit.streaming.run import StreamRun
 
 METRICS_SCHEMA = (
@@ -27,7 +28,7 @@ def read_measured_topic(run: StreamRun, address: str, schema: str, query: str, c
 
     ``backlog_messages`` counts the messages in files newer than those processed; for Kafka it is
     how far the slowest partition lags. ``freshness_seconds`` is the age of the batch's newest
-    message. ``counter_total`` is the run's total of the observed metric named ``counter``.
+    message. ``counter_total`` is the job's total of the observed metric named ``counter``.
     """
     spark = run.spark
     create_table(spark, table, as_type(METRICS_SCHEMA))
@@ -43,7 +44,7 @@ def read_measured_topic(run: StreamRun, address: str, schema: str, query: str, c
     def record(name: str, progress: StreamingQueryProgress) -> None:
         if name != query:
             return
-        observed = {k: v for metrics in progress.observedMetrics.values() for k, v in metrics.asDict().items()}
+        observed = observed_metrics(progress)
         started, newest = datetime.fromisoformat(progress.timestamp), observed.get("newest_message")
         row = (
             progress.batchId,

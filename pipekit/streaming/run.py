@@ -2,9 +2,11 @@
 
 from collections import Counter
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from enum import StrEnum
 from typing import NamedTuple, Self
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -12,8 +14,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pipekit.session import session_settings
 from pipekit.sources.storage import exists, make_folder, read_note, unique_name, write_note
 from pipekit.sources.topics import stream_lines, stream_topic
-
-LATE_ROWS_COUNTER = "late-rows-dropped"
+from pipekit.streaming.counters import QueryCounters
 
 _POLL_SECONDS = 5
 
@@ -47,7 +48,6 @@ class StreamRun:
 
     :param limits: source options that bound a micro-batch, such as ``maxBytesPerTrigger``.
     :param interval_seconds: the time between micro-batches while running until stopped.
-    :ivar counters: this run's totals of the integer metrics that its queries observe, by name.
     """
 
     def __init__(
@@ -59,12 +59,11 @@ class StreamRun:
         interval_seconds: int = 10,
     ):
         self.spark, self.checkpoint, self.until = spark, checkpoint, Until(until)
-        self.counters: Counter[str] = Counter()
         self._limits = dict(limits or {})
         self._interval_seconds = interval_seconds
         self._starters: dict[str, Callable[[], StreamingQuery]] = {}
         self._queries: dict[str, StreamingQuery] = {}
-        self._last_reported: dict[str, int] = {}
+        self._counters: dict[str, QueryCounters] = {}
         self._listeners: list[Callable[[str, StreamingQueryProgress], None]] = []
         self._end_folder = f"{checkpoint}/end-of-input"
 
@@ -90,6 +89,15 @@ class StreamRun:
                     self._wait()
         finally:
             self.stop()
+            self._report_progress()
+
+    @property
+    def counters(self) -> Counter[str]:
+        """The job's totals, over all its runs, of the integer metrics that its queries observe."""
+        totals = Counter()
+        for query in self._counters.values():
+            totals.update(query.totals)
+        return totals
 
     def read_topic(self, address: str, schema: str) -> DataFrame:
         """A topic as a stream, within this run's batch limits."""
@@ -135,6 +143,7 @@ class StreamRun:
             with session_settings(self.spark, settings or {}):
                 return writer.start()
 
+        self._counters[name] = QueryCounters(self.spark, f"{self.checkpoint}/counters/{name}")
         self._starters[name] = start_query
         self._queries[name] = start_query()
 
@@ -162,22 +171,17 @@ class StreamRun:
     def _wait(self) -> None:
         while True:
             active = [query for query in self._queries.values() if query.isActive]
-            for name, query in self._queries.items():
+            self._report_progress()
+            for query in self._queries.values():
                 if failure := query.exception():
                     raise failure
-                self._report_progress(name, query)
             if not active:
                 return
-            active[0].awaitTermination(_POLL_SECONDS)
-
-    def _report_progress(self, name: str, query: StreamingQuery) -> None:
-        for progress in query.recentProgress:
-            if "addBatch" not in progress.durationMs or progress.batchId <= self._last_reported.get(name, -1):
-                continue
-            self._last_reported[name] = progress.batchId
-            for metrics in progress.observedMetrics.values():
-                self.counters.update({k: v for k, v in metrics.asDict().items() if isinstance(v, int)})
-            for operator in progress.stateOperators:
-                self.counters[LATE_ROWS_COUNTER] += operator.numRowsDroppedByWatermark
-            for listener in self._listeners:
-                listener(name, progress)
+            with suppress(StreamingQueryException):
+                active[0].awaitTermination(_POLL_SECONDS)
+
+    def _report_progress(self) -> None:
+        for name, query in self._queries.items():
+            for progress in filter(self._counters[name].add, query.recentProgress):
+                for listener in self._listeners:
+                    listener(name, progress)

@@ -2,8 +2,10 @@
 
 import math
 import os
+import random
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from itertools import batched
 from pathlib import Path
 
 import duckdb
@@ -17,6 +19,7 @@ from pipekit.plans.tables import SCHEMAS, table_path
 from pipekit.session import build_session
 
 START = datetime(2025, 6, 13, 18)
+START_SECOND = 1_749_837_600
 
 
 def at(seconds: float) -> datetime:
@@ -48,7 +51,8 @@ def duckdb_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of every table."""
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        path = table_path(data_dir, name)
+        connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
     return connection
 
 
@@ -79,6 +83,37 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scattered_events(seed: int) -> list[tuple]:
+    """Rows of key, time and id, with a hot key, ties, copies, nulls and pauses of every length."""
+    draw, clock, events = random.Random(seed), 0, []
+    for number in range(400):
+        clock += draw.choice([0, 0, 0, 1, 1, 2, 5, 10])
+        event = (draw.choice(["hot"] * 6 + ["a", "a", "", None]), at(clock), 1_000 - number)
+        events += [event] * draw.choice([1] * 30 + [2, 25])
+    return [*events, ("hot", None, 0)]
+
+
+def sessions_by_hand(events: list[tuple], gap_seconds: int) -> list[list[tuple]]:
+    """Rows of key, time and id, as one list per session."""
+    sessions = []
+    for event in sorted(event for event in events if None not in event):
+        last = sessions[-1][-1] if sessions else None
+        if last and last[0] == event[0] and (event[1] - last[1]).total_seconds() < gap_seconds:
+            sessions[-1].append(event)
+        else:
+            sessions.append([event])
+    return sessions
+
+
+def panes_by_hand(events: list[tuple], size: int, gap_seconds: int) -> list[tuple]:
+    """Key, session start, index, completeness and ids of every pane."""
+    return [
+        (*session[0][:2], index, len(pane) == size, [event[2] for event in pane])
+        for session in sessions_by_hand(events, gap_seconds)
+        for index, pane in enumerate(batched(session, size))
+    ]
+
+
 class Feed:
     """A folder topic that a test publishes to, one file at a time."""
 
