@@ -11,10 +11,10 @@ from pipekit.analytics.rides import DROPOFF, has_status
 from pipekit.functions.geo import great_circle_km
 from pipekit.functions.numbers import is_finite
 from pipekit.functions.time import HOUR, window_start
+from pipekit.operators.joins import lookup_join
 from pipekit.operators.learning import fit_linear
 from pipekit.operators.ranking import top_n
 from pipekit.operators.routing import in_training_set, union_labelled
-from pipekit.operators.side_inputs import side_list
 from pipekit.sources.storage import materialize
 
 FARE_CURRENCY = "USD"
@@ -58,14 +58,14 @@ def hourly_revenue(points: DataFrame, rates: DataFrame) -> DataFrame:
     priced = points.where(has_status(DROPOFF) & fare.isNotNull() & passengers.isin(*DISCOUNTS))
     rides = priced.select("message_id", "event_timestamp", fare, passengers).distinct()
     hours = rides.groupBy(window_start("event_timestamp", HOUR).alias("hour_start")).agg(
+        F.max(F.lit(FARE_CURRENCY)).alias("currency"),
         F.count("*").alias("n_rides"),
         F.sum(fare).alias("gross"),
         F.sum(fare * discounts[passengers]).alias("net"),
     )
-    from_dollars = rates.where(F.col("currency") == FARE_CURRENCY).select("to_currency", "rate")
+    from_dollars = rates.where(F.col("currency") == FARE_CURRENCY)
     converted = ((F.col(name) * F.col("rate")).alias(name) for name in ("gross", "net"))
-    per_currency = hours.select("*", F.inline(side_list(from_dollars)))
-    return per_currency.select("hour_start", "to_currency", "n_rides", *converted)
+    return lookup_join(hours, from_dollars, ["currency"]).select("hour_start", "to_currency", "n_rides", *converted)
 
 
 def predict_fares(points: DataFrame, train_share: float = 0.9, seed: int = 0) -> DataFrame:

@@ -14,6 +14,7 @@ from pipekit.sources.schemas import compact_schema
 
 PERSON_FIELDS = "ssn:STRING:REQUIRED,firstname:STRING:REQUIRED,lastname:STRING"
 PERSON_SCHEMA = compact_schema(PERSON_FIELDS)
+EXPORT_LINE_SCHEMA = "file_id bigint, line_no bigint, file_format string, line_text string"
 
 
 def check_export_lines(lines: DataFrame, schema: T.StructType = PERSON_SCHEMA) -> DataFrame:
@@ -22,7 +23,8 @@ def check_export_lines(lines: DataFrame, schema: T.StructType = PERSON_SCHEMA) -
     A line is read as its ``file_format`` says. Lines of any other format are malformed.
     """
     text, file_format = F.col("line_text"), F.col("file_format")
-    record = F.when(file_format == "JSON", json_record(text, schema)).when(file_format == "CSV", csv_record(text, schema))
+    as_json, as_csv = json_record(text, schema), csv_record(text, schema)
+    record = F.when(file_format == "JSON", as_json).when(file_format == "CSV", as_csv)
     return check_records(lines, record, schema, keep=["file_id", "line_no", text.alias("payload")])
 
 

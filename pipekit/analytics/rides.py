@@ -12,6 +12,7 @@ from pipekit.functions.geo import great_circle_km, is_usable_position
 from pipekit.functions.records import json_record
 from pipekit.functions.time import HOUR, MINUTE, epoch_micros, seconds_between
 from pipekit.operators.ordered import with_preceding, with_previous
+from pipekit.operators.panes import PaneRule, session_panes
 from pipekit.operators.validation import accepted, check_records
 from pipekit.operators.windows import aggregate_sessions, count_open_intervals
 from pipekit.sources.schemas import compact_schema
@@ -19,7 +20,8 @@ from pipekit.sources.schemas import compact_schema
 PICKUP, ENROUTE, DROPOFF = "pickup", "enroute", "dropoff"
 SESSION_GAP_SECONDS = HOUR
 
-# A topic of typed points.
+# A topic of typed points, and the name under which SQL sees it.
+POINTS_VIEW = "ride_stream"
 POINT_SCHEMA = (
     "message_id bigint, event_timestamp timestamp_ntz, ride_id string, point_idx bigint, "
     "latitude double, longitude double, point_time string, meter_reading double, "
@@ -53,6 +55,25 @@ def ride_records(checked: DataFrame) -> DataFrame:
     return accepted(checked, "message_id", "publish_time").withColumnRenamed("timestamp", "point_time")
 
 
+def status_changes(checked: DataFrame) -> DataFrame:
+    """Replace each checked message's record by the fields that panes need, or by nulls if it is ``enroute``."""
+    change = F.when(is_status_change("record.ride_status"), F.col("record"))
+    fields = {"ride_id": change["ride_id"], "ride_status": change["ride_status"], "point_time": change["timestamp"]}
+    return checked.withColumns(fields).drop("record")
+
+
+def status_pane_rule(size: int, gap_seconds: float) -> PaneRule:
+    """Panes of a ride's ``status_changes``, in the order in which they were published."""
+    columns = ["message_id", "publish_time", "ride_status", "point_time"]
+    return PaneRule("ride_id", "publish_time", "message_id", columns, size, gap_seconds)
+
+
+def pair_archived_rides(messages: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
+    """The pairs of pick-up and drop-off that the streaming job would find in an archive of raw messages."""
+    changes = status_changes(check_ride_messages(messages))
+    return pair_endpoints(session_panes(changes, status_pane_rule(2, gap_seconds)))
+
+
 def pair_endpoints(panes: DataFrame) -> DataFrame:
     """For each complete pane, the ``point_time`` of its last ``pickup`` and its last ``dropoff``."""
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pipekit.jobs import records, rides, scores, sensors, words
+from pipekit.jobs import records, rides, scores, sensors, sql, words
 from pipekit.operators.tokenization import HmacTokenizer, Tokenizer
 from pipekit.plans.catalog import named_queries
 from pipekit.session import build_session
@@ -36,6 +36,7 @@ JOBS = (
     rides.store_ride_records,
     rides.store_ride_revenue,
     rides.count_points_per_window,
+    rides.load_discounts,
     rides.price_discounted_rides,
     rides.convert_fares_to_currencies,
     rides.convert_fares_at_window_rate,
@@ -44,6 +45,7 @@ JOBS = (
     rides.keep_ride_states,
     rides.relay_rides,
     rides.report_positions,
+    sql.run_statement,
     sensors.monitor_sensors,
     sensors.publish_bad_readings,
     sensors.alert_on_negative_pressure,
@@ -58,6 +60,7 @@ JOBS = (
     scores.read_leaderboard,
     records.convert_files,
     records.replay_dead_letters,
+    records.apply_delivery,
 )
 
 

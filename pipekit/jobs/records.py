@@ -8,21 +8,25 @@ folder like the input.
 import hashlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipekit.analytics.people import check_export_lines
+from pipekit.analytics.people import EXPORT_LINE_SCHEMA, check_export_lines
 from pipekit.functions.records import json_record
 from pipekit.operators.tokenization import BATCH_SIZE, TOKENIZER_FAILED, Tokenizer, tokenize
 from pipekit.operators.validation import accepted, check_records, rejected
+from pipekit.session import run_together
 from pipekit.sources.commits import append_files_once, append_once, write_once
-from pipekit.sources.files import known_format, load_files, write_files
+from pipekit.sources.files import TYPED_FORMATS, known_format, load_files, write_files
 from pipekit.sources.schemas import read_schema_file
 from pipekit.sources.storage import exists, qualified, staged
 from pipekit.sources.upserts import UpsertTable
 
-_PEOPLE_SCHEMA = "ssn_token string, firstname string, lastname string, file_id bigint, line_no bigint, n_versions bigint"
+_PEOPLE_SCHEMA = (
+    "ssn_token string, firstname string, lastname string, file_id bigint, line_no bigint, n_versions bigint"
+)
 
 
 def convert_files(
@@ -40,7 +44,12 @@ def convert_files(
     """Convert JSON, CSV, Avro or Parquet files under a schema, tokenizing them on request."""
     input_format, output_format = known_format(input_format), known_format(output_format)
     checked = load_files(spark, input_pattern, input_format, read_schema_file(spark, schema_file), csv_header)
-    deliver(checked, output, output_format, dead_letters, tokenizer, batch_size)
+    if tokenizer is None and input_format in TYPED_FORMATS:
+        # With nothing to parse or to call, reading twice is cheaper than storing the verdicts.
+        _refuse_existing(spark, output, dead_letters)
+        _write_outputs(checked, output, output_format, dead_letters)
+    else:
+        deliver(checked, output, output_format, dead_letters, tokenizer, batch_size)
 
 
 def load_documents(documents: DataFrame, schema_file: str, output: str, dead_letters: str) -> None:
@@ -63,12 +72,10 @@ def deliver(
 
     :param keep: origin columns that go into the output along with the record.
     """
-    for folder in (output, dead_letters):
-        if exists(checked.sparkSession, folder):
-            raise FileExistsError(folder)
+    output_format = known_format(output_format)
+    _refuse_existing(checked.sparkSession, output, dead_letters)
     with _settled(checked, tokenizer, batch_size, batch_by) as outcome:
-        rejected(outcome).write.parquet(dead_letters)
-        write_files(accepted(outcome, *keep), output, output_format)
+        _write_outputs(outcome, output, output_format, dead_letters, keep)
 
 
 def replay_dead_letters(
@@ -93,13 +100,23 @@ def replay_dead_letters(
 
     write_once(spark, f"{dead_letters}/_replay/outcome", retried.write.parquet)
     outcome = spark.read.schema(retried.schema).parquet(f"{dead_letters}/_replay/outcome")
-    change_id = "replay_" + hashlib.sha256(qualified(spark, dead_letters).encode()).hexdigest()
+    change_id = _change_id(spark, "replay", dead_letters)
     recovered = accepted(outcome, *keep)
     append_files_once(spark, output, change_id, lambda folder: write_files(recovered, folder, output_format))
     append_once(rejected(outcome), remaining, change_id)
 
 
-def upsert_people(lines: DataFrame, delivery_id: str, table_folder: str, dead_letters: str, tokenizer: Tokenizer) -> None:
+def apply_delivery(
+    spark: SparkSession, delivery: str, table_folder: str, dead_letters: str, tokenizer: Tokenizer
+) -> None:
+    """Merge a Parquet folder of export lines into the table of people, unless that was done before."""
+    lines = spark.read.schema(EXPORT_LINE_SCHEMA).parquet(delivery)
+    upsert_people(lines, _change_id(spark, "delivery", delivery), table_folder, dead_letters, tokenizer)
+
+
+def upsert_people(
+    lines: DataFrame, delivery_id: str, table_folder: str, dead_letters: str, tokenizer: Tokenizer
+) -> None:
     """Merge a delivery of export lines into the table of people, whose key is the tokenized ssn.
 
     The line with the largest ``file_id`` and ``line_no`` wins, in whatever order deliveries come.
@@ -125,6 +142,26 @@ def people_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, folder, _PEOPLE_SCHEMA, latest)
 
 
+def _change_id(spark: SparkSession, kind: str, folder: str) -> str:
+    return f"{kind}_{hashlib.sha256(qualified(spark, folder).encode()).hexdigest()}"
+
+
+def _refuse_existing(spark: SparkSession, *folders: str) -> None:
+    for folder in folders:
+        if exists(spark, folder):
+            raise FileExistsError(folder)
+
+
+def _write_outputs(
+    checked: DataFrame, output: str, output_format: str, dead_letters: str, keep: Sequence[str] = ()
+) -> None:
+    run_together(
+        checked.sparkSession,
+        partial(write_files, accepted(checked, *keep), output, output_format),
+        partial(write_files, rejected(checked), dead_letters, "PARQUET"),
+    )
+
+
 @contextmanager
 def _settled(
     checked: DataFrame, tokenizer: Tokenizer | None, batch_size: int = BATCH_SIZE, batch_by: Sequence[Column] = ()

@@ -10,16 +10,17 @@ from pipekit.analytics.payments import RATE_WINDOW_SECONDS, TICK_SCHEMA
 from pipekit.analytics.rides import (
     DROPOFF,
     POINT_SCHEMA,
+    POINTS_VIEW,
     SESSION_GAP_SECONDS,
     check_ride_messages,
     has_status,
-    is_status_change,
     pair_endpoints,
     ride_records,
+    status_changes,
+    status_pane_rule,
 )
 from pipekit.functions.time import MINUTE, from_epoch_seconds
 from pipekit.operators.joins import lookup_join
-from pipekit.operators.panes import PaneRule
 from pipekit.operators.ranking import latest_per_key
 from pipekit.operators.routing import union_labelled
 from pipekit.operators.validation import accepted, rejected
@@ -29,11 +30,10 @@ from pipekit.sources.topics import KEYED_MESSAGE_SCHEMA, MESSAGE_SCHEMA, topic_a
 from pipekit.sources.upserts import UpsertTable
 from pipekit.streaming.panes import start_panes
 from pipekit.streaming.run import Batch, Sink, StreamRun
+from pipekit.streaming.settings import NO_IDLE_BATCHES, few_state_stores
 from pipekit.streaming.sinks import fan_out, to_folder, to_table, to_topic, to_upsert_table
-from pipekit.streaming.windows import ALLOWED_DELAY, EAGER_SETTINGS, join_in_windows, window_totals
+from pipekit.streaming.windows import ALLOWED_DELAY, join_in_windows, window_totals
 
-# The name under which SQL sees the stream of typed points.
-POINTS_VIEW = "ride_stream"
 REVENUE_SCHEMA = "period_start:TIMESTAMP,total_cost:FLOAT,total_rides:INTEGER"
 DISCOUNT_SCHEMA = "passenger:INTEGER,discount:FLOAT"
 # What a dollar buys, unless a job is given other rates.
@@ -57,7 +57,8 @@ def store_ride_revenue(
     totals = {"total_cost": F.sum("meter_reading"), "total_rides": F.count("*")}
     dropoffs = _dropoffs(run, subscription)
     minutes = window_totals(run, dropoffs, "event_timestamp", window_seconds, [], totals, allowed_delay)
-    run.start("revenue", minutes.withColumnRenamed("window_start", "period_start"), to_table(run.spark, table))
+    revenue = minutes.withColumnRenamed("window_start", "period_start")
+    run.start("revenue", revenue, to_table(run.spark, table), settings=few_state_stores(run.spark))
 
 
 def count_points_per_window(
@@ -74,7 +75,16 @@ def count_points_per_window(
     """
     points, count = run.read_topic(subscription, POINT_SCHEMA), {"n_points": F.count("*")}
     counts = window_totals(run, points, "event_timestamp", window_seconds, [], count, allowed_delay)
-    run.start("counts", counts, to_folder(run.spark, output))
+    run.store("counts", counts, output, settings=few_state_stores(run.spark))
+
+
+def load_discounts(spark: SparkSession, discount_table: str) -> None:
+    """Fill a missing or empty table with the standard discounts. A filled table stays as it is."""
+    schema = compact_schema(DISCOUNT_SCHEMA)
+    create_table(spark, discount_table, schema)
+    if spark.table(discount_table).isEmpty():
+        standard = literal_table(spark, DISCOUNTS.items(), schema).coalesce(1)
+        TableAppender(spark, discount_table).append(standard, "standard_discounts")
 
 
 def price_discounted_rides(run: StreamRun, subscription: str, discount_table: str, output: str) -> None:
@@ -83,17 +93,12 @@ def price_discounted_rides(run: StreamRun, subscription: str, discount_table: st
     A missing or empty table is filled with the standard discounts. Rides whose number of passengers
     is not in the table give no row.
     """
-    spark, schema = run.spark, compact_schema(DISCOUNT_SCHEMA)
-    create_table(spark, discount_table, schema)
-    if spark.table(discount_table).isEmpty():
-        standard = literal_table(spark, DISCOUNTS.items(), schema).coalesce(1)
-        TableAppender(spark, discount_table).append(standard, "standard_discounts")
-
-    discounts = spark.table(discount_table).withColumnRenamed("passenger", "passenger_count")
+    load_discounts(run.spark, discount_table)
+    discounts = run.spark.table(discount_table).withColumnRenamed("passenger", "passenger_count")
     fares = _dropoffs(run, subscription).select("ride_id", "passenger_count", "meter_reading")
     discounted = (F.col("meter_reading") * F.col("discount")).alias("meter_after_discount")
     priced = lookup_join(fares, discounts, ["passenger_count"]).select(*fares.columns, discounted, "discount")
-    run.start("prices", priced, to_folder(spark, output))
+    run.store("prices", priced, output)
 
 
 def convert_fares_at_window_rate(
@@ -111,7 +116,7 @@ def convert_fares_at_window_rate(
     joined = join_in_windows(fares, "event_timestamp", ticks, tick_time, window_seconds, allowed_delay)
     in_euros = (F.col("meter_reading") * F.col("rate")).alias("fare_eur")
     converted = joined.select("message_id", "window_start", "meter_reading", "rate", in_euros)
-    run.start("fares", converted, to_folder(run.spark, output), settings=EAGER_SETTINGS)
+    run.store("fares", converted, output, settings=NO_IDLE_BATCHES)
 
 
 def keep_ride_states(run: StreamRun, subscription: str, table_folder: str) -> None:
@@ -188,7 +193,7 @@ def emit_ride_panes(
     folder = to_folder(run.spark, output)
 
     def store(panes: Batch) -> None:
-        folder(panes._replace(rows=panes.rows.withColumn("fired_in", F.lit(panes.number).cast("bigint"))))
+        folder(panes.with_rows(panes.rows.withColumn("fired_in", F.lit(panes.number).cast("bigint"))))
 
     _start_ride_panes(run, subscription, store, dead_letters, pane_size, gap_seconds, allowed_delay)
 
@@ -227,22 +232,18 @@ def _dropoffs(run: StreamRun, subscription: str) -> DataFrame:
 
 
 def _start_ride_panes(
-    run: StreamRun, subscription: str, sink: Sink, dead_letters: str, size: int, gap_seconds: float, allowed_delay: float
+    run: StreamRun,
+    subscription: str,
+    sink: Sink,
+    dead_letters: str,
+    size: int,
+    gap_seconds: float,
+    allowed_delay: float,
 ) -> None:
-    checked = check_ride_messages(run.read_topic(subscription, MESSAGE_SCHEMA))
-    changes = checked.withColumns(
-        {
-            "ride_id": F.when(is_status_change("record.ride_status"), F.col("record.ride_id")),
-            "ride_status": F.col("record.ride_status"),
-            "point_time": F.col("record.timestamp"),
-        }
-    )
-    set_aside = to_folder(run.spark, dead_letters)
-
-    def write(batch: Batch, panes: DataFrame) -> None:
-        set_aside(batch._replace(rows=rejected(batch.rows).select(*checked.columns)))
-        sink(batch._replace(rows=panes))
-
-    columns = ["message_id", "publish_time", "ride_status", "point_time"]
-    rule = PaneRule("ride_id", "publish_time", "message_id", columns, size, gap_seconds)
-    start_panes(run, "panes", changes, rule, allowed_delay, write)
+    messages, letters = run.read_topic(subscription, MESSAGE_SCHEMA), to_folder(run.spark, dead_letters)
+
+    def set_aside(batch: Batch) -> None:
+        letters(batch.with_rows(rejected(batch.rows).select(*messages.columns, "reason", "error_message")))
+
+    changes = status_changes(check_ride_messages(messages))
+    start_panes(run, "panes", changes, status_pane_rule(size, gap_seconds), allowed_delay, sink, set_aside)

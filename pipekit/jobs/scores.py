@@ -12,8 +12,9 @@ from pipekit.sources.storage import cached
 from pipekit.sources.upserts import UpsertTable
 from pipekit.streaming.panes import start_panes
 from pipekit.streaming.run import Batch, StreamRun
+from pipekit.streaming.settings import LOCAL_SESSION_MERGE
 from pipekit.streaming.sinks import to_folder
-from pipekit.streaming.windows import SESSION_SETTINGS, session_totals
+from pipekit.streaming.windows import session_totals
 
 # Games upload scores up to two hours after the fact.
 UPLOAD_DELAY = 2.0 * HOUR
@@ -25,13 +26,17 @@ _BOARDS_SCHEMA = (
 
 
 def total_player_sessions(
-    run: StreamRun, subscription: str, output: str, gap_seconds: float = HOUR, allowed_delay: float | None = UPLOAD_DELAY
+    run: StreamRun,
+    subscription: str,
+    output: str,
+    gap_seconds: float = HOUR,
+    allowed_delay: float | None = UPLOAD_DELAY,
 ) -> None:
     """Total each player's scores per playing session, once the session has closed."""
     scores = run.read_topic(subscription, SCORE_SCHEMA).where(F.isnotnull("player"))
     totals = {"n_rows": F.count("*"), "total_score": F.sum("score")}
     sessions = session_totals(run, scores, scored_at(), gap_seconds, ["player"], totals, allowed_delay)
-    run.start("sessions", sessions, to_folder(run.spark, output), settings=SESSION_SETTINGS)
+    run.store("sessions", sessions, output, settings=LOCAL_SESSION_MERGE)
 
 
 def subtotal_score_panes(
@@ -46,8 +51,8 @@ def subtotal_score_panes(
     scores = run.read_topic(subscription, SCORE_SCHEMA).withColumn("scored_at", scored_at())
     folder = to_folder(run.spark, output)
 
-    def write(batch: Batch, panes: DataFrame) -> None:
-        folder(batch._replace(rows=pane_subtotals(panes)))
+    def write(panes: Batch) -> None:
+        folder(panes.with_rows(pane_subtotals(panes.rows)))
 
     start_panes(run, "panes", scores, pane_rule(pane_size, gap_seconds), allowed_delay, write)
 

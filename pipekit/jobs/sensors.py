@@ -17,13 +17,21 @@ from pipekit.analytics.sensors import (
     with_counters,
 )
 from pipekit.functions.numbers import floor_div
-from pipekit.functions.time import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, from_instant, iso_text, processing_time
+from pipekit.functions.time import (
+    MICROS_PER_SECOND,
+    epoch_micros,
+    from_epoch_micros,
+    from_instant,
+    iso_text,
+    processing_time,
+)
 from pipekit.sources.storage import unique_name
 from pipekit.sources.topics import publish
 from pipekit.streaming.metrics import read_measured_topic
 from pipekit.streaming.run import StreamRun
+from pipekit.streaming.settings import NO_IDLE_BATCHES
 from pipekit.streaming.sinks import fan_out, to_folder, to_table, to_topic
-from pipekit.streaming.windows import ALLOWED_DELAY, EAGER_SETTINGS, first_deliveries, window_totals
+from pipekit.streaming.windows import ALLOWED_DELAY, first_deliveries, window_totals
 
 WINDOW_SECONDS = 10
 # The columns that the monitoring job can fill. Its table may leave some out.
@@ -81,13 +89,13 @@ def publish_bad_readings(run: StreamRun, subscription: str, error_topic: str, th
 def alert_on_negative_pressure(run: StreamRun, subscription: str, output: str) -> None:
     """Write a warning, naming value and factory, for every negative reading as it arrives."""
     parsed = parse_lines(run.read_topic(subscription, MESSAGE_SCHEMA))
-    run.start("alerts", negative_alerts(parsed), to_folder(run.spark, output))
+    run.store("alerts", negative_alerts(parsed), output)
 
 
 def sort_readings(run: StreamRun, subscription: str, output: str, threshold: float = LOW_PRESSURE) -> None:
     """Store every message under ``route=good``, ``bad`` or ``rejected``, counting them on the way."""
     parsed = parse_lines(run.read_topic(subscription, MESSAGE_SCHEMA), threshold)
-    run.start("readings", with_counters(parsed), to_folder(run.spark, output, "route"))
+    run.store("readings", with_counters(parsed), output, partition_by=["route"])
 
 
 def sort_archive(
@@ -103,7 +111,11 @@ def sort_archive(
 
 
 def drop_redeliveries(
-    run: StreamRun, subscription: str, output_topic: str, schema: str = MESSAGE_SCHEMA, allowed_delay: float | None = None
+    run: StreamRun,
+    subscription: str,
+    output_topic: str,
+    schema: str = MESSAGE_SCHEMA,
+    allowed_delay: float | None = None,
 ) -> None:
     """Copy an at-least-once topic into one that holds every message exactly once.
 
@@ -111,7 +123,7 @@ def drop_redeliveries(
         price of dropping any message that is delivered later still.
     """
     unique = first_deliveries(run.read_topic(subscription, schema), "message_id", "publish_time", allowed_delay)
-    run.start("unique", unique, to_topic(run.spark, output_topic), settings=EAGER_SETTINGS)
+    run.start("unique", unique, to_topic(run.spark, output_topic), settings=NO_IDLE_BATCHES)
 
 
 def publish_readings_in_bulk(spark: SparkSession, topic: str, per_second: int, n_readings: int, seed: int = 0) -> None:

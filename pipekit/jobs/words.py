@@ -8,13 +8,14 @@ from pipekit.functions.text import label_count, words
 from pipekit.functions.time import MINUTE
 from pipekit.sources.files import read_lines
 from pipekit.sources.shards import DEFAULT_HEADER, write_shards
-from pipekit.sources.topics import MESSAGE_SCHEMA
+from pipekit.sources.topics import MESSAGE_SCHEMA, stream_topic
 from pipekit.sources.upserts import UpsertTable
 from pipekit.streaming.frequent import track_frequent_items
 from pipekit.streaming.run import Batch, StreamRun
-from pipekit.streaming.sinks import to_folder
 from pipekit.streaming.windows import ALLOWED_DELAY, window_totals
 
+PACKED_LINES_SCHEMA = "file_id bigint, line_text string"
+
 
 def count_words_in_files(spark: SparkSession, input_pattern: str) -> DataFrame:
     """Count how often each word occurs in the text files that match a pattern."""
@@ -32,16 +33,24 @@ def write_word_report(
     return write_shards(report, output_prefix, header=header, n_shards=n_shards)
 
 
-def update_word_counts(run: StreamRun, input_pattern: str, table_folder: str) -> None:
-    """Merge the word counts of text files that are new since the last run into a stored table."""
+def update_word_counts(run: StreamRun, input_pattern: str, table_folder: str, packed: bool = False) -> None:
+    """Merge the word counts of text files that are new since the last run into a stored table.
+
+    :param packed: the input is Parquet that holds many text files as rows of ``file_id`` and
+        ``line_text``. All lines of a text file must appear together, as in one delivered folder.
+    """
     table = word_count_table(run.spark, table_folder)
 
     def merge_counts(batch: Batch) -> None:
-        found = batch.rows.select("file", F.explode(words("line_text")).alias("word"))
-        per_file = found.groupBy("word", "file").agg(F.count("*").alias("occurrences"))
+        found = batch.rows.select("file_id", F.explode(words("line_text")).alias("word"))
+        per_file = found.groupBy("word", "file_id").agg(F.count("*").alias("occurrences"))
         table.upsert(per_file.select("word", "occurrences", F.lit(1).alias("n_files")), batch.change_id)
 
-    lines = run.read_lines(input_pattern).select(F.xxhash64("source_file").alias("file"), "line_text")
+    if packed:
+        # A limit could end a micro-batch in the middle of a text file, which would then count as two.
+        lines = stream_topic(run.spark, input_pattern, PACKED_LINES_SCHEMA, limits={})
+    else:
+        lines = run.read_lines(input_pattern).select(F.unhex(F.md5("source_file")).alias("file_id"), "line_text")
     run.start("counts", lines, merge_counts)
 
 
@@ -67,9 +76,9 @@ def count_words_per_window(
     found = decoded.select("publish_time", F.explode(words("message_text")).alias("word"))
     occurrences = {"occurrences": F.count("*")}
     counts = window_totals(run, found, "publish_time", window_seconds, ["word"], occurrences, allowed_delay)
-    run.start("counts", counts, to_folder(run.spark, output))
+    run.store("counts", counts, output)
     undecodable = decoded.where("NOT is_valid").drop("message_text", "is_valid")
-    run.start("undecodable", undecodable, to_folder(run.spark, dead_letters))
+    run.store("undecodable", undecodable, dead_letters)
 
 
 def track_frequent_words(run: StreamRun, subscription: str, output: str, error: float = 0.001) -> None:

@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pipekit.functions.columns import ColumnOrName, as_column, bind
@@ -20,16 +20,21 @@ ROWS_PER_SLICE = 20_000
 SLICE = "_slice"
 
 _SLICES_PER_TASK = 4
+_FEWEST_SAMPLED = 256
 _CARRIED = "_carried"
 
 Merge = Callable[[Column], Column]
 
 
 class Slicing(NamedTuple):
-    """A row's slice ``number``, which rises along its key's order, and whether its key ``is_cut``."""
+    """Where hot keys are cut."""
 
     number: Column
+    """A row's slice, which rises along its key's order."""
     is_cut: Column
+    """Whether a row's key has several slices."""
+    has_ties: bool
+    """Whether many rows share one place in the order, so that no cut can come between them."""
 
 
 def slice_hot_keys(
@@ -37,8 +42,10 @@ def slice_hot_keys(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     rows_per_slice: int = ROWS_PER_SLICE,
-) -> Slicing:
-    """Choose where to cut. Scans ``rows`` once and fetches a few cut points per shuffle partition.
+) -> Slicing | None:
+    """Choose where to cut, or return None if no key is hot.
+
+    Scans the key and order columns once, and fetches a few cut points per shuffle partition.
 
     :param order: integer columns, ascending with nulls first.
     :param rows_per_slice: the smallest average slice worth making.
@@ -46,17 +53,17 @@ def slice_hot_keys(
     parts = [F.xxhash64(F.lit(0), *keys), *(as_column(column).cast("bigint") for column in order)]
     position = F.struct(*(part.alias(f"part_{n}") for n, part in enumerate(parts)))
     drawn = rows.sample(1 / rows_per_slice, 0).select(position.alias("position"), F.rand(1).alias("draw"))
-    bounded = drawn.orderBy("draw").limit(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
-    sample = bounded.agg(F.sort_array(F.collect_set("position"))).first()[0]
+    most_sampled = max(_FEWEST_SAMPLED, _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    sample = drawn.orderBy("draw").limit(most_sampled).agg(F.sort_array(F.collect_list("position"))).first()[0]
 
     hot_keys = {key for key, hits in Counter(point[0] for point in sample).items() if hits > 1}
+    if not hot_keys:
+        return None
     cuts = [point.asDict() for point in sample if point[0] in hot_keys]
-    if not cuts:
-        return Slicing(F.lit(0), F.lit(False))
-    is_cut = parts[0].isin(hot_keys)
     cut_points = F.from_json(F.lit(json.dumps(cuts)), f"array<{drawn.dtypes[0][1]}>")
     number = bind(position, lambda here: _count_below(cut_points, len(cuts), here))
-    return Slicing(F.when(is_cut, number).otherwise(0), is_cut)
+    is_cut = parts[0].isin(hot_keys)
+    return Slicing(F.when(is_cut, number).otherwise(0), is_cut, has_ties=len(set(sample)) < len(sample))
 
 
 def with_preceding(
@@ -68,31 +75,28 @@ def with_preceding(
 ) -> DataFrame:
     """Give each distinct row aggregates over all rows of its key that come before it.
 
-    Repeated rows are kept once. The aggregates are null for a key's first row.
+    Repeated rows are kept once. The aggregates are null for a key's first row. Rows are shuffled
+    once, unless some row has so many copies that they must be merged beforehand.
 
     :param order: non-null integer columns that tell a key's distinct rows apart. A single column
         may have ties; tied rows do not see each other.
     :param aggregates: a name for each pair of ``F.sum``, ``F.min`` or ``F.max`` and its input.
     """
     slicing = slice_hot_keys(rows, keys, order, rows_per_slice)
-    sliced = rows.distinct().withColumn(SLICE, slicing.number)
-
-    totals = (merge(value).alias(name) for name, (merge, value) in aggregates.items())
-    slice_totals = sliced.where(slicing.is_cut).groupBy(*keys, SLICE).agg(*totals)
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = slice_totals.withColumns(
-        {name: merge(F.col(name)).over(earlier_slices) for name, (merge, _) in aggregates.items()}
-    ).withColumn(_CARRIED, F.lit(True))
-
+    if slicing is None:
+        earlier = _earlier_rows(keys, order)
+        distinct = (rows.repartition(*keys) if keys else rows).distinct()
+        return distinct.withColumns({name: merge(value).over(earlier) for name, (merge, value) in aggregates.items()})
+
+    sliced = (rows.distinct() if slicing.has_ties else rows).withColumn(SLICE, slicing.number)
+    carried = _earlier_slices(sliced.where(slicing.is_cut), keys, aggregates).withColumn(_CARRIED, F.lit(True))
+    headed = sliced.unionByName(carried, allowMissingColumns=True).repartition(*keys, SLICE).distinct()
     # A carried row has nulls for the order, which puts it first.
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    frame = in_slice.rangeBetween if len(order) == 1 else in_slice.rowsBetween
-    earlier_rows = frame(Window.unboundedPreceding, -1)
+    earlier = _earlier_rows([*keys, SLICE], order)
     results = {
-        name: merge(F.when(F.col(_CARRIED), F.col(name)).otherwise(value)).over(earlier_rows)
+        name: merge(F.when(F.col(_CARRIED), F.col(name)).otherwise(value)).over(earlier)
         for name, (merge, value) in aggregates.items()
     }
-    headed = sliced.unionByName(carried, allowMissingColumns=True).repartition(*keys, SLICE)
     return headed.withColumns(results).where(F.isnull(_CARRIED)).drop(SLICE, _CARRIED)
 
 
@@ -108,6 +112,23 @@ def with_previous(
     return with_preceding(rows, keys, order, {"previous": (F.max, entry)}, rows_per_slice)
 
 
+def _earlier_rows(partition: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    ordered = Window.partitionBy(*partition).orderBy(*order)
+    frame = ordered.rangeBetween if len(order) == 1 else ordered.rowsBetween
+    return frame(Window.unboundedPreceding, -1)
+
+
+def _earlier_slices(
+    sliced: DataFrame, keys: Sequence[str], aggregates: Mapping[str, tuple[Merge, Column]]
+) -> DataFrame:
+    """One row per slice with the aggregates over all slices of its key that come before it."""
+    copies_matter = any(merge not in (F.min, F.max) for merge, _ in aggregates.values())
+    slices = (sliced.distinct() if copies_matter else sliced).groupBy(*keys, SLICE)
+    totals = slices.agg(*(merge(value).alias(name) for name, (merge, value) in aggregates.items()))
+    earlier = _earlier_rows(keys, [SLICE])
+    return totals.withColumns({name: merge(F.col(name)).over(earlier) for name, (merge, _) in aggregates.items()})
+
+
 def _count_below(ascending: Column, length: int, value: Column) -> Column:
     """How many items of a sorted array are smaller than ``value``, by binary search."""
     steps = [2**power for power in reversed(range(length.bit_length()))]

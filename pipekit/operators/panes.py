@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pipekit.functions.numbers import floor_div
 from pipekit.functions.time import duration_micros, epoch_micros, from_epoch_micros
-from pipekit.operators.ordered import ROWS_PER_SLICE, SLICE, slice_hot_keys
+from pipekit.operators.ordered import ROWS_PER_SLICE, SLICE, Slicing, slice_hot_keys
 from pipekit.sources.storage import materialize
 
 _ORDER = ["at", "seq", "copy"]
@@ -57,38 +57,41 @@ def session_panes(rows: DataFrame, rule: PaneRule) -> DataFrame:
     A pane has the key, ``session_start``, its ``pane_index`` within the session, its ``rows`` in
     order, and ``complete``, which is false for the remainder at the end of a session.
     """
-    return as_panes(group_entries(materialize(as_entries(rows, rule)), rule), rule)
+    entries = materialize(as_entries(rows, rule))
+    return as_panes(group_entries(entries, rule, slice_entries(entries, rule)), rule)
 
 
 def as_entries(rows: DataFrame, rule: PaneRule) -> DataFrame:
     """One entry per row. The partition number lets even identical rows fall into different slices."""
-    return rows.where(F.isnotnull(rule.key) & F.isnotnull(rule.time)).select(
+    items = rows.where(F.isnotnull(rule.key) & F.isnotnull(rule.time)).select(
         F.col(rule.key).alias("key"),
         epoch_micros(rule.time).alias("at"),
         F.col(rule.tiebreak).cast("bigint").alias("seq"),
         F.spark_partition_id().alias("copy"),
         F.struct(*rule.columns).alias("item"),
-    ).transform(as_single_rows)
+    )
+    return _as_single_rows(items)
 
 
-def as_single_rows(items: DataFrame) -> DataFrame:
-    """Complete entries that each stand for one row."""
-    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    return items.withColumns({"last": F.col("at"), "n_rows": one, "n_fired": none})
+def slice_entries(entries: DataFrame, rule: PaneRule) -> Slicing | None:
+    """Where to cut the hot keys of stored or cached entries, if there are any."""
+    return slice_hot_keys(entries, ["key"], _ORDER, rule.rows_per_slice)
 
 
-def group_entries(entries: DataFrame, rule: PaneRule) -> DataFrame:
-    """Gather stored or cached entries into groups of at most ``rule.size`` rows.
+def group_entries(entries: DataFrame, rule: PaneRule, slicing: Slicing | None) -> DataFrame:
+    """Gather entries into groups of at most ``rule.size`` rows.
 
     A group has ``key``, ``session_start``, ``pane_index``, ``last``, ``n_fired`` and ``members``.
     Entries that are no rows form one more group per session, without members.
     """
-    slicing = slice_hot_keys(entries, ["key"], _ORDER, rule.rows_per_slice)
-    sliced = entries.withColumn(SLICE, slicing.number)
-    carried = _earlier_slices(sliced.where(slicing.is_cut), rule).withColumn("carried", F.lit(True))
-    in_slice = Window.partitionBy("key", SLICE).orderBy(F.desc("carried"), *_ORDER)
-    headed = sliced.unionByName(carried, allowMissingColumns=True)
-    counted = _accumulate_sessions(headed, in_slice, rule).where(F.isnull("carried"))
+    if slicing is None:
+        counted = _accumulate_sessions(entries, Window.partitionBy("key").orderBy(*_ORDER), rule)
+    else:
+        sliced = entries.withColumn(SLICE, slicing.number)
+        carried = _earlier_slices(sliced.where(slicing.is_cut), rule).withColumn("carried", F.lit(True))
+        headed = sliced.unionByName(carried, allowMissingColumns=True)
+        in_slice = Window.partitionBy("key", SLICE).orderBy(F.desc("carried"), *_ORDER)
+        counted = _accumulate_sessions(headed, in_slice, rule).where(F.isnull("carried"))
 
     is_row = F.isnotnull("item")
     number = F.when(is_row, floor_div(F.col("n_rows") - 1, rule.size))
@@ -116,6 +119,30 @@ def is_full(rule: PaneRule) -> Column:
     return F.size("members") == rule.size
 
 
+def session_remainders(groups: DataFrame, rule: PaneRule) -> DataFrame:
+    """One group per session, whose members are the rows that are left once its full panes have fired."""
+    fires = is_full(rule)
+    sessions = groups.groupBy("key", "session_start").agg(
+        F.max("last").alias("last"),
+        (F.max("n_fired") + F.count_if(fires)).alias("n_fired"),
+        F.first(F.when(~fires & (F.size("members") > 0), F.col("members")), ignorenulls=True).alias("members"),
+    )
+    return sessions.withColumn("pane_index", F.col("n_fired"))
+
+
+def reopen_sessions(folder: str, like: DataFrame) -> DataFrame:
+    """Read stored session remainders as entries ``like`` the given ones: one per session and waiting row."""
+    members = F.array(F.struct(*_ORDER, "item")).alias("members")
+    schema = like.select("key", F.col("at").alias("session_start"), "last", "n_fired", members).schema
+    sessions = like.sparkSession.read.schema(schema).parquet(folder)
+    extents = sessions.selectExpr("key", "session_start AS at", "last", "0L AS n_rows", "n_fired")
+    return _as_single_rows(sessions.select("key", F.inline("members"))).unionByName(extents, allowMissingColumns=True)
+
+
+def _as_single_rows(items: DataFrame) -> DataFrame:
+    return items.selectExpr("*", "at AS last", "1L AS n_rows", "0L AS n_fired")
+
+
 def _accumulate_sessions(entries: DataFrame, order: WindowSpec, rule: PaneRule) -> DataFrame:
     """Add ``session_start``, and turn ``last`` and the counts into totals for the session so far."""
     before = order.rowsBetween(Window.unboundedPreceding, -1)

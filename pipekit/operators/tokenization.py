@@ -8,21 +8,23 @@ import hmac
 import traceback
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, groupby
+from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pipekit.operators.user_code import OUTPUT_BATCH_ROWS
-
 Tokenizer = Callable[[dict], dict]
 
 BATCH_SIZE = 100
 TOKENIZER_FAILED = "tokenizer_failed"
 
+_BATCH = "_batch"
+_VERDICT = ("reason", "error_message", "stacktrace")
+
 
 @dataclass(frozen=True)
 class HmacTokenizer:
@@ -69,46 +71,62 @@ def tokenize(
     schema = checked.schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
     if batch_by:
-        labelled = checked.withColumn("_batch", F.struct(*batch_by))
-        checked = labelled.repartition("_batch").sortWithinPartitions("_batch")
-
-    def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        record_type = arrow_schema.field("record").type
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, group in groupby(rows, key=lambda row: row.get("_batch")):
-            pending = []
-            for row in group:
-                if row["reason"] is not None:
-                    yield row
-                    continue
-                pending.append(row)
-                if len(pending) == batch_size:
-                    yield from _call(tokenizer, pending, record_type)
-                    pending = []
-            if pending:
-                yield from _call(tokenizer, pending, record_type)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(outcomes(batches), OUTPUT_BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+        checked = checked.withColumn(_BATCH, F.struct(*batch_by)).repartition(_BATCH).sortWithinPartitions(_BATCH)
 
-    return checked.mapInArrow(run, schema)
+    def run(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _tokenize_partition(bundles, tokenizer, batch_size):
+            yield rows.select(arrow_schema.names).cast(arrow_schema)
 
-
-def _call(tokenizer: Tokenizer, rows: list[dict], record_type: pa.StructType) -> list[dict]:
-    try:
-        records = tokenizer({"data": [dict(row["record"]) for row in rows]})["data"]
-        _check_reply(records, len(rows), record_type)
-    except Exception as error:
-        verdict = {"reason": TOKENIZER_FAILED, "error_message": str(error), "stacktrace": traceback.format_exc()}
-        return [row | verdict for row in rows]
-    return [row | {"record": record} for row, record in zip(rows, records)]
+    return checked.mapInArrow(run, schema)
 
 
-def _check_reply(records: list[dict], n_sent: int, record_type: pa.StructType) -> None:
+def _tokenize_partition(
+    bundles: Iterator[pa.RecordBatch], tokenizer: Tokenizer, batch_size: int
+) -> Iterator[pa.RecordBatch]:
+    """The last batch of each bundle waits, because the next bundle may hold more of its rows."""
+    waiting = []
+    for bundle in bundles:
+        yield bundle.filter(pc.is_valid(bundle["reason"]))
+        rows = pa.concat_batches([*waiting, bundle.filter(pc.is_null(bundle["reason"]))])
+        ready = _batch_lengths(rows, batch_size)[:-1]
+        if ready:
+            yield _send(rows[: sum(ready)], ready, tokenizer)
+        waiting = [rows[sum(ready) :]] if len(rows) else []
+    for rows in waiting:
+        yield _send(rows, [len(rows)], tokenizer)
+
+
+def _batch_lengths(rows: pa.RecordBatch, batch_size: int) -> list[int]:
+    runs = [len(rows)]
+    if _BATCH in rows.column_names:
+        labels = zip(*(part.to_pylist() for part in rows[_BATCH].flatten()))
+        runs = [len(list(run)) for _, run in groupby(labels)]
+    return [min(batch_size, run - taken) for run in runs for taken in range(0, run, batch_size)]
+
+
+def _send(rows: pa.RecordBatch, lengths: list[int], tokenizer: Tokenizer) -> pa.RecordBatch:
+    """Tokenize consecutive batches of the given lengths. Only the records become Python objects."""
+    plain = rows["record"]
+    names = plain.type.names
+    records = [dict(zip(names, values)) for values in zip(*(column.to_pylist() for column in plain.flatten()))]
+    answers, verdicts, start = [], [], 0
+    for length in lengths:
+        batch = slice(start, start + length)
+        try:
+            answers.append(_checked_reply(tokenizer({"data": records[batch]})["data"], length, plain.type))
+            verdicts += [(None, None, None)] * length
+        except Exception as error:
+            answers.append(plain[batch])
+            verdicts += [(TOKENIZER_FAILED, str(error), traceback.format_exc())] * length
+        start += length
+    changed = {name: pa.array(values, pa.string()) for name, values in zip(_VERDICT, zip(*verdicts))}
+    return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | changed | {"record": pa.concat_arrays(answers)})
+
+
+def _checked_reply(records: list[dict], n_sent: int, record_type: pa.StructType) -> pa.StructArray:
     if len(records) != n_sent:
         raise ValueError(f"The tokenizer answered {n_sent} records with {len(records)}")
     names = set(record_type.names)
     if not all(names <= record.keys() for record in records):
         raise ValueError("The tokenizer's reply lacks fields")
-    pa.array(records, record_type)
+    return pa.array(records, record_type)

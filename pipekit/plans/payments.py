@@ -1,11 +1,14 @@
 """Queries on payments and exchange rates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipekit.analytics.payments import convert_at_window_rate, convert_to_all, convert_to_targets
 from pipekit.operators.routing import split_train_test, union_labelled
 from pipekit.plans.tables import Workspace, read_table
+from pipekit.session import run_together
 from pipekit.sources.files import FORMATS, read_files, write_files
 from pipekit.sources.schemas import compact_schema
 
@@ -66,9 +69,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_four_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments as read back from their JSON, CSV, Avro and Parquet exports."""
-    work, payments = Workspace(spark, "export"), read_table(spark, data_dir, "payments")
-    for file_format in FORMATS:
-        write_files(payments.select(*_EXPORT_SCHEMA.names), work.path(file_format), file_format)
+    work, payments = Workspace(spark, "export"), read_table(spark, data_dir, "payments").select(*_EXPORT_SCHEMA.names)
+    run_together(spark, *(partial(write_files, payments, work.path(name), name) for name in FORMATS))
     exports = {name: read_files(spark, work.path(name), name, _EXPORT_SCHEMA) for name in FORMATS}
     return union_labelled(exports, "file_format")
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipekit.analytics.rides import pair_archived_rides
 from pipekit.jobs import rides
+from pipekit.jobs.sql import run_statement
 from pipekit.plans.rides import DISCOUNT_SQL, LENIENT_RIDE_RECORDS_SQL, RIDE_RECORDS_SQL
-from pipekit.plans.tables import Workspace, table_path
+from pipekit.plans.tables import Workspace, read_table, table_path
 
 PANED_RECORDS_SQL = f"""
 WITH changes AS (
@@ -49,6 +51,30 @@ FROM ride_points WHERE ride_status = 'dropoff' AND passenger_count BETWEEN 1 AND
 """
 
 
+def stream_sql_discounted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute's revenue after discounts, from one SQL statement over the stream and a stored table."""
+    work = Workspace(spark, "statement")
+    discounts, revenue = work.table("discounts"), work.table("revenue")
+    rides.load_discounts(spark, discounts)
+    statement = f"""
+        SELECT window.start AS period_start, count(*) AS total_rides,
+               sum(meter_reading * discount) AS total_after_discount
+        FROM ride_stream JOIN {discounts} ON passenger_count = passenger
+        WHERE ride_status = 'dropoff'
+        GROUP BY window(event_timestamp, '1 minute')
+    """
+    with work.run_to_end() as run:
+        run_statement(run, statement, table_path(data_dir, "ride_points"), revenue, allowed_delay=None)
+    return spark.table(revenue)
+
+
+STREAM_SQL_DISCOUNTED_REVENUE_SQL = f"""
+SELECT date_trunc('minute', event_timestamp) AS period_start, count(*) AS total_rides,
+       sum(meter_reading * {DISCOUNT_SQL}) AS total_after_discount
+FROM ride_points WHERE ride_status = 'dropoff' AND passenger_count BETWEEN 1 AND 7 GROUP BY ALL
+"""
+
+
 def stream_fares_at_window_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fare in euros, from joining the drop-offs to the stream of rates by time window."""
     work = Workspace(spark, "rates")
@@ -131,6 +157,14 @@ FROM ({PANED_RECORDS_SQL}) GROUP BY ride_id, first_place, pane_index HAVING coun
 """
 
 
+def ride_pairs_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same pairs as the stream gives, computed from the archive for the time before it started."""
+    return pair_archived_rides(read_table(spark, data_dir, "ride_messages"))
+
+
+RIDE_PAIRS_BACKFILL_SQL = STREAM_RIDE_PAIRS_SQL
+
+
 def incomplete_ride_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that were still unpaired when their session expired."""
     return _paired(spark, data_dir).read("leftovers").select("message_id", "publish_time", "ride_id", "ride_status")

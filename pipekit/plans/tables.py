@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pipekit.analytics import payments, rides, scores, sensors
+from pipekit.analytics import payments, people, rides, scores, sensors
 from pipekit.sources import topics
 from pipekit.sources.schemas import compact_schema, schema_as_json
 from pipekit.sources.storage import new_work_folder, unique_name, write_note
@@ -16,7 +16,7 @@ SCHEMAS = {
     "sensor_messages": f"{sensors.MESSAGE_SCHEMA}, {_ARRIVAL}",
     "text_messages": f"{topics.MESSAGE_SCHEMA}, {_ARRIVAL}",
     "text_lines": "file_id bigint, line_no bigint, lang string, line_text string",
-    "person_lines": "file_id bigint, line_no bigint, file_format string, line_text string",
+    "person_lines": people.EXPORT_LINE_SCHEMA,
     "person_jobs": "person_name string, job string",
     "person_hobbies": "person_name string, hobby string",
     "payments": "payment_id bigint, currency string, amount double, epoch_seconds bigint",

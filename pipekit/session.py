@@ -1,14 +1,14 @@
-"""Session defaults for the command line and the tests. The library works with any session."""
+"""Sessions and their settings. ``build_session`` is a convenience; the library works with any session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,6 +20,26 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def single_machine_settings(cores: int, memory: str = "4g") -> dict[str, str]:
+    """Settings for running many short queries in one process.
+
+    Small memory pages are quicker to hand to short tasks, and generated code is kept for reuse.
+    """
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on the machine that started it."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks after a shuffle, which caps how far a hot key is worth splitting."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -39,3 +59,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def run_together[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions side by side, so that one uses the cores that another leaves idle.
+
+    Waits for all of them, and then returns their results or raises the first failure.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

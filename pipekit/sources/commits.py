@@ -9,18 +9,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pipekit.sources.storage import exists, move, remove_own_folder, scratch_folder, visible_names
+from pipekit.sources.storage import OwnFolder, exists, move, visible_names
 
 Writer = Callable[[str], None]
 
 
-def write_once(spark: SparkSession, folder: str, write: Writer) -> None:
-    """Have ``write`` fill a draft that then becomes ``folder``, unless ``folder`` already exists."""
+def write_once(spark: SparkSession, folder: str, write: Writer) -> OwnFolder | None:
+    """Have ``write`` fill a draft that then becomes ``folder``. Returns None if that already exists."""
     if exists(spark, folder):
-        return
-    with scratch_folder(spark, posixpath.dirname(folder)) as scratch:
-        write(f"{scratch}/draft")
-        move(spark, f"{scratch}/draft", folder)
+        return None
+    draft = OwnFolder(spark, posixpath.dirname(folder))
+    try:
+        write(draft.path)
+        draft.publish_as(folder)
+    except Exception:
+        draft.remove()
+        raise
+    return draft
 
 
 class Versions:
@@ -32,7 +37,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, parent: str):
         self._spark, self._parent = spark, parent
-        self._written: deque[str] = deque()
+        self._written: deque[OwnFolder] = deque()
 
     def folder(self, number: int) -> str:
         """Where a version is kept."""
@@ -44,12 +49,10 @@ class Versions:
 
     def write(self, number: int, write: Writer) -> None:
         """Store a version, unless it exists."""
-        if exists(self._spark, self.folder(number)):
-            return
-        write_once(self._spark, self.folder(number), write)
-        self._written.append(self.folder(number))
+        if written := write_once(self._spark, self.folder(number), write):
+            self._written.append(written)
         if len(self._written) > 2:
-            remove_own_folder(self._spark, self._written.popleft())
+            self._written.popleft().remove()
 
 
 def append_files_once(spark: SparkSession, folder: str, change_id: str, write: Writer) -> None:
@@ -65,10 +68,9 @@ def append_files_once(spark: SparkSession, folder: str, change_id: str, write: W
     _move_files(spark, receipt, folder)
 
 
-def append_once(rows: DataFrame, folder: str, change_id: str, *partition_by: str) -> None:
+def append_once(rows: DataFrame, folder: str, change_id: str) -> None:
     """Append ``rows`` to a Parquet folder, at most once per ``change_id``."""
-    writer = rows.write.partitionBy(list(partition_by))
-    append_files_once(rows.sparkSession, folder, change_id, writer.parquet)
+    append_files_once(rows.sparkSession, folder, change_id, rows.write.parquet)
 
 
 def _move_files(spark: SparkSession, source: str, target: str) -> None:

@@ -27,6 +27,8 @@ FORMATS = {
     "AVRO": ("org.apache.spark.sql.avro.AvroFileFormat", {}),
     "PARQUET": ("parquet", {}),
 }
+# Formats that store types, so that their records need no parsing.
+TYPED_FORMATS = ("AVRO", "PARQUET")
 _CORRUPT = "__corrupt"
 
 
@@ -80,7 +82,7 @@ def load_files(
     schema are not read.
     """
     file_format = known_format(file_format)
-    if file_format in ("AVRO", "PARQUET"):
+    if file_format in TYPED_FORMATS:
         rows = read_files(spark, pattern, file_format, schema)
         payload, record = F.lit(None).cast("string"), F.struct(*map(named, schema.names))
     elif file_format == "CSV" and csv_header:

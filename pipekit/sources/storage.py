@@ -1,5 +1,8 @@
-"""Folder housekeeping on any file system that Spark can reach. Only names and small notes pass
-through these functions; data files are always read and written by Spark tasks."""
+"""Folder housekeeping on any file system that Spark can reach.
+
+Only names and small notes pass through these functions; data files are always read and written by
+Spark tasks.
+"""
 
 import atexit
 import posixpath
@@ -11,6 +14,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipekit.session import is_single_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -43,12 +48,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(location)
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller itself has just made, never one that a user named."""
-    files, location = _locate(spark, folder)
-    files.delete(location, True)
-
-
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of a folder, without those that Spark's readers skip."""
     files, location = _locate(spark, folder)
@@ -111,7 +110,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     temporary = tempfile.mkdtemp(prefix="pipekit-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -124,15 +123,41 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return qualified(spark, posixpath.join(shared_folder(spark), unique_name(label)))
 
 
+class OwnFolder:
+    """A folder under a new name inside ``parent``, hidden from its readers.
+
+    These are the only folders that the library ever removes, so no path that a user named can be.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
+        self._path = posixpath.join(parent, f"_{unique_name('draft')}")
+
+    @property
+    def path(self) -> str:
+        """Where the folder is, or will be once something is written to it."""
+        return self._path
+
+    def publish_as(self, target: str) -> None:
+        """Give the folder its final name, which must be unused."""
+        move(self._spark, self._path, target)
+        self._path = target
+
+    def remove(self) -> None:
+        """Remove the folder and what it holds."""
+        files, location = _locate(self._spark, self._path)
+        files.delete(location, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder inside ``parent``, hidden from its readers and removed after the block."""
-    folder = posixpath.join(parent, f"_{unique_name('scratch')}")
-    make_folder(spark, folder)
+    folder = OwnFolder(spark, parent)
+    make_folder(spark, folder.path)
     try:
-        yield folder
+        yield folder.path
     finally:
-        remove_own_folder(spark, folder)
+        folder.remove()
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

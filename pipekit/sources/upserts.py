@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -10,17 +11,33 @@ from pipekit.sources.commits import write_once
 from pipekit.sources.storage import folder_bytes, visible_names
 from pipekit.sources.tables import literal_table
 
-_SNAPSHOT = "snapshot"
-_CHANGE = "change"
+MOST_PARTS = 16
+
+
+class _Part(NamedTuple):
+    """A folder with the merged changes number ``first`` to ``last``; ``change_id`` names the last."""
+
+    last: int
+    first: int
+    change_id: str
+
+    @classmethod
+    def from_name(cls, name: str) -> Self:
+        last, first, change_id = name.split("-", 2)
+        return cls(int(last), int(first), change_id)
+
+    @property
+    def name(self) -> str:
+        return f"{self.last:010d}-{self.first:010d}-{self.change_id}"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A folder of numbered parts: a snapshot, and the changes that came after it.
+    """A folder of parts: the bulk of the table, and the changes that came after it.
 
-    Reading merges those parts. Once the changes are as large as the snapshot, the next upsert
-    merges everything into a new snapshot, so the work per change stays proportional to its size.
-    One job writes at a time. Parts are never deleted here; see ``superseded``.
+    Reading merges the parts. A part is only rewritten once the parts after it are as large as itself,
+    so the work of an upsert follows the size of the change, not of the table. One job writes at a
+    time. Parts are never deleted here; see ``superseded``.
 
     :param merge: reduces rows to one per key, with the same columns. It is also applied to its own
         results, so it must be associative, like a sum or "the latest wins".
@@ -33,14 +50,14 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        parts = self._live_parts()
+        parts = _live(self._parts())
         if not parts:
             return literal_table(self.spark, [], self.schema)
         return self._scan(parts) if len(parts) == 1 else self.merge(self._scan(parts))
 
     def has_applied(self, change_id: str) -> bool:
         """Whether a change with this id is already part of the table."""
-        return any(name.split("-", 2)[2] == change_id for name in self._names())
+        return any(part.change_id == change_id for part in self._parts())
 
     def upsert(self, rows: DataFrame, change_id: str) -> None:
         """Merge ``rows`` into the table, entirely or not at all. A known id changes nothing."""
@@ -48,28 +65,42 @@ class UpsertTable:
             raise ValueError(f"A change id becomes a folder name and cannot be {change_id!r}")
         if self.has_applied(change_id):
             return
-        parts = self._live_parts()
-        sizes = [folder_bytes(self.spark, f"{self.folder}/{name}") for name in parts]
-        kind = _SNAPSHOT if sum(sizes[1:]) >= sum(sizes[:1]) else _CHANGE
-        if parts and kind == _SNAPSHOT:
-            rows = self._scan(parts).unionByName(rows)
-        number = int(parts[-1].split("-")[0]) + 1 if parts else 0
-        target = f"{self.folder}/{number:010d}-{kind}-{change_id}"
-        write_once(self.spark, target, self.merge(rows).write.parquet)
+        parts = _live(self._parts())
+        number = first = parts[-1].last + 1 if parts else 0
+        if due := self._due_for_merging(parts):
+            rows, first = self._scan(due).unionByName(rows), due[0].first
+        write_once(self.spark, self._path(_Part(number, first, change_id)), self.merge(rows).write.parquet)
 
     def superseded(self) -> list[str]:
-        """Parts that no new read needs. A retention job may empty these folders; their names
-        should stay, because they record which changes were applied."""
-        live = set(self._live_parts())
-        return [f"{self.folder}/{name}" for name in self._names() if name not in live]
-
-    def _names(self) -> list[str]:
-        return visible_names(self.spark, self.folder)
-
-    def _live_parts(self) -> list[str]:
-        names = self._names()
-        snapshots = (n for n, name in enumerate(names) if name.split("-")[1] == _SNAPSHOT)
-        return names[max(snapshots, default=0) :]
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{p}" for p in parts))
+        """Parts that no new read needs.
+
+        A retention job may empty these folders. Their names should stay for as long as a change
+        might be sent again, because they record which changes were applied.
+        """
+        parts = self._parts()
+        return sorted(map(self._path, set(parts) - set(_live(parts))))
+
+    def _due_for_merging(self, parts: list[_Part]) -> list[_Part]:
+        """All parts once the changes outweigh the first; before that, the newer ones if there are many."""
+        sizes = [folder_bytes(self.spark, self._path(part)) for part in parts]
+        for oldest, size in enumerate(sizes if len(parts) >= MOST_PARTS else sizes[:1]):
+            if size <= sum(sizes[oldest + 1 :]):
+                return parts[oldest:]
+        return []
+
+    def _parts(self) -> list[_Part]:
+        return [_Part.from_name(name) for name in visible_names(self.spark, self.folder)]
+
+    def _path(self, part: _Part) -> str:
+        return f"{self.folder}/{part.name}"
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, parts))
+
+
+def _live(parts: list[_Part]) -> list[_Part]:
+    """The parts, oldest first, that no later one has taken in."""
+    live = []
+    for part in parts:
+        live = [earlier for earlier in live if earlier.last < part.first] + [part]
+    return live

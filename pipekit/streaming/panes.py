@@ -3,22 +3,32 @@
 Spark's per-key state functions hand all rows of a key to one Python task, which a hot key turns
 into the bottleneck of the whole job. So each micro-batch runs the sliced operator of
 ``pipekit.operators.panes`` instead, together with a table of the sessions that the batch before it
-left open. That table holds one row per open session plus the rows still waiting for a pane.
+left open. That table holds one row per open session, with the few rows still waiting for a pane.
 """
 
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipekit.functions.time import MICROS_PER_SECOND, epoch_micros
-from pipekit.operators.panes import PaneRule, as_entries, as_panes, as_single_rows, group_entries, is_full
+from pipekit.operators.panes import (
+    PaneRule,
+    as_entries,
+    as_panes,
+    group_entries,
+    is_full,
+    reopen_sessions,
+    session_remainders,
+    slice_entries,
+)
+from pipekit.session import run_together
 from pipekit.sources.commits import Versions
 from pipekit.sources.storage import cached, read_note, write_note
-from pipekit.streaming.run import Batch, StreamRun
+from pipekit.streaming.run import Batch, Sink, StreamRun
 
 _IS_END = "_is_end"
-_LATEST_TIME_NOTE = "_latest_time"
+_NEWEST_TIME_NOTE = "_newest_time"
 _BEFORE_ALL_TIME = -(2**62)
 
 
@@ -28,9 +38,10 @@ def start_panes(
     rows: DataFrame,
     rule: PaneRule,
     allowed_delay: float,
-    sink: Callable[[Batch, DataFrame], None],
+    sink: Sink,
+    input_sink: Sink | None = None,
 ) -> None:
-    """Start a query that hands each micro-batch, and the panes that it fires, to ``sink``.
+    """Start a query that hands the panes that each micro-batch fires to ``sink``.
 
     A pane fires as soon as it is full, and its rows are forgotten. A session expires, firing its
     remainder, once the stream has seen a time ``allowed_delay`` seconds past the session's end, or
@@ -39,55 +50,60 @@ def start_panes(
     If rows arrive in order, the panes are those of ``session_panes``, wherever batches begin and
     end. A late row is never dropped: it extends an open session, merges two whose panes are then
     counted together, or starts a session of its own.
-    """
-    states = Versions(run.spark, f"{run.checkpoint}/sessions/{name}")
-    patience = round((rule.gap_seconds + allowed_delay) * MICROS_PER_SECOND)
-
-    def advance(batch: Batch, latest: int, is_end: bool) -> None:
-        entries = as_entries(batch.rows, rule)
-        if batch.number:
-            earlier = states.folder(batch.number - 1)
-            entries = entries.unionByName(run.spark.read.schema(entries.schema).parquet(earlier))
-            latest = max(latest, int(read_note(run.spark, f"{earlier}/{_LATEST_TIME_NOTE}")))
-        groups = group_entries(entries, rule)
 
-        def save(folder: str, still_open: DataFrame | None = None) -> None:
-            if still_open is not None:
-                _as_entries_again(still_open).write.parquet(folder)
-            write_note(run.spark, f"{folder}/{_LATEST_TIME_NOTE}", str(latest))
-
-        if is_end:
-            sink(batch, as_panes(groups, rule))
-            states.write(batch.number, save)
-            return
-        with cached(groups):
-            sessions = _sessions(groups, is_full(rule))
-            expired = F.col("last") <= latest - patience
-            sink(batch, as_panes(groups.where(is_full(rule)).unionByName(sessions.where(expired)), rule))
-            states.write(batch.number, lambda folder: save(folder, sessions.where(~expired)))
+    :param input_sink: gets each micro-batch of ``rows`` too, without reading them a second time.
+    """
+    sessions = _OpenSessions(Versions(run.spark, f"{run.checkpoint}/sessions/{name}"), rule, allowed_delay, sink)
+    newest_time = F.coalesce(epoch_micros(F.max(rule.time)), F.lit(_BEFORE_ALL_TIME))
+    statistics = F.count(rule.key), newest_time, F.count(_IS_END) > 0
 
     def process(batch: Batch) -> None:
         with cached(batch.rows) as marked:
-            newest = F.coalesce(epoch_micros(F.max(rule.time)), F.lit(_BEFORE_ALL_TIME))
-            latest, n_markers = marked.agg(newest, F.count(_IS_END)).first()
-            advance(batch._replace(rows=marked.where(F.isnull(_IS_END)).drop(_IS_END)), latest, n_markers > 0)
+            n_keyed_rows, newest, is_end = marked.agg(*statistics).first()
+            arrived = batch.with_rows(marked.where(F.isnull(_IS_END)).drop(_IS_END))
+            writes = [partial(sessions.advance, arrived, n_keyed_rows, newest, is_end)]
+            if input_sink:
+                writes.append(partial(input_sink, arrived))
+            run_together(run.spark, *writes)
 
     marker = run.end_marker().select(F.lit(True).alias(_IS_END))
     run.start(name, rows.unionByName(marker, allowMissingColumns=True), process)
 
 
-def _sessions(groups: DataFrame, fires: Column) -> DataFrame:
-    """One group per session, whose members are the rows that fill no pane yet."""
-    sessions = groups.groupBy("key", "session_start").agg(
-        F.max("last").alias("last"),
-        (F.max("n_fired") + F.count_if(fires)).alias("n_fired"),
-        F.flatten(F.collect_list(F.when(~fires, F.col("members")))).alias("members"),
-    )
-    return sessions.withColumn("pane_index", F.col("n_fired"))
+class _OpenSessions:
+    """The sessions that each micro-batch leaves open, and the newest time that the stream has seen."""
 
+    def __init__(self, versions: Versions, rule: PaneRule, allowed_delay: float, sink: Sink):
+        self._versions, self._rule, self._sink = versions, rule, sink
+        self._patience = round((rule.gap_seconds + allowed_delay) * MICROS_PER_SECOND)
 
-def _as_entries_again(sessions: DataFrame) -> DataFrame:
-    no_rows = F.lit(0).cast("bigint").alias("n_rows")
-    extents = sessions.select("key", F.col("session_start").alias("at"), "last", no_rows, "n_fired")
-    waiting = as_single_rows(sessions.select("key", F.inline("members")))
-    return waiting.unionByName(extents, allowMissingColumns=True)
+    def advance(self, batch: Batch, n_keyed_rows: int, newest: int, is_end: bool) -> None:
+        """Add a batch's rows, fire what is due and store the rest. A repeat gives the same panes."""
+        spark, rule = batch.rows.sparkSession, self._rule
+        entries = as_entries(batch.rows, rule)
+        slicing = slice_entries(entries, rule) if n_keyed_rows > rule.rows_per_slice else None
+        if batch.number:
+            earlier = self._versions.folder(batch.number - 1)
+            entries = entries.unionByName(reopen_sessions(earlier, like=entries))
+            newest = max(newest, int(read_note(spark, f"{earlier}/{_NEWEST_TIME_NOTE}")))
+        groups = group_entries(entries, rule, slicing)
+
+        def fire(due: DataFrame) -> None:
+            self._sink(batch.with_rows(as_panes(due, rule)))
+
+        def save(folder: str, still_open: DataFrame | None = None) -> None:
+            if still_open is not None:
+                still_open.write.parquet(folder)
+            write_note(spark, f"{folder}/{_NEWEST_TIME_NOTE}", str(newest))
+
+        if is_end:
+            fire(groups)
+            self._versions.write(batch.number, save)
+            return
+        with cached(groups):
+            remainders, has_expired = session_remainders(groups, rule), F.col("last") <= newest - self._patience
+            run_together(
+                spark,
+                partial(fire, groups.where(is_full(rule)).unionByName(remainders.where(has_expired))),
+                partial(self._versions.write, batch.number, partial(save, still_open=remainders.where(~has_expired))),
+            )

@@ -1,20 +1,21 @@
 """One run of a streaming job: its queries, their checkpoints, and how the run ends."""
 
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from enum import StrEnum
 from typing import NamedTuple, Self
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from pipekit.session import session_settings
-from pipekit.sources.storage import exists, make_folder, read_note, unique_name, write_note
+from pipekit.sources.storage import exists, make_folder, read_note, unique_name, visible_names, write_note
 from pipekit.sources.topics import stream_lines, stream_topic
 from pipekit.streaming.counters import QueryCounters
+from pipekit.streaming.settings import state_defaults
 
 _POLL_SECONDS = 5
 
@@ -37,6 +38,10 @@ class Batch(NamedTuple):
     number: int
     change_id: str
 
+    def with_rows(self, rows: DataFrame) -> Self:
+        """The same micro-batch, holding rows that were derived from it."""
+        return self._replace(rows=rows)
+
 
 Sink = Callable[[Batch], None]
 
@@ -112,40 +117,40 @@ class StreamRun:
         make_folder(self.spark, self._end_folder)
         return self.spark.readStream.text(self._end_folder)
 
-    def start(
+    def store(
         self,
         name: str,
         rows: DataFrame,
-        sink: Sink,
-        mode: str = "append",
+        folder: str,
+        partition_by: Sequence[str] = (),
         settings: Mapping[str, str] | None = None,
     ) -> None:
-        """Start a query that hands each micro-batch of ``rows`` to ``sink``.
+        """Start a query that appends ``rows`` to a Parquet folder of its own, through Spark's file sink.
+
+        Read the folder as a whole: its manifest hides the files of tasks that failed.
 
         :param name: identifies the query's checkpoint, so it must stay the same across runs.
         :param settings: Spark settings for this query alone.
         """
-        if name in self._starters:
-            raise ValueError(f"The run already has a query named {name!r}")
-        label = f"{self.job_id}_{name}"
-        writer = (
-            rows.writeStream.queryName(label)
-            .outputMode(mode)
-            .option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
-            .foreachBatch(lambda batch, number: sink(Batch(batch, number, f"{label}_{number}")))
-        )
-        if self.until == Until.STOPPED:
-            writer.trigger(processingTime=f"{self._interval_seconds} seconds")
-        else:
-            writer.trigger(availableNow=True)
+        is_used = visible_names(self.spark, folder) or visible_names(self.spark, f"{folder}/_spark_metadata")
+        if is_used and not exists(self.spark, self._query_checkpoint(name)):
+            # The sink would hide the folder's files, or take the new batches for ones it has written.
+            raise FileExistsError(f"{folder} holds output that this job did not write")
+        writer = rows.writeStream.format("parquet").option("path", folder).partitionBy(list(partition_by))
+        self._launch(name, writer, settings)
 
-        def start_query() -> StreamingQuery:
-            with session_settings(self.spark, settings or {}):
-                return writer.start()
-
-        self._counters[name] = QueryCounters(self.spark, f"{self.checkpoint}/counters/{name}")
-        self._starters[name] = start_query
-        self._queries[name] = start_query()
+    def start(
+        self,
+        name: str,
+        rows: DataFrame,
+        sink: Sink,
+        mode: str = "append",
+        settings: Mapping[str, str] | None = None,
+    ) -> None:
+        """Like ``store``, but hand each micro-batch of ``rows`` to ``sink``."""
+        label = self._query_label(name)
+        writer = rows.writeStream.foreachBatch(lambda batch, number: sink(Batch(batch, number, f"{label}_{number}")))
+        self._launch(name, writer.outputMode(mode), settings)
 
     def catch_up(self) -> None:
         """Let the queries started so far finish, so that later ones see their output.
@@ -164,6 +169,30 @@ class StreamRun:
         for query in self._queries.values():
             query.stop()
 
+    def _query_label(self, name: str) -> str:
+        return f"{self.job_id}_{name}"
+
+    def _query_checkpoint(self, name: str) -> str:
+        return f"{self.checkpoint}/queries/{name}"
+
+    def _launch(self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None) -> None:
+        if name in self._starters:
+            raise ValueError(f"The run already has a query named {name!r}")
+        writer.queryName(self._query_label(name)).option("checkpointLocation", self._query_checkpoint(name))
+        if self.until == Until.STOPPED:
+            writer.trigger(processingTime=f"{self._interval_seconds} seconds")
+        else:
+            writer.trigger(availableNow=True)
+
+        def start_query() -> StreamingQuery:
+            # A query keeps a copy of the settings that it was started with.
+            with session_settings(self.spark, {**state_defaults(self.spark), **(settings or {})}):
+                return writer.start()
+
+        self._counters[name] = QueryCounters(self.spark, f"{self.checkpoint}/counters/{name}")
+        self._starters[name] = start_query
+        self._queries[name] = start_query()
+
     def _mark_end(self) -> None:
         if not exists(self.spark, f"{self._end_folder}/marker"):
             write_note(self.spark, f"{self._end_folder}/marker", "end\n")

@@ -1,9 +1,15 @@
-"""Sinks for ``StreamRun.start``. A micro-batch that Spark repeats is not written again."""
+"""Sinks for ``StreamRun.start``. A micro-batch that Spark repeats is not written again.
+
+They serve queries with several outputs, and tables and topics that others write to as well. A query
+with a single folder of its own uses Spark's file sink, through ``StreamRun.store``.
+"""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipekit.session import run_together
 from pipekit.sources.commits import append_once
 from pipekit.sources.storage import cached, make_folder
 from pipekit.sources.tables import TableAppender
@@ -11,11 +17,13 @@ from pipekit.sources.topics import create_topic, publish
 from pipekit.sources.upserts import UpsertTable
 from pipekit.streaming.run import Batch, Sink
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
-def to_folder(spark: SparkSession, folder: str, *partition_by: str) -> Sink:
+def to_folder(spark: SparkSession, folder: str) -> Sink:
     """Append to a Parquet folder."""
     make_folder(spark, folder)
-    return lambda batch: append_once(batch.rows, folder, batch.change_id, *partition_by)
+    return lambda batch: append_once(batch.rows, folder, batch.change_id)
 
 
 def to_topic(spark: SparkSession, address: str) -> Sink:
@@ -35,12 +43,12 @@ def to_upsert_table(table: UpsertTable) -> Sink:
     return lambda batch: table.upsert(batch.rows, batch.change_id)
 
 
-def fan_out(*branches: tuple[Callable[[DataFrame], DataFrame], Sink]) -> Sink:
-    """Feed several sinks, each through its own transformation, from one reading of the batch."""
+def fan_out(*branches: tuple[Transform, Sink]) -> Sink:
+    """Feed several sinks side by side, each through its own transformation, from one reading of the batch."""
 
     def write(batch: Batch) -> None:
         with cached(batch.rows) as rows:
-            for transform, sink in branches:
-                sink(batch._replace(rows=transform(rows)))
+            writes = (partial(sink, batch.with_rows(transform(rows))) for transform, sink in branches)
+            run_together(rows.sparkSession, *writes)
 
     return write

@@ -6,23 +6,19 @@ that far past its end; then its state is freed and rows that still come for it a
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipekit.functions.columns import ColumnOrName, as_column
+from pipekit.functions.columns import ColumnOrName, as_column, named
 from pipekit.functions.time import DAY, MICROS_PER_SECOND, duration_micros, epoch_micros, from_epoch_micros
 from pipekit.operators.joins import salted_join
 from pipekit.streaming.run import StreamRun
 
 ALLOWED_DELAY = 120.0
-# Settings for a query that ends in ``session_totals``: every task first merges its own rows into
-# sessions, so a hot key sends only a few rows into the shuffle.
-SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-# Settings for a query that ends in ``join_in_windows`` or ``first_deliveries``. Their output never
-# waits for a window to close, so state can be freed with the next input instead of in an extra batch.
-EAGER_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 _CLOCK = "_clock"
 _YEAR = 366 * DAY
@@ -95,8 +91,29 @@ def join_in_windows(
 
 
 def first_deliveries(rows: DataFrame, identity: str, time: str, allowed_delay: float | None) -> DataFrame:
-    """Keep the first copy of each message. Copies agree in ``identity`` and ``time``."""
-    return _Clock(1, allowed_delay).attach(rows, time).dropDuplicates([identity, _CLOCK]).drop(_CLOCK)
+    """Keep the first copy of each message. Rows with the same ``identity`` are copies.
+
+    Spark's de-duplication sends all copies of a message to one task. In case a stuck sender repeats
+    a message endlessly, every task first drops the copies within each bundle of its own rows.
+    """
+
+    def one_per_bundle(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in bundles:
+            yield bundle.take(pc.index_in(bundle[identity].unique(), bundle[identity]))
+
+    thinned = rows.mapInArrow(one_per_bundle, rows.schema)
+    return _Clock(1, allowed_delay).attach(thinned, time).dropDuplicates([identity, _CLOCK]).drop(_CLOCK)
+
+
+def with_watermark(run: StreamRun, rows: DataFrame, time: str, allowed_delay: float | None) -> DataFrame:
+    """Turn ``time`` into the zoned, watermarked column that Spark's own window functions expect.
+
+    For queries in SQL. Unlike with the other operators, a time before 1970 counts as late.
+    """
+    watched = _Clock(1, allowed_delay, lead_years=0).attach(rows, time, run)
+    timed = watched.select(*(F.col(_CLOCK).alias(time) if name == time else named(name) for name in rows.columns))
+    # Filters stay above an observation, so all messages and the end marker move the watermark.
+    return timed.observe("messages", F.count("*").alias("message-counter"))
 
 
 class _Clock:
@@ -106,9 +123,9 @@ class _Clock:
     the outset. This clock therefore runs some 2,000 years ahead, by a whole number of windows.
     """
 
-    def __init__(self, window_seconds: float, allowed_delay: float | None):
+    def __init__(self, window_seconds: float, allowed_delay: float | None, lead_years: int = 2_000):
         self._size = duration_micros(window_seconds)
-        self._lead = 2_000 * _YEAR * MICROS_PER_SECOND // self._size * self._size
+        self._lead = lead_years * _YEAR * MICROS_PER_SECOND // self._size * self._size
         self._delay = _NEVER_SECONDS if allowed_delay is None else allowed_delay
 
     def attach(self, rows: DataFrame, time: ColumnOrName, run: StreamRun | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from pipekit.functions.columns import as_type
 from pipekit.plans.tables import SCHEMAS, table_path
-from pipekit.session import build_session
+from pipekit.session import build_session, single_machine_settings
 
 START = datetime(2025, 6, 13, 18)
 START_SECOND = 1_749_837_600
@@ -35,10 +35,8 @@ def data_folder(size: str) -> str:
 def local_session(shared_folder: Path) -> SparkSession:
     """A session whose time zone is deliberately not UTC, and changes for daylight saving."""
     settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        **single_machine_settings(cores=8),
         "spark.checkpoint.dir": str(shared_folder),
-        "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(shared_folder / "warehouse"),
     }

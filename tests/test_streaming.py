@@ -43,8 +43,8 @@ def pane_job(topic, path):
     def job(run, size, allowed_delay, crash=False):
         folder = to_folder(run.spark, path("out"))
 
-        def write(batch, panes):
-            folder(batch._replace(rows=panes.withColumn("rows", F.col("rows.id"))))
+        def write(panes):
+            folder(panes.with_rows(panes.rows.withColumn("rows", F.col("rows.id"))))
             if crash:
                 raise RuntimeError("power cut")
 
