@@ -25,7 +25,9 @@ class Conversion(NamedTuple):
     rejects: DataFrame
 
 
-def convert_to_targets(payments: DataFrame, rates: DataFrame, targets: Sequence[str], strict: bool = True) -> Conversion:
+def convert_to_targets(
+    payments: DataFrame, rates: DataFrame, targets: Sequence[str], strict: bool = True
+) -> Conversion:
     """Add a column ``amount_<target>`` per target currency; it is null if that rate is missing.
 
     A currency is unknown if no rate starts from it. With ``strict`` that fails the job.

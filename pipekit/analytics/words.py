@@ -4,18 +4,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pipekit.functions.columns import evaluated_once
 from pipekit.functions.text import decode_utf8, sanitize, split_on_space, words
 from pipekit.operators.ranking import top_n
-from pipekit.operators.user_code import BundleStep
+from pipekit.operators.user_code import BundleStep, apply_step
 
 
 class UpperCase(BundleStep):
-    """Upper-cases text by the full Unicode rules, converting each distinct value of a bundle once."""
+    """Upper-cases text by the full Unicode rules, under which one letter may become several."""
 
-    def process(self, values: pa.Array) -> pa.Array:
-        encoded = values.dictionary_encode()
-        converted = [text.upper() for text in encoded.dictionary.to_pylist()]
-        return pa.array(converted, pa.string()).take(encoded.indices)
+    def process(self, values: pa.Array) -> list[str | None]:
+        return [text and text.upper() for text in values.to_pylist()]
 
 
 def count_words(lines: DataFrame) -> DataFrame:
@@ -24,20 +23,24 @@ def count_words(lines: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
-def sanitized_tokens(lines: DataFrame, *keep: str) -> DataFrame:
-    """One row per space-separated token, empty ones too: its ``token_no`` from 1 and ``sanitized``.
+def clean_tokens(lines: DataFrame, step: BundleStep, result: str, *keep: str) -> DataFrame:
+    """One row per space-separated token, empty ones too.
 
-    Whole lines are sanitized before they are split, which gives the same tokens in fewer calls:
-    sanitizing keeps every space, and no case rule looks past one.
+    A row has its ``token_no`` from 1, the ``sanitized`` token and, in the column ``result``, what
+    ``step`` makes of that. Whole lines are converted before they are split, which gives the same
+    tokens in far fewer calls. So like sanitizing, the step must keep every space and not look past one.
     """
-    tokens = F.posexplode(split_on_space(sanitize("line_text"))).alias("token_no", "sanitized")
-    return lines.select(*keep, tokens).withColumn("token_no", F.col("token_no").cast("bigint") + 1)
+    sanitized = lines.select(*keep, evaluated_once(sanitize("line_text")).alias("sanitized"))
+    converted = sanitized.withColumn(result, apply_step(step, "sanitized", "string"))
+    forms = F.arrays_zip(*(split_on_space(name).alias(name) for name in ("sanitized", result)))
+    tokens = converted.select(*keep, F.posexplode(forms).alias("place", "forms"))
+    return tokens.select(*keep, (F.col("place").cast("bigint") + 1).alias("token_no"), "forms.*")
 
 
 def top_tokens(lines: DataFrame, group: str, n: int) -> DataFrame:
-    """Each group's ``n`` most frequent non-empty tokens, with their share of all its tokens."""
-    tokens = sanitized_tokens(lines, group).where(F.col("sanitized") != "")
-    counts = tokens.groupBy(group, F.col("sanitized").alias("word")).agg(F.count("*").alias("occurrences"))
+    """Each group's ``n`` most frequent non-empty sanitized tokens, with their share of all its tokens."""
+    tokens = lines.select(group, F.explode(split_on_space(sanitize("line_text"))).alias("word"))
+    counts = tokens.where(F.col("word") != "").groupBy(group, "word").agg(F.count("*").alias("occurrences"))
     totals = counts.groupBy(F.col(group).alias("_group")).agg(F.sum("occurrences").alias("_total"))
     leaders = top_n(counts, [group], [F.desc("occurrences"), "word"], n)
     share = (F.col("occurrences") / F.col("_total")).alias("share")

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -67,6 +68,8 @@ JOBS = (
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"pipekit {options.command}")
     arguments = {
         p.name: _tokenizer(spark, options) if p.name == "tokenizer" else getattr(options, p.name)

@@ -21,7 +21,7 @@ from pipekit.session import run_together
 from pipekit.sources.commits import append_files_once, append_once, write_once
 from pipekit.sources.files import TYPED_FORMATS, known_format, load_files, write_files
 from pipekit.sources.schemas import read_schema_file
-from pipekit.sources.storage import exists, qualified, staged
+from pipekit.sources.storage import exists, qualified, spread_single_file, staged
 from pipekit.sources.upserts import UpsertTable
 
 _PEOPLE_SCHEMA = (
@@ -48,8 +48,10 @@ def convert_files(
         # With nothing to parse or to call, reading twice is cheaper than storing the verdicts.
         _refuse_existing(spark, output, dead_letters)
         _write_outputs(checked, output, output_format, dead_letters)
-    else:
-        deliver(checked, output, output_format, dead_letters, tokenizer, batch_size)
+        return
+    if input_format == "PARQUET":
+        checked = spread_single_file(checked, input_pattern)
+    deliver(checked, output, output_format, dead_letters, tokenizer, batch_size)
 
 
 def load_documents(documents: DataFrame, schema_file: str, output: str, dead_letters: str) -> None:

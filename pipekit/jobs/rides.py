@@ -134,7 +134,7 @@ def ride_state_table(spark: SparkSession, folder: str) -> UpsertTable:
 
 def store_ride_records(run: StreamRun, subscription: str, table: str, dead_letters: str) -> None:
     """Parse a raw JSON stream into a typed table, created if missing; set other payloads aside."""
-    checked = check_ride_messages(run.read_topic(subscription, MESSAGE_SCHEMA))
+    checked = check_ride_messages(run.read_raw_topic(subscription, MESSAGE_SCHEMA))
     create_table(run.spark, table, ride_records(checked).schema)
     outputs = fan_out((ride_records, to_table(run.spark, table)), (rejected, to_folder(run.spark, dead_letters)))
     run.start("records", checked, outputs)
@@ -153,7 +153,7 @@ def convert_fares_to_currencies(
     def fares(checked: DataFrame) -> DataFrame:
         return accepted(checked).where(has_status(DROPOFF)).select("ride_id", "meter_reading", *converted)
 
-    checked = check_ride_messages(run.read_topic(subscription, MESSAGE_SCHEMA))
+    checked = check_ride_messages(run.read_raw_topic(subscription, MESSAGE_SCHEMA))
     needed = checked.where(F.isnotnull("reason") | (F.col("record.ride_status") == DROPOFF))
     outputs = fan_out((fares, to_folder(run.spark, output)), (rejected, to_folder(run.spark, dead_letters)))
     run.start("fares", needed, outputs)
@@ -202,7 +202,7 @@ def relay_rides(
     run: StreamRun, subscription: str, topic_location: str, topic: str, output: str, dead_letters: str
 ) -> None:
     """Relay a raw stream unchanged into a keyed topic, and report the positions read back from it."""
-    messages = run.read_topic(subscription, MESSAGE_SCHEMA)
+    messages = run.read_raw_topic(subscription, MESSAGE_SCHEMA)
     keyed = messages.select("message_id", "publish_time", F.lit(b"").alias("key"), F.col("payload").alias("value"))
     run.start("relay", keyed, to_topic(run.spark, topic_address(topic_location, topic)))
     run.catch_up()
@@ -240,7 +240,7 @@ def _start_ride_panes(
     gap_seconds: float,
     allowed_delay: float,
 ) -> None:
-    messages, letters = run.read_topic(subscription, MESSAGE_SCHEMA), to_folder(run.spark, dead_letters)
+    messages, letters = run.read_raw_topic(subscription, MESSAGE_SCHEMA), to_folder(run.spark, dead_letters)
 
     def set_aside(batch: Batch) -> None:
         letters(batch.with_rows(rejected(batch.rows).select(*messages.columns, "reason", "error_message")))

@@ -25,7 +25,7 @@ from pipekit.functions.time import (
     iso_text,
     processing_time,
 )
-from pipekit.sources.storage import unique_name
+from pipekit.sources.storage import spread_single_file, unique_name
 from pipekit.sources.topics import publish
 from pipekit.streaming.metrics import read_measured_topic
 from pipekit.streaming.run import StreamRun
@@ -62,7 +62,7 @@ def monitor_sensors(
     means_sink = to_table(spark, table)
     findings_folder = findings_folder or f"{run.checkpoint}/findings"
 
-    good = on_route(parse_lines(run.read_topic(subscription, MESSAGE_SCHEMA), threshold), GOOD)
+    good = on_route(parse_lines(run.read_raw_topic(subscription, MESSAGE_SCHEMA), threshold), GOOD)
     mean = {"mean": F.avg("data_value")}
     means = window_totals(run, good, "publish_time", window_seconds, ["factory_code"], mean, allowed_delay)
     run.start("means", means.withColumn("timestamp", iso_text(processing_time())), means_sink)
@@ -70,7 +70,7 @@ def monitor_sensors(
     if metrics_table:
         messages = read_measured_topic(run, subscription, MESSAGE_SCHEMA, "findings", "bad-counter", metrics_table)
     else:
-        messages = run.read_topic(subscription, MESSAGE_SCHEMA)
+        messages = run.read_raw_topic(subscription, MESSAGE_SCHEMA)
     findings = with_counters(parse_lines(messages, threshold)).where(F.col("route") != GOOD)
     outputs = fan_out(
         (_error_messages, to_topic(spark, error_topic)),
@@ -82,19 +82,19 @@ def monitor_sensors(
 
 def publish_bad_readings(run: StreamRun, subscription: str, error_topic: str, threshold: float = LOW_PRESSURE) -> None:
     """Publish every bad reading as a CSV line that starts with the processing time."""
-    parsed = parse_lines(run.read_topic(subscription, MESSAGE_SCHEMA), threshold)
+    parsed = parse_lines(run.read_raw_topic(subscription, MESSAGE_SCHEMA), threshold)
     run.start("errors", _error_messages(parsed), to_topic(run.spark, error_topic))
 
 
 def alert_on_negative_pressure(run: StreamRun, subscription: str, output: str) -> None:
     """Write a warning, naming value and factory, for every negative reading as it arrives."""
-    parsed = parse_lines(run.read_topic(subscription, MESSAGE_SCHEMA))
+    parsed = parse_lines(run.read_raw_topic(subscription, MESSAGE_SCHEMA))
     run.store("alerts", negative_alerts(parsed), output)
 
 
 def sort_readings(run: StreamRun, subscription: str, output: str, threshold: float = LOW_PRESSURE) -> None:
     """Store every message under ``route=good``, ``bad`` or ``rejected``, counting them on the way."""
-    parsed = parse_lines(run.read_topic(subscription, MESSAGE_SCHEMA), threshold)
+    parsed = parse_lines(run.read_raw_topic(subscription, MESSAGE_SCHEMA), threshold)
     run.store("readings", with_counters(parsed), output, partition_by=["route"])
 
 
@@ -105,7 +105,8 @@ def sort_archive(
 
     :param strict: stop at an unparsable line instead of storing it as rejected.
     """
-    parsed = parse_lines(spark.read.schema(MESSAGE_SCHEMA).parquet(archive), threshold, strict)
+    messages = spread_single_file(spark.read.schema(MESSAGE_SCHEMA).parquet(archive), archive)
+    parsed = parse_lines(messages, threshold, strict)
     parsed.write.partitionBy("route").parquet(output)
     return spark.read.schema(parsed.schema).parquet(output)
 

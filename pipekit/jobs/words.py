@@ -72,7 +72,7 @@ def count_words_per_window(
     allowed_delay: float | None = ALLOWED_DELAY,
 ) -> None:
     """Count the words of a message stream per window. Undecodable payloads are set aside."""
-    decoded = decode_messages(run.read_topic(subscription, MESSAGE_SCHEMA))
+    decoded = decode_messages(run.read_raw_topic(subscription, MESSAGE_SCHEMA))
     found = decoded.select("publish_time", F.explode(words("message_text")).alias("word"))
     occurrences = {"occurrences": F.count("*")}
     counts = window_totals(run, found, "publish_time", window_seconds, ["word"], occurrences, allowed_delay)
@@ -86,5 +86,5 @@ def track_frequent_words(run: StreamRun, subscription: str, output: str, error:
 
     Read them with ``pipekit.streaming.frequent.read_frequent_items``.
     """
-    decoded = decode_messages(run.read_topic(subscription, MESSAGE_SCHEMA))
+    decoded = decode_messages(run.read_raw_topic(subscription, MESSAGE_SCHEMA))
     track_frequent_items(run, decoded.select(words("message_text").alias("words")), "words", output, error)

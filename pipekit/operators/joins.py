@@ -140,7 +140,9 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(named, keys))
 
 
-def _ways_per_hot_key(sides: dict[str, DataFrame], keys: Sequence[str], rows_per_task: int) -> dict[str, dict[int, int]]:
+def _ways_per_hot_key(
+    sides: dict[str, DataFrame], keys: Sequence[str], rows_per_task: int
+) -> dict[str, dict[int, int]]:
     """For each side, the hashes of its hottest keys and into how many parts to cut each."""
     rate = min(1.0, _SAMPLES_PER_TASK / rows_per_task)
     samples = {name: rows.select(_key_hash(keys).alias("key")).sample(rate, 0) for name, rows in sides.items()}

@@ -1,5 +1,6 @@
 """Queries that load, check and tokenize records."""
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,13 @@ from pipekit.jobs.records import convert_files, deliver, load_documents, replay_
 from pipekit.operators.routing import union_labelled
 from pipekit.operators.tokenization import TOKENIZER_FAILED, HmacTokenizer, Tokenizer
 from pipekit.plans.rides import RIDE_DOCUMENTS_SQL, ZONED_TIME_SQL
-from pipekit.plans.tables import Workspace, read_table, table_path
+from pipekit.plans.tables import Workspace, read_raw_table, table_path
 
 # The session setting that holds the tokenizer's secret. Spark redacts it in logs.
 SECRET_SETTING = "spark.pipekit.tokenizer.secret"
 # Lets these queries be tried out on invented data. It is public, so it protects nothing.
 _TRIAL_SECRET = "for trying out only"
+_LOG = logging.getLogger(__name__)
 _LINE = ["file_id", "line_no"]
 _WELL_FORMED_SSN = re.compile(r"[0-9-]*")
 
@@ -49,14 +51,17 @@ FROM ({PERSON_LINES_SQL}) WHERE reason IS NULL
 
 def session_tokenizer(spark: SparkSession, *fields: str) -> HmacTokenizer:
     """A tokenizer of ``fields`` under the session's secret."""
-    return HmacTokenizer(fields, spark.conf.get(SECRET_SETTING, _TRIAL_SECRET).encode())
+    secret = spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        _LOG.warning("%s is not set, so tokens are made with a public trial secret", SECRET_SETTING)
+    return HmacTokenizer(fields, (secret or _TRIAL_SECRET).encode())
 
 
 def schema_enforced_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ride messages that fit a schema file with types and required fields."""
     work = Workspace(spark, "load")
     fields = "ride_id:STRING:REQUIRED,timestamp:TIMESTAMP:REQUIRED,meter_reading:FLOAT,passenger_count:INTEGER"
-    documents = read_table(spark, data_dir, "ride_messages").select("message_id", "payload")
+    documents = read_raw_table(spark, data_dir, "ride_messages").select("message_id", "payload")
     load_documents(documents, work.schema_file(fields), work.path("output"), work.path("dead"))
     return work.read("output").withColumnRenamed("timestamp", "point_time")
 
@@ -75,7 +80,7 @@ WHERE json_type(doc, 'ride_id') = 'VARCHAR' AND point_time IS NOT NULL
 def person_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed and incomplete export lines, each with its reason."""
     work = Workspace(spark, "people")
-    checked = check_export_lines(read_table(spark, data_dir, "person_lines"))
+    checked = check_export_lines(read_raw_table(spark, data_dir, "person_lines"))
     deliver(checked, work.path("output"), "PARQUET", work.path("dead"))
     return work.read("dead").select(*_LINE, "payload", "reason")
 
@@ -116,9 +121,13 @@ FROM ({BATCHED_LINES_SQL}) WHERE batch_fails
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid line's fate after failed batches were retried one line at a time."""
     work = _tokenize_in_batches(spark, data_dir)
-    tokenizer = _strict_ssn_tokenizer(spark)
-    replay_dead_letters(spark, work.path("dead"), work.path("output"), "PARQUET", work.path("remaining"), tokenizer, _LINE)
-    places = {"output": work.read("output"), "failed": _failed(work.read("dead")), "dead": _failed(work.read("remaining"))}
+    dead, output, remaining = map(work.path, ("dead", "output", "remaining"))
+    replay_dead_letters(spark, dead, output, "PARQUET", remaining, _strict_ssn_tokenizer(spark), _LINE)
+    places = {
+        "output": work.read("output"),
+        "failed": _failed(work.read("dead")),
+        "dead": _failed(work.read("remaining")),
+    }
     sightings = union_labelled({name: rows.select(*_LINE) for name, rows in places.items()}, "place")
     stored, failed = (F.bool_or(F.col("place") == name) for name in ("output", "failed"))
     outcome = F.when(~stored, "dead").when(failed, "recovered").otherwise("first_run")
@@ -145,7 +154,7 @@ def _strict_ssn_tokenizer(spark: SparkSession) -> Tokenizer:
 
 def _tokenize_in_batches(spark: SparkSession, data_dir: str) -> Workspace:
     work, tokenizer = Workspace(spark, "batches"), _strict_ssn_tokenizer(spark)
-    checked = check_export_lines(read_table(spark, data_dir, "person_lines"))
+    checked = check_export_lines(read_raw_table(spark, data_dir, "person_lines"))
     deliver(checked, work.path("output"), "PARQUET", work.path("dead"), tokenizer, batch_by=line_batches(), keep=_LINE)
     return work
 

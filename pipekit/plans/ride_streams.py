@@ -6,7 +6,7 @@ from pipekit.analytics.rides import pair_archived_rides
 from pipekit.jobs import rides
 from pipekit.jobs.sql import run_statement
 from pipekit.plans.rides import DISCOUNT_SQL, LENIENT_RIDE_RECORDS_SQL, RIDE_RECORDS_SQL
-from pipekit.plans.tables import Workspace, read_table, table_path
+from pipekit.plans.tables import Workspace, read_raw_table, table_path
 
 PANED_RECORDS_SQL = f"""
 WITH changes AS (
@@ -159,7 +159,7 @@ FROM ({PANED_RECORDS_SQL}) GROUP BY ride_id, first_place, pane_index HAVING coun
 
 def ride_pairs_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same pairs as the stream gives, computed from the archive for the time before it started."""
-    return pair_archived_rides(read_table(spark, data_dir, "ride_messages"))
+    return pair_archived_rides(read_raw_table(spark, data_dir, "ride_messages"))
 
 
 RIDE_PAIRS_BACKFILL_SQL = STREAM_RIDE_PAIRS_SQL

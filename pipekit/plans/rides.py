@@ -10,7 +10,7 @@ from pipekit.operators.routing import union_labelled
 from pipekit.operators.sketches import distinct_sketches, merge_distinct_sketches
 from pipekit.operators.user_code import generate_rows
 from pipekit.operators.windows import assign_windows
-from pipekit.plans.tables import read_table
+from pipekit.plans.tables import read_raw_table, read_table
 from pipekit.sources.storage import materialize
 
 USABLE_POSITION_SQL = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)"
@@ -51,7 +51,7 @@ WITH documents AS (
 
 def union_ride_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of both fleets, one typed and one raw JSON, as a single collection."""
-    parsed = rides.ride_records(rides.check_ride_messages(read_table(spark, data_dir, "ride_messages")))
+    parsed = rides.ride_records(rides.check_ride_messages(read_raw_table(spark, data_dir, "ride_messages")))
 
     def common(points: DataFrame, time: str) -> DataFrame:
         return points.select("message_id", F.col(time).alias("message_time"), "ride_id", "ride_status", "meter_reading")
@@ -76,7 +76,8 @@ FROM ({RIDE_RECORDS_SQL})
 def ride_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's time by the device's own clock, and the 15-second window that holds it."""
     event_time = evaluated_once(parse_zoned_time("point_time", DEVICE_TIME_PATTERN)).alias("event_time")
-    return assign_windows(_points(spark, data_dir).select("message_id", event_time), "event_time", 15)
+    timed = read_raw_table(spark, data_dir, "ride_points").select("message_id", event_time)
+    return assign_windows(timed, "event_time", 15)
 
 
 RIDE_EVENT_TIME_WINDOWS_SQL = f"""

@@ -9,7 +9,7 @@ from pipekit.analytics import machines
 from pipekit.analytics.sensors import READING_FIELDS, parse_lines
 from pipekit.functions.numbers import is_finite
 from pipekit.jobs import sensors
-from pipekit.plans.tables import Workspace, read_table, table_path
+from pipekit.plans.tables import Workspace, read_raw_table, read_table, table_path
 from pipekit.sources.schemas import compact_schema
 from pipekit.sources.tables import create_table, literal_table
 
@@ -105,7 +105,7 @@ def publish_test_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def machine_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each machine and hour, how many readings were bad and how the good ones were spread."""
-    return machines.hourly_health(read_table(spark, data_dir, "sensor_messages"))
+    return machines.hourly_health(read_raw_table(spark, data_dir, "sensor_messages"))
 
 
 MACHINE_HEALTH_REPORT_SQL = f"""
@@ -120,7 +120,7 @@ GROUP BY ALL
 
 def low_pressure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's runs of bad readings, with their length, lowest pressure and recovery time."""
-    return machines.find_episodes(read_table(spark, data_dir, "sensor_messages"))
+    return machines.find_episodes(read_raw_table(spark, data_dir, "sensor_messages"))
 
 
 LOW_PRESSURE_EPISODES_SQL = f"""
@@ -138,7 +138,7 @@ FROM runs WHERE data_value < 10 GROUP BY factory_code, machine_id, run
 
 def sensor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of an hour or more in which a machine sent no reading."""
-    return machines.find_silences(read_table(spark, data_dir, "sensor_messages"))
+    return machines.find_silences(read_raw_table(spark, data_dir, "sensor_messages"))
 
 
 SENSOR_SILENCES_SQL = f"""
@@ -151,7 +151,7 @@ FROM ({READINGS_SQL}) QUALIFY silent_until >= silent_from + INTERVAL 1 HOUR
 
 def pressure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend line of each machine's good readings."""
-    return machines.fit_drift(read_table(spark, data_dir, "sensor_messages"))
+    return machines.fit_drift(read_raw_table(spark, data_dir, "sensor_messages"))
 
 
 PRESSURE_DRIFT_SQL = f"""
@@ -166,7 +166,7 @@ GROUP BY ALL HAVING min(hours) <= -1
 
 def approx_pressure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each factory's 5th, 50th and 95th percentile of pressure, within 0.1 percent of the rank."""
-    finite = parse_lines(read_table(spark, data_dir, "sensor_messages")).where(is_finite("data_value"))
+    finite = parse_lines(read_raw_table(spark, data_dir, "sensor_messages")).where(is_finite("data_value"))
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     estimates = F.percentile_approx("data_value", list(shares.values()), 1_000)
     percentiles = (estimates[place].alias(name) for place, name in enumerate(shares))
@@ -175,5 +175,5 @@ def approx_pressure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def low_pressure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that each reading from 03:00 on is bad, learned from the readings before then."""
-    messages = read_table(spark, data_dir, "sensor_messages")
+    messages = read_raw_table(spark, data_dir, "sensor_messages")
     return machines.forecast_low_pressure(messages, train_until=datetime(2025, 6, 14, 3))

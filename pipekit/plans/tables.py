@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pipekit.analytics import payments, people, rides, scores, sensors
 from pipekit.sources import topics
 from pipekit.sources.schemas import compact_schema, schema_as_json
-from pipekit.sources.storage import new_work_folder, unique_name, write_note
+from pipekit.sources.storage import new_work_folder, spread_single_file, unique_name, write_note
 from pipekit.sources.tables import create_dataset
 from pipekit.streaming.run import StreamRun, Until
 
@@ -36,6 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for rows that are costly to parse: even a single file keeps all cores busy."""
+    return spread_single_file(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 class Workspace:
     """A new folder inside the shared folder, for the outputs and checkpoints of one query."""
 

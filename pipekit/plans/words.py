@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipekit.analytics.words import UpperCase, decode_messages, sanitized_tokens, top_tokens
+from pipekit.analytics.words import UpperCase, clean_tokens, decode_messages, top_tokens
 from pipekit.jobs.words import count_words_per_window, track_frequent_words
 from pipekit.operators.grouping import join_texts
-from pipekit.operators.user_code import apply_step
-from pipekit.plans.tables import Workspace, read_table, table_path
+from pipekit.plans.tables import Workspace, read_raw_table, read_table, table_path
 from pipekit.sources.files import read_lines
 from pipekit.sources.shards import write_shards
 from pipekit.streaming.frequent import read_frequent_items
@@ -24,8 +23,8 @@ FROM text_lines, unnest(string_split(line_text, ' ')) WITH ORDINALITY AS t(token
 
 def clean_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every line, sanitized, and upper-cased by a user step with lifecycle hooks."""
-    tokens = sanitized_tokens(read_table(spark, data_dir, "text_lines"), "file_id", "line_no")
-    return tokens.withColumn("upper_word", apply_step(UpperCase(), "sanitized", "string"))
+    lines = read_raw_table(spark, data_dir, "text_lines")
+    return clean_tokens(lines, UpperCase(), "upper_word", "file_id", "line_no")
 
 
 CLEAN_WORDS_SQL = f"""
@@ -37,7 +36,7 @@ FROM ({TOKENS_SQL})
 
 def top_words_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent sanitized tokens of each language, with their share of its text."""
-    return top_tokens(read_table(spark, data_dir, "text_lines"), "lang", 20)
+    return top_tokens(read_raw_table(spark, data_dir, "text_lines"), "lang", 20)
 
 
 TOP_WORDS_PER_LANGUAGE_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from pipekit.functions.columns import named
 from pipekit.functions.records import csv_record, json_record, text_record
+from pipekit.functions.time import from_instant
 from pipekit.operators.validation import check_records
 from pipekit.sources.storage import unique_name
 
@@ -52,7 +53,7 @@ def write_files(rows: DataFrame, folder: str, file_format: str) -> None:
     """
     source, options = FORMATS[known_format(file_format)]
     if source == "csv":
-        rows = rows.withColumns({name: _base64(name) for name in _binary_names(rows.schema)})
+        rows = rows.withColumns({name: _base64(name) for name in _names_of_type(rows.schema, T.BinaryType())})
     rows.write.format(source).options(**options).save(folder)
 
 
@@ -62,9 +63,8 @@ def read_files(spark: SparkSession, pattern: str, file_format: str, schema: T.St
     reader = spark.read.format(source).options(**options, mode="FAILFAST")
     if source != "csv":
         return reader.schema(schema).load(pattern)
-    binary = _binary_names(schema)
-    stored = [T.StructField(f.name, T.StringType()) if f.name in binary else f for f in schema]
-    rows = reader.options(**_exact_csv_reading()).schema(T.StructType(stored)).load(pattern)
+    binary = _names_of_type(schema, T.BinaryType())
+    rows = reader.options(**_exact_csv_reading()).schema(_retyped(schema, binary, T.StringType())).load(pattern)
     return rows.withColumns({name: F.unbase64(named(name)) for name in binary})
 
 
@@ -83,8 +83,10 @@ def load_files(
     """
     file_format = known_format(file_format)
     if file_format in TYPED_FORMATS:
-        rows = read_files(spark, pattern, file_format, schema)
-        payload, record = F.lit(None).cast("string"), F.struct(*map(named, schema.names))
+        zoned = _zoned_avro_fields(spark, pattern, schema) if file_format == "AVRO" else []
+        rows = read_files(spark, pattern, file_format, _retyped(schema, zoned, T.TimestampType()))
+        fields = (from_instant(named(name)).alias(name) if name in zoned else named(name) for name in schema.names)
+        payload, record = F.lit(None).cast("string"), F.struct(*fields)
     elif file_format == "CSV" and csv_header:
         texts = T.StructType([T.StructField(n, T.StringType()) for n in [*schema.names, _CORRUPT]])
         options = {**_CSV_DIALECT, **_exact_csv_reading(), "columnNameOfCorruptRecord": _CORRUPT}
@@ -105,8 +107,21 @@ def _exact_csv_reading() -> dict[str, str]:
     return {"multiLine": "true", "enforceSchema": "false", "nullValue": unique_name("null")}
 
 
-def _binary_names(schema: T.StructType) -> list[str]:
-    return [field.name for field in schema if isinstance(field.dataType, T.BinaryType)]
+def _zoned_avro_fields(spark: SparkSession, pattern: str, schema: T.StructType) -> list[str]:
+    """The schema's times that the files store as instants, as most Avro writers do."""
+    times = _names_of_type(schema, T.TimestampNTZType())
+    if not times:
+        return []
+    stored = spark.read.format(FORMATS["AVRO"][0]).load(pattern).schema
+    return [name for name in _names_of_type(stored, T.TimestampType()) if name in times]
+
+
+def _names_of_type(schema: T.StructType, data_type: T.DataType) -> list[str]:
+    return [field.name for field in schema if field.dataType == data_type]
+
+
+def _retyped(schema: T.StructType, names: list[str], data_type: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, data_type) if f.name in names else f for f in schema])
 
 
 def _base64(name: str) -> Column:

@@ -21,6 +21,7 @@ from pipekit.sources.storage import exists, move, qualified, scratch_folder, uni
 DEFAULT_TEMPLATE = "-SSSSS-of-NNNNN"
 DEFAULT_HEADER = "no header was set!"
 
+_ROW_NUMBER_BITS = 33
 _CODEC_BY_EXTENSION = {".gz": "gzip", ".bz2": "bzip2"}
 _COMPRESSORS = {
     "none": nullcontext,
@@ -45,7 +46,7 @@ def write_shards(
     written to a hidden folder and get their names only when all are complete; an existing file is
     never replaced. A null is written as an empty line.
 
-    :param n_shards: 0 writes one shard per partition, which needs no shuffle.
+    :param n_shards: 0 writes one shard per partition that has lines, which needs no shuffle.
     :param template: stands between prefix and suffix; an empty template means one file.
     :param newlines: if false, nothing is added after the lines, and the blank line is left out.
     :param compression: ``none``, ``gzip``, ``bzip2``, or ``auto`` to follow the file extension.
@@ -83,18 +84,18 @@ def shard_label(template: str, number: int, n_shards: int) -> str:
 
 def _headed_partitions(lines: DataFrame, n_shards: int, header: str) -> DataFrame:
     """One partition per shard, with the header as its first row."""
+    line = F.col("line")
     texts = lines.select(F.coalesce(named(lines.columns[0]), F.lit("")).alias("line"))
     if n_shards:
-        # Spark runs no task for an input that it knows to be empty; a null row keeps them alive.
-        placeholder = lines.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("string"))
-        texts = texts.union(placeholder).repartition(n_shards)
-
-    def put_header_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"line": [header + "\n"]})
-        for batch in batches:
-            yield pa.record_batch({"line": batch.column(0).drop_null().cast(pa.string())})
-
-    return texts.mapInArrow(put_header_first, "line string")
+        # Unlike dealing lines out in turn, a hash sends a line to the same shard when its task is retried.
+        shard = F.pmod(F.xxhash64(line, F.spark_partition_id()), F.lit(n_shards))
+        placeholders = lines.sparkSession.range(0, n_shards, 1, 1).select(F.lit(None).cast("string"), "id")
+        routed = texts.withColumn("shard", shard).union(placeholders)
+        texts = routed.repartitionById(n_shards, F.col("shard").cast("int"))
+    # The low bits of this id count a partition's rows from zero.
+    is_first = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS == 0
+    headed = F.array(F.when(is_first, header + "\n"), line)
+    return texts.select(F.explode(headed).alias("line")).where(line.isNotNull())
 
 
 def _write_lines(shards: DataFrame, scratch: str, compression: str) -> list[str]:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pipekit.session import is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ROWS_WORTH_A_TASK = 20_000
 
 
 def _locate(spark: SparkSession, path: str):
@@ -63,6 +64,25 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the ``rows`` of a single Parquet file out to idle cores, ahead of costly work on each row.
+
+    Spark cannot split a row group, so a file with only a few would be parsed by as few tasks. Folders,
+    small files and files with enough row groups are not shuffled.
+    """
+    spark = rows.sparkSession
+    if not is_file(spark, path):
+        return rows
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    file = reader.open(spark._jsc.hadoopConfiguration(), _locate(spark, path)[1])
+    try:
+        n_rows, n_groups = file.getRecordCount(), file.getRowGroups().size()
+    finally:
+        file.close()
+    n_tasks = min(n_rows // ROWS_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks) if n_tasks > 2 * n_groups else rows
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. An existing target is never replaced."""
     files, location = _locate(spark, target)

@@ -2,7 +2,8 @@
 
 A topic's address is a folder of Parquet files, or ``kafka://servers/name`` if Spark's Kafka
 connector is on the class path. A message starts with ``message_id`` and ``publish_time``, may have
-a ``key``, and ends with its body. A subscription is a job's checkpoint: it remembers what was read.
+a ``key``, and ends with its body. On Kafka, a body of several columns travels as a JSON object. A
+subscription is a job's checkpoint: it remembers what was read.
 """
 
 import re
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pipekit.functions.columns import as_type
 from pipekit.functions.time import from_instant
 from pipekit.sources.commits import append_once
 from pipekit.sources.storage import is_file, make_folder
@@ -20,7 +22,8 @@ MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp_ntz, payload binary"
 KEYED_MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp_ntz, key binary, value binary"
 
 _KAFKA_ADDRESS = re.compile(r"kafka://(?P<servers>[^/]+)/(?P<name>[^/]+)")
-_ENVELOPE = ("message_id", "publish_time", "key")
+# A typed topic calls its publishing time ``event_timestamp``.
+_ENVELOPE = ("message_id", "publish_time", "event_timestamp", "key")
 _OFFSET_BITS = 48
 # By default Spark skips a new file that is dated a week before the newest one it has seen.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -68,28 +71,29 @@ def publish(messages: DataFrame, address: str, change_id: str) -> None:
 
 def from_kafka(records: DataFrame, schema: str) -> DataFrame:
     """Kafka records as messages. Partition and offset together form the ``message_id``."""
-    fields = T.DataType.fromDDL(schema)
+    fields, value = as_type(schema), F.col("value")
+    body = _body(fields)
     columns = {
         "message_id": F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset"),
         "publish_time": from_instant("timestamp"),
+        "event_timestamp": from_instant("timestamp"),
         "key": F.col("key"),
-        _body_name(fields): F.col("value"),
     }
+    for name in body.names:
+        columns[name] = value if len(body) == 1 else F.from_json(value.cast("string"), body)[name]
     return records.select(*(columns[f.name].cast(f.dataType).alias(f.name) for f in fields))
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records. The broker assigns a new id and time."""
     key = F.col("key") if "key" in messages.columns else F.lit(None)
-    body = F.col(_body_name(messages.schema))
-    return messages.select(key.cast("binary").alias("key"), body.cast("binary").alias("value"))
+    body = _body(messages.schema).names
+    value = F.col(body[0]) if len(body) == 1 else F.to_json(F.struct(*body))
+    return messages.select(key.cast("binary").alias("key"), value.cast("binary").alias("value"))
 
 
-def _body_name(fields: T.StructType) -> str:
-    bodies = [name for name in fields.names if name not in _ENVELOPE]
-    if len(bodies) != 1:
-        raise ValueError(f"A Kafka message has exactly one body column, got {bodies}")
-    return bodies[0]
+def _body(fields: T.StructType) -> T.StructType:
+    return T.StructType([field for field in fields if field.name not in _ENVELOPE])
 
 
 def _streamable(spark: SparkSession, path: str) -> str:

@@ -1,5 +1,6 @@
 """One run of a streaming job: its queries, their checkpoints, and how the run ends."""
 
+import logging
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
@@ -12,11 +13,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from pipekit.session import session_settings
-from pipekit.sources.storage import exists, make_folder, read_note, unique_name, visible_names, write_note
-from pipekit.sources.topics import stream_lines, stream_topic
+from pipekit.sources.storage import (
+    exists,
+    make_folder,
+    read_note,
+    spread_single_file,
+    unique_name,
+    visible_names,
+    write_note,
+)
+from pipekit.sources.topics import is_kafka, stream_lines, stream_topic
 from pipekit.streaming.counters import QueryCounters
 from pipekit.streaming.settings import state_defaults
 
+_LOG = logging.getLogger(__name__)
 _POLL_SECONDS = 5
 
 
@@ -108,6 +118,11 @@ class StreamRun:
         """A topic as a stream, within this run's batch limits."""
         return stream_topic(self.spark, address, schema, self._limits)
 
+    def read_raw_topic(self, address: str, schema: str) -> DataFrame:
+        """Like ``read_topic``, for messages that are costly to parse: even a single file keeps all cores busy."""
+        messages = self.read_topic(address, schema)
+        return messages if is_kafka(address) else spread_single_file(messages, address)
+
     def read_lines(self, pattern: str) -> DataFrame:
         """Text files as a stream, within this run's batch limits."""
         return stream_lines(self.spark, pattern, self._limits)
@@ -212,5 +227,7 @@ class StreamRun:
     def _report_progress(self) -> None:
         for name, query in self._queries.items():
             for progress in filter(self._counters[name].add, query.recentProgress):
+                report = name, progress.batchId, progress.numInputRows, progress.batchDuration
+                _LOG.info("Query %s finished batch %d: %d rows in %d ms", *report)
                 for listener in self._listeners:
                     listener(name, progress)
