@@ -130,6 +130,13 @@ class Feed:
         os.utime(path, (1_700_000_000 + self._n_files,) * 2)
 
 
+def write_tables(folder: Path, tables: dict[str, list]) -> str:
+    """Make a data folder from the rows of some of its tables, given as for ``Feed.publish``."""
+    for name, rows in tables.items():
+        Feed(Path(table_path(str(folder), name)), SCHEMAS[name]).publish(*rows)
+    return str(folder)
+
+
 def _sort_key(value) -> str:
     return f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value)
 

@@ -1,7 +1,7 @@
 import bz2
 import gzip
 import math
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -16,8 +16,9 @@ from tests.support import assert_rows
 
 SCHEMA = compact_schema("s:STRING,id:INTEGER:REQUIRED,x:FLOAT,t:TIMESTAMP,d:DATE,b:BOOL,m:NUMERIC,y:BYTES")
 TEXTS = [None, "", '""', " a ", "a\nb", "a\r\nb", "\r", '"', "\\", "#x", "\0", "a,b", "﻿x", "\\N", "null", "é😀"]
+IN_DAYLIGHT_GAP = datetime(2025, 3, 9, 2, 30, 0, 1)
 ROWS = [
-    ("all", 2**63 - 1, 0.1 + 0.2, datetime(2025, 3, 9, 2, 30, 0, 1), date(1969, 1, 2), True, Decimal("1e-9"), b"\xff" * 99),
+    ("all", 2**63 - 1, 0.1 + 0.2, IN_DAYLIGHT_GAP, date(1969, 1, 2), True, Decimal("1e-9"), b"\xff" * 99),
     ("tiny", -(2**63), 5e-324, datetime(1969, 12, 31, 23, 59, 59), None, False, Decimal(0), b""),
     *((text, n, None, None, None, None, None, None) for n, text in enumerate(TEXTS)),
 ]
@@ -37,6 +38,14 @@ def test_non_finite_numbers_survive(spark, frame, path, file_format):
     assert_rows(read_files(spark, path("out"), file_format, rows.schema), rows)
 
 
+@pytest.mark.parametrize("file_format", ["AVRO", "PARQUET"])
+def test_instants_from_other_writers_load_as_utc(spark, frame, path, file_format):
+    time = datetime(2025, 3, 9, 2, 30, 0, 1)
+    write_files(frame("extra int, t timestamp", [(1, time.replace(tzinfo=UTC))]), path("in"), file_format)
+    checked = load_files(spark, path("in"), file_format, compact_schema("t:TIMESTAMP,absent:STRING"))
+    assert accepted(checked).collect() == [(time, None)]
+
+
 def test_csv_files_start_with_the_field_names(frame, tmp_path):
     write_files(frame("b int, a string", [(1, ""), (2, None)]).coalesce(1), str(tmp_path / "out"), "csv")
     assert next(tmp_path.glob("out/*.csv")).read_text() == 'b,a\n1,""\n2,\n'
@@ -53,11 +62,13 @@ def test_csv_files_start_with_the_field_names(frame, tmp_path):
 def test_loading_marks_bad_records(spark, tmp_path, file_format, header, content):
     # The damaged records are made up for the test.
     (tmp_path / "input.txt").write_bytes(content.encode())
-    checked = load_files(spark, f"{tmp_path}/*.txt", file_format, compact_schema("id:INTEGER:REQUIRED,s:STRING"), header)
+    schema = compact_schema("id:INTEGER:REQUIRED,s:STRING")
+    checked = load_files(spark, f"{tmp_path}/*.txt", file_format, schema, header)
     letters = rejected(checked).collect()
     assert accepted(checked).collect() == [(1, None)]
     assert [letter.reason for letter in letters] == ["malformed", "malformed", "missing_id"]
-    assert all(letter.payload and letter.error_message and letter.source_file.endswith("input.txt") for letter in letters)
+    assert all(letter.payload and letter.error_message for letter in letters)
+    assert all(letter.source_file.endswith("input.txt") for letter in letters)
 
 
 def test_schemas_round_trip_and_refuse_the_unknown(spark, path):

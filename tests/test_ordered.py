@@ -9,7 +9,12 @@ from tests.support import assert_rows
 SCHEMA = "k string, t bigint, id bigint, v bigint"
 _random = random.Random(2)
 DISTINCT = [
-    (_random.choice(["hot"] * 5 + [None, None, "", f"rare {n}"]), _random.randint(-20, 20), n, _random.choice([None, n]))
+    (
+        _random.choice(["hot"] * 5 + [None, None, "", f"rare {n}"]),
+        _random.randint(-20, 20),
+        n,
+        _random.choice([None, n]),
+    )
     for n in range(400)
 ]
 ROWS = DISTINCT + DISTINCT[:50] + DISTINCT[:1] * 100

@@ -9,7 +9,8 @@ RATES = [("USD", "EUR", 0.5), ("USD", "USD", 1.0), ("GBP", "JPY", 200.0)]
 
 @pytest.fixture
 def payments(frame):
-    return frame("currency string, amount double", [("USD", -4.0), ("USD", None), ("GBP", 1.0), ("usd", 1.0), (None, 1.0)])
+    amounts = [("USD", -4.0), ("USD", None), ("GBP", 1.0), ("usd", 1.0), (None, 1.0)]
+    return frame("currency string, amount double", amounts)
 
 
 def test_lenient_conversion_sets_unknown_currencies_aside(frame, payments):
@@ -30,7 +31,13 @@ def test_a_pair_that_comes_twice_is_refused(frame, payments):
 
 @pytest.mark.parametrize(
     ("second", "expected"),
-    [(0, ("ok", 5.0)), (99, ("ok", 5.0)), (100, ("no_rate", None)), (200, ("ambiguous", None)), (None, ("no_rate", None))],
+    [
+        (0, ("ok", 5.0)),
+        (99, ("ok", 5.0)),
+        (100, ("no_rate", None)),
+        (200, ("ambiguous", None)),
+        (None, ("no_rate", None)),
+    ],
 )
 def test_a_window_needs_exactly_one_rate(frame, second, expected):
     payment = frame("amount double, epoch_seconds bigint", [(10.0, second)])

@@ -49,8 +49,11 @@ def test_frequent_words_keep_their_bounds(result, sql):
 
 
 def test_distinct_rides_are_close(result, sql):
-    hourly = "SELECT date_trunc('hour', event_timestamp) AS hour_start, ride_id FROM ride_points WHERE ride_id IS NOT NULL"
-    truth = dict(sql(f"SELECT hour_start, count(DISTINCT ride_id) FROM ({hourly}) GROUP BY ROLLUP (hour_start)"))
+    statement = """
+        SELECT date_trunc('hour', event_timestamp) AS hour_start, count(DISTINCT ride_id)
+        FROM ride_points WHERE ride_id IS NOT NULL GROUP BY ROLLUP (hour_start)
+    """
+    truth = dict(sql(statement))
     assert dict(result("approx_distinct_rides").collect()) == pytest.approx(truth, rel=0.05, abs=2)
 
 
@@ -67,10 +70,11 @@ def test_percentiles_are_values_near_their_rank(result, sql):
 
 def test_alerts_name_value_and_factory(result, sql):
     alerts = result("negative_pressure_alerts").collect()
-    negative = sql(f"SELECT message_id, factory_code, data_value FROM ({sensors.SENSOR_LINES_SQL}) WHERE data_value < 0")
-    assert_rows([alert[:3] for alert in alerts], negative)
+    negative = f"SELECT message_id, factory_code, data_value FROM ({sensors.SENSOR_LINES_SQL}) WHERE data_value < 0"
+    assert_rows([alert[:3] for alert in alerts], sql(negative))
+    wording = re.compile(r"Received negative pressure value \((.*)\) from factory (.*)")
     for alert in alerts:
-        value, factory = re.fullmatch(r"Received negative pressure value \((.*)\) from factory (.*)", alert.alert_text).groups()
+        value, factory = wording.fullmatch(alert.alert_text).groups()
         assert (float(value), factory) == (alert.data_value, alert.factory_code)
 
 
@@ -155,5 +159,6 @@ def test_the_forecast_ranks_held_out_bad_readings_higher(result, sql):
 def test_the_forecast_does_not_look_ahead(spark, data_dir):
     messages = read_table(spark, data_dir, "sensor_messages")
     until_four = messages.where(F.col("publish_time") < F.expr("TIMESTAMP_NTZ '2025-06-14 04:00:00'"))
-    early, whole = (dict(forecast_low_pressure(m, at(9 * 3_600)).drop("is_bad").collect()) for m in (until_four, messages))
+    forecasts = (forecast_low_pressure(known, at(9 * 3_600)) for known in (until_four, messages))
+    early, whole = (dict(forecast.drop("is_bad").collect()) for forecast in forecasts)
     assert early and early == pytest.approx({message_id: whole[message_id] for message_id in early})

@@ -9,6 +9,7 @@ import pytest
 from pipekit.analytics.people import PERSON_SCHEMA, check_export_lines, line_batches
 from pipekit.jobs import records
 from pipekit.operators.tokenization import HmacTokenizer, tokenize
+from pipekit.session import session_settings
 from pipekit.sources.files import FORMATS, read_files, write_files
 from pipekit.sources.schemas import schema_as_json
 from tests.support import assert_rows
@@ -80,15 +81,21 @@ def test_the_first_reason_that_applies_is_given(frame):
     assert [row.reason for row in check_export_lines(lines).collect()] == list(reasons.values())
 
 
-def test_batches_hold_only_valid_records_up_to_the_size(checked):
+@pytest.mark.parametrize("bundle_rows", ["1", "3", "10000"])
+def test_batches_hold_only_valid_records_up_to_the_size(spark, checked, bundle_rows):
     def batch_sizes(request):
         return {"data": [record | {"ssn": str(len(request["data"]))} for record in request["data"]]}
 
-    sizes = tokenize(checked.coalesce(1), batch_sizes, batch_size=4).select("record.ssn")
-    assert_rows(sizes, zip([*"444422", None]))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": bundle_rows}):
+        sizes = tokenize(checked.coalesce(1), batch_sizes, batch_size=4).select("record.ssn")
+        assert_rows(sizes, zip([*"444422", None]))
+        sizes = tokenize(checked, batch_sizes, batch_by=line_batches(3)).select("record.ssn")
+        assert_rows(sizes, zip([*"333221", None]))
 
 
-@pytest.mark.parametrize("reply", [None, {"data": []}, {"data": [{}]}, {"data": [dict.fromkeys(PERSON_SCHEMA.names, 1)]}])
+@pytest.mark.parametrize(
+    "reply", [None, {"data": []}, {"data": [{}]}, {"data": [dict.fromkeys(PERSON_SCHEMA.names, 1)]}]
+)
 def test_an_unusable_reply_fails_its_batch_but_not_the_job(checked, reply):
     outcome = tokenize(checked, lambda request: reply, batch_size=1)
     assert_rows(outcome.groupBy("reason").count(), [("tokenizer_failed", 6), ("malformed", 1)])
@@ -120,3 +127,11 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, frame, path, stored):
     expected = [(TOKENIZER.token("1"), "Newest", None, 2, 2, 3), (TOKENIZER.token("2"), "B", "C", 1, 10, 1)]
     assert_rows(records.people_table(spark, path("people")).read(), expected)
     assert_rows(stored("dead").select("payload"), [("cut",)])
+
+
+def test_a_delivered_folder_is_recognized_under_any_spelling_of_its_path(spark, feed, path):
+    delivery = feed(LINE_SCHEMA)
+    delivery.publish((1, 1, "CSV", "1,Ann,"))
+    for address in (delivery.address, f"file:{delivery.address}/"):
+        records.apply_delivery(spark, address, path("people"), path("dead"), TOKENIZER)
+    assert_rows(records.people_table(spark, path("people")).read(), [(TOKENIZER.token("1"), "Ann", None, 1, 1, 1)])

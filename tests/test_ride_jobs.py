@@ -7,6 +7,7 @@ import pytest
 from pipekit.analytics.payments import TICK_SCHEMA
 from pipekit.analytics.rides import POINT_SCHEMA
 from pipekit.jobs import rides
+from pipekit.jobs.sql import run_statement
 from pipekit.sources.topics import KEYED_MESSAGE_SCHEMA, MESSAGE_SCHEMA
 from pipekit.streaming.counters import LATE_ROWS_COUNTER
 from pipekit.streaming.run import Until
@@ -14,7 +15,7 @@ from tests.support import START_SECOND, assert_rows, at
 
 
 def point(message_id, second, fare=None, status="dropoff", **fields):
-    return {"message_id": message_id, "event_timestamp": at(second), "meter_reading": fare, "ride_status": status} | fields
+    return dict(message_id=message_id, event_timestamp=at(second), meter_reading=fare, ride_status=status, **fields)
 
 
 def message(message_id, second, **fields):
@@ -51,7 +52,24 @@ def test_discounts_are_loaded_once_and_read_from_the_table(spark, feed, run_job,
     topic.publish(point(2, 1, 10.0, passenger_count=8), point(3, 1, passenger_count=1))
     run_job(rides.price_discounted_rides, topic.address, table, path("out"))
     assert spark.table(table).count() == 8
-    assert_rows(stored("out").select("passenger_count", "meter_after_discount"), [(2, 9.5), (7, 5.0), (8, 2.5), (1, None)])
+    prices = stored("out").select("passenger_count", "meter_after_discount")
+    assert_rows(prices, [(2, 9.5), (7, 5.0), (8, 2.5), (1, None)])
+
+
+def test_a_statement_closes_its_windows_even_for_rows_that_it_filters_out(spark, feed, run_job, table):
+    topic = feed(POINT_SCHEMA)
+    statement = """
+        SELECT window.end, max(meter_reading) AS highest FROM ride_stream WHERE ride_status = 'dropoff'
+        GROUP BY window(event_timestamp, '1 hour')
+    """
+    topic.publish(point(1, 0, 5.0), point(2, 3_600, 7.0), point(3, 3_720, 99.0, "enroute"))
+    run_job(run_statement, statement, topic.address, table)
+    assert_rows(spark.table(table), [(at(3_600), 5.0)])
+
+    topic.publish(point(4, 3_599, 6.0), point(5, 3_601, 8.0))
+    run = run_job(run_statement, statement, topic.address, table, until=Until.DRAINED)
+    assert_rows(spark.table(table), [(at(3_600), 5.0), (at(7_200), 8.0)])
+    assert run.counters == {"message-counter": 5, LATE_ROWS_COUNTER: 1}
 
 
 def test_a_fare_waits_across_a_restart_for_its_rates(feed, run_job, path, stored):
@@ -68,7 +86,11 @@ def test_a_fare_waits_across_a_restart_for_its_rates(feed, run_job, path, stored
 
 def test_an_older_message_never_replaces_a_rides_state(spark, feed, run_job, path):
     topic = feed(POINT_SCHEMA)
-    batches = [[point(5, 9, 1.0, ride_id="a")], [point(6, 9, ride_id="a")], [point(7, 1, 3.0, ride_id="a"), point(8, 1)]]
+    batches = [
+        [point(5, 9, 1.0, ride_id="a")],
+        [point(6, 9, ride_id="a")],
+        [point(7, 1, 3.0, ride_id="a"), point(8, 1)],
+    ]
     for batch in batches:
         topic.publish(*batch)
         run_job(rides.keep_ride_states, topic.address, path("states"))
@@ -86,12 +108,14 @@ def test_every_payload_becomes_a_record_or_an_unchanged_dead_letter(spark, feed,
 
 def test_each_rate_adds_a_column(feed, run_job, path, stored):
     topic = feed(MESSAGE_SCHEMA)
-    topic.publish(message(1, 0, ride_status="dropoff", meter_reading=4), message(2, 0, ride_status="pickup"), (3, at(0), b"{"))
+    dropoff = message(1, 0, ride_status="dropoff", meter_reading=4)
+    topic.publish(dropoff, message(2, 0, ride_status="pickup"), (3, at(0), b"{"))
     places = topic.address, path("out"), path("dead")
     with pytest.raises(ValueError, match="GBP more than once"):
         run_job(rides.convert_fares_to_currencies, *places, [("GBP", 1), ("gbp", 2)])
     run_job(rides.convert_fares_to_currencies, *places, [("GBP", 0.5)])
-    assert [row.asDict() for row in stored("out").collect()] == [{"ride_id": None, "meter_reading": 4, "meter_reading_gbp": 2}]
+    [fare] = stored("out").collect()
+    assert fare.asDict() == {"ride_id": None, "meter_reading": 4, "meter_reading_gbp": 2}
     assert stored("dead").count() == 1
 
 

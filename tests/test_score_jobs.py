@@ -35,5 +35,10 @@ def test_a_negative_score_lets_an_unranked_player_move_up(spark, feed, run_job,
     run_job(scores.keep_leaderboard, topic.address, path("board"), n_places=2)
     topic.publish(score("a", -7, 59), (99, "unset clock", 3, -1))
     run_job(scores.keep_leaderboard, topic.address, path("board"), n_places=2)
-    expected = [(at(0), 1, "b", 5), (at(0), 2, "c", 5), (at(60), 1, "z", 1), (datetime(1969, 12, 31, 23, 59), 1, "unset clock", 3)]
+    expected = [
+        (datetime(1969, 12, 31, 23, 59), 1, "unset clock", 3),
+        (at(0), 1, "b", 5),
+        (at(0), 2, "c", 5),
+        (at(60), 1, "z", 1),
+    ]
     assert_rows(scores.read_leaderboard(spark, path("board")), expected)

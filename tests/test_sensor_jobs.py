@@ -69,7 +69,8 @@ def test_metrics_follow_a_shrinking_backlog(spark, topic, run_job, table, path):
 def test_counters_add_up_over_batches(topic, run_job, path, stored):
     topic.publish((20, at(2), "t,a,m,bar,-Infinity"))
     run = run_job(sensors.sort_readings, topic.address, path("out"), limits={"maxFilesPerTrigger": 1})
-    assert [run.counters[f"{n}-counter"] for n in ("message", "rejected", "good", "bad", "negative")] == [11, 4, 3, 4, 2]
+    expected = {"message": 11, "rejected": 4, "good": 3, "bad": 4, "negative": 2}
+    assert run.counters == {f"{name}-counter": total for name, total in expected.items()}
     assert_rows(stored("out").groupBy("route").count(), [("rejected", 4), ("good", 3), ("bad", 4)])
 
 

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from pipekit.operators.joins import lookup_join
 from pipekit.operators.panes import PaneRule
+from pipekit.session import session_settings
 from pipekit.sources.storage import visible_names
 from pipekit.streaming.counters import LATE_ROWS_COUNTER
 from pipekit.streaming.frequent import read_frequent_items, track_frequent_items
 from pipekit.streaming.panes import start_panes
 from pipekit.streaming.run import Until
-from pipekit.streaming.sinks import to_folder
-from pipekit.streaming.windows import window_totals
+from pipekit.streaming.settings import CLUSTER_STATE
+from pipekit.streaming.sinks import fan_out, to_folder
+from pipekit.streaming.windows import first_deliveries, window_totals
 from tests.support import assert_rows, at, panes_by_hand, scattered_events
 
 SCHEMA = "k string, t timestamp_ntz, id bigint"
@@ -32,7 +34,8 @@ def topic(feed):
 @pytest.fixture
 def count_job(topic, path):
     def job(run, allowed_delay):
-        counts = window_totals(run, run.read_topic(topic.address, SCHEMA), "t", 7, [], {"n": F.count("*")}, allowed_delay)
+        events = run.read_topic(topic.address, SCHEMA)
+        counts = window_totals(run, events, "t", 7, [], {"n": F.count("*")}, allowed_delay)
         run.start("counts", counts.drop("window_end"), to_folder(run.spark, path("out")))
 
     return job
@@ -101,6 +104,48 @@ def test_a_batch_that_fails_after_writing_is_not_written_again(topic, run_job, p
     assert_rows(stored("out"), [(1,), (2,)])
 
 
+def test_one_failing_output_does_not_make_the_other_repeat(topic, run_job, path, stored):
+    def job(run, second):
+        outputs = [(lambda rows: rows.select("id"), to_folder(run.spark, path("first")))]
+        outputs.append((lambda rows: rows.select(second.alias("id")), to_folder(run.spark, path("second"))))
+        run.start("copy", run.read_topic(topic.address, SCHEMA), fan_out(*outputs))
+
+    topic.publish(("a", at(0), 1))
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        run_job(job, F.raise_error("disk full").cast("bigint"))
+    run_job(job, F.col("id"))
+    assert stored("first").collect() == stored("second").collect() == [(1,)]
+
+
+def test_a_new_job_does_not_take_over_a_used_folder(spark, topic, run_job, path, stored):
+    spark.range(1).write.parquet(path("out"))
+    with pytest.raises(FileExistsError, match="did not write"):
+        run_job(lambda run: run.store("copy", run.read_topic(topic.address, SCHEMA), path("out")))
+    assert stored("out").collect() == [(0,)]
+
+
+def test_windows_resume_from_the_state_store_of_a_cluster(spark, topic, count_job, run_job, tmp_path, stored):
+    with session_settings(spark, CLUSTER_STATE | {"spark.sql.shuffle.partitions": "2"}):
+        for until in (Until.CAUGHT_UP, Until.DRAINED):
+            topic.publish(("a", at(0), 1))
+            run_job(count_job, 5, until=until)
+    assert stored("out").select("n").collect() == [(2,)]
+    assert list(tmp_path.glob("checkpoint/**/*.changelog"))
+
+
+def test_endless_copies_are_thinned_before_the_shuffle(topic, run_job, path, stored):
+    reports = []
+
+    def job(run):
+        run.store("unique", first_deliveries(run.read_topic(topic.address, SCHEMA), "id", "t", None), path("out"))
+        run.on_progress(lambda name, progress: reports.append(progress.stateOperators[0].customMetrics))
+
+    topic.publish(*[("a", at(0), 1)] * 25_000, ("b", at(0), 2))
+    run_job(job)
+    assert_rows(stored("out"), [("a", at(0), 1), ("b", at(0), 2)])
+    assert reports[0]["numDroppedDuplicateRows"] < 10
+
+
 def test_a_stream_joins_a_table_too_large_to_broadcast(spark, topic, run_job, path, stored):
     def job(run):
         joined = lookup_join(run.read_topic(topic.address, SCHEMA), spark.range(9), ["id"], max_broadcast_rows=2)
@@ -164,11 +209,17 @@ def test_in_any_arrival_order_each_row_is_in_one_pane(topic, pane_job, run_job,
 
 
 def test_frequent_items_keep_their_bounds_across_restarts(spark, feed, run_job, path):
-    topic, error = feed("items array<string>"), 0.02
+    schema, error = "items array<string>", 0.02
+    topic = feed(schema)
     items = [f"rare {n}" for n in range(30_000)] + [f"common {n}" for n in range(12) for _ in range(n * 200)]
+
+    def job(run):
+        track_frequent_items(run, run.read_topic(topic.address, schema), "items", path("out"), error)
+
     for part in batched(items[::2] + items[1::2][::-1], 15_000):
         topic.publish(*((list(chunk),) for chunk in batched(part, 50)), (None,), ([None],))
-        run_job(lambda run: track_frequent_items(run, run.read_topic(topic.address, "items array<string>"), "items", path("out"), error))
-    estimates, truth, slack = dict(read_frequent_items(spark, path("out"), error).collect()), Counter(items), error * len(items)
-    assert {item for item, count in truth.items() if count >= 2 * slack} <= estimates.keys()
-    assert estimates and all(slack <= estimate <= truth[item] <= estimate + slack for item, estimate in estimates.items())
+        run_job(job)
+    estimates = dict(read_frequent_items(spark, path("out"), error).collect())
+    truth, slack = Counter(items), error * len(items)
+    assert estimates and {item for item, count in truth.items() if count >= 2 * slack} <= estimates.keys()
+    assert all(slack <= estimate <= truth[item] <= estimate + slack for item, estimate in estimates.items())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pipekit.sources import commits, topics
 from pipekit.sources.storage import shared_folder, visible_names
 from pipekit.sources.tables import TableAppender, load_table
-from pipekit.sources.upserts import UpsertTable
+from pipekit.sources.upserts import MOST_PARTS, UpsertTable
 from tests.support import assert_rows, at
 
 
@@ -66,6 +66,10 @@ def totals(spark, path):
     return UpsertTable(spark, path("totals"), "k string, n bigint", add_up)
 
 
+def large_table(spark):
+    return spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("k"), F.col("id").alias("n"))
+
+
 def test_upserts_merge_once_per_change(frame, totals):
     assert totals.read().collect() == []
     for number in [0, 1, 1, 2, 3, 0, 4]:
@@ -75,13 +79,22 @@ def test_upserts_merge_once_per_change(frame, totals):
 
 
 def test_small_changes_do_not_rewrite_a_large_table(spark, frame, totals):
-    totals.upsert(spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("k"), F.col("id").alias("n")), "all")
+    totals.upsert(large_table(spark), "all")
     for number in range(3):
         totals.upsert(frame("k string, n bigint", [("a", 1)]), str(number))
     assert totals.superseded() == []
     assert totals.read().where("k = 'a'").collect() == [("a", 3)]
 
 
+def test_many_small_changes_are_merged_among_themselves(spark, frame, totals):
+    totals.upsert(large_table(spark), "all")
+    for number in range(MOST_PARTS + 1):
+        totals.upsert(frame("k string, n bigint", [("a", 1)]), str(number))
+    assert len(visible_names(spark, totals.folder)) - len(totals.superseded()) == 3
+    assert not any(folder.endswith("all") for folder in totals.superseded())
+    assert totals.read().where("k = 'a'").collect() == [("a", MOST_PARTS + 1)]
+
+
 def test_a_failed_upsert_changes_nothing(spark, frame, totals):
     totals.upsert(frame("k string, n bigint", [("a", 1)]), "good")
     broken = spark.range(2).select(F.lit("a").alias("k"), F.raise_error("disk full").cast("bigint").alias("n"))
@@ -105,3 +118,10 @@ def test_kafka_records_map_to_messages_and_back(frame):
     assert messages.collect() == [(7, at(1), b"", b"\xff"), (2**48 + 7, at(1), b"", b"\xff")]
     assert topics.to_kafka(messages).collect() == [(b"", b"\xff")] * 2
     assert topics.is_kafka(topics.topic_address("kafka://a:9092,b:9092/", "rides"))
+
+
+def test_typed_messages_travel_through_kafka_as_json(frame):
+    schema = "event_timestamp timestamp_ntz, ride_id string, meter_reading double"
+    messages = frame(schema, [(at(1), 'say "hi"', 0.1), (at(1), None, None)])
+    stamped = topics.to_kafka(messages).withColumn("timestamp", F.lit(at(1).replace(tzinfo=UTC)))
+    assert_rows(topics.from_kafka(stamped, schema), messages)

@@ -14,7 +14,8 @@ EVENTS = scattered_events(seed=3)
 
 
 def test_fixed_windows_include_their_start_only(frame):
-    rows = frame(SCHEMA, [("a", at(0), 1), ("a", at(59.999999), 2), ("a", at(60), None), (None, at(1), 8), ("a", None, 4)])
+    events = [("a", at(0), 1), ("a", at(59.999999), 2), ("a", at(60), None), (None, at(1), 8), ("a", None, 4)]
+    rows = frame(SCHEMA, events)
     expected = [(at(0), at(60), "a", 3), (at(60), at(120), "a", None), (at(0), at(60), None, 8)]
     assert_rows(windows.aggregate_windows(rows, "t", 60, ["k"], {"total": F.sum("id")}), expected)
     assert windows.assign_windows(rows, "t", 60).where("id = 4").first()[-2:] == (None, None)

@@ -41,6 +41,15 @@ def test_no_file_is_counted_twice(spark, tmp_path, run_job, path, monkeypatch):
     assert_rows(words.word_count_table(spark, path("counts")).read(), [("a", 4, 3), ("b", 1, 1), ("c", 2, 2)])
 
 
+def test_a_packed_text_file_counts_once_even_if_it_spans_parquet_files(spark, feed, run_job, path):
+    inbox = feed(words.PACKED_LINES_SCHEMA)
+    for delivery in ([(1, "a a"), (1, "a b")], [(2, ""), (3, "a")], []):
+        for line in delivery:
+            inbox.publish(line)
+        run_job(words.update_word_counts, inbox.address, path("counts"), packed=True, limits={"maxFilesPerTrigger": 1})
+    assert_rows(words.word_count_table(spark, path("counts")).read(), [("a", 4, 2), ("b", 1, 1)])
+
+
 def test_windowed_counts_survive_a_restart(feed, run_job, path, stored):
     topic = feed(MESSAGE_SCHEMA)
     places = topic.address, path("out"), path("dead")
