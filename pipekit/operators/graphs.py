@@ -3,17 +3,22 @@
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipekit.functions.numbers import floor_div
 from pipekit.operators.joins import BROADCAST_ROWS
+from pipekit.operators.side_inputs import side_value
 from pipekit.sources.storage import cut_lineage
+from pipekit.sources.tables import literal_table
 
 TILE_SIDE = 64
 
 # Half of a cell's eight neighbours; the other half finds the cell in the same way.
 _LATER_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
+# The smallest 64-bit number, which no real node may have.
+_POOL = -(2**63)
+_STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,27 +73,35 @@ def walk_weights(edges: DataFrame, n_steps: int, damping: float) -> DataFrame:
     ``edges`` are distinct pairs of integer ``source`` and ``target`` with a positive ``strength``.
     All nodes start with equal weight. In a step each passes the share ``damping`` of its weight
     along its edges, by strength; whatever is not passed on is spread evenly over all nodes.
+
+    That evenly spread weight is kept in one extra node, the pool, whose moves are the average of all
+    others'. A step is then a single join and sum, and needs no total of the step before it.
     """
-    outflow = edges.groupBy("source").agg(F.sum("strength").alias("outflow"))
-    share = damping * F.col("strength") / F.col("outflow")
-    passing = edges.join(outflow, "source").select("source", "target", share.alias("share"))
-    # An idle edge from every node to itself keeps nodes that nothing leads to in the result.
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    moves = cut_lineage(passing.union(nodes.select("node", "node", F.lit(0.0))))
-
-    received = moves.where("share = 0").select(F.col("source").alias("node"), F.lit(0.0).alias("weight"))
-    n_nodes, passed = received.count(), 0.0
+    ends = edges.selectExpr("stack(2, source, strength, target, NULL) AS (node, strength)")
+    nodes = cut_lineage(ends.groupBy("node").agg(F.sum("strength").alias("outflow")))
+    n_nodes = nodes.count()
     if not n_nodes:
-        return received
-    for _ in range(n_steps):
-        known = F.broadcast(received) if n_nodes <= BROADCAST_ROWS else received
-        inflow = F.sum(F.col("share") * (F.col("weight") + (1 - passed) / n_nodes))
-        arrivals = moves.join(known, F.col("source") == F.col("node"))
-        step = arrivals.groupBy(F.col("target").alias("node")).agg(inflow.alias("weight"))
-        total = Observation()
-        received = cut_lineage(step.observe(total, F.sum("weight").alias("passed")))
-        passed = total.get["passed"]
-    return received.withColumn("weight", F.col("weight") + (1 - passed) / n_nodes)
+        return nodes.select("node", F.lit(0.0).alias("weight"))
+
+    moves, at_source = cut_lineage(_moves(edges, nodes, n_nodes, damping)), F.col("source") == F.col("node")
+    held = literal_table(edges.sparkSession, [(_POOL, 1.0)], "node bigint, weight double")
+    for steps_left in reversed(range(n_steps)):
+        arrivals = moves.join(F.broadcast(held) if n_nodes < BROADCAST_ROWS else held, at_source)
+        held = arrivals.groupBy(F.col("target").alias("node")).agg(F.expr("sum(share * weight) AS weight"))
+        if steps_left % _STEPS_PER_CHECKPOINT == 0:
+            held = cut_lineage(held)
+    pooled = side_value(held.where(F.col("node") == _POOL), F.sum("weight"))
+    return nodes.join(held, "node", "left").select("node", (F.zeroifnull("weight") + pooled / n_nodes).alias("weight"))
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:
+    """The ``share`` of its weight that each ``source``, the pool included, passes to each ``target``."""
+    share = (damping * F.col("strength") / F.col("outflow")).alias("share")
+    along_edges = edges.join(nodes, F.col("source") == F.col("node")).select("source", "target", share)
+    into_pool = nodes.select("node", F.lit(_POOL), F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping))
+    from_nodes = along_edges.union(into_pool)
+    averaged = from_nodes.groupBy("target").agg((F.sum("share") / n_nodes).alias("share"))
+    return from_nodes.unionByName(averaged.withColumn("source", F.lit(_POOL)))
 
 
 def _smallest_reachable(positions: Iterable[tuple[int, int]]) -> dict[tuple[int, int], tuple[int, int]]:

@@ -5,16 +5,16 @@ rows and cuts each into *slices* of consecutive rows. Every slice is a window of
 one extra row that sums up the slices before it. The sample never affects the result.
 """
 
-import json
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pipekit.functions.columns import ColumnOrName, as_column, bind
+from pipekit.functions.columns import ColumnOrName, as_column
 from pipekit.session import shuffle_partitions
+from pipekit.sources.tables import literal_table
 
 ROWS_PER_SLICE = 20_000
 SLICE = "_slice"
@@ -26,15 +26,37 @@ _CARRIED = "_carried"
 Merge = Callable[[Column], Column]
 
 
-class Slicing(NamedTuple):
-    """Where hot keys are cut."""
+@dataclass(frozen=True)
+class Slicing:
+    """Where hot keys are cut.
 
-    number: Column
-    """A row's slice, which rises along its key's order."""
-    is_cut: Column
-    """Whether a row's key has several slices."""
-    has_ties: bool
-    """Whether many rows share one place in the order, so that no cut can come between them."""
+    :param position: a struct of the hash of a row's key and its place in the order.
+    :param cuts: ascending positions.
+    """
+
+    position: Column
+    cuts: Sequence[Row]
+
+    @property
+    def is_cut(self) -> Column:
+        """Whether a row's key has several slices."""
+        return self.position["key"].isin({cut.key for cut in self.cuts})
+
+    @property
+    def has_ties(self) -> bool:
+        """Whether many rows share one position, so that no cut can come between them."""
+        return len(set(self.cuts)) < len(self.cuts)
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice: the number of cuts before it, found by binary search."""
+        holder = rows.select(F.array(self.position).alias("cuts")).schema
+        cuts = literal_table(rows.sparkSession, [[self.cuts]], holder).scalar()
+        searched = rows.withColumns({"_cuts": cuts, "_position": self.position, SLICE: F.lit(0)})
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = f"{SLICE} + {2**power}"
+            step = F.expr(f"if(get(_cuts, {further} - 1) < _position, {further}, {SLICE})")
+            searched = searched.withColumn(SLICE, step)
+        return searched.drop("_cuts", "_position")
 
 
 def slice_hot_keys(
@@ -50,20 +72,15 @@ def slice_hot_keys(
     :param order: integer columns, ascending with nulls first.
     :param rows_per_slice: the smallest average slice worth making.
     """
-    parts = [F.xxhash64(F.lit(0), *keys), *(as_column(column).cast("bigint") for column in order)]
-    position = F.struct(*(part.alias(f"part_{n}") for n, part in enumerate(parts)))
+    places = (as_column(column).cast("bigint").alias(f"order_{n}") for n, column in enumerate(order))
+    position = F.struct(F.xxhash64(F.lit(0), *keys).alias("key"), *places)
     drawn = rows.sample(1 / rows_per_slice, 0).select(position.alias("position"), F.rand(1).alias("draw"))
     most_sampled = max(_FEWEST_SAMPLED, _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
     sample = drawn.orderBy("draw").limit(most_sampled).agg(F.sort_array(F.collect_list("position"))).first()[0]
 
-    hot_keys = {key for key, hits in Counter(point[0] for point in sample).items() if hits > 1}
-    if not hot_keys:
-        return None
-    cuts = [point.asDict() for point in sample if point[0] in hot_keys]
-    cut_points = F.from_json(F.lit(json.dumps(cuts)), f"array<{drawn.dtypes[0][1]}>")
-    number = bind(position, lambda here: _count_below(cut_points, len(cuts), here))
-    is_cut = parts[0].isin(hot_keys)
-    return Slicing(F.when(is_cut, number).otherwise(0), is_cut, has_ties=len(set(sample)) < len(sample))
+    hits = Counter(point.key for point in sample)
+    cuts = [point for point in sample if hits[point.key] > 1]
+    return Slicing(position, cuts) if cuts else None
 
 
 def with_preceding(
@@ -88,7 +105,7 @@ def with_preceding(
         distinct = (rows.repartition(*keys) if keys else rows).distinct()
         return distinct.withColumns({name: merge(value).over(earlier) for name, (merge, value) in aggregates.items()})
 
-    sliced = (rows.distinct() if slicing.has_ties else rows).withColumn(SLICE, slicing.number)
+    sliced = slicing.label(rows.distinct() if slicing.has_ties else rows)
     carried = _earlier_slices(sliced.where(slicing.is_cut), keys, aggregates).withColumn(_CARRIED, F.lit(True))
     headed = sliced.unionByName(carried, allowMissingColumns=True).repartition(*keys, SLICE).distinct()
     # A carried row has nulls for the order, which puts it first.
@@ -123,17 +140,7 @@ def _earlier_slices(
 ) -> DataFrame:
     """One row per slice with the aggregates over all slices of its key that come before it."""
     copies_matter = any(merge not in (F.min, F.max) for merge, _ in aggregates.values())
-    slices = (sliced.distinct() if copies_matter else sliced).groupBy(*keys, SLICE)
+    slices = (sliced.distinct() if copies_matter else sliced).groupBy(SLICE, *keys)
     totals = slices.agg(*(merge(value).alias(name) for name, (merge, value) in aggregates.items()))
     earlier = _earlier_rows(keys, [SLICE])
     return totals.withColumns({name: merge(F.col(name)).over(earlier) for name, (merge, _) in aggregates.items()})
-
-
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many items of a sorted array are smaller than ``value``, by binary search."""
-    steps = [2**power for power in reversed(range(length.bit_length()))]
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) < value, found + step).otherwise(found)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -87,7 +87,7 @@ def group_entries(entries: DataFrame, rule: PaneRule, slicing: Slicing | None) -
     if slicing is None:
         counted = _accumulate_sessions(entries, Window.partitionBy("key").orderBy(*_ORDER), rule)
     else:
-        sliced = entries.withColumn(SLICE, slicing.number)
+        sliced = slicing.label(entries)
         carried = _earlier_slices(sliced.where(slicing.is_cut), rule).withColumn("carried", F.lit(True))
         headed = sliced.unionByName(carried, allowMissingColumns=True)
         in_slice = Window.partitionBy("key", SLICE).orderBy(F.desc("carried"), *_ORDER)

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pipekit.operators.ordered import slice_hot_keys, with_preceding, with_previous
+from pipekit.operators.ordered import SLICE, slice_hot_keys, with_preceding, with_previous
 from tests.support import assert_rows
 
 SCHEMA = "k string, t bigint, id bigint, v bigint"
@@ -54,6 +54,6 @@ def test_a_descending_order_without_keys(spark):
 def test_only_the_hot_key_is_cut_and_its_slices_are_short(spark):
     rows = spark.range(90_000).withColumn("k", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     slicing = slice_hot_keys(rows, ["k"], ["id"], rows_per_slice=100)
-    slices = rows.where(slicing.is_cut).groupBy("k", slicing.number).count().collect()
+    slices = slicing.label(rows).where(slicing.is_cut).groupBy("k", SLICE).count().collect()
     assert {row.k for row in slices} == {-1}
     assert max(row["count"] for row in slices) < 90_000 / 8
