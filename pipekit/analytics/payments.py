@@ -13,6 +13,8 @@ from pipekit.operators.joins import lookup_join
 from pipekit.operators.side_inputs import refuse_repeated_keys, window_lookup
 from pipekit.operators.validation import require
 
+PAYMENT_SCHEMA = "payment_id bigint, currency string, amount double, epoch_seconds bigint"
+RATE_SCHEMA = "currency string, to_currency string, rate double"
 TICK_SCHEMA = "epoch_seconds bigint, rate double"
 PAYMENT_WINDOW_SECONDS = 50
 RATE_WINDOW_SECONDS = 100

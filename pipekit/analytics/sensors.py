@@ -20,6 +20,7 @@ READING_FIELDS = [*MACHINE, "variable_name", "data_value"]
 GOOD, BAD, REJECTED = "good", "bad", "rejected"
 # A reading below this pressure, in bar, is bad.
 LOW_PRESSURE = 10.0
+# The wording of the warning about a negative reading, with places for its value and its factory.
 ALERT_TEXT = "Received negative pressure value (%s) from factory %s"
 
 # What generated test readings look like.

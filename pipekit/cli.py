@@ -4,11 +4,12 @@ import argparse
 import inspect
 import logging
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pipekit.jobs import records, rides, scores, sensors, sql, words
+from pipekit.jobs import exports, payments, records, rides, scores, sensors, sketches, sql, words
 from pipekit.operators.tokenization import HmacTokenizer, Tokenizer
 from pipekit.plans.catalog import named_queries
 from pipekit.session import build_session
@@ -17,6 +18,19 @@ from pipekit.sources.storage import read_note
 from pipekit.streaming.run import StreamRun, Until
 
 _PREVIEW_ROWS = 20
+# Help for the parameters that many jobs share. A job's docstring describes its others.
+_SHARED_HELP = {
+    "subscription": "the topic to read: a folder, or kafka://servers/name.",
+    "input_pattern": "a file, a folder or a pattern such as 'exports/*.csv'.",
+    "output": "the folder for the results.",
+    "dead_letters": "the folder for the records that cannot be used, each with its reason.",
+    "table": "a catalog table, as dataset.table.",
+    "table_folder": "the folder of the table that the job keeps.",
+    "error_topic": "the topic for bad readings.",
+    "threshold": "a reading below this pressure is bad.",
+    "gap_seconds": "a pause of this length ends a session.",
+    "allowed_delay": "how many seconds a window waits for late rows.",
+}
 
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -47,6 +61,8 @@ JOBS = (
     rides.relay_rides,
     rides.report_positions,
     sql.run_statement,
+    sketches.sketch_rides,
+    sketches.estimate_rides,
     sensors.monitor_sensors,
     sensors.publish_bad_readings,
     sensors.alert_on_negative_pressure,
@@ -62,6 +78,10 @@ JOBS = (
     records.convert_files,
     records.replay_dead_letters,
     records.apply_delivery,
+    payments.convert_payments,
+    exports.export_table,
+    exports.export_lines,
+    exports.load_into_table,
 )
 
 
@@ -95,16 +115,17 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pipekit", description="Batch and streaming data jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for job in JOBS:
-        manual = inspect.getdoc(job)
+        manual, parameter_help = _split_docstring(job)
         command = commands.add_parser(
             _dashed(job.__name__),
             help=manual.splitlines()[0],
             description=manual,
+            epilog=_query_list() if job is query else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         for parameter in _parameters(job):
-            _add_option(command, parameter)
+            _add_option(command, parameter, (_SHARED_HELP | parameter_help).get(parameter.name, ""))
         if _is_streaming(job):
             _add_run_options(command)
         elif inspect.signature(job).return_annotation is DataFrame:
@@ -113,6 +134,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _split_docstring(job: Callable) -> tuple[str, dict[str, str]]:
+    """A job's description, and the help for each parameter that it documents."""
+    manual, *entries = re.split(r"^:param (\w+):", inspect.getdoc(job), flags=re.MULTILINE)
+    return manual, dict(zip(entries[::2], entries[1::2]))
+
+
+def _query_list() -> str:
+    entries = (f"  {name}\n      {inspect.getdoc(entry.run)}" for name, entry in named_queries().items())
+    return "\n".join(["queries:", *entries])
+
+
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
@@ -149,7 +181,7 @@ _OPTION_BY_TYPE = {
 }
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, explanation: str) -> None:
     is_required = parameter.default is inspect.Parameter.empty
     if parameter.name == "tokenizer":
         choice = command.add_mutually_exclusive_group(required=is_required)
@@ -157,14 +189,20 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         choice.add_argument("--tokenizer", metavar="MODULE:FUNCTION", help="call a tokenizer of your own")
         command.add_argument("--secret-file", help="holds the key for --tokenize")
         return
-    presence = {"required": True} if is_required else {"default": parameter.default, "help": "default: %(default)s"}
-    command.add_argument(f"--{_dashed(parameter.name)}", **_OPTION_BY_TYPE[parameter.annotation], **presence)
+    default = None if is_required else parameter.default
+    command.add_argument(
+        f"--{_dashed(parameter.name)}",
+        required=is_required,
+        default=default,
+        help=explanation if default is None else f"{explanation} (default: %(default)r)",
+        **_OPTION_BY_TYPE[parameter.annotation],
+    )
 
 
 def _add_run_options(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("streaming")
     group.add_argument("--checkpoint", required=True, help="a later run with the same folder resumes this one")
-    group.add_argument("--until", type=Until, choices=list(Until), default=Until.STOPPED)
+    group.add_argument("--until", type=Until, choices=list(Until), default=Until.STOPPED, help="when the run ends")
     group.add_argument("--interval-seconds", type=int, default=10, help="the time between micro-batches")
     group.add_argument(
         "--limit",

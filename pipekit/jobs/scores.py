@@ -13,7 +13,7 @@ from pipekit.sources.upserts import UpsertTable
 from pipekit.streaming.panes import start_panes
 from pipekit.streaming.run import Batch, StreamRun
 from pipekit.streaming.settings import LOCAL_SESSION_MERGE
-from pipekit.streaming.sinks import to_folder
+from pipekit.streaming.sinks import to_folder, to_upsert_table
 from pipekit.streaming.windows import session_totals
 
 # Games upload scores up to two hours after the fact.
@@ -70,16 +70,16 @@ def keep_leaderboard(
         return rows.groupBy("first_second", "player").agg(F.sum("total_score").alias("total_score"))
 
     totals = UpsertTable(run.spark, f"{folder}/totals", _TOTALS_SCHEMA, add_up)
-    boards = _board_table(run.spark, folder)
+    add_to_totals, replace_boards = to_upsert_table(totals), to_upsert_table(_board_table(run.spark, folder))
 
     def update(batch: Batch) -> None:
         with cached(batch.rows) as scores:
-            totals.upsert(scores, batch.change_id)
+            add_to_totals(batch)
             touched = restrict_to(totals.read(), scores, "first_second")
             ranked = top_n(touched, ["first_second"], [F.desc("total_score"), "player"], n_places)
             leaders = F.collect_list(F.struct("place", "player", "total_score")).alias("leaders")
             version = F.lit(batch.number).cast("bigint").alias("version")
-            boards.upsert(ranked.groupBy("first_second").agg(leaders, version), batch.change_id)
+            replace_boards(batch.with_rows(ranked.groupBy("first_second").agg(leaders, version)))
 
     scores = run.read_topic(subscription, SCORE_SCHEMA).select(
         round_down("epoch_seconds", window_seconds).alias("first_second"), "player", F.col("score").alias("total_score")

@@ -12,6 +12,7 @@ from pipekit.sources.topics import MESSAGE_SCHEMA, stream_topic
 from pipekit.sources.upserts import UpsertTable
 from pipekit.streaming.frequent import track_frequent_items
 from pipekit.streaming.run import Batch, StreamRun
+from pipekit.streaming.sinks import to_upsert_table
 from pipekit.streaming.windows import ALLOWED_DELAY, window_totals
 
 PACKED_LINES_SCHEMA = "file_id bigint, line_text string"
@@ -39,12 +40,12 @@ def update_word_counts(run: StreamRun, input_pattern: str, table_folder: str, pa
     :param packed: the input is Parquet that holds many text files as rows of ``file_id`` and
         ``line_text``. All lines of a text file must appear together, as in one delivered folder.
     """
-    table = word_count_table(run.spark, table_folder)
+    upsert = to_upsert_table(word_count_table(run.spark, table_folder))
 
     def merge_counts(batch: Batch) -> None:
         found = batch.rows.select("file_id", F.explode(words("line_text")).alias("word"))
         per_file = found.groupBy("word", "file_id").agg(F.count("*").alias("occurrences"))
-        table.upsert(per_file.select("word", "occurrences", F.lit(1).alias("n_files")), batch.change_id)
+        upsert(batch.with_rows(per_file.select("word", "occurrences", F.lit(1).alias("n_files"))))
 
     if packed:
         # A limit could end a micro-batch in the middle of a text file, which would then count as two.

@@ -36,19 +36,24 @@ def cogroup(inputs: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     return tallies.groupBy(*keys).agg(*(_expanded_list(name).alias(name) for name in inputs))
 
 
+def join_text_chunks(rows: DataFrame, keys: Sequence[str], text: str, position: str, separator: str) -> DataFrame:
+    """Like ``join_texts``, but one row per ``chunk`` of positions, so that a key may be of any size."""
+    numbered = rows.where(F.isnotnull(text)).withColumn("chunk", floor_div(position, LINES_PER_CHUNK))
+    return numbered.groupBy(*keys, "chunk").agg(
+        F.count("*").alias("n_texts"),
+        _joined_in_order(text, position, separator).alias("joined_text"),
+    )
+
+
 def join_texts(rows: DataFrame, keys: Sequence[str], text: str, position: str, separator: str) -> DataFrame:
     """Per key, ``n_texts`` and the ``joined_text`` of its non-null texts by ascending position.
 
     :param position: an integer column, such as a line number. Equal positions are ordered by text.
     """
-    numbered = rows.where(F.isnotnull(text)).withColumn("_chunk", floor_div(position, LINES_PER_CHUNK))
-    chunks = numbered.groupBy(*keys, "_chunk").agg(
-        F.count("*").alias("n_texts"),
-        _joined_in_order(text, position, separator).alias("joined_text"),
-    )
+    chunks = join_text_chunks(rows, keys, text, position, separator)
     return chunks.groupBy(*keys).agg(
         F.coalesce(F.sum("n_texts"), F.lit(0)).alias("n_texts"),
-        _joined_in_order("joined_text", "_chunk", separator).alias("joined_text"),
+        _joined_in_order("joined_text", "chunk", separator).alias("joined_text"),
     )
 
 

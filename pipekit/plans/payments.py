@@ -1,25 +1,23 @@
 """Queries on payments and exchange rates."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipekit.analytics.payments import convert_at_window_rate, convert_to_all, convert_to_targets
+from pipekit.analytics.payments import convert_at_window_rate, convert_to_all
+from pipekit.jobs.exports import export_table
+from pipekit.jobs.payments import convert_payments
 from pipekit.operators.routing import split_train_test, union_labelled
-from pipekit.plans.tables import Workspace, read_table
-from pipekit.session import run_together
-from pipekit.sources.files import FORMATS, read_files, write_files
+from pipekit.plans.tables import Workspace, read_table, table_path
+from pipekit.sources.files import FORMATS, read_files
 from pipekit.sources.schemas import compact_schema
 
-_EXPORT_SCHEMA = compact_schema("payment_id:INTEGER:REQUIRED,currency:STRING,amount:FLOAT,epoch_seconds:INTEGER")
+_EXPORT_FIELDS = "payment_id:INTEGER:REQUIRED,currency:STRING,amount:FLOAT,epoch_seconds:INTEGER"
 
 
 def convert_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment in francs, euros and dollars. Payments in unknown currencies go to rejects."""
-    payments, rates = (read_table(spark, data_dir, name) for name in ("payments", "exchange_rates"))
-    converted, rejects = convert_to_targets(payments, rates, ["CHF", "EUR", "USD"], strict=False)
-    rejects.write.parquet(Workspace(spark, "conversion").path("rejects"))
+    payments, rates = table_path(data_dir, "payments"), table_path(data_dir, "exchange_rates")
+    converted = convert_payments(spark, payments, rates, Workspace(spark, "conversion").path("rejects"))
     return converted.select("payment_id", F.col("currency").alias("original"), "amount_chf", "amount_eur", "amount_usd")
 
 
@@ -69,9 +67,9 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_four_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments as read back from their JSON, CSV, Avro and Parquet exports."""
-    work, payments = Workspace(spark, "export"), read_table(spark, data_dir, "payments").select(*_EXPORT_SCHEMA.names)
-    run_together(spark, *(partial(write_files, payments, work.path(name), name) for name in FORMATS))
-    exports = {name: read_files(spark, work.path(name), name, _EXPORT_SCHEMA) for name in FORMATS}
+    work, schema = Workspace(spark, "export"), compact_schema(_EXPORT_FIELDS)
+    export_table(spark, table_path(data_dir, "payments"), _EXPORT_FIELDS, work.path("payments"))
+    exports = {name: read_files(spark, work.path(f"payments/{name}"), name, schema) for name in FORMATS}
     return union_labelled(exports, "file_format")
 
 

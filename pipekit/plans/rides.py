@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from pipekit.analytics import fares, rides
 from pipekit.functions.columns import evaluated_once
-from pipekit.functions.time import DEVICE_TIME_PATTERN, HOUR, parse_zoned_time, window_start
+from pipekit.functions.time import DEVICE_TIME_PATTERN, parse_zoned_time
+from pipekit.jobs.sketches import estimate_rides, sketch_rides
 from pipekit.operators.routing import union_labelled
-from pipekit.operators.sketches import distinct_sketches, merge_distinct_sketches
 from pipekit.operators.user_code import generate_rows
 from pipekit.operators.windows import assign_windows
-from pipekit.plans.tables import read_raw_table, read_table
-from pipekit.sources.storage import materialize
+from pipekit.plans.tables import Workspace, read_raw_table, read_table, table_path
 
 USABLE_POSITION_SQL = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)"
 DISCOUNT_SQL = "[1, 0.95, 0.9, 0.8, 0.7, 0.6, 0.5][passenger_count]::DOUBLE"
@@ -179,10 +178,9 @@ WHERE at_minute >= started GROUP BY at_minute
 
 def approx_distinct_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct rides per hour and, from the stored hourly sketches, overall."""
-    hourly = _points(spark, data_dir).withColumn("hour_start", window_start("event_timestamp", HOUR))
-    hours = materialize(distinct_sketches(hourly, ["hour_start"], "ride_id"))
-    estimates = hours.unionByName(merge_distinct_sketches(hours, []), allowMissingColumns=True)
-    return estimates.select("hour_start", F.col("n_distinct").alias("n_rides"))
+    sketches = Workspace(spark, "sketches").path("hours")
+    hours = sketch_rides(spark, table_path(data_dir, "ride_points"), sketches)
+    return hours.unionByName(estimate_rides(spark, sketches), allowMissingColumns=True)
 
 
 def extreme_fares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pipekit.analytics.scores import Mean, compare_with_field, pane_rule, pane_subtotals, scored_at
 from pipekit.functions.numbers import is_multiple
 from pipekit.functions.time import HOUR, MINUTE
+from pipekit.jobs.exports import load_into_table
 from pipekit.jobs.scores import keep_leaderboard, read_leaderboard, subtotal_score_panes, total_player_sessions
 from pipekit.operators import routing
 from pipekit.operators.combiners import Reducer, combine
@@ -17,7 +18,6 @@ from pipekit.operators.ranking import top_n
 from pipekit.operators.user_code import apply_function
 from pipekit.operators.windows import aggregate_windows, assign_windows
 from pipekit.plans.tables import Workspace, read_table, table_path
-from pipekit.sources.tables import load_table
 
 # 2025-06-14 00:00 UTC, where one day's load ends and the next begins.
 _MIDNIGHT = 1_749_859_200
@@ -214,10 +214,9 @@ UNION ALL SELECT score_id, 'y', score FROM game_scores WHERE score % 3 = 0
 
 def append_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A named table, created from a compact schema, after two daily loads of scores."""
-    table, scores = Workspace(spark, "loads").table("scores"), _scores(spark, data_dir)
-    is_first_day = F.col("epoch_seconds") < _MIDNIGHT
-    for day in (is_first_day, ~is_first_day | F.isnull("epoch_seconds")):
-        load_table(scores.where(day), table, "score_id:INTEGER,player:STRING,score:FLOAT")
+    table, scores = Workspace(spark, "loads").table("scores"), table_path(data_dir, "game_scores")
+    for day in (f"epoch_seconds < {_MIDNIGHT}", f"epoch_seconds >= {_MIDNIGHT} OR epoch_seconds IS NULL"):
+        load_into_table(spark, scores, table, "score_id:INTEGER,player:STRING,score:FLOAT", day)
     return spark.table(table)
 
 

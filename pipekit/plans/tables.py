@@ -19,8 +19,8 @@ SCHEMAS = {
     "person_lines": people.EXPORT_LINE_SCHEMA,
     "person_jobs": "person_name string, job string",
     "person_hobbies": "person_name string, hobby string",
-    "payments": "payment_id bigint, currency string, amount double, epoch_seconds bigint",
-    "exchange_rates": "currency string, to_currency string, rate double",
+    "payments": payments.PAYMENT_SCHEMA,
+    "exchange_rates": payments.RATE_SCHEMA,
     "rate_ticks": payments.TICK_SCHEMA,
     "game_scores": scores.SCORE_SCHEMA,
 }

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipekit.analytics.words import UpperCase, clean_tokens, decode_messages, top_tokens
+from pipekit.jobs.exports import export_lines
 from pipekit.jobs.words import count_words_per_window, track_frequent_words
 from pipekit.operators.grouping import join_texts
 from pipekit.plans.tables import Workspace, read_raw_table, read_table, table_path
 from pipekit.sources.files import read_lines
-from pipekit.sources.shards import write_shards
 from pipekit.streaming.frequent import read_frequent_items
 
 WORD_PATTERN_SQL = r"'[\p{L}\p{N}_'']+'"
@@ -61,9 +61,8 @@ FROM text_lines GROUP BY file_id
 
 def write_sharded_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all lines as sixteen headed gzip shards, and count the lines that they hold."""
-    work = Workspace(spark, "export")
-    lines = read_table(spark, data_dir, "text_lines").select("line_text")
-    write_shards(lines, work.path("shards/lines"), ".txt.gz", n_shards=16, header="corpus export")
+    work, lines = Workspace(spark, "export"), table_path(data_dir, "text_lines")
+    export_lines(spark, lines, work.path("shards/lines"), ".txt.gz", n_shards=16, header="corpus export")
     return read_lines(spark, work.path("shards")).groupBy("line_text").agg(F.count("*").alias("copies"))
 
 

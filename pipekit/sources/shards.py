@@ -19,6 +19,7 @@ from pipekit.sources.storage import exists, move, qualified, scratch_folder, uni
 
 # Runs of S stand for the shard's number and runs of N for the number of shards, zero-padded.
 DEFAULT_TEMPLATE = "-SSSSS-of-NNNNN"
+# What stands in a shard's first line if the caller names no header.
 DEFAULT_HEADER = "no header was set!"
 
 _ROW_NUMBER_BITS = 33

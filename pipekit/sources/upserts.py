@@ -1,17 +1,18 @@
 """A keyed Parquet table that takes in changes without being rewritten for each of them."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pipekit.sources.commits import write_once
-from pipekit.sources.storage import folder_bytes, visible_names
+from pipekit.sources.storage import OwnFolder, folder_bytes, visible_names
 from pipekit.sources.tables import literal_table
 
 MOST_PARTS = 16
+KEPT_FOR_READERS = 100
 
 
 class _Part(NamedTuple):
@@ -37,7 +38,7 @@ class UpsertTable:
 
     Reading merges the parts. A part is only rewritten once the parts after it are as large as itself,
     so the work of an upsert follows the size of the change, not of the table. One job writes at a
-    time. Parts are never deleted here; see ``superseded``.
+    time. An upsert deletes nothing; see ``superseded`` and ``tidy``.
 
     :param merge: reduces rows to one per key, with the same columns. It is also applied to its own
         results, so it must be associative, like a sum or "the latest wins".
@@ -47,6 +48,7 @@ class UpsertTable:
     folder: str
     schema: T.StructType | str
     merge: Callable[[DataFrame], DataFrame]
+    _written: dict[_Part, OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
@@ -69,7 +71,9 @@ class UpsertTable:
         number = first = parts[-1].last + 1 if parts else 0
         if due := self._due_for_merging(parts):
             rows, first = self._scan(due).unionByName(rows), due[0].first
-        write_once(self.spark, self._path(_Part(number, first, change_id)), self.merge(rows).write.parquet)
+        part = _Part(number, first, change_id)
+        if written := write_once(self.spark, self._path(part), self.merge(rows).write.parquet):
+            self._written[part] = written
 
     def superseded(self) -> list[str]:
         """Parts that no new read needs.
@@ -80,6 +84,15 @@ class UpsertTable:
         parts = self._parts()
         return sorted(map(self._path, set(parts) - set(_live(parts))))
 
+    def tidy(self, n_kept_versions: int = KEPT_FOR_READERS) -> None:
+        """Remove the parts that this object wrote and that none of the table's last versions needs.
+
+        Their change ids are forgotten, so this suits a stream, which only ever repeats its last change.
+        """
+        settled = self._parts()[:-n_kept_versions]
+        for part in self._written.keys() & set(settled).difference(_live(settled)):
+            self._written.pop(part).remove()
+
     def _due_for_merging(self, parts: list[_Part]) -> list[_Part]:
         """All parts once the changes outweigh the first; before that, the newer ones if there are many."""
         sizes = [folder_bytes(self.spark, self._path(part)) for part in parts]

@@ -13,6 +13,7 @@ from pipekit.operators.side_inputs import side_value
 from pipekit.operators.sketches import FrequentItems, summarize_partitions
 from pipekit.sources.upserts import UpsertTable
 from pipekit.streaming.run import Batch, StreamRun
+from pipekit.streaming.sinks import to_upsert_table
 
 SHARDS = 64
 
@@ -45,10 +46,10 @@ def track_frequent_items(run: StreamRun, rows: DataFrame, items: str, folder: st
     changed = shards.applyInPandasWithState(
         absorb, f"shard bigint, {_SUMMARY}", _SUMMARY, "update", GroupStateTimeout.NoTimeout
     )
-    summaries = _summary_table(run.spark, folder)
+    upsert = to_upsert_table(_summary_table(run.spark, folder))
 
     def store(batch: Batch) -> None:
-        summaries.upsert(batch.rows.withColumn("version", F.lit(batch.number).cast("bigint")), batch.change_id)
+        upsert(batch.with_rows(batch.rows.withColumn("version", F.lit(batch.number).cast("bigint"))))
 
     run.start("frequent", changed, store, mode="update")
 

@@ -28,15 +28,19 @@ LOCAL_SESSION_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.loca
 # a window to close, so state can be freed with the next input instead of in an extra micro-batch.
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+_N_STORES = "spark.sql.shuffle.partitions"
 _TASKS_PER_SMALL_STORE = 4
 
 
 def state_defaults(spark: SparkSession) -> dict[str, str]:
     """How to keep state where the session runs, except for what the session has chosen itself."""
-    defaults = SINGLE_MACHINE_STATE if is_single_machine(spark) else CLUSTER_STATE
+    defaults = CLUSTER_STATE
+    if is_single_machine(spark):
+        defaults = SINGLE_MACHINE_STATE | {_N_STORES: str(spark.sparkContext.defaultParallelism)}
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def few_state_stores(spark: SparkSession) -> dict[str, str]:
     """For an aggregate with one row per window. Every store is checkpointed, even if it is empty."""
-    return {"spark.sql.shuffle.partitions": str(math.ceil(shuffle_partitions(spark) / _TASKS_PER_SMALL_STORE))}
+    usual = int(state_defaults(spark).get(_N_STORES, shuffle_partitions(spark)))
+    return {_N_STORES: str(math.ceil(usual / _TASKS_PER_SMALL_STORE))}

@@ -39,8 +39,13 @@ def to_table(spark: SparkSession, table: str) -> Sink:
 
 
 def to_upsert_table(table: UpsertTable) -> Sink:
-    """Merge into a keyed table."""
-    return lambda batch: table.upsert(batch.rows, batch.change_id)
+    """Merge into a keyed table, and keep a long run from piling up old versions of it."""
+
+    def write(batch: Batch) -> None:
+        table.upsert(batch.rows, batch.change_id)
+        table.tidy()
+
+    return write
 
 
 def fan_out(*branches: tuple[Transform, Sink]) -> Sink:

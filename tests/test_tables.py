@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import UTC
 from types import SimpleNamespace
 
@@ -95,6 +96,18 @@ def test_many_small_changes_are_merged_among_themselves(spark, frame, totals):
     assert totals.read().where("k = 'a'").collect() == [("a", MOST_PARTS + 1)]
 
 
+def test_tidying_spares_recent_versions_and_what_others_wrote(frame, totals):
+    rows = frame("k string, n bigint", [("a", 1)])
+    replace(totals).upsert(rows, "earlier run")
+    for number in range(8):
+        reader = totals.read()
+        totals.upsert(rows, str(number))
+        totals.tidy(n_kept_versions=2)
+        assert reader.collect() == [("a", number + 1)]
+    assert totals.read().collect() == [("a", 9)]
+    assert totals.has_applied("earlier run") and not totals.has_applied("0")
+
+
 def test_a_failed_upsert_changes_nothing(spark, frame, totals):
     totals.upsert(frame("k string, n bigint", [("a", 1)]), "good")
     broken = spark.range(2).select(F.lit("a").alias("k"), F.raise_error("disk full").cast("bigint").alias("n"))
