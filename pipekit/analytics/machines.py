@@ -80,13 +80,16 @@ def forecast_low_pressure(messages: DataFrame, train_until: datetime, threshold:
     that as judged from its machine's strictly earlier readings.
 
     A leak shows as a sinking pressure that then stays low, so the model is a logistic regression on
-    the machine's last pressure and on whether that was already bad.
+    the machine's last pressure, on whether that was already bad, and on how long it has been well.
     """
     value = F.col("data_value")
     finite = _timed_readings(messages).where(is_finite(value))
-    history = with_preceding(finite, MACHINE, ["at"], {"last": (F.max, F.struct("at", value))})
+    lookback = {"last": (F.max, F.struct("at", value)), "last_bad_at": (F.max, F.when(value < threshold, F.col("at")))}
+    history = with_preceding(finite, MACHINE, ["at"], lookback)
     last = F.col("last.data_value")
+    seconds_well = F.least((F.col("last.at") - F.col("last_bad_at")) / MICROS_PER_SECOND, F.lit(HOUR))
     features = {
+        "log_seconds_well": F.round(F.log1p(seconds_well)),
         "last_level": F.round(F.least(F.greatest(last / threshold, F.lit(0.0)), F.lit(10.0)), 1),
         "was_bad": (last < threshold).cast("double"),
     }
