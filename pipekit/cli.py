@@ -90,7 +90,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"pipekit {options.command}")
+    spark = SparkSession.getActiveSession() or build_session(f"pipekit {options.command}", dict(options.conf))
+    for statement in options.setup_sql:
+        spark.sql(statement)
     arguments = {
         p.name: _tokenizer(spark, options) if p.name == "tokenizer" else getattr(options, p.name)
         for p in _parameters(options.job)
@@ -113,6 +115,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="pipekit", description="Batch and streaming data jobs on Spark.")
+    parser.add_argument(
+        "--conf", action="append", type=_pair_of(str), default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
+    parser.add_argument(
+        "--setup-sql",
+        action="append",
+        default=[],
+        metavar="STATEMENT",
+        help="runs before the job, for instance to declare a table when there is no metastore",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for job in JOBS:
         manual, parameter_help = _split_docstring(job)
@@ -163,7 +175,7 @@ def _seconds_or_none(text: str) -> float | None:
 
 def _pair_of(convert: Callable[[str], object]) -> Callable[[str], tuple]:
     def pair(text: str) -> tuple:
-        name, value = text.split("=")
+        name, value = text.split("=", 1)
         return name, convert(value)
 
     return pair

@@ -1,6 +1,7 @@
 """Named tables in the session's catalog. A table name has the form ``dataset.table``."""
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pipekit.functions.columns import as_type, named
 from pipekit.sources.commits import append_files_once
 from pipekit.sources.schemas import compact_schema
+from pipekit.sources.storage import exists
 
 _SELF_DESCRIBING_PROVIDERS = ("parquet", "orc")
 
@@ -23,17 +25,25 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.Struc
 
 def create_dataset(spark: SparkSession, dataset: str, folder: str | None = None) -> None:
     """Create a dataset unless it exists. Its tables go to ``folder``, by default the warehouse."""
-    location = f"LOCATION {_sql_text(folder)}" if folder else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) {location}", [dataset])
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) {_location_clause(folder)}", [dataset])
 
 
 def create_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
-    """Create a Parquet table and its dataset, each unless it exists."""
-    dataset = table.rpartition(".")[0]
-    if dataset and not spark.catalog.databaseExists(dataset):
+    """Create a Parquet table and its dataset, each unless it exists.
+
+    Without a metastore, a session forgets its tables but leaves their files. If the table's folder is
+    already there, the table is declared over it, so that a restarted job finds its earlier rows.
+    """
+    if spark.catalog.tableExists(table):
+        return
+    dataset, _, name = table.rpartition(".")
+    dataset = dataset or spark.catalog.currentDatabase()
+    if not spark.catalog.databaseExists(dataset):
         create_dataset(spark, dataset)
+    folder = f"{unquote(spark.catalog.getDatabase(dataset).locationUri)}/{name.lower()}"
+    location = _location_clause(folder if exists(spark, folder) else None)
     columns = schema.toNullable().toDDL()
-    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({columns}) USING parquet", [table])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({columns}) USING parquet {location}", [table])
 
 
 def load_table(rows: DataFrame, table: str, schema: str) -> None:
@@ -79,5 +89,8 @@ def _conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*(named(f.name).cast(f.dataType).alias(f.name) for f in schema))
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location_clause(folder: str | None) -> str:
+    if folder is None:
+        return ""
+    escaped = folder.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

@@ -85,8 +85,11 @@ class StreamRun:
         if not exists(spark, f"{checkpoint}/job-id"):
             write_note(spark, f"{checkpoint}/job-id", unique_name("job"))
         self.job_id = read_note(spark, f"{checkpoint}/job-id")
-        if self.until != Until.DRAINED and exists(spark, f"{self._end_folder}/marker"):
-            raise ValueError(f"The job at {checkpoint} was drained; start again with a new checkpoint")
+        if exists(spark, f"{self._end_folder}/marker"):
+            if self.until != Until.DRAINED:
+                raise ValueError(f"The job at {checkpoint} was drained; start again with a new checkpoint")
+            # An earlier run has announced the end, which must not overtake any input.
+            self._limits = {}
 
     def __enter__(self) -> Self:
         if self.until == Until.DRAINED and not self._limits:

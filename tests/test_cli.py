@@ -4,7 +4,7 @@ import pytest
 
 from pipekit.analytics.people import PERSON_SCHEMA
 from pipekit.analytics.sensors import MESSAGE_SCHEMA
-from pipekit.cli import main
+from pipekit.cli import JOBS, main
 from pipekit.operators.tokenization import HmacTokenizer
 from pipekit.sources.schemas import schema_as_json
 from tests.support import at, data_folder
@@ -37,6 +37,23 @@ def test_a_streaming_job_prints_its_counters(command, feed):
     assert "bad-counter: 1" in command(f"sort-readings --subscription @/topic --output @/out {options}")
 
 
+def test_a_table_can_be_declared_before_the_job(spark, feed, path, stored):
+    source = feed("id bigint")
+    source.publish((7,))
+    declaration = f"CREATE TABLE declared (id bigint) USING parquet LOCATION '{path('rows')}'"
+    job = ["load-into-table", "--source", source.address, "--table", "declared", "--schema", "id:INTEGER"]
+    main(["--setup-sql", declaration, *job])
+    assert stored("rows").collect() == [(7,)]
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_every_command_explains_itself(job, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main([job.__name__.replace("_", "-"), "--help"])
+    manual = capsys.readouterr().out
+    assert job.__doc__.splitlines()[0] in manual and ":param" not in manual
+
+
 def test_a_named_query_is_shown_or_saved(command, stored):
     line = f"query --name score_totals --data-dir {data_folder('sf0.001')}"
     assert "mean_score" in command(line)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pipekit.sources import commits, topics
 from pipekit.sources.storage import shared_folder, visible_names
-from pipekit.sources.tables import TableAppender, load_table
+from pipekit.sources.tables import TableAppender, create_dataset, load_table
 from pipekit.sources.upserts import MOST_PARTS, UpsertTable
 from tests.support import assert_rows, at
 
@@ -18,6 +18,15 @@ def test_loads_create_the_table_and_then_append(spark, frame, table):
     assert_rows(spark.table(table), [(None, 1.0), ("a", 2.0)])
 
 
+def test_a_table_that_the_catalog_forgot_keeps_its_rows(spark, table, path):
+    dataset, name = table.split(".")
+    create_dataset(spark, dataset, path("it's 100% here"))
+    spark.range(1).write.parquet(path(f"it's 100% here/{name}"))
+    load_table(spark.range(1, 2), table, "id:INTEGER")
+    TableAppender(spark, table).append(spark.range(2, 3), "batch")
+    assert_rows(spark.table(table), spark.range(3))
+
+
 def test_an_unknown_type_creates_nothing(spark, table):
     with pytest.raises(ValueError, match="unknown type"):
         load_table(spark.range(1), table, "id:LONG")
