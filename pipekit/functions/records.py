@@ -20,43 +20,44 @@ from pipekit.functions.time import parse_zoned_time
 # One field and the comma after it: quoted with inner quotes doubled, or free of quotes.
 _CSV_FIELD_PATTERN = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 _DATE_PATTERN = r"\A\d{4}-\d\d-\d\d\z"
+# Text that ``from_json`` may have made from a list, an object, a boolean or a number.
+_MAYBE_NO_STRING_PATTERN = r'\A(?:[\[{"]|(?:true|false|-?Infinity|-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)'
 
 # Types that JSON writes as strings.
 _QUOTED_TYPES = (T.StringType, T.TimestampNTZType, T.DateType, T.BinaryType)
-_SEAL = "__seal"
 _CORRUPT = "__corrupt"
 
 
 def json_record(document: ColumnOrName, schema: T.StructType, single_quotes: bool = False) -> Column:
     """Read text or UTF-8 bytes that hold exactly one standard JSON object.
 
-    Absent fields are null and other fields are ignored. ``from_json`` alone is too forgiving in
-    two ways. It ignores text after the object, so the document is parsed as the first item of a
-    list that must end with a seal, the document's own hash. And it turns any value into text for
-    a string field, so those fields are read as variants, which remember their JSON type.
+    Absent fields are null and other fields are ignored. ``from_json`` alone is too forgiving in two
+    ways: it ignores text after the object, and it turns any value into text for a string field. Ruling
+    those out takes another parse, which only the few documents that give cause for doubt go through.
     """
     text = as_column(document).cast("string")
-    seal = F.xxhash64(text).cast("string")
-    item = T.StructType()
-    for field in schema:
-        item.add(field.name, T.VariantType() if _is_quoted(field) else field.dataType)
-    item.add(_SEAL, T.StringType())
-    parsed = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}')),
-        T.StructType().add("items", T.ArrayType(item)).add(_CORRUPT, T.StringType()),
-        {
-            "allowSingleQuotes": str(single_quotes),
-            "allowNonNumericNumbers": "false",
-            "columnNameOfCorruptRecord": _CORRUPT,
-        },
-    )
-
-    def checked(wrapper: Column) -> Column:
-        first = F.get(wrapper["items"], 0)
-        sealed = F.get(wrapper["items"], 1)[_SEAL] == seal
-        whole = wrapper[_CORRUPT].isNull() & first.isNotNull() & sealed
-        return _record_if(whole, schema, (_json_field(first[f.name], f) for f in schema))
-
+    options = {
+        "allowSingleQuotes": str(single_quotes),
+        "allowNonNumericNumbers": "false",
+        "columnNameOfCorruptRecord": _CORRUPT,
+    }
+
+    def field_of(parsed: Column, field: T.StructField) -> tuple[Column, Column]:
+        raw = parsed[field.name]
+        if not _is_quoted(field):
+            return raw, F.lit(True)
+        # A variant remembers its JSON type.
+        variant = F.from_json(text, T.StructType().add(field.name, T.VariantType()), options)[field.name]
+        is_string = F.schema_of_variant(variant) == "STRING"
+        value, fits = _text_field(raw, field)
+        return value, fits & F.when(raw.rlike(_MAYBE_NO_STRING_PATTERN), is_string).otherwise(True)
+
+    def checked(parsed: Column) -> Column:
+        whole = parsed.isNotNull() & parsed[_CORRUPT].isNull() & _ends_with_its_object(text)
+        return _record_if(whole, schema, (field_of(parsed, field) for field in schema))
+
+    lenient = [T.StructField(f.name, T.StringType() if _is_quoted(f) else f.dataType) for f in schema]
+    parsed = F.from_json(text, T.StructType(lenient).add(_CORRUPT, T.StringType()), options)
     return F.when(F.is_valid_utf8(text), bind(parsed, checked))
 
 
@@ -97,12 +98,17 @@ def _is_quoted(field: T.StructField) -> bool:
     return isinstance(field.dataType, _QUOTED_TYPES)
 
 
-def _json_field(raw: Column, field: T.StructField) -> tuple[Column, Column]:
-    """The value of a parsed JSON field, and whether it fits the field's type."""
-    if not _is_quoted(field):
-        return raw, F.lit(True)
-    value, fits = _text_field(raw.try_cast("string"), field)
-    return value, raw.isNull() | (F.schema_of_variant(raw).isin("STRING", "VOID") & fits)
+def _ends_with_its_object(text: Column) -> Column:
+    """Whether nothing but white space follows the JSON object that ``text`` starts with.
+
+    That is certain if its only closing brace comes last. Otherwise the text must count as one item of
+    a list, both as the last item and before another.
+    """
+
+    def n_items(rest: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(rest)))
+
+    return (F.instr(text, "}") == F.length(text)) | ((n_items("]") == 1) & (n_items(",0]") == 2))
 
 
 def _text_field(text: Column, field: T.StructField) -> tuple[Column, Column]:

@@ -132,12 +132,14 @@ def test_json_must_be_one_standard_object_of_the_right_types(evaluate):
         '{"s":"","n":-9223372036854775808}': ("", -(2**63), None),
         '{"s":"1","S":2}': ("1", None, None),
         '{"s":"\\u00f6 \\"q\\""}': ('ö "q"', None, None),
+        '{"s":"{\\"s\\": true}"}\t': ('{"s": true}', None, None),
         "{}": (None, None, None),
     }
     refused = [
         *('{"s":1}', '{"s":true}', '{"s":{}}', '{"s":["a"]}', '{"n":2.0}', '{"n":"2"}', '{"n":""}'),
         *('{"n":9223372036854775808}', '{"d":"NaN"}', '{"d":NaN}', '{"d":"1.5"}', '{"x":01}', '{"x":"a\tb"}'),
         *('{"s":"a"} x', '{"s":"a"}}', "{}{}", "{},{}", '{}],"z":[{}', "{}]}", '{"s":"a",}', '{"s":"a'),
+        *('{"s":1e999}', '{"s":-1e999}', '{"s":-0.0}', '{"s": 1.5E-3 }', '{"s":{"a":1,"a":2}}', "{}]", "{},0]"),
         *("[{}]", "[]", "null", '"a"', "42", "", " ", "{'s':'a'}", "{s:1}", None),
     ]
     schema = compact_schema("s:STRING,n:INTEGER,d:FLOAT")

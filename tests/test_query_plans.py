@@ -56,9 +56,11 @@ def test_leaders_are_chosen_before_the_shuffle(plan):
     assert plan("extreme_fares").count("TakeOrderedAndProject") == 2
 
 
-def test_a_document_is_parsed_once_however_many_fields_are_used(spark):
+def test_a_document_is_parsed_once_unless_one_of_its_three_strings_is_in_doubt(spark):
     query = QUERIES["union_ride_feeds"].run(spark, data_folder("sf0.001"))
-    assert query._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    plan = query._jdf.queryExecution().optimizedPlan().toString()
+    n_guarded = plan.count("THEN (static_invoke(SchemaOfVariant.schemaOfVariant(from_json(")
+    assert (plan.count("from_json(") - n_guarded, n_guarded) == (1, 3)
 
 
 def test_a_row_with_very_many_copies_is_merged_before_the_shuffle(spark):
