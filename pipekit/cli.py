@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pipekit.jobs import exports, payments, records, rides, scores, sensors, sketches, sql, words
 from pipekit.operators.tokenization import HmacTokenizer, Tokenizer
 from pipekit.plans.catalog import named_queries
-from pipekit.session import build_session
+from pipekit.session import build_session, single_machine_settings
 from pipekit.sources.files import FORMATS, write_files
 from pipekit.sources.storage import read_note
 from pipekit.streaming.run import StreamRun, Until
@@ -90,7 +90,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"pipekit {options.command}", dict(options.conf))
+    settings = (single_machine_settings(options.cores) if options.cores else {}) | dict(options.conf)
+    spark = SparkSession.getActiveSession() or build_session(f"pipekit {options.command}", settings)
     for statement in options.setup_sql:
         spark.sql(statement)
     arguments = {
@@ -115,6 +116,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="pipekit", description="Batch and streaming data jobs on Spark.")
+    parser.add_argument("--cores", type=int, help="run on this machine, with settings that suit small data")
     parser.add_argument(
         "--conf", action="append", type=_pair_of(str), default=[], metavar="NAME=VALUE", help="a Spark setting"
     )

@@ -184,7 +184,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, safe from executor loss."""
     spark = rows.sparkSession
     folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(qualified(spark, folder)):
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 

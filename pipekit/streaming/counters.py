@@ -2,8 +2,10 @@
 
 import json
 from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from pipekit.sources.commits import Versions
@@ -23,24 +25,32 @@ class QueryCounters:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._saved = spark, Versions(spark, folder)
-        self._last_batch = self._saved.latest()
         self.totals: Counter[str] = Counter()
-        if self._last_batch is not None:
-            self.totals.update(json.loads(read_note(spark, f"{self._saved.folder(self._last_batch)}/{_TOTALS_NOTE}")))
-
-    def add(self, progress: StreamingQueryProgress) -> bool:
-        """Take in a progress report, and say whether it describes a micro-batch not seen before."""
-        is_idle = "addBatch" not in progress.durationMs
-        if is_idle or (self._last_batch is not None and progress.batchId <= self._last_batch):
-            return False
-        self._last_batch = progress.batchId
+        self._next_batch = 0
+        if (last_saved := self._saved.latest()) is not None:
+            self.totals.update(json.loads(read_note(spark, f"{self._saved.folder(last_saved)}/{_TOTALS_NOTE}")))
+            self._next_batch = last_saved + 1
+
+    def follow(self, query: StreamingQuery) -> Iterator[StreamingQueryProgress]:
+        """Count the micro-batches that finished since the last call, yielding the report of each."""
+        latest = query.lastProgress
+        if latest is None:
+            return
+        # Fetching all recent reports is slow, and only needed if more than one is new.
+        for progress in query.recentProgress if latest.batchId > self._next_batch else [latest]:
+            is_idle = "addBatch" not in progress.durationMs
+            if not is_idle and progress.batchId >= self._next_batch:
+                self._add(progress)
+                yield progress
+
+    def _add(self, progress: StreamingQueryProgress) -> None:
+        self._next_batch = progress.batchId + 1
         increase = {name: value for name, value in observed_metrics(progress).items() if isinstance(value, int)}
         if progress.stateOperators:
             increase[LATE_ROWS_COUNTER] = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
         self.totals.update(increase)
         if any(increase.values()):
             self._saved.write(progress.batchId, self._save)
-        return True
 
     def _save(self, folder: str) -> None:
         write_note(self._spark, f"{folder}/{_TOTALS_NOTE}", json.dumps(self.totals))

@@ -229,7 +229,7 @@ class StreamRun:
 
     def _report_progress(self) -> None:
         for name, query in self._queries.items():
-            for progress in filter(self._counters[name].add, query.recentProgress):
+            for progress in self._counters[name].follow(query):
                 report = name, progress.batchId, progress.numInputRows, progress.batchDuration
                 _LOG.info("Query %s finished batch %d: %d rows in %d ms", *report)
                 for listener in self._listeners:
