@@ -16,6 +16,7 @@ from pipekit.operators.panes import PaneRule, session_panes
 from pipekit.operators.validation import accepted, check_records
 from pipekit.operators.windows import aggregate_sessions, count_open_intervals
 from pipekit.sources.schemas import compact_schema
+from pipekit.sources.storage import materialize
 
 PICKUP, ENROUTE, DROPOFF = "pickup", "enroute", "dropoff"
 SESSION_GAP_SECONDS = HOUR
@@ -70,8 +71,9 @@ def status_pane_rule(size: int, gap_seconds: float) -> PaneRule:
 
 def pair_archived_rides(messages: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
     """The pairs of pick-up and drop-off that the streaming job would find in an archive of raw messages."""
-    changes = status_changes(check_ride_messages(messages))
-    return pair_endpoints(session_panes(changes, status_pane_rule(2, gap_seconds)))
+    rule = status_pane_rule(2, gap_seconds)
+    changes = status_changes(check_ride_messages(messages)).where(F.isnotnull(rule.key))
+    return pair_endpoints(session_panes(materialize(changes.select(rule.key, *rule.columns)), rule))
 
 
 def pair_endpoints(panes: DataFrame) -> DataFrame:

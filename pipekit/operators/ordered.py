@@ -5,9 +5,9 @@ rows and cuts each into *slices* of consecutive rows. Every slice is a window of
 one extra row that sums up the slices before it. The sample never affects the result.
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ from pipekit.sources.tables import literal_table
 ROWS_PER_SLICE = 20_000
 SLICE = "_slice"
 
-_SLICES_PER_TASK = 4
-_FEWEST_SAMPLED = 256
+_SAMPLES_PER_SLICE = 10
+_SEATS_PER_TASK = 4
+_FEWEST_SEATS = 256
 _CARRIED = "_carried"
 
 Merge = Callable[[Column], Column]
@@ -69,17 +70,17 @@ def slice_hot_keys(
 
     Scans the key and order columns once, and fetches a few cut points per shuffle partition.
 
-    :param order: integer columns, ascending with nulls first.
-    :param rows_per_slice: the smallest average slice worth making.
+    :param order: non-null integer columns, ascending.
+    :param rows_per_slice: a key with no more rows than this, by estimate, stays whole.
     """
     places = (as_column(column).cast("bigint").alias(f"order_{n}") for n, column in enumerate(order))
     position = F.struct(F.xxhash64(F.lit(0), *keys).alias("key"), *places)
-    drawn = rows.sample(1 / rows_per_slice, 0).select(position.alias("position"), F.rand(1).alias("draw"))
-    most_sampled = max(_FEWEST_SAMPLED, _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
-    sample = drawn.orderBy("draw").limit(most_sampled).agg(F.sort_array(F.collect_list("position"))).first()[0]
-
-    hits = Counter(point.key for point in sample)
-    cuts = [point for point in sample if hits[point.key] > 1]
+    rate = min(1.0, _SAMPLES_PER_SLICE / rows_per_slice)
+    cuts = []
+    for _, group in groupby(_bounded_sample(rows, position, rate), key=lambda seat: seat.position.key):
+        seats = list(group)
+        if len(seats) > 1 and sum(seat.n_drawn for seat in seats) / rate > rows_per_slice:
+            cuts += [seat.position for seat in seats]
     return Slicing(position, cuts) if cuts else None
 
 
@@ -96,7 +97,7 @@ def with_preceding(
     once, unless some row has so many copies that they must be merged beforehand.
 
     :param order: non-null integer columns that tell a key's distinct rows apart. A single column
-        may have ties; tied rows do not see each other.
+        may have ties; tied rows do not see each other, and share a slice.
     :param aggregates: a name for each pair of ``F.sum``, ``F.min`` or ``F.max`` and its input.
     """
     slicing = slice_hot_keys(rows, keys, order, rows_per_slice)
@@ -129,6 +130,18 @@ def with_previous(
     return with_preceding(rows, keys, order, {"previous": (F.max, entry)}, rows_per_slice)
 
 
+def _bounded_sample(rows: DataFrame, position: Column, rate: float) -> list[Row]:
+    """Ascending sampled positions, each with the ``n_drawn`` rows that it stands for.
+
+    Drawn rows compete for a fixed number of seats, which bounds the sample without a single-task step.
+    """
+    n_seats = max(_FEWEST_SEATS, _SEATS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    drawn = rows.sample(rate, 0).select(position.alias("position"), F.rand(1).alias("draw"))
+    seats = drawn.groupBy(F.floor(F.col("draw") * n_seats).alias("seat"))
+    winners = seats.agg(F.min_by("position", "draw").alias("position"), F.count("*").alias("n_drawn"))
+    return sorted(winners.drop("seat").collect())
+
+
 def _earlier_rows(partition: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     ordered = Window.partitionBy(*partition).orderBy(*order)
     frame = ordered.rangeBetween if len(order) == 1 else ordered.rowsBetween

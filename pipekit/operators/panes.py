@@ -15,7 +15,7 @@ Besides rows, an entry can be a session left open by an earlier micro-batch, or
 slices before it when a hot key is cut into slices (see ``pipekit.operators.ordered``).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -55,27 +55,38 @@ def session_panes(rows: DataFrame, rule: PaneRule) -> DataFrame:
     """Cut bounded data into panes. Rows without a key or a time are skipped.
 
     A pane has the key, ``session_start``, its ``pane_index`` within the session, its ``rows`` in
-    order, and ``complete``, which is false for the remainder at the end of a session.
+    order, and ``complete``, which is false for the remainder at the end of a session. The input is
+    scanned several times, so materialize it first if it is costly.
     """
-    entries = materialize(as_entries(rows, rule))
-    return as_panes(group_entries(entries, rule, slice_entries(entries, rule)), rule)
+    entries, slicing = slice_entries(as_entries(rows, rule), rule, materialize)
+    return as_panes(group_entries(entries, rule, slicing), rule)
 
 
 def as_entries(rows: DataFrame, rule: PaneRule) -> DataFrame:
-    """One entry per row. The partition number lets even identical rows fall into different slices."""
+    """One entry per row."""
     items = rows.where(F.isnotnull(rule.key) & F.isnotnull(rule.time)).select(
         F.col(rule.key).alias("key"),
         epoch_micros(rule.time).alias("at"),
         F.col(rule.tiebreak).cast("bigint").alias("seq"),
-        F.spark_partition_id().alias("copy"),
+        F.lit(0).cast("bigint").alias("copy"),
         F.struct(*rule.columns).alias("item"),
     )
     return _as_single_rows(items)
 
 
-def slice_entries(entries: DataFrame, rule: PaneRule) -> Slicing | None:
-    """Where to cut the hot keys of stored or cached entries, if there are any."""
-    return slice_hot_keys(entries, ["key"], _ORDER, rule.rows_per_slice)
+def slice_entries(
+    entries: DataFrame, rule: PaneRule, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, Slicing | None]:
+    """The entries to go on with, and where to cut their hot keys if there are any.
+
+    If some row has very many copies, they are numbered so that cuts can come between them. Those
+    numbers could change if they were computed again, so ``store`` must write the entries out.
+    """
+    slicing = slice_hot_keys(entries, ["key"], _ORDER, rule.rows_per_slice)
+    if slicing and slicing.has_ties:
+        entries = store(entries.withColumn("copy", F.monotonically_increasing_id()))
+        slicing = slice_hot_keys(entries, ["key"], _ORDER, rule.rows_per_slice)
+    return entries, slicing
 
 
 def group_entries(entries: DataFrame, rule: PaneRule, slicing: Slicing | None) -> DataFrame:

@@ -6,6 +6,7 @@ into the bottleneck of the whole job. So each micro-batch runs the sliced operat
 left open. That table holds one row per open session, with the few rows still waiting for a pane.
 """
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from pipekit.operators.panes import (
 )
 from pipekit.session import run_together
 from pipekit.sources.commits import Versions
-from pipekit.sources.storage import cached, read_note, write_note
+from pipekit.sources.storage import cached, read_note, staged, write_note
 from pipekit.streaming.run import Batch, Sink, StreamRun
 
 _IS_END = "_is_end"
@@ -79,14 +80,18 @@ class _OpenSessions:
 
     def advance(self, batch: Batch, n_keyed_rows: int, newest: int, is_end: bool) -> None:
         """Add a batch's rows, fire what is due and store the rest. A repeat gives the same panes."""
-        spark, rule = batch.rows.sparkSession, self._rule
-        entries = as_entries(batch.rows, rule)
-        slicing = slice_entries(entries, rule) if n_keyed_rows > rule.rows_per_slice else None
-        if batch.number:
-            earlier = self._versions.folder(batch.number - 1)
-            entries = entries.unionByName(reopen_sessions(earlier, like=entries))
-            newest = max(newest, int(read_note(spark, f"{earlier}/{_NEWEST_TIME_NOTE}")))
-        groups = group_entries(entries, rule, slicing)
+        entries, slicing = as_entries(batch.rows, self._rule), None
+        with ExitStack() as scratch:
+            if n_keyed_rows > self._rule.rows_per_slice:
+                entries, slicing = slice_entries(entries, self._rule, lambda rows: scratch.enter_context(staged(rows)))
+            if batch.number:
+                earlier = self._versions.folder(batch.number - 1)
+                entries = entries.unionByName(reopen_sessions(earlier, like=entries))
+                newest = max(newest, int(read_note(entries.sparkSession, f"{earlier}/{_NEWEST_TIME_NOTE}")))
+            self._settle(batch, group_entries(entries, self._rule, slicing), newest, is_end)
+
+    def _settle(self, batch: Batch, groups: DataFrame, newest: int, is_end: bool) -> None:
+        spark, rule = groups.sparkSession, self._rule
 
         def fire(due: DataFrame) -> None:
             self._sink(batch.with_rows(as_panes(due, rule)))

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pipekit.operators import windows
-from pipekit.operators.panes import PaneRule, session_panes
+from pipekit.operators.ordered import SLICE
+from pipekit.operators.panes import PaneRule, as_entries, session_panes, slice_entries
+from pipekit.sources.storage import materialize
 from tests.support import assert_rows, at, panes_by_hand, scattered_events, sessions_by_hand
 
 SCHEMA = "k string, t timestamp_ntz, id bigint"
@@ -41,6 +43,17 @@ def test_panes_match_brute_force(frame, size, rows_per_slice):
     assert_rows(panes.withColumn("rows", F.col("rows.id")), panes_by_hand(EVENTS, size, GAP))
 
 
+def test_copies_of_one_row_are_cut_into_slices_and_still_fill_every_pane(spark):
+    time = F.expr("TIMESTAMP_NTZ '2025-06-13 18:00:00'")
+    copies = spark.range(0, 30_001, 1, 1).select(F.lit("stuck").alias("k"), time.alias("t"), F.lit(7).alias("id"))
+    rule = PaneRule("k", "t", "id", ["id"], 3, GAP, rows_per_slice=500)
+    entries, slicing = slice_entries(as_entries(copies, rule), rule, materialize)
+    assert slicing.label(entries).groupBy(SLICE).count().agg(F.max("count")).first()[0] < 5_000
+
+    panes = session_panes(copies, rule).select("pane_index", F.size("rows"))
+    assert_rows(panes, [*((index, 3) for index in range(10_000)), (10_000, 1)])
+
+
 def test_open_intervals_match_brute_force(frame):
     draw = random.Random(4)
     spans = [(start, start + draw.choice([-5, 0, 0.5, 1, 3, 2_500])) for start in draw.sample(range(6_000), 60)]
