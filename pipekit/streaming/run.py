@@ -38,7 +38,7 @@ class Until(StrEnum):
     CAUGHT_UP = "caught-up"
     """Process the input that is there now. Open windows wait in the checkpoint for the next run."""
     DRAINED = "drained"
-    """Process the input that is there now, then close every window and session for good."""
+    """Process the rest of an input that has ended, then close every window and session for good."""
 
 
 class Batch(NamedTuple):
@@ -81,6 +81,7 @@ class StreamRun:
         self._counters: dict[str, QueryCounters] = {}
         self._listeners: list[Callable[[str, StreamingQueryProgress], None]] = []
         self._end_folder = f"{checkpoint}/end-of-input"
+        self._was_stopped = False
 
         if not exists(spark, f"{checkpoint}/job-id"):
             write_note(spark, f"{checkpoint}/job-id", unique_name("job"))
@@ -92,16 +93,13 @@ class StreamRun:
             self._limits = {}
 
     def __enter__(self) -> Self:
-        if self.until == Until.DRAINED and not self._limits:
-            # One micro-batch takes all remaining input, so the end marker can travel with it.
-            self._mark_end()
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         try:
             if error is None:
                 self._wait()
-                if self.until == Until.DRAINED and self._limits:
+                if self.until == Until.DRAINED and self._limits and not self._was_stopped:
                     self._mark_end()
                     self._queries = {name: start() for name, start in self._starters.items()}
                     self._wait()
@@ -184,6 +182,7 @@ class StreamRun:
 
     def stop(self) -> None:
         """Stop all queries. May be called from a listener or from another thread."""
+        self._was_stopped = True
         for query in self._queries.values():
             query.stop()
 
@@ -207,6 +206,9 @@ class StreamRun:
             with session_settings(self.spark, {**state_defaults(self.spark), **(settings or {})}):
                 return writer.start()
 
+        if self.until == Until.DRAINED and not self._limits:
+            # One micro-batch takes all remaining input, so the end marker can travel with it.
+            self._mark_end()
         self._counters[name] = QueryCounters(self.spark, f"{self.checkpoint}/counters/{name}")
         self._starters[name] = start_query
         self._queries[name] = start_query()

@@ -15,7 +15,7 @@ from pipekit.sources.storage import visible_names
 from pipekit.streaming.counters import LATE_ROWS_COUNTER
 from pipekit.streaming.frequent import read_frequent_items, track_frequent_items
 from pipekit.streaming.panes import start_panes
-from pipekit.streaming.run import Until
+from pipekit.streaming.run import StreamRun, Until
 from pipekit.streaming.settings import CLUSTER_STATE
 from pipekit.streaming.sinks import fan_out, to_folder
 from pipekit.streaming.windows import first_deliveries, window_totals
@@ -85,6 +85,22 @@ def test_draining_waits_for_the_last_batch_and_keeps_times_before_1970(topic, co
         run_job(count_job, None)
 
 
+def test_a_drain_that_is_stopped_early_closes_nothing(spark, topic, count_job, run_job, path, stored):
+    for number in range(4):
+        topic.publish(("a", at(0), number))
+    with StreamRun(spark, path("checkpoint"), Until.DRAINED, FILE_BY_FILE) as run:
+        count_job(run, None)
+        run.stop()
+    run_job(count_job, None, until=Until.DRAINED, limits=FILE_BY_FILE)
+    assert stored("out").select("n").collect() == [(4,)]
+
+
+def test_a_drain_that_cannot_start_leaves_the_job_usable(topic, count_job, run_job):
+    with pytest.raises(ValueError, match="positive"):
+        run_job(lambda run: PaneRule("k", "t", "id", [], 1, gap_seconds=0), until=Until.DRAINED)
+    run_job(count_job, None)
+
+
 def test_a_batch_that_fails_after_writing_is_not_written_again(topic, run_job, path, stored):
     def job(run, crash):
         folder = to_folder(run.spark, path("out"))
