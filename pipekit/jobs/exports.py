@@ -4,11 +4,9 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pipekit.functions.columns import named
-from pipekit.operators.validation import require
+from pipekit.operators.validation import require_fields
 from pipekit.session import run_together
 from pipekit.sources.files import FORMATS, known_format, write_files
 from pipekit.sources.schemas import compact_schema
@@ -25,9 +23,7 @@ def export_table(
         required field fails the job.
     """
     fields, formats = compact_schema(schema), [known_format(name) for name in formats]
-    rows = spark.read.schema(fields).parquet(source)
-    for name in (field.name for field in fields if not field.nullable):
-        rows = require(rows, named(name).isNotNull(), F.lit(f"Required field '{name}' is missing"))
+    rows = require_fields(spark.read.schema(fields).parquet(source), fields)
     run_together(spark, *(partial(write_files, rows, f"{output}/{name}", name) for name in formats))
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pipekit.functions.columns import ColumnOrName, evaluated_once
+from pipekit.functions.columns import ColumnOrName, evaluated_once, named
 
 MALFORMED = "malformed"
 
+_MISSING_MESSAGE = "Required field '{}' is missing"
+
 
 def check_records(
     rows: DataFrame,
@@ -29,9 +31,9 @@ def check_records(
     parsed = F.col("record")
     reason = F.when(parsed.isNull(), MALFORMED)
     message = F.when(parsed.isNull(), f"Not a well-formed record of {schema.simpleString()}")
-    for name in (field.name for field in schema if not field.nullable):
+    for name in _required_names(schema):
         reason = reason.when(parsed[name].isNull(), f"missing_{name}")
-        message = message.when(parsed[name].isNull(), f"Required field '{name}' is missing")
+        message = message.when(parsed[name].isNull(), _MISSING_MESSAGE.format(name))
     records = rows.select(*keep, evaluated_once(record).alias("record"))
     return records.withColumns({"reason": reason, "error_message": message})
 
@@ -49,3 +51,14 @@ def rejected(checked: DataFrame) -> DataFrame:
 def require(rows: DataFrame, condition: Column, message: Column) -> DataFrame:
     """Pass all rows through, but fail the job with ``message`` unless ``condition`` is true."""
     return rows.where(F.when(condition, True).otherwise(F.raise_error(message)))
+
+
+def require_fields(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Pass all rows through, but fail the job if a required field of ``schema`` is null."""
+    for name in _required_names(schema):
+        rows = require(rows, named(name).isNotNull(), F.lit(_MISSING_MESSAGE.format(name)))
+    return rows
+
+
+def _required_names(schema: T.StructType) -> list[str]:
+    return [field.name for field in schema if not field.nullable]

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pipekit.functions.columns import as_type, named
+from pipekit.operators.validation import require_fields
 from pipekit.sources.commits import append_files_once
 from pipekit.sources.schemas import compact_schema
 from pipekit.sources.storage import exists
@@ -49,11 +50,12 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
 def load_table(rows: DataFrame, table: str, schema: str) -> None:
     """Append ``rows`` to a table, creating it from a compact ``name:TYPE`` schema if needed.
 
-    Columns are matched by name and cast to the schema's types; other columns are dropped.
+    Columns are matched by name and cast to the schema's types; other columns are dropped. A null in
+    a required field fails the load.
     """
     spark, fields = rows.sparkSession, compact_schema(schema)
     create_table(spark, table, fields)
-    _conform(_conform(rows, fields), spark.table(table).schema).write.insertInto(table)
+    _conform(require_fields(_conform(rows, fields), fields), spark.table(table).schema).write.insertInto(table)
 
 
 class TableAppender:
@@ -86,7 +88,16 @@ class TableAppender:
 
 
 def _conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    return rows.select(*(named(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    """The schema's fields. If none has the exact name, ``factory_code`` also fills ``factoryCode``."""
+
+    def letters(name: str) -> str:
+        return name.replace("_", "").lower()
+
+    def source(name: str) -> str:
+        alike = (column for column in rows.columns if letters(column) == letters(name))
+        return name if name in rows.columns else next(alike, name)
+
+    return rows.select(*(named(source(f.name)).cast(f.dataType).alias(f.name) for f in schema))
 
 
 def _location_clause(folder: str | None) -> str:

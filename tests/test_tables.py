@@ -18,6 +18,13 @@ def test_loads_create_the_table_and_then_append(spark, frame, table):
     assert_rows(spark.table(table), [(None, 1.0), ("a", 2.0)])
 
 
+def test_a_load_matches_camel_case_and_refuses_a_missing_required_value(spark, frame, table):
+    load_table(frame("factory_code string", [("a",)]), table, "factoryCode:STRING:REQUIRED")
+    with pytest.raises(Exception, match="Required field 'factoryCode' is missing"):
+        load_table(frame("factory_code string", [("b",), (None,)]), table, "factoryCode:STRING:REQUIRED")
+    assert [row.asDict() for row in spark.table(table).collect()] == [{"factoryCode": "a"}]
+
+
 def test_a_table_that_the_catalog_forgot_keeps_its_rows(spark, table, path):
     dataset, name = table.split(".")
     create_dataset(spark, dataset, path("it's 100% here"))
