@@ -5,7 +5,7 @@ import inspect
 import logging
 import pkgutil
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,14 +101,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     if _is_streaming(options.job):
         with StreamRun(spark, options.checkpoint, options.until, dict(options.limit), options.interval_seconds) as run:
             options.job(run, **arguments)
-        for name, total in sorted(run.counters.items()):
-            print(f"{name}: {total}")
+        _print_counts(run.counters)
         return
     result = options.job(spark, **arguments)
     if isinstance(result, DataFrame) and options.save_to:
         write_files(result, options.save_to, options.save_as)
     elif isinstance(result, DataFrame):
         result.show(_PREVIEW_ROWS)
+    elif isinstance(result, records.Tally):
+        _print_counts(result._asdict())
     elif result is not None:
         print(*result, sep="\n")
 
@@ -148,6 +149,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_counts(counts: Mapping[str, int]) -> None:
+    for name, total in sorted(counts.items()):
+        print(f"{name}: {total}")
+
+
 def _split_docstring(job: Callable) -> tuple[str, dict[str, str]]:
     """A job's description, and the help for each parameter that it documents."""
     manual, *entries = re.split(r"^:param (\w+):", inspect.getdoc(job), flags=re.MULTILINE)

@@ -9,8 +9,9 @@ import hashlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pipekit.analytics.people import EXPORT_LINE_SCHEMA, check_export_lines
@@ -29,6 +30,13 @@ _PEOPLE_SCHEMA = (
 )
 
 
+class Tally(NamedTuple):
+    """How many rows a job wrote to each of its folders. Together they are the whole input."""
+
+    n_records: int
+    n_dead_letters: int
+
+
 def convert_files(
     spark: SparkSession,
     schema_file: str,
@@ -40,24 +48,28 @@ def convert_files(
     tokenizer: Tokenizer | None = None,
     batch_size: int = BATCH_SIZE,
     csv_header: bool = False,
-) -> None:
-    """Convert JSON, CSV, Avro or Parquet files under a schema, tokenizing them on request."""
+) -> Tally:
+    """Convert JSON, CSV, Avro or Parquet files under a schema, tokenizing them on request.
+
+    :param schema_file: JSON with a list of ``fields``, each with a name, a type and a mode.
+    :param batch_size: how many records the tokenizer gets at once. If it fails, all become dead letters.
+    :param csv_header: CSV input starts with the field names.
+    """
     input_format, output_format = known_format(input_format), known_format(output_format)
     checked = load_files(spark, input_pattern, input_format, read_schema_file(spark, schema_file), csv_header)
     if tokenizer is None and input_format in TYPED_FORMATS:
         # With nothing to parse or to call, reading twice is cheaper than storing the verdicts.
         _refuse_existing(spark, output, dead_letters)
-        _write_outputs(checked, output, output_format, dead_letters)
-        return
+        return _write_outputs(checked, output, output_format, dead_letters)
     if input_format == "PARQUET":
         checked = spread_single_file(checked, input_pattern)
-    deliver(checked, output, output_format, dead_letters, tokenizer, batch_size)
+    return deliver(checked, output, output_format, dead_letters, tokenizer, batch_size)
 
 
-def load_documents(documents: DataFrame, schema_file: str, output: str, dead_letters: str) -> None:
+def load_documents(documents: DataFrame, schema_file: str, output: str, dead_letters: str) -> Tally:
     """Store the JSON documents of a ``payload`` column as typed Parquet, enforcing a schema."""
     schema = read_schema_file(documents.sparkSession, schema_file)
-    deliver(check_records(documents, json_record("payload", schema), schema), output, "PARQUET", dead_letters)
+    return deliver(check_records(documents, json_record("payload", schema), schema), output, "PARQUET", dead_letters)
 
 
 def deliver(
@@ -69,7 +81,7 @@ def deliver(
     batch_size: int = BATCH_SIZE,
     batch_by: Sequence[Column] = (),
     keep: Sequence[str] = (),
-) -> None:
+) -> Tally:
     """Write every checked row to exactly one of two new folders: the output or the dead letters.
 
     :param keep: origin columns that go into the output along with the record.
@@ -77,7 +89,7 @@ def deliver(
     output_format = known_format(output_format)
     _refuse_existing(checked.sparkSession, output, dead_letters)
     with _settled(checked, tokenizer, batch_size, batch_by) as outcome:
-        _write_outputs(outcome, output, output_format, dead_letters, keep)
+        return _write_outputs(outcome, output, output_format, dead_letters, keep)
 
 
 def replay_dead_letters(
@@ -156,12 +168,16 @@ def _refuse_existing(spark: SparkSession, *folders: str) -> None:
 
 def _write_outputs(
     checked: DataFrame, output: str, output_format: str, dead_letters: str, keep: Sequence[str] = ()
-) -> None:
-    run_together(
-        checked.sparkSession,
-        partial(write_files, accepted(checked, *keep), output, output_format),
-        partial(write_files, rejected(checked), dead_letters, "PARQUET"),
-    )
+) -> Tally:
+    write_records = partial(_write_counted, accepted(checked, *keep), output, output_format)
+    write_dead_letters = partial(_write_counted, rejected(checked), dead_letters, "PARQUET")
+    return Tally(*run_together(checked.sparkSession, write_records, write_dead_letters))
+
+
+def _write_counted(rows: DataFrame, folder: str, file_format: str) -> int:
+    written = Observation()
+    write_files(rows.observe(written, F.count("*").alias("n_rows")), folder, file_format)
+    return written.get["n_rows"]
 
 
 @contextmanager

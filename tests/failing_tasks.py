@@ -45,9 +45,10 @@ def check_shards(numbers: DataFrame, folder: str) -> None:
 def check_tokenizing(numbers: DataFrame, folder: str) -> None:
     text = "concat(id, if(id < 100, '', ',Ann,')) AS line_text"
     checked = check_export_lines(numbers.selectExpr("1 AS file_id", "id AS line_no", "'CSV' AS file_format", text))
-    deliver(checked, f"{folder}/people", "PARQUET", f"{folder}/dead", HmacTokenizer(["ssn"], b"made-up secret"))
+    tokenizer = HmacTokenizer(["ssn"], b"made-up secret")
+    tally = deliver(checked, f"{folder}/people", "PARQUET", f"{folder}/dead", tokenizer)
     counts = [numbers.sparkSession.read.parquet(f"{folder}/{name}").count() for name in ("people", "dead")]
-    assert counts == [N_ROWS - 100, 100]
+    assert counts == list(tally) == [N_ROWS - 100, 100]
 
 
 def check_aggregates(numbers: DataFrame) -> None:

@@ -24,10 +24,11 @@ def command(spark, tmp_path, capsys):
 def test_converting_with_a_secret_file(command, tmp_path, stored):
     for name, content in {"schema": schema_as_json(PERSON_SCHEMA), "in.csv": "1,Ann,\n", "key": "made up\n"}.items():
         (tmp_path / name).write_text(content)
-    command(
+    printed = command(
         "convert-files --schema-file @/schema --input-pattern @/*.csv --input-format csv --output @/out"
         " --output-format parquet --dead-letters @/dead --tokenize ssn --secret-file @/key"
     )
+    assert printed == "n_dead_letters: 0\nn_records: 1\n"
     assert stored("out").collect() == [(HmacTokenizer(["ssn"], b"made up").token("1"), "Ann", None)]
 
 

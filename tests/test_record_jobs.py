@@ -54,12 +54,19 @@ def test_every_pair_of_formats(spark, frame, path, stored, schema_file, input_fo
     people = [("007", ' A, "B" ', None), ("007", "Ö", ""), ("", "C", "D"), (None, "E", "F")]
     write_files(frame(PERSON_SCHEMA.toNullable(), people), path("in"), input_format)
     places = path("in/part-*"), input_format, path("out"), output_format, path("dead")
-    records.convert_files(spark, schema_file, *places, TOKENIZER, csv_header=True)
+    assert records.convert_files(spark, schema_file, *places, TOKENIZER, csv_header=True) == (3, 1)
     expected = [(TOKENIZER.token(ssn), *names) for ssn, *names in people[:3]]
     assert_rows(read_files(spark, path("out"), output_format, PERSON_SCHEMA), expected)
     assert_rows(stored("dead").select("reason", "record.firstname"), [("missing_ssn", "E")])
 
 
+def test_a_schema_that_can_reject_nothing_still_gives_both_counts(spark, path):
+    Path(path("schema.json")).write_text('{"fields": [{"name": "id", "type": "INTEGER"}]}')
+    spark.range(3).write.parquet(path("in"))
+    places = path("in"), "PARQUET", path("out"), "JSON", path("dead")
+    assert records.convert_files(spark, path("schema.json"), *places) == (3, 0)
+
+
 def test_bad_arguments_are_refused_before_anything_is_written(spark, checked, tmp_path, path, schema_file):
     with pytest.raises(ValueError, match="Unknown format"):
         records.convert_files(spark, schema_file, path("in"), "CSV", path("out"), "XML", path("dead"))
