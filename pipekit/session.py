@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,10 +15,17 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For every file pattern, this logger warns with a stack trace that no file has that literal name.
+_MANIFEST_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
+
+Result = TypeVar("Result")
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults, overridden by ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator").setLevel(_MANIFEST_LOGGER, "ERROR")
+    return spark
 
 
 def single_machine_settings(cores: int, memory: str = "4g") -> dict[str, str]:
@@ -61,7 +69,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def run_together[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions side by side, so that one uses the cores that another leaves idle.
 
     Waits for all of them, and then returns their results or raises the first failure.

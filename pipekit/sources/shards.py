@@ -1,11 +1,10 @@
 """Text output as numbered shards that each start with a header."""
 
 import bz2
-import gzip
 import posixpath
 import re
+import zlib
 from collections.abc import Iterator
-from contextlib import nullcontext
 from functools import partial
 
 import pyarrow as pa
@@ -23,11 +22,12 @@ DEFAULT_TEMPLATE = "-SSSSS-of-NNNNN"
 DEFAULT_HEADER = "no header was set!"
 
 _ROW_NUMBER_BITS = 33
-_CODEC_BY_EXTENSION = {".gz": "gzip", ".bz2": "bzip2"}
+_CODEC_BY_EXTENSION = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate"}
 _COMPRESSORS = {
-    "none": nullcontext,
-    "gzip": partial(gzip.open, mode="wb", compresslevel=6),
-    "bzip2": partial(bz2.open, mode="wb"),
+    "none": None,
+    "gzip": partial(zlib.compressobj, wbits=16 + zlib.MAX_WBITS),
+    "bzip2": bz2.BZ2Compressor,
+    "deflate": zlib.compressobj,
 }
 
 
@@ -50,7 +50,7 @@ def write_shards(
     :param n_shards: 0 writes one shard per partition that has lines, which needs no shuffle.
     :param template: stands between prefix and suffix; an empty template means one file.
     :param newlines: if false, nothing is added after the lines, and the blank line is left out.
-    :param compression: ``none``, ``gzip``, ``bzip2``, or ``auto`` to follow the file extension.
+    :param compression: ``none``, ``gzip``, ``bzip2``, ``deflate``, or ``auto`` to follow the file extension.
     """
     if len(lines.columns) != 1 or n_shards < 0:
         raise ValueError("Shards need exactly one text column and a count that is not negative")
@@ -113,9 +113,15 @@ def _write_unseparated(shards: DataFrame, scratch: str, compression: str) -> lis
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"attempt-{TaskContext.get().taskAttemptId()}"
         files, folder = FileSystem.from_uri(scratch)
-        with files.open_output_stream(f"{folder}/{name}") as raw, _COMPRESSORS[compression](raw) as out:
-            for batch in batches:
-                out.write("".join(batch.column(0).to_pylist()).encode("utf-8"))
+        chunks = ("".join(batch.column(0).to_pylist()).encode("utf-8") for batch in batches)
+        with files.open_output_stream(f"{folder}/{name}") as out:
+            out.writelines(chunks if compression == "none" else _compressed(chunks, compression))
         yield pa.record_batch({"name": [name]})
 
     return [f"{scratch}/{row.name}" for row in shards.mapInArrow(write_shard, "name string").collect()]
+
+
+def _compressed(chunks: Iterator[bytes], compression: str) -> Iterator[bytes]:
+    compressor = _COMPRESSORS[compression]()
+    yield from map(compressor.compress, chunks)
+    yield compressor.flush()

@@ -1,6 +1,7 @@
 import bz2
 import gzip
 import math
+import zlib
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -91,7 +92,10 @@ def test_every_shard_has_a_header_even_without_lines(frame, tmp_path):
 
 
 @pytest.mark.parametrize("newlines", [True, False])
-@pytest.mark.parametrize(("suffix", "unpack"), [("", bytes), (".gz", gzip.decompress), (".bz2", bz2.decompress)])
+@pytest.mark.parametrize(
+    ("suffix", "unpack"),
+    [("", bytes), (".gz", gzip.decompress), (".bz2", bz2.decompress), (".deflate", zlib.decompress)],
+)
 def test_compression_follows_the_extension(frame, path, suffix, unpack, newlines):
     lines = frame("line string", [("é",), ("é",)])
     assert write_shards(lines, path("a b"), suffix, 5, "H", template="", newlines=newlines) == [path("a b" + suffix)]
