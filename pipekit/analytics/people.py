@@ -35,10 +35,11 @@ def line_batches(size: int = BATCH_SIZE) -> list[Column]:
 
 def rank_hobbies_by_job(jobs: DataFrame, hobbies: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` hobbies that most holders of each job have, with their ``share`` of its holders."""
-    holders = jobs.select("person_name", "job").dropna().distinct()
-    pastimes = hobbies.select("person_name", "hobby").dropna().distinct()
-    counts = skew_join(holders, pastimes, ["person_name"]).groupBy("job", "hobby").agg(F.count("*").alias("n_people"))
+    holders = jobs.select("person_name", "job").where("person_name IS NOT NULL AND job IS NOT NULL")
+    pastimes = hobbies.select("person_name", "hobby").where("person_name IS NOT NULL AND hobby IS NOT NULL")
+    combinations = skew_join(holders, pastimes, ["person_name"], distinct=True)
+    counts = combinations.groupBy("job", "hobby").agg(F.count("*").alias("n_people"))
     leaders = top_n(counts, ["job"], [F.desc("n_people"), "hobby"], n)
-    sizes = holders.groupBy("job").agg(F.count("*").alias("n_holders"))
+    sizes = holders.distinct().groupBy("job").agg(F.count("*").alias("n_holders"))
     share = (F.col("n_people") / F.col("n_holders")).alias("share")
     return leaders.join(sizes, "job").select("job", "place", "hobby", "n_people", share)

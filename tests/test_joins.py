@@ -36,6 +36,11 @@ def test_every_strategy_matches_nested_loops(frame, join, options, how, null_saf
     assert_rows(join(left, right, ["k"], how, null_safe, **options), nested_loops(how, null_safe))
 
 
+def test_repeated_rows_of_hot_keys_can_be_dropped_on_the_way(frame):
+    left, right = frame("k string, l int", LEFT), frame("k string, r int", RIGHT)
+    assert_rows(joins.skew_join(left, right, ["k"], rows_per_task=4, distinct=True), set(nested_loops("inner", False)))
+
+
 def test_a_lookup_is_broadcast_only_within_its_bounds(spark):
     rows, lookup = spark.range(100), spark.range(50)
     wide = spark.range(20).withColumn("blob", F.repeat(F.lit("x"), 2**20))

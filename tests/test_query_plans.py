@@ -44,6 +44,15 @@ def test_no_needless_shuffle_and_no_python(plan, name, n_shuffles):
     assert not re.search("Python|Arrow|Pandas", text)
 
 
+@pytest.mark.parametrize(
+    ("name", "n_tables"), [("extreme_fares", 1), ("top_hobbies_per_job", 2), ("top_words_per_language", 1)]
+)
+def test_a_result_that_is_used_twice_is_computed_once(spark, name, n_tables):
+    query = QUERIES[name].run(spark, data_folder("sf0.001"))
+    query.collect()
+    assert physical_plan(query).split("== Initial Plan ==")[0].count("FileScan") == n_tables
+
+
 def test_a_scan_reads_only_the_needed_rows_and_columns(spark):
     query = QUERIES["extreme_fares"].run(spark, data_folder("sf0.001"))
     described = spark._jvm.PythonSQLUtils.explainString(query._jdf.queryExecution(), "formatted")
