@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipekit.functions.numbers import uniform_draw
-from pipekit.sources.storage import cached
+from pipekit.sources.storage import cut_lineage
 
 _OUTLIER_SPREADS = 20
 _SEEDING_POINTS = 2_000
@@ -44,13 +44,11 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Co
     Equal rows are merged into weights first, so with rounded features the solver iterates over a
     small table. If only one outcome was ever seen, its smoothed share is the answer.
     """
-    tallies = training.groupBy(*features, F.col(label).cast("double").alias("label")).count()
-    with cached(tallies):
-        outcomes = dict(tallies.groupBy("label").sum("count").collect())
-        if len(outcomes) < 2:
-            return F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
-        regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
-        model = regression.fit(_vectors(tallies, features))
+    tallies = cut_lineage(training.groupBy(*features, F.col(label).cast("double").alias("label")).count())
+    outcomes = dict(tallies.groupBy("label").sum("count").collect())
+    if len(outcomes) < 2:
+        return F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
+    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(_vectors(tallies, features))
     return 1 / (1 + F.exp(-_linear_form(model, features)))
 
 
@@ -62,7 +60,7 @@ def fit_centres(
     seed: int = 0,
     tolerance: float = 0.002,
 ) -> list[tuple[float, ...]]:
-    """Up to ``k`` centres by k-means. Cache ``points`` first; they are read once per step.
+    """Up to ``k`` centres by k-means. Materialize ``points`` first; they are read once per step.
 
     Lloyd's steps run over all points until moving every centre to the mean of its points would
     lower the sum of squared distances by less than the share ``tolerance``. They start from centres

@@ -27,6 +27,7 @@ from pipekit.session import run_together
 from pipekit.sources.commits import Versions
 from pipekit.sources.storage import cached, read_note, staged, write_note
 from pipekit.streaming.run import Batch, Sink, StreamRun
+from pipekit.streaming.settings import COMPACT_CACHES
 
 _IS_END = "_is_end"
 _NEWEST_TIME_NOTE = "_newest_time"
@@ -68,7 +69,7 @@ def start_panes(
             run_together(run.spark, *writes)
 
     marker = run.end_marker().select(F.lit(True).alias(_IS_END))
-    run.start(name, rows.unionByName(marker, allowMissingColumns=True), process)
+    run.start(name, rows.unionByName(marker, allowMissingColumns=True), process, settings=COMPACT_CACHES)
 
 
 class _OpenSessions:

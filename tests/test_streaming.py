@@ -199,6 +199,13 @@ def test_full_panes_fire_at_once_and_expired_sessions_are_forgotten(spark, topic
     assert spark.read.parquet(str(Path(states, visible_names(spark, states)[-1]))).isEmpty()
 
 
+def test_a_small_batch_of_panes_makes_few_files(spark, topic, pane_job, run_job, stored):
+    topic.publish(*((f"key {number}", at(0), number) for number in range(500)))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        run_job(pane_job, 1, 0)
+    assert stored("out").count() == 500 and len(stored("out").inputFiles()) <= 2
+
+
 def test_a_late_row_merges_sessions_that_have_already_fired(topic, pane_job, run_job, stored):
     topic.publish(("a", at(0), 1), ("a", at(1), 2), ("a", at(16), 3), ("a", at(17), 4), ("a", at(18), 5))
     topic.publish(("a", at(8), 6))
