@@ -44,8 +44,8 @@ def single_machine_settings(cores: int, memory: str = "4g") -> dict[str, str]:
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all of the session's tasks run on the machine that started it."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all of the session's tasks run in the process that started it."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -64,7 +64,7 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
+def spread_single_file(rows: DataFrame, path: str, rows_worth_a_task: int = ROWS_WORTH_A_TASK) -> DataFrame:
     """Deal the ``rows`` of a single Parquet file out to idle cores, ahead of costly work on each row.
 
     Spark cannot split a row group, so a file with only a few would be parsed by as few tasks. Folders,
@@ -79,7 +79,7 @@ def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
         n_rows, n_groups = file.getRecordCount(), file.getRowGroups().size()
     finally:
         file.close()
-    n_tasks = min(n_rows // ROWS_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    n_tasks = min(n_rows // rows_worth_a_task, spark.sparkContext.defaultParallelism)
     return rows.repartition(n_tasks) if n_tasks > 2 * n_groups else rows
 
 
