@@ -9,10 +9,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 SLICE_BYTES = 2**20
 
 _ROW_OVERHEAD_BYTES = 256
+# The seed of Spark's own xxhash64 function.
+_SHINGLE_SEED = 42
 # The multipliers of the SplitMix64 generator's output function, and its increment.
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -28,6 +31,11 @@ def row_numbers(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each row's integers or booleans."""
+    return np.diff(bounds_of(values)[bounds])
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All numbers of several ranges, one range after another."""
     bounds = bounds_of(lengths)
@@ -92,13 +100,33 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.flatten().filter(is_word), words_before[parts.offsets.to_numpy()]
 
 
-def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut rows into slices of about ``max_bytes``, or one longer text, which bounds temporary arrays."""
-    sizes = pc.binary_length(texts).to_numpy() + _ROW_OVERHEAD_BYTES
-    for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // max_bytes).tolist()):
+def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The XXH64 of every ``width`` words, joined by spaces and with A to Z lowered, and their bounds.
+
+    A text with fewer words has one shingle of them all, unless it has none.
+    """
+    words, bounds = words_of(pc.ascii_lower(texts))
+    spaced, offsets = bytes_of(pc.binary_join_element_wise(words.cast(pa.string()), "", " "))
+    n_words = np.diff(bounds)
+    n_shingles = np.maximum(n_words - width + 1, n_words > 0)
+    firsts = ranges(bounds[:-1], n_shingles)
+    ends = np.minimum(firsts + width, np.repeat(bounds[1:], n_shingles))
+    data, places = spaced.tobytes(), zip(offsets[firsts].data, (offsets[ends] - 1).data)
+    hashes = (xxh64_intdigest(data[start:end], _SHINGLE_SEED) for start, end in places)
+    return np.fromiter(hashes, np.uint64, len(firsts)), bounds_of(n_shingles)
+
+
+def row_slices(sizes: np.ndarray, max_size: int) -> Iterator[slice]:
+    """Cut rows into slices that exceed ``max_size`` by at most one row, which bounds temporary arrays."""
+    for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // max_size).tolist()):
         yield slice(start, end)
 
 
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Slices of about ``max_bytes`` of non-null texts."""
+    return row_slices(pc.binary_length(texts).to_numpy() + _ROW_OVERHEAD_BYTES, max_bytes)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``max_bytes`` of ``text``."""
     for batch in batches:

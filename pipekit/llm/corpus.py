@@ -44,6 +44,12 @@ def unique_documents(documents: DataFrame) -> DataFrame:
     return chosen.drop(place).union(documents.where(F.isnull("doc_id")))
 
 
+def known_labels(labels: DataFrame, name: str) -> DataFrame:
+    """One ``label`` per ``doc_id``, 0 or 1, from the column ``name``. Of several, the largest counts."""
+    usable = labels.select("doc_id", F.col(name).cast("int").alias("label")).where("label IN (0, 1)")
+    return usable.groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
 def with_findings(
     documents: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:

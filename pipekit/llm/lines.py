@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pipekit.functions.columns import bind
 from pipekit.llm.corpus import Stage, comparable_texts, staging, store, unique_documents, whole_text, with_findings
 
+NOT_BLANK = r"[^\x20\x09-\x0D]"
+
 # No line holds a line break, so one can mark a gap.
 _GAP = "\n"
-_NOT_BLANK = r"[^\x20\x09-\x0D]"
 _PLACE = ("doc_id", "line_no")
 
 
@@ -62,7 +63,7 @@ def _find_repeats(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame
     if max_edits < 0 or min_chars < 1:
         raise ValueError("max_edits must not be negative, and min_chars must be positive")
     lines = texts.select("doc_id", F.posexplode(_lines_of(F.col("text"))).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(_NOT_BLANK)).withColumn("n_chars", F.length("line"))
+    lines = lines.where(F.col("line").rlike(NOT_BLANK)).withColumn("n_chars", F.length("line"))
     digests = [F.xxhash64(F.lit(seed), "line").alias(f"digest_{seed}") for seed in range(2)]
     keys = ["digest_0", "digest_1"]
 

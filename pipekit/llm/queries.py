@@ -3,8 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipekit.llm import decontamination, lines, packing, sharding, training_order
+from pipekit.llm import (
+    classifier,
+    decontamination,
+    lines,
+    packing,
+    passages,
+    repeats,
+    rules,
+    sharding,
+    simhash,
+    training_order,
+)
 from pipekit.llm.corpus import whole_text
+from pipekit.llm.spans import total_length
 from pipekit.llm.tokens import Encoder, tokenizer_file
 from pipekit.plans.tables import table_path
 from pipekit.sources.storage import new_work_folder, spread_single_file
@@ -16,6 +28,8 @@ ROW_OVERHEAD_BYTES = 16
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 ORDER_KEY = "epoch-0"
+N_FOLDS = 5
+MIN_QUALITY_SCORE = 0.3
 
 _DOCUMENTS_WORTH_A_TASK = 1000
 
@@ -31,6 +45,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "benchmark"))
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For some documents, whether their ``quality`` is good (1) or bad (0)."""
+    return spark.read.parquet(table_path(data_dir, "labels"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document on one of 40 shards, and show where it would lie with one shard more.
 
@@ -64,16 +83,65 @@ def packing_report(documents: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without its passages of 50 words or more that nearly repeat an earlier document."""
+    cleaned = passages.remove_duplicate_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select(
+        "doc_id",
+        (F.size("removed") > 0).alias("has_duplicate"),
+        total_length(F.col("removed")).alias("n_removed_words"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        "source_ids",
+        "text",
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the earliest document of its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes or more that also start earlier."""
+    return repeats.remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),
+        total_length(F.col("removed")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are equal to an earlier line or one edit away from one."""
     return lines.remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a byte-level network, which learns nothing from a fifth of the labels."""
+    documents, is_held_out = read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
+    network = classifier.fit_classifier(documents, read_labels(spark, data_dir).where(~is_held_out))
+    return classifier.with_scores(documents, network).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds 80 percent or more of the five-word shingles of a test item."""
     flagged = decontamination.flag_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
     return flagged.select("doc_id", "contaminated", "n_items", "containment")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, and its verdict under rules that are calibrated for its language."""
+    verdicts = rules.quality_verdicts(read_documents(spark, data_dir), read_labels(spark, data_dir))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept")
+
+
 def _encoder() -> Encoder:
     return Encoder(tokenizer_file(VOCABULARY), END_ID)
