@@ -85,17 +85,28 @@ def _near_repeats(stretches: DataFrame, max_edits: int, stage: Stage) -> DataFra
         variants = variants.withColumn("n_deleted", F.explode(F.lit([0, 1])))
         rest = F.substr("variant", F.col("at") + F.col("n_deleted") + 1)
         variants = variants.withColumn("variant", F.concat(F.left("variant", "at"), F.lit(_GAP), rest))
-    keyed = stage(variants.select(F.xxhash64("variant").alias("key"), *_PLACE))
-    pairs = _after_earliest(keyed, ["key"], stage).select(*_PLACE, "earliest").distinct()
+    keyed = stage(variants.select(F.xxhash64("variant").alias("key"), *_PLACE, "low", "high"))
+    pairs = _after_earliest(keyed, ["key"], stage).drop("key").distinct()
 
     lines = stage(stretches.select(*_PLACE, "line").distinct())
     originals = lines.select(F.struct(*_PLACE).alias("earliest"), F.col("line").alias("original"))
     compared = pairs.join(lines, list(_PLACE)).join(originals, "earliest")
-    return compared.where(_within_edits(F.col("line"), F.col("original"), max_edits)).select(*_PLACE).distinct()
+    return compared.where(_is_near_original(max_edits)).select(*_PLACE).distinct()
 
 
-def _within_edits(line: Column, original: Column, max_edits: int) -> Column:
-    return F.levenshtein(line, original, max_edits) >= 0
+def _is_near_original(max_edits: int) -> Column:
+    """Spark's edit distance takes quadratic time, so it gets only the stretch. The rest must be equal."""
+    n_after = F.greatest(F.length("line") - F.col("high") - 1, F.lit(0))
+
+    def outside(name: str) -> Column:
+        return F.struct(F.left(name, "low").alias("before"), F.right(name, n_after).alias("after"))
+
+    def inside(name: str) -> Column:
+        return F.substr(name, F.col("low") + 1, F.length(name) - F.col("low") - n_after)
+
+    is_about_as_long = F.abs(F.length("line") - F.length("original")) <= max_edits
+    is_near_inside = F.levenshtein(inside("line"), inside("original"), max_edits) >= 0
+    return is_about_as_long & (outside("line") == outside("original")) & is_near_inside
 
 
 def _stretches_for_one_edit(distinct: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
