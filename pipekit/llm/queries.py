@@ -118,6 +118,29 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+# Lines that are one edit apart agree in their first or in their last nine characters.
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, text, line, row_number() OVER (ORDER BY doc_id, line_no) AS place
+    FROM documents, unnest(string_split(coalesce(text, ''), chr(10))) WITH ORDINALITY AS t(line, line_no)),
+firsts AS (SELECT line, min(place) AS place FROM lines WHERE regexp_matches(line, '[^ \t-\r]') GROUP BY line),
+ends AS (SELECT line, place, unnest([left(line, 9), right(line, 9)]) AS tip FROM firsts WHERE length(line) >= 20),
+pairs AS (
+    SELECT a.place, a.line AS one, b.line AS other, greatest(length(a.line), length(b.line)) AS n
+    FROM ends a JOIN ends b USING (tip) WHERE b.place < a.place AND abs(length(a.line) - length(b.line)) <= 1),
+repeats AS (
+    SELECT lines.place FROM lines JOIN firsts USING (line) WHERE lines.place > firsts.place
+    UNION
+    SELECT place FROM pairs, unnest(range(n)) AS t(cut)
+    WHERE left(one, cut) = left(other, cut) AND right(one, n - cut - 1) = right(other, n - cut - 1))
+SELECT doc_id,
+       if(count(repeats.place) = 0, any_value(text),
+          coalesce(string_agg(line, chr(10) ORDER BY lines.place) FILTER (repeats.place IS NULL), '')) AS text,
+       count(*) AS n_lines, count(repeats.place) AS n_removed
+FROM lines LEFT JOIN repeats ON lines.place = repeats.place GROUP BY doc_id
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a byte-level network, which learns nothing from a fifth of the labels."""
     documents, is_held_out = read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
@@ -136,6 +159,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_items", "containment")
 
 
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH items AS (
+    SELECT DISTINCT item_id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words, least(len(words), 5) AS width
+    FROM benchmark WHERE len(words) > 0),
+item_shingles AS (
+    SELECT item_id, row_number() OVER () AS item,
+           list_distinct([array_to_string(words[n:n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)]) AS own
+    FROM items),
+held AS (
+    SELECT DISTINCT doc_id, array_to_string(following[1:width], ' ') AS shingle
+    FROM (SELECT doc_id, list(word) OVER (PARTITION BY doc_id ORDER BY n ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
+          FROM documents, unnest(regexp_extract_all(lower(text), '[\pL\pM\pN]+')) WITH ORDINALITY AS t(word, n)
+         ) AS windows(doc_id, following),
+         (SELECT DISTINCT width FROM items)),
+shares AS (
+    SELECT doc_id, item_id, count(*) / size AS containment
+    FROM held JOIN (SELECT item_id, item, len(own) AS size, unnest(own) AS shingle FROM item_shingles) USING (shingle)
+    GROUP BY doc_id, item_id, item, size HAVING 5 * count(*) >= 4 * size),
+found AS (SELECT doc_id, max(containment) AS best FROM shares GROUP BY doc_id, item_id)
+SELECT doc_id, count(best) > 0 AS contaminated, count(best) AS n_items, coalesce(max(best), 0) AS containment
+FROM documents LEFT JOIN found USING (doc_id) GROUP BY doc_id
+"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, and its verdict under rules that are calibrated for its language."""
     verdicts = rules.quality_verdicts(read_documents(spark, data_dir), read_labels(spark, data_dir))
