@@ -5,37 +5,52 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pipekit.functions.numbers import uniform_draw
 from pipekit.sources.storage import cut_lineage
 
-_OUTLIER_SPREADS = 20
-_SEEDING_POINTS = 2_000
-_SEEDING_ATTEMPTS = 8
+# A residual of this many median residuals gets half the weight. That costs 5% efficiency on normal noise.
+_CAUCHY_SCALE = 3.5
+# A row gets half the weight once its features lie this many times their usual range from their medians.
+_LEVERAGE_RANGES = 10
+_MOST_REWEIGHTINGS = 25
+_SEEDING_PASSES = 3
+_CANDIDATES_PER_CENTRE = 2
+_SEEDING_ATTEMPTS = 16
 _SEEDING_STEPS = 15
 _CENTRE_DECIMALS = 9
 
+Centres = list[tuple[float, ...]]
 
-def fit_linear(training: DataFrame, features: Sequence[str], label: str) -> Column:
-    """The least-squares prediction of ``label``, or 0 if there is nothing to learn from.
 
-    Rows with a wild value, far outside the middle 90 percent of its column, get no say in the fit:
-    one of them could tilt it for all others.
+def fit_linear(training: DataFrame, features: Sequence[str], label: str, tolerance: float = 0.05) -> Column:
+    """A robust linear prediction of ``label`` from all rows, or 0 if there are none.
+
+    Minimizes the Cauchy loss by iteratively reweighted least squares, with one aggregate per step, until
+    a step moves the predictions by less than ``tolerance`` median residuals. A row's weight falls smoothly
+    with its residual and with the remoteness of its features, so no wild row can tilt the fit.
+    Materialize ``training`` first.
     """
-    columns = [*features, label]
-    ranges = training.approxQuantile(columns, [0.05, 0.95], 0.001)
-    if not all(ranges):
+    quantiles = training.approxQuantile([*features, label], [0.05, 0.5, 0.95], 0.001)
+    if not all(quantiles):
         return F.lit(0.0)
-    for name, (low, high) in zip(columns, ranges):
-        if high > low:
-            margin = _OUTLIER_SPREADS * (high - low)
-            training = training.where(F.col(name).between(low - margin, high + margin))
-    regression = LinearRegression(labelCol=label, solver="normal", regParam=1e-6, standardization=False)
-    varies = ranges[-1][0] < ranges[-1][1]
-    return _linear_form(regression.fit(_vectors(training, features)), features) if varies else F.lit(ranges[-1][0])
+    *columns, (low, median, high) = quantiles
+    offsets = [F.col(name) - middle for name, (_, middle, _) in zip(features, columns)]
+    remoteness = sum(((x / (b - a) / _LEVERAGE_RANGES) ** 4 for x, (a, _, b) in zip(offsets, columns) if b > a), F.lit(0.0))
+    terms = [f"x{n}" for n in range(len(features) + 1)]
+    design = training.select(F.lit(1.0), *offsets, label, 1 / (1 + remoteness)).toDF(*terms, "y", "trust")
+
+    precision = 1e-9 * (abs(median) + high - low) or 1e-9
+    weights, scale = np.array([median] + [0.0] * len(features)), max(high - low, precision)
+    for _ in range(_MOST_REWEIGHTINGS):
+        step, movement, typical_residual = _reweighted_step(design, terms, weights, _CAUCHY_SCALE * scale)
+        is_settled = movement <= max(tolerance * typical_residual, precision) and scale <= 2 * typical_residual
+        weights, is_exact, scale = weights + step, scale <= precision, max(typical_residual, precision)
+        if is_settled or is_exact:
+            break
+    return _linear_form(weights[0], weights[1:], offsets)
 
 
 def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Column:
@@ -48,8 +63,9 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Co
     outcomes = dict(tallies.groupBy("label").sum("count").collect())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
-    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(_vectors(tallies, features))
-    return 1 / (1 + F.exp(-_linear_form(model, features)))
+    vectors = tallies.withColumn("features", array_to_vector(F.array(*features)))
+    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(vectors)
+    return 1 / (1 + F.exp(-_linear_form(model.intercept, model.coefficients.toArray(), list(map(F.col, features)))))
 
 
 def fit_centres(
@@ -59,86 +75,95 @@ def fit_centres(
     k: int,
     seed: int = 0,
     tolerance: float = 0.002,
-) -> list[tuple[float, ...]]:
+) -> Centres:
     """Up to ``k`` centres by k-means. Materialize ``points`` first; they are read once per step.
 
-    Lloyd's steps run over all points until moving every centre to the mean of its points would
-    lower the sum of squared distances by less than the share ``tolerance``. They start from centres
-    that already suit a small weighted sample, so few steps are needed.
+    Lloyd's steps run over all points until moving every centre to the mean of its points has lowered
+    the sum of squared distances by less than the share ``tolerance``. The result is those means.
     """
     centres = _starting_centres(points, coordinates, identity, k, seed)
     while centres:
-        assigned = points.select(*coordinates, nearest_centre(coordinates, centres).alias("nearest"))
-        means = F.array(*(F.avg(name) for name in coordinates)).alias("mean")
-        groups = assigned.groupBy("nearest.number").agg(
-            F.count("*").alias("size"), F.sum("nearest.squared").alias("cost"), means
-        ).collect()
-        gain = sum(g.size * np.sum(np.subtract(g.mean, centres[g.number]) ** 2) for g in groups)
-        moved = _canonical([g.mean for g in groups])
-        if gain <= tolerance * sum(g.cost for g in groups) or moved == centres:
+        clusters = _clusters(points, coordinates, centres)
+        gain = sum(c.size * np.sum(np.subtract(c.mean, centres[c.number]) ** 2) for c in clusters)
+        earlier, centres = centres, _canonical(c.mean for c in clusters)
+        if gain <= tolerance * sum(c.cost for c in clusters) or centres == earlier:
             break
-        centres = moved
     return centres
 
 
 def nearest_centre(coordinates: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     """A struct of the ``squared`` distance to the nearest centre and that centre's ``number``."""
-    candidates = [
-        F.struct(_squared_distance(coordinates, centre).alias("squared"), F.lit(number).alias("number"))
-        for number, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(*candidates))
+
+    def squared_distance(centre: Sequence[float]) -> str:
+        offsets = (f"(`{name}` - {float(value)}D)" for name, value in zip(coordinates, centre))
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    candidates = (f"({squared_distance(centre)} AS squared, {n} AS number)" for n, centre in enumerate(centres))
+    return F.expr(f"array_min(array({', '.join(candidates)}))")
 
 
-def _vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*features)))
+def _reweighted_step(
+    design: DataFrame, terms: Sequence[str], weights: np.ndarray, scale: float
+) -> tuple[np.ndarray, float, float]:
+    """The change of weights, how far it moves predictions, and the median residual before it."""
+    residual = F.col("y") - _linear_form(0, weights, list(map(F.col, terms)))
+    weighted = design.withColumn("r", residual).withColumn("w", F.col("trust") / (1 + (F.col("r") / scale) ** 2))
+    products = ", ".join(f"sum(w * {a} * {b})" for a in terms for b in [*terms, "r"])
+    sums, typical_residual = weighted.selectExpr(f"array({products})", "percentile_approx(abs(r), 0.5)").first()
+    gram, moments = np.hsplit(np.reshape(sums, (len(terms), -1)), [-1])
+    norms = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))
+    step = np.linalg.lstsq(gram / np.outer(norms, norms), moments.ravel() / norms, rcond=1e-12)[0] / norms
+    return step, np.sqrt(abs(step @ gram @ step)) / norms[0], typical_residual
 
 
-def _linear_form(model, features: Sequence[str]) -> Column:
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
-    return sum(terms, F.lit(model.intercept))
+def _linear_form(intercept: float, weights: Sequence[float], terms: Sequence[Column]) -> Column:
+    return sum((term * float(weight) for term, weight in zip(terms, weights)), F.lit(float(intercept)))
 
 
-def _squared_distance(coordinates: Sequence[str], centre: Sequence[float]) -> Column:
-    offsets = [F.col(name) - value for name, value in zip(coordinates, centre)]
-    return sum((offset * offset for offset in offsets[1:]), offsets[0] * offsets[0])
+def _clusters(points: DataFrame, coordinates: Sequence[str], centres: Centres) -> list[Row]:
+    """For each centre's ``number``, the ``size``, ``cost`` and ``mean`` of the points nearest to it."""
+    assigned = points.select(*coordinates, nearest_centre(coordinates, centres).alias("nearest"))
+    mean = F.array(*(F.avg(name) for name in coordinates)).alias("mean")
+    totals = F.count("*").alias("size"), F.sum("nearest.squared").alias("cost"), mean
+    return sorted(assigned.groupBy("nearest.number").agg(*totals).collect())
 
 
-def _canonical(centres) -> list[tuple[float, ...]]:
+def _canonical(centres) -> Centres:
     """Sorted and rounded, so that the order in which tasks add up their sums leaves no trace."""
     return sorted({tuple(round(float(value), _CENTRE_DECIMALS) for value in centre) for centre in centres})
 
 
-def _starting_centres(
-    points: DataFrame, coordinates: Sequence[str], identity: str, k: int, seed: int
-) -> list[tuple[float, ...]]:
-    """Cluster a lightweight coreset (Bachem et al., 2018), a sample that favours remote points."""
-    moments = (F.array(*(moment(name) for name in coordinates)) for moment in (F.avg, F.var_pop))
-    n_points, mean, variances = points.agg(F.count("*"), *moments).first()
-    if not n_points or not sum(variances):
-        return _canonical([mean] if n_points else [])
-    remoteness = _squared_distance(coordinates, mean) / sum(variances)
-    chance = F.least(F.lit(1.0), (1 + remoteness) * (_SEEDING_POINTS / 2 / n_points))
-    drawn = points.where(uniform_draw(seed, "coreset", identity) < chance).select(*coordinates, 1 / chance)
-    sample = np.array(sorted(drawn.collect()))
+def _starting_centres(points: DataFrame, coordinates: Sequence[str], identity: str, k: int, seed: int) -> Centres:
+    """Scalable k-means++ (Bahmani et al., 2012): each pass over all points draws a few candidates, by
+    their squared distance to the earlier ones. The means of the candidates' clusters are then merged."""
+    candidates: Centres = []
+    for number in range(_SEEDING_PASSES):
+        appeal = nearest_centre(coordinates, candidates)["squared"] if candidates else F.lit(1.0)
+        seat = F.floor(uniform_draw(seed, f"seat {number}", identity) * (_CANDIDATES_PER_CENTRE * k))
+        waiting_time = F.try_divide(-F.log1p(-uniform_draw(seed, f"race {number}", identity)), appeal)
+        winners = points.groupBy(seat).agg(F.min_by(F.array(*coordinates), waiting_time).alias("centre"))
+        candidates = _canonical([*candidates, *(row.centre for row in winners.collect() if row.centre)])
+        if not candidates:
+            return []
+    clusters = _clusters(points, coordinates, candidates)
+    means, sizes = np.round([c.mean for c in clusters], _CENTRE_DECIMALS), np.array([float(c.size) for c in clusters])
     random = np.random.default_rng(seed)
-    attempts = (_cluster_sample(sample[:, :-1], sample[:, -1], k, random) for _ in range(_SEEDING_ATTEMPTS))
-    return min(attempts)[1]
+    return min(_merge_means(means, sizes, k, random) for _ in range(_SEEDING_ATTEMPTS))[1]
 
 
-def _cluster_sample(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator):
+def _merge_means(means: np.ndarray, sizes: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, Centres]:
     """The cost and centres of one weighted k-means++ attempt."""
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return sum(np.subtract.outer(p, c) ** 2 for p, c in zip(points.T, centres.T))
+        return sum(np.subtract.outer(p, c) ** 2 for p, c in zip(means.T, centres.T))
 
-    chosen, appeal = [], weights
+    chosen, appeal = [], sizes
     while len(chosen) < k and appeal.any():
-        chosen.append(random.choice(len(points), p=appeal / appeal.sum()))
-        appeal = weights * squared_distances(points[chosen]).min(axis=1)
-    centres = points[chosen]
+        chosen.append(random.choice(len(means), p=appeal / appeal.sum()))
+        appeal = sizes * squared_distances(means[chosen]).min(axis=1)
+    centres = means[chosen]
     for _ in range(_SEEDING_STEPS):
         owner = np.unique(squared_distances(centres).argmin(axis=1), return_inverse=True)[1]
-        sums = np.stack([np.bincount(owner, weights * values) for values in points.T], axis=1)
-        centres = sums / np.bincount(owner, weights)[:, None]
-    return weights @ squared_distances(centres).min(axis=1), _canonical(centres)
+        sums = np.stack([np.bincount(owner, sizes * values) for values in means.T], axis=1)
+        centres = sums / np.bincount(owner, sizes)[:, None]
+    return sizes @ squared_distances(centres).min(axis=1), _canonical(centres)

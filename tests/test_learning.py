@@ -17,6 +17,12 @@ def test_a_linear_fit_withstands_wild_rows_and_constant_features(frame):
     assert held_out.select(prediction).first()[0] == pytest.approx(1_003, rel=1e-4)
 
 
+def test_a_linear_fit_learns_from_the_few_rows_whose_label_differs(frame):
+    examples = [(0.0, 5.0)] * 970 + [(float(n), 5.0 + 2 * n) for n in range(1, 31)]
+    prediction = fit_linear(frame("a double, y double", examples), ["a"], "y")
+    assert frame("a double", [(50.0,)]).select(prediction).first()[0] == pytest.approx(105)
+
+
 @pytest.mark.parametrize(("examples", "expected"), [([], 0.0), ([(1.0, 7.0)], 7.0), ([(1.0, 7.0), (2.0, 7.0)], 7.0)])
 def test_a_linear_fit_on_next_to_nothing(frame, examples, expected):
     prediction = fit_linear(frame("a double, y double", examples), ["a"], "y")
@@ -39,6 +45,8 @@ def test_centres_find_small_remote_clusters_and_repeat(frame):
     points = frame(POINT_SCHEMA, [(n, *place) for n, place in enumerate(places)])
     centres = fit_centres(points, ["x", "y"], "id", 4)
     assert all(np.linalg.norm(np.subtract(centres, centre), axis=1).min() < 1 for centre, _ in clusters)
+    nearest = np.linalg.norm(np.array(places)[:, None] - centres, axis=2).argmin(axis=1)
+    assert np.allclose([np.array(places)[nearest == number].mean(axis=0) for number in range(4)], centres, atol=1e-8)
     assert fit_centres(points.repartition(5), ["x", "y"], "id", 4) == centres
 
 
