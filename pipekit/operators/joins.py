@@ -1,6 +1,5 @@
 """Equi-joins that stay balanced when one key holds much of the data."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +9,15 @@ from pyspark.sql import types as T
 from pipekit.functions.columns import named
 from pipekit.operators.routing import union_labelled
 from pipekit.session import shuffle_partitions
+from pipekit.sources.storage import materialize
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_TASK = 100_000
 STREAM_SALTS = 64
 
-_SAMPLES_PER_TASK = 100
-_MOST_HOT_KEYS = 100
+# Emitting a pair is cheaper than shuffling and sorting a row, by about this much.
+_PAIRS_PER_ROW = 10
 _MOST_FILTER_KEYS = 200
 _UNHASHED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 
@@ -62,23 +62,25 @@ def skew_join(
 ) -> DataFrame:
     """Join two large many-to-many inputs, spreading keys that are hot on either side.
 
-    A sample finds the keys with more than ``rows_per_task`` rows. It only steers where the work
-    is done: every matching pair comes out exactly once whatever the sample says.
+    The keys of both sides are counted first. A key is hot if it has more than ``rows_per_task`` rows on
+    a side, or would give ten times as many pairs. Every hot key, however many there are, is spread over
+    a grid of tasks that suits its size. Each matching pair comes out exactly once.
 
-    :param distinct: drop repeated rows of both inputs. Doing that here spares the sample two shuffles.
+    :param distinct: drop repeated rows of both inputs. Doing that here spares the count two shuffles.
     """
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
-    ways = _ways_per_hot_key({"left": left, "right": right}, keys, rows_per_task)
+    # In an outer join, a copy of a left row that meets an empty part would come out as unmatched.
+    grids = _hot_key_grids(left, right, keys, rows_per_task, may_cut_right=how == "inner")
+    few = grids.limit(BROADCAST_ROWS + 1).toArrow()
     if distinct:
         left, right = left.distinct(), right.distinct()
-    if not ways["left"] and not ways["right"]:
+    if not len(few):
         return _equi_join(left, right, keys, how, null_safe)
-    if how != "inner":
-        # A copy of a left row that meets an empty part would come out as unmatched.
-        ways["right"] = {}
-    left_ways, right_ways = (_ways_column(ways[side], keys) for side in ("left", "right"))
-    return _grid_join(left, right, keys, how, null_safe, left_ways, right_ways)
+    grids = F.broadcast(left.sparkSession.createDataFrame(few)) if len(few) <= BROADCAST_ROWS else materialize(grids)
+    left, right = (side.join(grids, _key_hash(keys) == F.col("_hash"), "left") for side in (left, right))
+    left_ways, right_ways = (F.coalesce(name, F.lit(1)) for name in ("_left_ways", "_right_ways"))
+    return _grid_join(left, right, keys, how, null_safe, left_ways, right_ways, grids.columns)
 
 
 def salted_join(
@@ -99,11 +101,14 @@ def salted_join(
 def restrict_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose integer or text ``key`` occurs in ``wanted``.
 
-    A few keys become a filter, which lets a scan skip files; more of them become a semi-join.
+    A few keys become a filter, which lets a scan skip files. More become a semi-join within their range.
     """
     keys = wanted.select(key).distinct()
     few = [row[0] for row in keys.limit(_MOST_FILTER_KEYS + 1).collect()]
-    return rows.where(named(key).isin(few)) if len(few) <= _MOST_FILTER_KEYS else rows.join(keys, key, "semi")
+    if len(few) <= _MOST_FILTER_KEYS:
+        return rows.where(named(key).isin(few))
+    lowest, highest = wanted.agg(F.min(named(key)), F.max(named(key))).first()
+    return rows.where(named(key).between(lowest, highest)).join(keys, key, "semi")
 
 
 def _grid_join(
@@ -114,6 +119,7 @@ def _grid_join(
     null_safe: bool,
     left_ways: Column,
     right_ways: Column,
+    helpers: Sequence[str] = (),
 ) -> DataFrame:
     """Cut a key's rows into parts on both sides and join each pair of parts in its own group."""
 
@@ -121,7 +127,8 @@ def _grid_join(
         # The partition number separates identical rows, which a hash of the values alone cannot.
         plain = [named(f.name) for f in rows.schema if not isinstance(f.dataType, _UNHASHED)]
         part = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), own_ways).cast("int")
-        return rows.withColumn(own, part).withColumn(other, F.explode(F.sequence(F.lit(0), other_ways - 1)))
+        copies = F.explode(F.sequence(F.lit(0), other_ways - 1))
+        return rows.withColumn(own, part).withColumn(other, copies).drop(*helpers)
 
     left = spread(left, "_left_part", left_ways, "_right_part", right_ways)
     right = spread(right, "_right_part", right_ways, "_left_part", left_ways)
@@ -145,23 +152,24 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(named, keys))
 
 
-def _ways_per_hot_key(
-    sides: dict[str, DataFrame], keys: Sequence[str], rows_per_task: int
-) -> dict[str, dict[int, int]]:
-    """For each side, the hashes of its hottest keys and into how many parts to cut each."""
-    rate = min(1.0, _SAMPLES_PER_TASK / rows_per_task)
-    samples = {name: rows.select(_key_hash(keys).alias("key")).sample(rate, 0) for name, rows in sides.items()}
-    counts = union_labelled(samples, "side").groupBy("side", "key").agg((F.count("*") / rate).alias("n_rows"))
-    hottest = counts.where(F.col("n_rows") > rows_per_task).orderBy(F.desc("n_rows")).limit(_MOST_HOT_KEYS)
-    most_ways = shuffle_partitions(counts.sparkSession)
-    ways = {name: {} for name in sides}
-    for side, key, n_rows in hottest.collect():
-        ways[side][key] = min(math.ceil(n_rows / rows_per_task), most_ways)
-    return ways
-
-
-def _ways_column(ways: dict[int, int], keys: Sequence[str]) -> Column:
-    if not ways:
-        return F.lit(1)
-    by_hash = F.map_from_arrays(F.lit(list(ways)).cast("array<bigint>"), F.lit(list(ways.values())))
-    return F.coalesce(F.try_element_at(by_hash, _key_hash(keys)), F.lit(1))
+def _hot_key_grids(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int, may_cut_right: bool
+) -> DataFrame:
+    """The hash of every hot key, and into how many parts to cut each of its sides.
+
+    Both sides are cut into parts of about the same size, which copies the fewest rows.
+    """
+    hashes = {name: rows.select(_key_hash(keys).alias("_hash")) for name, rows in {"l": left, "r": right}.items()}
+    sizes = (F.count_if(F.col("side") == name).cast("double").alias(name) for name in hashes)
+    counts = union_labelled(hashes, "side").groupBy("_hash").agg(*sizes)
+    n_left, n_right, most_ways = F.col("l"), F.col("r"), shuffle_partitions(left.sparkSession)
+    n_cells = F.least(n_left * n_right / (_PAIRS_PER_ROW * rows_per_task), F.lit(4 * most_ways))
+
+    def ways(n_rows: Column, for_pairs: Column) -> Column:
+        for_rows = F.least(n_rows / rows_per_task, F.lit(most_ways))
+        return F.greatest(F.ceil(for_rows), F.ceil(F.least(for_pairs, n_cells)), F.lit(1)).cast("int")
+
+    left_ways = ways(n_left, F.sqrt(n_cells * n_left / F.greatest(n_right, F.lit(1))) if may_cut_right else n_cells)
+    right_ways = ways(n_right, n_cells / left_ways) if may_cut_right else F.lit(1)
+    hot = counts.where((F.greatest(n_left, n_right) > rows_per_task) | (n_cells > 1))
+    return hot.select("_hash", left_ways.alias("_left_ways"), right_ways.alias("_right_ways"))

@@ -59,6 +59,25 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark):
     assert max(loads) < 24_000
 
 
+def test_a_key_that_is_small_on_both_sides_is_split_for_its_many_pairs(spark):
+    left, right = (spark.range(900).select(F.lit(1).alias("k"), F.col("id").alias(name)) for name in "lr")
+    with session_settings(spark, NO_BROADCASTS):
+        joined = joins.skew_join(left, right, ["k"], rows_per_task=1_000)
+        loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 900 * 900 and max(loads) < 0.3 * sum(loads)
+
+
+@pytest.mark.parametrize("n_broadcast", [joins.BROADCAST_ROWS, 10])
+def test_all_hot_keys_are_split_however_many_there_are(spark, monkeypatch, n_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", n_broadcast)
+    left = spark.range(150 * 400).select((F.col("id") % 150).alias("k"), "id")
+    with session_settings(spark, NO_BROADCASTS):
+        joined = joins.skew_join(left, spark.range(150).toDF("k"), ["k"], rows_per_task=50)
+        tasks = joined.groupBy("k", F.spark_partition_id()).count()
+        spread = tasks.groupBy("k").agg(F.count("*"), F.sum("count")).collect()
+    assert len(spread) == 150 and all(n_tasks > 1 and n_rows == 400 for _, n_tasks, n_rows in spread)
+
+
 @pytest.mark.parametrize("n_wanted", [0, 3, 1_000])
 def test_restricting_to_few_or_many_keys(spark, n_wanted):
     wanted = spark.range(n_wanted).union(spark.range(n_wanted))
