@@ -1,9 +1,11 @@
 """Converting payments with a dictionary of rates, or with a rate that changes over time.
 
-Currencies are compared exactly, amounts are not rounded, and no rate is inverted or chained.
+Currencies are compared exactly, amounts are not rounded, and no rate is inverted. Only ``BestRoute``
+chains rates.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pipekit.operators.joins import lookup_join
 from pipekit.operators.side_inputs import refuse_repeated_keys, window_lookup
+from pipekit.operators.user_code import RowStep
 from pipekit.operators.validation import require
 
 PAYMENT_SCHEMA = "payment_id bigint, currency string, amount double, epoch_seconds bigint"
@@ -27,6 +30,35 @@ class Conversion(NamedTuple):
     rejects: DataFrame
 
 
+class BestRoute(RowStep):
+    """Changes each payment to ``target`` at the highest rate: directly, or through one other currency.
+
+    ``rates`` is a dictionary by pair of currencies, of which only the finite, positive ones are used. Ties go
+    to the direct route, then to the first middle currency. Without a route the results are null.
+    """
+
+    SCHEMA = "payment_id bigint, via_currency string, rate double, converted double"
+
+    def setup(self) -> None:
+        self._routes: dict[str | None, tuple[str | None, float | None]] = {}
+
+    def process(self, row: dict, rates: Mapping[tuple[str, str], float], target: str) -> Iterator[tuple]:
+        self._routes = self._routes or self._best_routes(rates, target)
+        via, rate = self._routes.get(row["currency"], self._routes[None])
+        yield row["payment_id"], via, rate, None if rate is None or row["amount"] is None else row["amount"] * rate
+
+    @staticmethod
+    def _best_routes(rates: Mapping[tuple[str, str], float], target: str) -> dict:
+        usable = {pair: rate for pair, rate in rates.items() if None not in (*pair, rate) and 0 < rate < math.inf}
+        best = {currency: (None, rate) for (currency, to), rate in usable.items() if to == target}
+        for (currency, via), rate in sorted(usable.items()):
+            if len({currency, via, target}) == 3 and (via, target) in usable:
+                chained = rate * usable[via, target]
+                if currency not in best or chained > best[currency][1]:
+                    best[currency] = via, chained
+        return best | {None: (None, None)}
+
+
 def convert_to_targets(
     payments: DataFrame, rates: DataFrame, targets: Sequence[str], strict: bool = True
 ) -> Conversion:

@@ -1,6 +1,6 @@
 """Points that players score in a game."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,12 @@ from pipekit.functions.time import from_epoch_seconds
 from pipekit.operators.combiners import Combiner
 from pipekit.operators.panes import PaneRule
 from pipekit.operators.side_inputs import side_top, side_value
+from pipekit.operators.user_code import Tagged
 
 SCORE_SCHEMA = "score_id bigint, player string, score bigint, epoch_seconds bigint"
+# What ``check_score`` yields, and the tags that it uses.
+FINDING_SCHEMA = "score_id bigint, field_name string, field_value bigint"
+MISSING, OUT_OF_RANGE = "missing", "out_of_range"
 
 
 class Mean(Combiner):
@@ -33,6 +37,19 @@ class Mean(Combiner):
         return total / n_values if n_values else None
 
 
+def check_score(row: dict, max_score: int, min_time: int) -> Iterator[tuple | Tagged]:
+    """A row generator: a tagged row for each fault of a score, or the score itself if it has none."""
+    score_id, score, time = row["score_id"], row["score"], row["epoch_seconds"]
+    faults = [(MISSING, name) for name in ("player", "score", "epoch_seconds") if row[name] is None]
+    if score is not None and score > max_score:
+        faults.append((OUT_OF_RANGE, "score"))
+    if time is not None and time < min_time:
+        faults.append((OUT_OF_RANGE, "epoch_seconds"))
+    yield from (Tagged(tag, (score_id, name, row[name])) for tag, name in faults)
+    if not faults:
+        yield score_id, "", score
+
+
 def scored_at() -> Column:
     """The time of a score."""
     return from_epoch_seconds("epoch_seconds")

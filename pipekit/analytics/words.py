@@ -1,20 +1,38 @@
 """Counting and cleaning the words of a ``line_text`` column."""
 
+import re
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipekit.functions.columns import evaluated_once
 from pipekit.functions.text import decode_utf8, sanitize, split_on_space, words
 from pipekit.operators.ranking import top_n
-from pipekit.operators.user_code import BundleStep, apply_step
+from pipekit.operators.user_code import BundleStep, RowStep, apply_step
 
 
 class UpperCase(BundleStep):
     """Upper-cases text by the full Unicode rules, under which one letter may become several."""
 
-    def process(self, values: pa.Array) -> list[str | None]:
-        return [text and text.upper() for text in values.to_pylist()]
+    def process(self, values: pa.Array) -> pa.Array:
+        encoded = values.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array([text.upper() for text in distinct], values.type).take(encoded.indices)
+
+
+class WordIndexer(RowStep):
+    """Yields each word of a line with its place, in code points from 1."""
+
+    SCHEMA = "file_id bigint, line_no bigint, start_at bigint, word string"
+
+    def setup(self) -> None:
+        # Python's word characters are the Unicode letters and numbers, and the underscore.
+        self._matcher = re.compile(r"[\w']+")
+
+    def process(self, row: dict) -> Iterator[tuple]:
+        for word in self._matcher.finditer(row["line_text"] or ""):
+            yield row["file_id"], row["line_no"], word.start() + 1, word[0]
 
 
 def count_words(lines: DataFrame) -> DataFrame:
@@ -27,14 +45,11 @@ def clean_tokens(lines: DataFrame, step: BundleStep, result: str, *keep: str) ->
     """One row per space-separated token, empty ones too.
 
     A row has its ``token_no`` from 1, the ``sanitized`` token and, in the column ``result``, what
-    ``step`` makes of that. Whole lines are converted before they are split, which gives the same
-    tokens in far fewer calls. So like sanitizing, the step must keep every space and not look past one.
+    ``step`` makes of that token.
     """
-    sanitized = lines.select(*keep, evaluated_once(sanitize("line_text")).alias("sanitized"))
-    converted = sanitized.withColumn(result, apply_step(step, "sanitized", "string"))
-    forms = F.arrays_zip(*(split_on_space(name).alias(name) for name in ("sanitized", result)))
-    tokens = converted.select(*keep, F.posexplode(forms).alias("place", "forms"))
-    return tokens.select(*keep, (F.col("place").cast("bigint") + 1).alias("token_no"), "forms.*")
+    tokens = lines.select(*keep, F.posexplode(split_on_space(sanitize("line_text"))).alias("place", "sanitized"))
+    token_no = (F.col("place").cast("bigint") + 1).alias("token_no")
+    return tokens.select(*keep, token_no, "sanitized", apply_step(step, "sanitized", "string").alias(result))
 
 
 def top_tokens(lines: DataFrame, group: str, n: int) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pipekit.functions.columns import ColumnOrName, as_column, as_type
-from pipekit.operators.user_code import as_batches
+from pipekit.operators.user_code import apply_function, as_batches
 
+ACCUMULATOR = "_accumulator"
 OPEN_ACCUMULATORS = 100_000
 
 _MERGED_AT_ONCE = 1_000
@@ -90,18 +91,42 @@ def combine(
     :param result: the name and type of the result column, such as ``"mean double"``.
     :param open_accumulators: how many keys a task holds before it passes their accumulators on.
     """
-    key_fields = rows.select(*keys).schema.toNullable().fields
-    partial_schema = T.StructType([*key_fields, T.StructField("_accumulator", T.BinaryType())])
-    result_schema = T.StructType([*key_fields, *as_type(result)])
+    return _merge_by_key(accumulate(rows, keys, value, combiner, open_accumulators), combiner, combiner.finish, result)
 
+
+def accumulate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: ColumnOrName,
+    combiner: Combiner,
+    open_accumulators: int = OPEN_ACCUMULATORS,
+) -> DataFrame:
+    """The first phase alone: the keys and each task's pickled ``ACCUMULATOR`` for them. Nothing is shuffled."""
+    schema = rows.select(*keys).schema.toNullable().add(ACCUMULATOR, T.BinaryType())
     fold = partial(_fold, combiner, list(keys), open_accumulators)
-    partials = _map_rows(rows.select(*keys, as_column(value).alias("_value")), fold, partial_schema)
-    if keys:
-        gathered = partials.repartition(*keys).sortWithinPartitions(*keys)
+    return _map_rows(rows.select(*keys, as_column(value).alias("_value")), fold, schema)
+
+
+def merge_accumulators(partials: DataFrame, combiner: Combiner) -> DataFrame:
+    """Reduce the results of ``accumulate`` to one accumulator per key, which can be stored and merged again."""
+    return _merge_by_key(partials, combiner, pickle.dumps, f"{ACCUMULATOR} binary")
+
+
+def finish(merged: DataFrame, combiner: Combiner, result: str) -> DataFrame:
+    """Replace each key's single accumulator by its ``result``."""
+    [field] = as_type(result)
+    outcome = apply_function(lambda stored: combiner.finish(pickle.loads(stored)), field.dataType, ACCUMULATOR)
+    return merged.withColumn(field.name, outcome).drop(ACCUMULATOR)
+
+
+def _merge_by_key(partials: DataFrame, combiner: Combiner, conclude: Callable[[Any], Any], result: str) -> DataFrame:
+    keys = partials.drop(ACCUMULATOR).schema
+    if keys.names:
+        gathered = partials.repartition(*keys.names).sortWithinPartitions(*keys.names)
     else:
-        empty = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(pickle.dumps(combiner.start())))
+        empty = partials.sparkSession.range(0, 1, 1, 1).select(F.lit(pickle.dumps(combiner.start())))
         gathered = partials.union(empty).repartition(1)
-    return _map_rows(gathered, partial(_merge, combiner), result_schema)
+    return _map_rows(gathered, partial(_merge, combiner, conclude), T.StructType([*keys, *as_type(result)]))
 
 
 def _map_rows(rows: DataFrame, function: Callable, schema: T.StructType) -> DataFrame:
@@ -132,13 +157,13 @@ def _values_by_key(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tup
     return zip(zip(*(groups[key].to_pylist() for key in keys)), groups["_value_list"].to_pylist())
 
 
-def _merge(combiner: Combiner, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _merge(combiner: Combiner, conclude: Callable[[Any], Any], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     partials = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
     for _, group in groupby(partials, key=lambda row: _comparable(row[:-1])):
         merged = combiner.start()
         for chunk in batched(group, _MERGED_AT_ONCE):
             merged = combiner.merge([merged, *(pickle.loads(row[-1]) for row in chunk)])
-        yield *chunk[0][:-1], combiner.finish(merged)
+        yield *chunk[0][:-1], conclude(merged)
 
 
 def _comparable(key: tuple) -> list:

@@ -73,10 +73,14 @@ def write_tagged(rows: DataFrame, conditions: Mapping[str, Column], folder: str)
     """Like ``tagged_outputs``, but reads ``rows`` once and stores each output under ``tag=NAME``."""
     conditions = _with_main(conditions)
     earned = F.array_compact(F.array(*(F.when(met, tag) for tag, met in conditions.items())))
-    tagged = rows.select("*", F.explode(earned).alias("tag"))
+    return store_by_tag(rows.select("*", F.explode(earned).alias("tag")), conditions, folder)
+
+
+def store_by_tag(tagged: DataFrame, tags: Iterable[str], folder: str) -> dict[str, DataFrame]:
+    """Store rows by their column ``tag`` in one pass. Each of ``tags`` gets an output, even an empty one."""
     tagged.write.partitionBy("tag").parquet(folder)
-    stored = rows.sparkSession.read.schema(tagged.schema).parquet(folder)
-    return {tag: stored.where(F.col("tag") == tag).drop("tag") for tag in conditions}
+    stored = tagged.sparkSession.read.schema(tagged.schema).parquet(folder)
+    return {tag: stored.where(F.col("tag") == tag).drop("tag") for tag in tags}
 
 
 def union_all(inputs: Iterable[DataFrame]) -> DataFrame:

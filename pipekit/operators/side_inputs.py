@@ -1,16 +1,66 @@
 """Side inputs: a single value, a short list, a dictionary or a value per window, given to every row."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any, Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipekit.functions.columns import ColumnOrName
 from pipekit.functions.numbers import floor_div, round_down
-from pipekit.operators.joins import is_small, lookup_join
+from pipekit.operators.joins import BROADCAST_ROWS, is_small, lookup_join
 from pipekit.operators.validation import require
 
 SIDE_LIST_ROWS = 10_000
 
 
+@dataclass(frozen=True)
+class SideTable:
+    """A small table that a user's code sees whole. Pass it among the arguments of ``generate_rows``.
+
+    An *entry* is a row as a tuple, or just its value if there is only one column.
+    """
+
+    table: DataFrame
+    view: Callable[[list[tuple]], Any]
+    max_rows: int = BROADCAST_ROWS
+
+    @classmethod
+    def as_list(cls, table: DataFrame) -> Self:
+        """The code gets a list of the entries, which serves as an iterable too."""
+        return cls(table, lambda rows: list(map(_entry, rows)))
+
+    @classmethod
+    def as_dict(cls, table: DataFrame, n_keys: int = 1) -> Self:
+        """The code gets a dictionary from the first ``n_keys`` columns to the others. No key may repeat."""
+
+        def by_key(rows: list[tuple]) -> dict:
+            entries = {_entry(row[:n_keys]): _entry(row[n_keys:]) for row in rows}
+            if len(entries) < len(rows):
+                raise ValueError("The side table holds a key more than once")
+            return entries
+
+        return cls(table, by_key)
+
+    @classmethod
+    def as_value(cls, table: DataFrame) -> Self:
+        """The code gets the entry of a table that has exactly one row."""
+
+        def only(rows: list[tuple]) -> Any:
+            if len(rows) != 1:
+                raise ValueError(f"A single value needs one row, got {len(rows)}")
+            return _entry(rows[0])
+
+        return cls(table, only)
+
+    def load(self) -> Any:
+        """Measure the table and fetch it. One that is too large is refused, never cut short."""
+        if not is_small(self.table, self.max_rows):
+            raise ValueError("The side table is too large for memory; join to it with lookup_join")
+        return self.view(list(zip(*(column.to_pylist() for column in self.table.toArrow().columns))))
+
+
 def side_value(side: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all of ``side``, computed once and usable in any row."""
     return side.agg(aggregate).scalar()
@@ -70,3 +120,7 @@ def window_lookup(
         complaint = F.format_string(template, F.col("_window") * side_seconds, "n_values")
         found = require(found, F.col("n_values") == 1, complaint)
     return found.drop("_window")
+
+
+def _entry(values: tuple) -> Any:
+    return values[0] if len(values) == 1 else values

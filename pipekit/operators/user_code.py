@@ -2,26 +2,32 @@
 
 Rows reach Python in Arrow batches, so 64-bit integers stay exact next to nulls. Spark repeats
 failed tasks, so the code must be safe to run twice. Select only the needed columns beforehand:
-Spark cannot see which ones the code reads. Everything here also works on streams.
+Spark cannot see which ones the code reads. Everything but ``generate_outputs`` also works on streams.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import batched
-from typing import Any
+from typing import Any, NamedTuple, TypeVar
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from pipekit.functions.columns import ColumnOrName, as_type
+from pipekit.operators.routing import MAIN_TAG, store_by_tag
+from pipekit.operators.side_inputs import SideTable
 
 OUTPUT_BATCH_ROWS = 10_000
 
+Bundle = TypeVar("Bundle")
 
-class BundleStep:
-    """A step over one column that holds something costly, such as a connection or a model.
+
+class Hooks:
+    """The life of a step that holds something costly, such as a connection or a model.
 
     Each task gets its own copy. ``setup`` runs before its first row and ``teardown`` after its
     last, also if the step fails. ``start_bundle`` and ``finish_bundle`` run around each batch.
@@ -33,10 +39,6 @@ class BundleStep:
     def start_bundle(self) -> None:
         """Prepare for a bundle of rows."""
 
-    def process(self, values: pa.Array) -> pa.Array | Sequence:
-        """Return one result for each of the bundle's values."""
-        raise NotImplementedError
-
     def finish_bundle(self) -> None:
         """Flush what the bundle left pending."""
 
@@ -44,20 +46,38 @@ class BundleStep:
         """Release what ``setup`` acquired."""
 
 
+class BundleStep(Hooks):
+    """A step over one column, with one result for each value."""
+
+    def process(self, values: pa.Array) -> pa.Array | Sequence:
+        """Return one result for each of the bundle's values."""
+        raise NotImplementedError
+
+
+class Tagged(NamedTuple):
+    """A row that a step sends to the output ``tag`` instead of the main one."""
+
+    tag: str
+    row: Sequence
+
+
+class RowStep(Hooks):
+    """A step over whole rows, with any number of results for each."""
+
+    def process(self, row: dict, **arguments: Any) -> Iterable[Sequence | Tagged] | None:
+        """Yield the tuples that replace the row."""
+        raise NotImplementedError
+
+
+Generator = RowStep | Callable[..., Iterable[Sequence | Tagged] | None]
+
+
 def apply_step(step: BundleStep, column: ColumnOrName, result_type: T.DataType | str) -> Column:
     """The results of ``step`` for ``column``. No other column is sent to Python."""
     arrow_type = to_arrow_type(as_type(result_type))
 
     def run(bundles: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        step.setup()
-        try:
-            for values in bundles:
-                step.start_bundle()
-                results = pa.array(step.process(values), arrow_type)
-                step.finish_bundle()
-                yield results
-        finally:
-            step.teardown()
+        return _with_hooks(step, bundles, lambda values: [pa.array(step.process(values), arrow_type)])
 
     return F.arrow_udf(run, result_type)(column)
 
@@ -75,25 +95,72 @@ def apply_function(function: Callable[..., Any], result_type: T.DataType | str,
 
 def generate_rows(
     rows: DataFrame,
-    generator: Callable[..., Iterable[Sequence] | None],
+    generator: Generator,
     schema: T.StructType | str,
     arguments: Mapping[str, Any] | None = None,
+    tags: Sequence[str] = (),
 ) -> DataFrame:
     """Replace each row by the tuples that ``generator(row, **arguments)`` yields, however many.
 
     The row is passed as a dictionary. Output leaves in batches as it is yielded.
+
+    :param generator: a function, or a ``RowStep`` if it needs hooks.
+    :param arguments: a ``SideTable`` among them is read once, now, and sent once to each executor.
+    :param tags: those that the generator may put on a ``Tagged`` row. If there are any, the result starts
+        with a column ``tag``, which is ``main`` for the other rows.
     """
-    arrow_schema = to_arrow_schema(as_type(schema))
+    if MAIN_TAG in tags:
+        raise ValueError(f"The tag {MAIN_TAG!r} is reserved for untagged rows")
+    schema = T.StructType([T.StructField("tag", T.StringType()), *as_type(schema)]) if tags else as_type(schema)
+    arrow_schema, broadcast = to_arrow_schema(schema), rows.sparkSession.sparkContext.broadcast
+    shared = {name: broadcast(v.load()) if isinstance(v, SideTable) else v for name, v in (arguments or {}).items()}
+    hooks, process = (generator, generator.process) if isinstance(generator, RowStep) else (Hooks(), generator)
+
+    def labelled(output: Sequence | Tagged) -> Sequence:
+        if not isinstance(output, Tagged):
+            return (MAIN_TAG, *output) if tags else output
+        if output.tag not in tags:
+            raise ValueError(f"The tag {output.tag!r} is not among {list(tags)}")
+        return output.tag, *output.row
+
+    def run(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        call = partial(process, **{name: v.value if isinstance(v, Broadcast) else v for name, v in shared.items()})
+
+        def replace(bundle: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            outputs = (output for row in bundle.to_pylist() for output in call(row) or ())
+            return as_batches(map(labelled, outputs), arrow_schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (row for batch in batches for row in batch.to_pylist())
-        outputs = (output for row in inputs for output in generator(row, **arguments or {}) or ())
-        return as_batches(outputs, arrow_schema)
+        return _with_hooks(hooks, bundles, replace)
 
     return rows.mapInArrow(run, schema)
 
 
+def generate_outputs(
+    rows: DataFrame,
+    generator: Generator,
+    schema: T.StructType | str,
+    tags: Sequence[str],
+    folder: str,
+    arguments: Mapping[str, Any] | None = None,
+) -> dict[str, DataFrame]:
+    """Run ``generate_rows`` once and store what it yields in ``folder``: one output per tag, and ``main``."""
+    if not tags:
+        raise ValueError("Separate outputs need at least one tag")
+    return store_by_tag(generate_rows(rows, generator, schema, arguments, tags), [MAIN_TAG, *tags], folder)
+
+
 def as_batches(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Pack tuples into Arrow batches of bounded length."""
     for chunk in batched(rows, OUTPUT_BATCH_ROWS):
         yield pa.record_batch([list(column) for column in zip(*chunk, strict=True)], schema=schema)
+
+
+def _with_hooks(hooks: Hooks, bundles: Iterator[Bundle], process: Callable[[Bundle], Iterable]) -> Iterator:
+    hooks.setup()
+    try:
+        for bundle in bundles:
+            hooks.start_bundle()
+            yield from process(bundle)
+            hooks.finish_bundle()
+    finally:
+        hooks.teardown()

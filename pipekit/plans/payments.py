@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipekit.analytics.payments import convert_at_window_rate, convert_to_all
+from pipekit.analytics.payments import BestRoute, convert_at_window_rate, convert_to_all
 from pipekit.jobs.exports import export_table
 from pipekit.jobs.payments import convert_payments
 from pipekit.operators.routing import split_train_test, union_labelled
+from pipekit.operators.side_inputs import SideTable
+from pipekit.operators.user_code import generate_rows
 from pipekit.plans.tables import Workspace, read_table, table_path
 from pipekit.sources.files import FORMATS, read_files
 from pipekit.sources.schemas import compact_schema
@@ -59,6 +61,27 @@ WHERE currency = 'USD' GROUP BY payment_id, amount
 """
 
 
+def user_side_table_best_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment's best route to euros, found by a user's code that sees the whole table of rates."""
+    payments = read_table(spark, data_dir, "payments").select("payment_id", "currency", "amount")
+    rates = SideTable.as_dict(read_table(spark, data_dir, "exchange_rates"), n_keys=2)
+    return generate_rows(payments, BestRoute(), BestRoute.SCHEMA, {"rates": rates, "target": "EUR"})
+
+
+USER_SIDE_TABLE_BEST_RATE_SQL = """
+WITH usable AS (SELECT * FROM exchange_rates WHERE isfinite(rate) AND rate > 0),
+routes AS (
+    SELECT currency, NULL AS via_currency, rate FROM usable WHERE to_currency = 'EUR'
+    UNION ALL
+    SELECT a.currency, a.to_currency, a.rate * b.rate FROM usable a JOIN usable b ON a.to_currency = b.currency
+    WHERE b.to_currency = 'EUR' AND a.currency <> 'EUR' AND a.to_currency NOT IN (a.currency, 'EUR')),
+best AS (
+    SELECT * FROM routes
+    QUALIFY row_number() OVER (PARTITION BY currency ORDER BY rate DESC, via_currency NULLS FIRST) = 1)
+SELECT payment_id, via_currency, rate, amount * rate AS converted FROM payments LEFT JOIN best USING (currency)
+"""
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's side of a repeatable random split with 90 percent for training."""
     split = split_train_test(read_table(spark, data_dir, "payments"), ["payment_id"])

@@ -5,9 +5,19 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipekit.analytics.scores import Mean, compare_with_field, pane_rule, pane_subtotals, scored_at
+from pipekit.analytics.scores import (
+    FINDING_SCHEMA,
+    MISSING,
+    OUT_OF_RANGE,
+    Mean,
+    check_score,
+    compare_with_field,
+    pane_rule,
+    pane_subtotals,
+    scored_at,
+)
 from pipekit.functions.numbers import is_multiple
-from pipekit.functions.time import HOUR, MINUTE
+from pipekit.functions.time import HOUR, MINUTE, window_start
 from pipekit.jobs.exports import load_into_table
 from pipekit.jobs.scores import keep_leaderboard, read_leaderboard, subtotal_score_panes, total_player_sessions
 from pipekit.operators import routing
@@ -15,8 +25,8 @@ from pipekit.operators.combiners import Reducer, combine
 from pipekit.operators.grouping import sorted_lists
 from pipekit.operators.panes import session_panes
 from pipekit.operators.ranking import top_n
-from pipekit.operators.user_code import apply_function
-from pipekit.operators.windows import aggregate_windows, assign_windows
+from pipekit.operators.user_code import apply_function, generate_outputs
+from pipekit.operators.windows import aggregate_windows
 from pipekit.plans.tables import Workspace, read_table, table_path
 
 # 2025-06-14 00:00 UTC, where one day's load ends and the next begins.
@@ -232,6 +242,27 @@ def user_row_function(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_ROW_FUNCTION_SQL = "SELECT score_id, score, score * 10 AS scaled_score FROM game_scores"
 
 
+def user_tagged_score_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of every score, in the outputs that one run of a user's checking code chose for them."""
+    scores, folder = _scores(spark, data_dir), Workspace(spark, "checks").path("findings")
+    limits = {"max_score": 1_000_000, "min_time": 1}
+    outputs = generate_outputs(scores, check_score, FINDING_SCHEMA, [MISSING, OUT_OF_RANGE], folder, limits)
+    return routing.union_labelled(outputs, "tag").select("score_id", "tag", "field_name", "field_value")
+
+
+USER_TAGGED_SCORE_CHECKS_SQL = """
+WITH faults AS (
+    SELECT score_id, 'missing' AS tag, 'player' AS field_name, NULL::BIGINT AS field_value
+    FROM game_scores WHERE player IS NULL
+    UNION ALL SELECT score_id, 'missing', 'score', NULL FROM game_scores WHERE score IS NULL
+    UNION ALL SELECT score_id, 'missing', 'epoch_seconds', NULL FROM game_scores WHERE epoch_seconds IS NULL
+    UNION ALL SELECT score_id, 'out_of_range', 'score', score FROM game_scores WHERE score > 1000000
+    UNION ALL SELECT score_id, 'out_of_range', 'epoch_seconds', epoch_seconds FROM game_scores WHERE epoch_seconds < 1)
+SELECT * FROM faults
+UNION ALL SELECT score_id, 'main', '', score FROM game_scores ANTI JOIN faults USING (score_id)
+"""
+
+
 def user_reducer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step in which each player, and everyone, scores: a user's greatest common divisor."""
     scored = _scores(spark, data_dir).where(F.isnotnull("score"))
@@ -252,15 +283,13 @@ FROM game_scores WHERE score IS NOT NULL GROUP BY ROLLUP (player)
 
 def user_mean_combiner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean score overall, per player and per minute, from one user-defined aggregate."""
-    scores = _scores(spark, data_dir)
-    windowed = assign_windows(scores.where(F.isnotnull("epoch_seconds")), scored_at(), MINUTE)
-
-    def mean(rows: DataFrame, *keys: str) -> DataFrame:
-        unused = {name: F.lit(None) for name in ("player", "window_start") if name not in keys}
-        return combine(rows, keys, "score", Mean(), "mean_score double").withColumns(unused)
-
-    scopes = {"all": mean(scores), "player": mean(scores, "player"), "window": mean(windowed, "window_start")}
-    return routing.union_labelled(scopes, "scope").select("scope", "player", "window_start", "mean_score")
+    timed = _scores(spark, data_dir).withColumn("minute", window_start(scored_at(), MINUTE))
+    keys = ["scope", "player", "window_start"]
+    scopes = F.expr("stack(3, 'all', NULL, NULL, 'player', player, NULL, 'window', NULL, minute)").alias(*keys)
+    scoped = timed.select(scopes, "score").where("scope != 'window' OR window_start IS NOT NULL")
+    # The overall mean has a row even if there are no scores.
+    overall = spark.range(0, 1, 1, 1).selectExpr("'all'", "NULL", "NULL", "NULL")
+    return combine(scoped.union(overall), keys, "score", Mean(), "mean_score double")
 
 
 USER_MEAN_COMBINER_SQL = f"""

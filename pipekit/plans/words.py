@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipekit.analytics.words import UpperCase, clean_tokens, decode_messages, top_tokens
+from pipekit.analytics.words import UpperCase, WordIndexer, clean_tokens, decode_messages, top_tokens
 from pipekit.jobs.exports import export_lines
 from pipekit.jobs.words import count_words_per_window, track_frequent_words
 from pipekit.operators.grouping import join_texts
+from pipekit.operators.user_code import generate_rows
 from pipekit.plans.tables import Workspace, read_raw_table, read_table, table_path
 from pipekit.sources.files import read_lines
 from pipekit.streaming.frequent import read_frequent_items
@@ -34,6 +35,23 @@ FROM ({TOKENS_SQL})
 """
 
 
+def user_step_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each word stands, from a user's step that has hooks and yields any number of rows per line."""
+    lines = read_raw_table(spark, data_dir, "text_lines").select("file_id", "line_no", "line_text")
+    return generate_rows(lines, WordIndexer(), WordIndexer.SCHEMA)
+
+
+USER_STEP_WORD_INDEX_SQL = f"""
+SELECT file_id, line_no, start_at, piece AS word
+FROM (SELECT file_id, line_no, piece,
+             (sum(length(piece)) OVER (PARTITION BY file_id, line_no ORDER BY place) - length(piece) + 1)::BIGINT
+                    AS start_at
+      FROM text_lines,
+           unnest(regexp_extract_all(line_text, {WORD_PATTERN_SQL} || '|(?s:.)')) WITH ORDINALITY AS t(piece, place))
+WHERE regexp_full_match(piece, {WORD_PATTERN_SQL})
+"""
+
+
 def top_words_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent sanitized tokens of each language, with their share of its text."""
     return top_tokens(read_raw_table(spark, data_dir, "text_lines"), "lang", 20)

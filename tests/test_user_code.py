@@ -8,14 +8,25 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pipekit.analytics.scores import Mean
+from pipekit.analytics.words import clean_tokens
 from pipekit.operators.combiners import Combiner, Reducer, combine
-from pipekit.operators.user_code import BundleStep, apply_function, apply_step, generate_rows
+from pipekit.operators.joins import BROADCAST_ROWS
+from pipekit.operators.side_inputs import SideTable
+from pipekit.operators.user_code import (
+    BundleStep,
+    RowStep,
+    Tagged,
+    apply_function,
+    apply_step,
+    generate_outputs,
+    generate_rows,
+)
 from pipekit.session import session_settings
 from tests.support import assert_rows
 
 
-def logging_step(folder, fails):
-    class Logging(BundleStep):
+def logging_step(folder, fails, kind=BundleStep):
+    class Logging(kind):
         def log(self, event):
             with open(f"{folder}/{TaskContext.get().partitionId()}.log", "a") as file:
                 file.write(event)
@@ -30,7 +41,7 @@ def logging_step(folder, fails):
             if fails:
                 raise RuntimeError("out of order")
             self.log(str(len(values)))
-            return [str(value) for value in values.to_pylist()]
+            return [(0,)] * values["id"] if kind is RowStep else [str(value) for value in values.to_pylist()]
 
         def finish_bundle(self):
             self.log(")")
@@ -48,6 +59,73 @@ def test_hooks_run_per_task_and_per_bundle(spark, tmp_path):
     assert [log.read_text() for log in tmp_path.glob("*.log")] == ["<(2)(2)(1)>"] * 2
 
 
+def test_a_step_with_hooks_yields_any_number_of_rows(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert generate_rows(spark.range(0, 5, 1, 1), logging_step(tmp_path, False, RowStep), "n int").count() == 10
+    assert Path(tmp_path, "0.log").read_text() == "<(11)(11)(1)>"
+
+
+def test_a_step_gets_each_token_alone(frame):
+    class Reverse(BundleStep):
+        def process(self, values):
+            return [text[::-1] for text in values.to_pylist()]
+
+    tokens = clean_tokens(frame("line_text string", [("One,  two three",)]), Reverse(), "reversed")
+    assert_rows(tokens, [(1, "one", "eno"), (2, "", ""), (3, "two", "owt"), (4, "three", "eerht")])
+
+
+def test_one_run_of_the_code_fills_all_its_outputs(spark, path):
+    n_calls = spark.sparkContext.accumulator(0)
+
+    def route(row):
+        n_calls.add(1)
+        yield (row["id"],)
+        if row["id"] % 2:
+            yield Tagged("odd", (-row["id"],))
+
+    outputs = generate_outputs(spark.range(4), route, "n bigint", ["odd", "unused"], path("out"))
+    assert {tag: sorted(row.n for row in rows.collect()) for tag, rows in outputs.items()} == {
+        "main": [0, 1, 2, 3],
+        "odd": [-3, -1],
+        "unused": [],
+    }
+    assert n_calls.value == 4
+    with pytest.raises(Exception, match="The tag 'odd' is not among"):
+        generate_rows(spark.range(4), route, "n bigint", tags=["even"]).collect()
+
+
+def test_code_on_a_stream_sees_side_tables_whole(spark, frame, feed, run_job, path, stored):
+    def describe(row, names, sizes, unit):
+        yield (f"{names.get(row['id'])} {sum(sizes)} {unit}",)
+
+    side = frame("id bigint, name string", [(1, "one"), (2, "two")])
+    sides = {
+        "names": SideTable.as_dict(side),
+        "sizes": SideTable.as_list(side.select("id")),
+        "unit": SideTable.as_value(frame("unit string", [("kg",)])),
+    }
+    topic = feed("id bigint")
+    topic.publish((2,), (3,))
+
+    def job(run):
+        described = generate_rows(run.read_topic(topic.address, "id bigint"), describe, "text string", sides)
+        run.store("described", described, path("out"))
+
+    run_job(job)
+    assert_rows(stored("out"), [("two 3 kg",), ("None 3 kg",)])
+
+
+def test_an_unfit_side_table_is_refused(spark):
+    unfit = {
+        "too large": SideTable.as_list(spark.range(BROADCAST_ROWS + 1)),
+        "more than once": SideTable.as_dict(spark.range(2).select(F.lit("key"), "id")),
+        "needs one row": SideTable.as_value(spark.range(2)),
+    }
+    for complaint, side in unfit.items():
+        with pytest.raises(ValueError, match=complaint):
+            generate_rows(spark.range(1), lambda row, side: [], "n int", {"side": side})
+
+
 def test_teardown_runs_after_a_failure(spark, tmp_path):
     with pytest.raises(Exception, match="out of order"):
         spark.range(0, 3, 1, 1).select(apply_step(logging_step(tmp_path, True), "id", "string")).collect()
