@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pipekit.analytics.people import EXPORT_LINE_SCHEMA, check_export_lines
 from pipekit.functions.records import json_record
+from pipekit.operators.joins import lookup_join
 from pipekit.operators.tokenization import BATCH_SIZE, TOKENIZER_FAILED, Tokenizer, tokenize
 from pipekit.operators.validation import accepted, check_records, rejected
 from pipekit.session import run_together
@@ -48,15 +49,18 @@ def convert_files(
     tokenizer: Tokenizer | None = None,
     batch_size: int = BATCH_SIZE,
     csv_header: bool = False,
+    csv_multiline: bool = False,
 ) -> Tally:
     """Convert JSON, CSV, Avro or Parquet files under a schema, tokenizing them on request.
 
     :param schema_file: JSON with a list of ``fields``, each with a name, a type and a mode.
     :param batch_size: how many records the tokenizer gets at once. If it fails, all become dead letters.
     :param csv_header: CSV input starts with the field names.
+    :param csv_multiline: its quoted values may span lines, so that no file can be split among tasks.
     """
     input_format, output_format = known_format(input_format), known_format(output_format)
-    checked = load_files(spark, input_pattern, input_format, read_schema_file(spark, schema_file), csv_header)
+    schema = read_schema_file(spark, schema_file)
+    checked = load_files(spark, input_pattern, input_format, schema, csv_header, csv_multiline)
     if tokenizer is None and input_format in TYPED_FORMATS:
         # With nothing to parse or to call, reading twice is cheaper than storing the verdicts.
         _refuse_existing(spark, output, dead_letters)
@@ -114,7 +118,7 @@ def replay_dead_letters(
 
     write_once(spark, f"{dead_letters}/_replay/outcome", retried.write.parquet)
     outcome = spark.read.schema(retried.schema).parquet(f"{dead_letters}/_replay/outcome")
-    change_id = _change_id(spark, "replay", dead_letters)
+    change_id = f"replay_{hashlib.sha256(qualified(spark, dead_letters).encode()).hexdigest()}"
     recovered = accepted(outcome, *keep)
     append_files_once(spark, output, change_id, lambda folder: write_files(recovered, folder, output_format))
     append_once(rejected(outcome), remaining, change_id)
@@ -123,26 +127,27 @@ def replay_dead_letters(
 def apply_delivery(
     spark: SparkSession, delivery: str, table_folder: str, dead_letters: str, tokenizer: Tokenizer
 ) -> None:
-    """Merge a Parquet folder of export lines into the table of people, unless that was done before."""
-    lines = spark.read.schema(EXPORT_LINE_SCHEMA).parquet(delivery)
-    upsert_people(lines, _change_id(spark, "delivery", delivery), table_folder, dead_letters, tokenizer)
+    """Merge the export files in a Parquet folder of lines into the table of people, each only once."""
+    upsert_people(spark.read.schema(EXPORT_LINE_SCHEMA).parquet(delivery), table_folder, dead_letters, tokenizer)
 
 
-def upsert_people(
-    lines: DataFrame, delivery_id: str, table_folder: str, dead_letters: str, tokenizer: Tokenizer
-) -> None:
-    """Merge a delivery of export lines into the table of people, whose key is the tokenized ssn.
+def upsert_people(lines: DataFrame, table_folder: str, dead_letters: str, tokenizer: Tokenizer) -> None:
+    """Merge the lines of whole export files into the table of people, whose key is the tokenized ssn.
 
-    The line with the largest ``file_id`` and ``line_no`` wins, in whatever order deliveries come.
-    Applying a ``delivery_id`` again changes nothing.
+    The line with the largest ``file_id`` and ``line_no`` wins, in whatever order files come. The table
+    records every ``file_id`` together with its rows, so a file that is sent again changes nothing.
     """
     table = people_table(lines.sparkSession, table_folder)
-    if table.has_applied(delivery_id):
-        return
-    with _settled(check_export_lines(lines), tokenizer) as outcome:
-        append_once(rejected(outcome), dead_letters, delivery_id)
-        people = accepted(outcome, "file_id", "line_no").withColumnRenamed("ssn", "ssn_token")
-        table.upsert(people.withColumn("n_versions", F.lit(1)), delivery_id)
+    delivered = lines.select("file_id").distinct()
+    with staged(delivered.join(table.ledger(delivered.schema), "file_id", "anti")) as new_files:
+        n_files, digest = new_files.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("file_id")))).first()
+        if not n_files:
+            return
+        change_id = f"delivery_{n_files}_{digest}"
+        with _settled(check_export_lines(lookup_join(lines, new_files, ["file_id"])), tokenizer) as outcome:
+            append_once(rejected(outcome), dead_letters, change_id)
+            people = accepted(outcome, "file_id", "line_no").withColumnRenamed("ssn", "ssn_token")
+            table.upsert(people.withColumn("n_versions", F.lit(1)), change_id, ledger=new_files)
 
 
 def people_table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -156,10 +161,6 @@ def people_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, folder, _PEOPLE_SCHEMA, latest)
 
 
-def _change_id(spark: SparkSession, kind: str, folder: str) -> str:
-    return f"{kind}_{hashlib.sha256(qualified(spark, folder).encode()).hexdigest()}"
-
-
 def _refuse_existing(spark: SparkSession, *folders: str) -> None:
     for folder in folders:
         if exists(spark, folder):

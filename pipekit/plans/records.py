@@ -1,6 +1,6 @@
 """Queries that load, check and tokenize records."""
 
-import logging
+import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,8 @@ from pipekit.plans.tables import Workspace, read_raw_table, table_path
 
 # The session setting that holds the tokenizer's secret. Spark redacts it in logs.
 SECRET_SETTING = "spark.pipekit.tokenizer.secret"
-# Lets these queries be tried out on invented data. It is public, so it protects nothing.
-_TRIAL_SECRET = "for trying out only"
-_LOG = logging.getLogger(__name__)
+# The environment variable that holds it if the session does not.
+SECRET_VARIABLE = "PIPEKIT_TOKENIZER_SECRET"
 _LINE = ["file_id", "line_no"]
 _WELL_FORMED_SSN = re.compile(r"[0-9-]*")
 
@@ -50,11 +49,11 @@ FROM ({PERSON_LINES_SQL}) WHERE reason IS NULL
 
 
 def session_tokenizer(spark: SparkSession, *fields: str) -> HmacTokenizer:
-    """A tokenizer of ``fields`` under the session's secret."""
-    secret = spark.conf.get(SECRET_SETTING, None)
+    """A tokenizer of ``fields`` under the secret of the session or the environment. There is no default."""
+    secret = spark.conf.get(SECRET_SETTING, None) or os.environ.get(SECRET_VARIABLE)
     if not secret:
-        _LOG.warning("%s is not set, so tokens are made with a public trial secret", SECRET_SETTING)
-    return HmacTokenizer(fields, (secret or _TRIAL_SECRET).encode())
+        raise ValueError(f"Tokenizing needs a secret: set {SECRET_SETTING} or {SECRET_VARIABLE}")
+    return HmacTokenizer(fields, secret.encode())
 
 
 def schema_enforced_load(spark: SparkSession, data_dir: str) -> DataFrame:

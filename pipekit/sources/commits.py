@@ -5,7 +5,8 @@ Like Spark's streaming checkpoints, they rely on a file system with an atomic re
 
 import posixpath
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from pipekit.sources.storage import OwnFolder, exists, move, visible_names
 
 Writer = Callable[[str], None]
 
+_PARALLEL_MOVES = 32
+
 
 def write_once(spark: SparkSession, folder: str, write: Writer) -> OwnFolder | None:
     """Have ``write`` fill a draft that then becomes ``folder``. Returns None if that already exists."""
@@ -55,26 +58,47 @@ class Versions:
             self._written.popleft().remove()
 
 
-def append_files_once(spark: SparkSession, folder: str, change_id: str, write: Writer) -> None:
+def append_files_once(spark: SparkSession, folder: str, change_id: str, write: Writer) -> OwnFolder | None:
     """Add the files that ``write`` produces to ``folder``, at most once per ``change_id``.
 
     The files are first committed together under ``_changes/<change_id>`` and then moved into
     place. A repeat finds that receipt and only moves what an interrupted run left behind. Unlike
     Spark's file sink, this keeps rows that are already in the folder visible and lets several jobs
     append to it.
+
+    Returns the receipt, unless this was a repeat. Remove it once the change can no longer be repeated.
     """
-    receipt = f"{folder}/_changes/{change_id}"
-    write_once(spark, receipt, write)
-    _move_files(spark, receipt, folder)
+    receipt = write_once(spark, _receipt_folder(folder, change_id), write)
+    move_all(spark, _pending_moves(spark, _receipt_folder(folder, change_id), folder))
+    return receipt
+
+
+def append_once(rows: DataFrame, folder: str, change_id: str, partition_by: Iterable[str] = ()) -> OwnFolder | None:
+    """Append ``rows`` to a Parquet folder, at most once per ``change_id``. Returns the receipt, if it is new."""
+    return append_files_once(rows.sparkSession, folder, change_id, rows.write.partitionBy(list(partition_by)).parquet)
+
+
+def changed_partitions(spark: SparkSession, folder: str, change_id: str, depth: int) -> list[list[str]]:
+    """The partitions that a change added files to, each as its folder names of the form ``column=value``."""
+    partitions = [[]]
+    for _ in range(depth):
+        below = (visible_names(spark, "/".join([_receipt_folder(folder, change_id), *path])) for path in partitions)
+        partitions = [[*path, name] for path, names in zip(partitions, below) for name in names]
+    return partitions
+
+
+def move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Rename many files at a time, since each rename mostly waits for the file system."""
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(lambda paths: move(spark, *paths), moves))
 
 
-def append_once(rows: DataFrame, folder: str, change_id: str) -> None:
-    """Append ``rows`` to a Parquet folder, at most once per ``change_id``."""
-    append_files_once(rows.sparkSession, folder, change_id, rows.write.parquet)
+def _receipt_folder(folder: str, change_id: str) -> str:
+    return f"{folder}/_changes/{change_id}"
 
 
-def _move_files(spark: SparkSession, source: str, target: str) -> None:
+def _pending_moves(spark: SparkSession, source: str, target: str) -> Iterator[tuple[str, str]]:
     for name in visible_names(spark, source):
+        paths = f"{source}/{name}", f"{target}/{name}"
         is_partition = "=" in name
-        step = _move_files if is_partition else move
-        step(spark, f"{source}/{name}", f"{target}/{name}")
+        yield from _pending_moves(spark, *paths) if is_partition else [paths]

@@ -74,12 +74,15 @@ def load_files(
     file_format: str,
     schema: T.StructType,
     csv_header: bool = False,
+    csv_multiline: bool = False,
 ) -> DataFrame:
     """Read files as checked rows (see ``check_records``) with ``source_file`` and ``payload``.
 
-    JSON, and CSV without a header, hold one record per line. CSV with a header is read the way
-    ``write_files`` writes it, so quoted values may span lines. Avro and Parquet fields outside the
-    schema are not read.
+    JSON and CSV hold one record per line. Only a line feed ends it, together with a carriage return
+    right before it. CSV with a header is read the way ``write_files`` writes it. Avro and Parquet
+    fields outside the schema are not read.
+
+    :param csv_multiline: quoted values of CSV with a header may span lines. Each file then goes to one task.
     """
     file_format = known_format(file_format)
     if file_format in TYPED_FORMATS:
@@ -90,18 +93,26 @@ def load_files(
     elif file_format == "CSV" and csv_header:
         texts = T.StructType([T.StructField(n, T.StringType()) for n in [*schema.names, _CORRUPT]])
         options = {**_CSV_DIALECT, **_exact_csv_reading(), "columnNameOfCorruptRecord": _CORRUPT}
-        rows = spark.read.options(**options).schema(texts).csv(pattern)
+        lines = {} if csv_multiline else {"multiLine": "false", "lineSep": _line_end(spark, pattern)}
+        rows = spark.read.options(**options | lines).schema(texts).csv(pattern)
         fields = [named(name) for name in schema.names]
         payload = F.coalesce(_CORRUPT, F.to_csv(F.struct(*fields), _CSV_DIALECT))
         record = F.when(F.isnull(_CORRUPT), text_record(fields, schema))
     else:
-        rows = read_lines(spark, pattern)
-        payload = F.col("line_text")
+        rows = spark.read.text(pattern, lineSep="\n")
+        line = F.col("value")
+        payload = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
         record = (json_record if file_format == "JSON" else csv_record)(payload, schema)
     origin = rows.metadataColumn("_metadata")["file_path"].alias("source_file")
     return check_records(rows, record, schema, keep=[origin, payload.alias("payload")])
 
 
+def _line_end(spark: SparkSession, pattern: str) -> str:
+    """How the header of the first file ends. Left to itself, Spark would also cut at a lone carriage return."""
+    header = spark.read.text(pattern, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def _exact_csv_reading() -> dict[str, str]:
     # With a null marker that no file holds, an unquoted empty field is null and "" stays text.
     return {"multiLine": "true", "enforceSchema": "false", "nullValue": unique_name("null")}

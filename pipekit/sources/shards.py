@@ -1,6 +1,8 @@
 """Text output as numbered shards that each start with a header."""
 
 import bz2
+import hashlib
+import json
 import posixpath
 import re
 import zlib
@@ -10,11 +12,21 @@ from functools import partial
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pipekit.functions.columns import named
-from pipekit.sources.storage import exists, move, qualified, scratch_folder, unique_name, visible_names
+from pipekit.sources.commits import move_all, write_once
+from pipekit.sources.storage import (
+    all_names,
+    exists,
+    make_folder,
+    qualified,
+    read_note,
+    unique_name,
+    visible_names,
+    write_note,
+)
 
 # Runs of S stand for the shard's number and runs of N for the number of shards, zero-padded.
 DEFAULT_TEMPLATE = "-SSSSS-of-NNNNN"
@@ -22,6 +34,7 @@ DEFAULT_TEMPLATE = "-SSSSS-of-NNNNN"
 DEFAULT_HEADER = "no header was set!"
 
 _ROW_NUMBER_BITS = 33
+_NAMES_NOTE = "names.json"
 _CODEC_BY_EXTENSION = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate"}
 _COMPRESSORS = {
     "none": None,
@@ -45,7 +58,8 @@ def write_shards(
 
     Each shard, even one without lines, starts with the header line and a blank line. Shards are
     written to a hidden folder and get their names only when all are complete; an existing file is
-    never replaced. A null is written as an empty line.
+    never replaced. If a run is interrupted while it gives out the names, the next run with the same
+    names finishes that instead of writing anew. A null is written as an empty line.
 
     :param n_shards: 0 writes one shard per partition that has lines, which needs no shuffle.
     :param template: stands between prefix and suffix; an empty template means one file.
@@ -61,8 +75,14 @@ def write_shards(
 
     spark = lines.sparkSession
     write = _write_lines if newlines else _write_unseparated
-    parent = posixpath.dirname(qualified(spark, prefix + template + suffix))
-    with scratch_folder(spark, parent) as scratch:
+    pattern = qualified(spark, prefix + template + suffix)
+    parent, label = posixpath.dirname(pattern), f"_shards_{hashlib.sha256(pattern.encode()).hexdigest()[:16]}"
+    for name in all_names(spark, parent):
+        if name.startswith(label) and (paths := _give_names(spark, f"{parent}/{name}")):
+            return paths
+
+    def write_drafts(scratch: str) -> None:
+        make_folder(spark, scratch)
         drafts = write(_headed_partitions(lines, n_shards if template else 1, header), scratch, compression)
         if not drafts:
             drafts = write(_headed_partitions(lines, 1, header), scratch, compression)
@@ -72,8 +92,12 @@ def write_shards(
         for path in paths:
             if exists(spark, path):
                 raise FileExistsError(path)
-        for draft, path in zip(drafts, paths):
-            move(spark, draft, path)
+        names = {draft.removeprefix(scratch): path for draft, path in zip(drafts, paths)}
+        write_note(spark, f"{scratch}/{_NAMES_NOTE}", json.dumps(names))
+
+    complete = write_once(spark, f"{parent}/{unique_name(label)}", write_drafts)
+    paths = _give_names(spark, complete.path)
+    complete.remove()
     return paths
 
 
@@ -83,6 +107,14 @@ def shard_label(template: str, number: int, n_shards: int) -> str:
     return re.sub("S+|N+", lambda run: str(values[run[0][0]]).zfill(len(run[0])), template)
 
 
+def _give_names(spark: SparkSession, folder: str) -> list[str]:
+    """Move the complete drafts that are left in ``folder``. Returns all shards, or none if none was left."""
+    names = json.loads(read_note(spark, f"{folder}/{_NAMES_NOTE}"))
+    moves = [(folder + draft, path) for draft, path in names.items() if exists(spark, folder + draft)]
+    move_all(spark, moves)
+    return list(names.values()) if moves else []
+
+
 def _headed_partitions(lines: DataFrame, n_shards: int, header: str) -> DataFrame:
     """One partition per shard, with the header as its first row."""
     line = F.col("line")

@@ -49,13 +49,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(location)
 
 
-def visible_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted entries of a folder, without those that Spark's readers skip."""
+def all_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted entries of a folder, or none if it is missing."""
     files, location = _locate(spark, folder)
     if not files.exists(location):
         return []
-    names = (status.getPath().getName() for status in files.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(status.getPath().getName() for status in files.listStatus(location))
+
+
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted entries of a folder, without those that Spark's readers skip."""
+    return [name for name in all_names(spark, folder) if not name.startswith(("_", "."))]
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:
@@ -211,6 +215,9 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache repeatable ``rows`` for the length of a block that reads them several times."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -10,11 +10,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pipekit.functions.columns import as_type, named
 from pipekit.operators.validation import require_fields
-from pipekit.sources.commits import append_files_once
+from pipekit.sources.commits import append_files_once, changed_partitions
 from pipekit.sources.schemas import compact_schema
-from pipekit.sources.storage import exists
+from pipekit.sources.storage import OwnFolder, exists
 
 _SELF_DESCRIBING_PROVIDERS = ("parquet", "orc")
+# The folder name that stands for a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
@@ -78,13 +80,16 @@ class TableAppender:
         columns = spark.catalog.listColumns(table) if "# Partition Information" in details else []
         self._partition_by = [column.name for column in columns if column.isPartition]
 
-    def append(self, rows: DataFrame, change_id: str) -> None:
-        """Add the table's columns of ``rows``, unless ``change_id`` was added before."""
+    def append(self, rows: DataFrame, change_id: str) -> OwnFolder | None:
+        """Add the table's columns of ``rows``, unless ``change_id`` was added before. Returns a new receipt."""
         writer = _conform(rows, self._schema).write.format(self._provider)
-        append_files_once(self._spark, self._folder, change_id, writer.partitionBy(self._partition_by).save)
-        if self._partition_by:
-            self._spark.catalog.recoverPartitions(self._table)
+        receipt = append_files_once(self._spark, self._folder, change_id, writer.partitionBy(self._partition_by).save)
+        touched = changed_partitions(self._spark, self._folder, change_id, len(self._partition_by))
+        if any(touched):
+            clauses = " ".join(map(_partition_clause, touched))
+            self._spark.sql(f"ALTER TABLE IDENTIFIER({_quoted(self._table)}) ADD IF NOT EXISTS {clauses}")
         self._spark.catalog.refreshTable(self._table)
+        return receipt
 
 
 def _conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -100,8 +105,15 @@ def _conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*(named(source(f.name)).cast(f.dataType).alias(f.name) for f in schema))
 
 
+def _partition_clause(folder_names: Sequence[str]) -> str:
+    pairs = (map(unquote, name.split("=", 1)) for name in folder_names)
+    values = (f"`{column}` = {'NULL' if value == _NULL_PARTITION else _quoted(value)}" for column, value in pairs)
+    return f"PARTITION ({', '.join(values)})"
+
+
 def _location_clause(folder: str | None) -> str:
-    if folder is None:
-        return ""
-    escaped = folder.replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+    return "" if folder is None else f"LOCATION {_quoted(folder)}"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

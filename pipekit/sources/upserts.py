@@ -1,6 +1,6 @@
 """A keyed Parquet table that takes in changes without being rewritten for each of them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 
@@ -14,6 +14,8 @@ from pipekit.sources.tables import literal_table
 MOST_PARTS = 16
 KEPT_FOR_READERS = 100
 
+_LEDGER = "_ledger/entries"
+
 
 class _Part(NamedTuple):
     """A folder with the merged changes number ``first`` to ``last``; ``change_id`` names the last."""
@@ -42,27 +44,39 @@ class UpsertTable:
 
     :param merge: reduces rows to one per key, with the same columns. It is also applied to its own
         results, so it must be associative, like a sum or "the latest wins".
+    :param sort_by: lays each part out in ranges of these columns, so that reading a few keys skips the rest.
     """
 
     spark: SparkSession
     folder: str
     schema: T.StructType | str
     merge: Callable[[DataFrame], DataFrame]
+    sort_by: Sequence[str] = ()
     _written: dict[_Part, OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
-    def read(self) -> DataFrame:
-        """The current rows, one per key."""
+    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, one per key.
+
+        :param restrict: picks the rows of some keys. It is applied to the files, before they are merged.
+        """
         parts = _live(self._parts())
-        if not parts:
-            return literal_table(self.spark, [], self.schema)
-        return self._scan(parts) if len(parts) == 1 else self.merge(self._scan(parts))
+        rows = self._scan(parts) if parts else literal_table(self.spark, [], self.schema)
+        rows = restrict(rows) if restrict else rows
+        return self.merge(rows) if len(parts) > 1 else rows
+
+    def ledger(self, schema: T.StructType | str) -> DataFrame:
+        """The ledger entries of all upserts so far, each of which must have had some."""
+        return self._scan_ledgers(_live(self._parts()), schema)
 
     def has_applied(self, change_id: str) -> bool:
         """Whether a change with this id is already part of the table."""
         return any(part.change_id == change_id for part in self._parts())
 
-    def upsert(self, rows: DataFrame, change_id: str) -> None:
-        """Merge ``rows`` into the table, entirely or not at all. A known id changes nothing."""
+    def upsert(self, rows: DataFrame, change_id: str, ledger: DataFrame | None = None) -> None:
+        """Merge ``rows`` into the table, entirely or not at all. A known id changes nothing.
+
+        :param ledger: entries that say what the change was made from. They are committed together with it.
+        """
         if "/" in change_id:
             raise ValueError(f"A change id becomes a folder name and cannot be {change_id!r}")
         if self.has_applied(change_id):
@@ -71,8 +85,17 @@ class UpsertTable:
         number = first = parts[-1].last + 1 if parts else 0
         if due := self._due_for_merging(parts):
             rows, first = self._scan(due).unionByName(rows), due[0].first
+        merged = self.merge(rows)
+        if self.sort_by:
+            merged = merged.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.sort_by)
+
+        def write(folder: str) -> None:
+            merged.write.parquet(folder)
+            if ledger is not None:
+                self._scan_ledgers(due, ledger.schema).union(ledger).write.parquet(f"{folder}/{_LEDGER}")
+
         part = _Part(number, first, change_id)
-        if written := write_once(self.spark, self._path(part), self.merge(rows).write.parquet):
+        if written := write_once(self.spark, self._path(part), write):
             self._written[part] = written
 
     def superseded(self) -> list[str]:
@@ -110,6 +133,10 @@ class UpsertTable:
     def _scan(self, parts: list[_Part]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*map(self._path, parts))
 
+    def _scan_ledgers(self, parts: list[_Part], schema: T.StructType | str) -> DataFrame:
+        folders = [f"{self._path(part)}/{_LEDGER}" for part in parts]
+        return self.spark.read.schema(schema).parquet(*folders) if parts else literal_table(self.spark, [], schema)
+
 
 def _live(parts: list[_Part]) -> list[_Part]:
     """The parts, oldest first, that no later one has taken in."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from pipekit.functions.columns import as_type
+from pipekit.plans.records import SECRET_SETTING
 from pipekit.plans.tables import SCHEMAS, table_path
 from pipekit.session import build_session, single_machine_settings
 
@@ -39,6 +40,7 @@ def local_session(shared_folder: Path) -> SparkSession:
         "spark.checkpoint.dir": str(shared_folder),
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(shared_folder / "warehouse"),
+        SECRET_SETTING: "made up for the tests",
     }
     spark = build_session("tests", settings)
     spark.sparkContext.setLogLevel("OFF")

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pipekit.operators.validation import accepted, rejected
+from pipekit.session import session_settings
+from pipekit.sources import commits
 from pipekit.sources.files import FORMATS, load_files, read_files, write_files
 from pipekit.sources.schemas import compact_schema, json_schema, schema_as_json
 from pipekit.sources.shards import write_shards
@@ -72,6 +74,32 @@ def test_loading_marks_bad_records(spark, tmp_path, file_format, header, content
     assert all(letter.source_file.endswith("input.txt") for letter in letters)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(
+    ("file_format", "header", "lines"),
+    [
+        ("JSON", False, ['{"id":1,\r"s":"a\\rb"}', '{"id":2,"s":"c"}']),
+        ("CSV", False, ["1,a\rb", "2,c"]),
+        ("CSV", True, ["id,s", "1,a\rb", "2,c"]),
+    ],
+)
+def test_a_lone_carriage_return_does_not_cut_a_record(spark, tmp_path, file_format, header, lines, line_end):
+    (tmp_path / "input.txt").write_bytes("".join(line + line_end for line in lines).encode())
+    checked = load_files(spark, f"{tmp_path}/*.txt", file_format, compact_schema("id:INTEGER,s:STRING"), header)
+    assert (accepted(checked).collect(), checked.count()) == ([(1, "a\rb"), (2, "c")], 2)
+
+
+def test_a_csv_file_with_a_header_is_split_unless_values_may_span_lines(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("id,s\n" + "".join(f"{n},text\n" for n in range(5_000)))
+    (tmp_path / "tall.csv").write_text('id,s\n1,"a\nb"\n')
+    schema = compact_schema("id:INTEGER,s:STRING")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        records = accepted(load_files(spark, f"{tmp_path}/large.csv", "CSV", schema, csv_header=True))
+        loads = [row[1] for row in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) > 3 and sum(loads) == 5_000
+    assert accepted(load_files(spark, f"{tmp_path}/tall.csv", "CSV", schema, True, True)).collect() == [(1, "a\nb")]
+
+
 def test_schemas_round_trip_and_refuse_the_unknown(spark, path):
     assert json_schema(schema_as_json(SCHEMA)) == SCHEMA
     for wrong in ("a:TEXT", "a", "a:STRING:REPEATED", "a:STRING,A:FLOAT", ":STRING"):
@@ -120,6 +148,24 @@ def test_a_failed_job_leaves_no_shard(spark, tmp_path):
     assert not list(tmp_path.glob("out*"))
 
 
+def test_a_run_that_stopped_between_renames_is_finished_by_the_next(spark, tmp_path, path, monkeypatch):
+    lines, move = spark.range(9).select(F.col("id").cast("string")), commits.move
+
+    def move_all_but_one(spark, source, target):
+        if "00001-of" in target:
+            raise OSError("connection lost")
+        move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
+        patch.setattr(commits, "move", move_all_but_one)
+        write_shards(lines, path("out"), n_shards=3, header="")
+    assert len(list(tmp_path.glob("out*"))) < 3
+    paths = write_shards(lines, path("out"), n_shards=3, header="")
+    assert sorted("".join(Path(shard).read_text() for shard in paths).split()) == list("012345678")
+    with pytest.raises(FileExistsError):
+        write_shards(lines, path("out"), n_shards=3)
+
+
 def test_existing_files_are_never_replaced(frame, tmp_path):
     (tmp_path / "out-1").write_text("keep")
     with pytest.raises(FileExistsError):

@@ -9,6 +9,7 @@ import pytest
 from pipekit.analytics.people import PERSON_SCHEMA, check_export_lines, line_batches
 from pipekit.jobs import records
 from pipekit.operators.tokenization import HmacTokenizer, tokenize
+from pipekit.plans.records import SECRET_SETTING, SECRET_VARIABLE, session_tokenizer
 from pipekit.session import session_settings
 from pipekit.sources.files import FORMATS, read_files, write_files
 from pipekit.sources.schemas import schema_as_json
@@ -130,15 +131,32 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, frame, path, stored):
         "earlier": [(1, 9, "JSON", '{"ssn": "1", "firstname": "Old", "lastname": "Name"}'), (1, 10, "CSV", "2,B,C")],
     }
     for name in ("later", "earlier", "later"):
-        records.upsert_people(frame(LINE_SCHEMA, deliveries[name]), name, path("people"), path("dead"), TOKENIZER)
+        records.upsert_people(frame(LINE_SCHEMA, deliveries[name]), path("people"), path("dead"), TOKENIZER)
     expected = [(TOKENIZER.token("1"), "Newest", None, 2, 2, 3), (TOKENIZER.token("2"), "B", "C", 1, 10, 1)]
     assert_rows(records.people_table(spark, path("people")).read(), expected)
     assert_rows(stored("dead").select("payload"), [("cut",)])
 
 
-def test_a_delivered_folder_is_recognized_under_any_spelling_of_its_path(spark, feed, path):
-    delivery = feed(LINE_SCHEMA)
-    delivery.publish((1, 1, "CSV", "1,Ann,"))
-    for address in (delivery.address, f"file:{delivery.address}/"):
-        records.apply_delivery(spark, address, path("people"), path("dead"), TOKENIZER)
+def test_a_file_counts_once_in_whatever_folder_it_comes(spark, feed, path, stored):
+    delivery, resent = feed(LINE_SCHEMA, "monday"), feed(LINE_SCHEMA, "tuesday")
+    for folder in (delivery, resent):
+        folder.publish((1, 1, "CSV", "1,Ann,"), (5, 1, "CSV", "cut"))
+        for address in (folder.address, f"file:{folder.address}/"):
+            records.apply_delivery(spark, address, path("people"), path("dead"), TOKENIZER)
     assert_rows(records.people_table(spark, path("people")).read(), [(TOKENIZER.token("1"), "Ann", None, 1, 1, 1)])
+
+    for file_id in (2, 3, 4):
+        delivery.publish((file_id, 1, "CSV", "1,Anna,"))
+        records.apply_delivery(spark, delivery.address, path("people"), path("dead"), TOKENIZER)
+    assert_rows(records.people_table(spark, path("people")).read(), [(TOKENIZER.token("1"), "Anna", None, 4, 1, 4)])
+    assert_rows(stored("dead").select("payload"), [("cut",)])
+
+
+def test_nothing_is_tokenized_without_a_secret(spark, monkeypatch):
+    monkeypatch.delenv(SECRET_VARIABLE, raising=False)
+    with session_settings(spark, {SECRET_SETTING: ""}):
+        with pytest.raises(ValueError, match="needs a secret"):
+            session_tokenizer(spark, "ssn")
+        # The secret is made up for the test.
+        monkeypatch.setenv(SECRET_VARIABLE, "from the environment")
+        assert session_tokenizer(spark, "ssn").secret == b"from the environment"

@@ -45,9 +45,10 @@ def test_appending_keeps_earlier_rows_and_skips_repeats(spark, frame, table, lay
     spark.sql(f"CREATE DATABASE {table.split('.')[0]}")
     spark.sql(f"CREATE TABLE {table} (n bigint, day string) {layout}")
     spark.sql(f"INSERT INTO {table} VALUES (1, 'old')")
+    rows = frame("day string, n int", [("old", 2), ("a/b's", 3), (None, 4)])
     for change_id in ("first", "first", "second"):
-        TableAppender(spark, table).append(frame("day string, n int", [("old", 2), ("a/b", 3)]), change_id)
-    assert_rows(spark.table(table), [(1, "old"), *[(2, "old"), (3, "a/b")] * 2])
+        TableAppender(spark, table).append(rows, change_id)
+    assert_rows(spark.table(table), [(1, "old"), *[(2, "old"), (3, "a/b's"), (4, None)] * 2])
 
 
 def test_an_interrupted_append_is_completed_by_its_repeat(spark, path, stored, monkeypatch):
