@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipekit.functions.geo import great_circle_km, is_usable_position
-from pipekit.functions.records import json_record
+from pipekit.functions.records import json_field_types, json_record
 from pipekit.functions.time import HOUR, MINUTE, epoch_micros, seconds_between
 from pipekit.operators.ordered import with_preceding, with_previous
 from pipekit.operators.panes import PaneRule, session_panes
+from pipekit.operators.side_inputs import side_value
 from pipekit.operators.validation import accepted, check_records
 from pipekit.operators.windows import aggregate_sessions, count_open_intervals
 from pipekit.sources.schemas import compact_schema
@@ -56,6 +57,21 @@ def ride_records(checked: DataFrame) -> DataFrame:
     return accepted(checked, "message_id", "publish_time").withColumnRenamed("timestamp", "point_time")
 
 
+def profile_payloads(messages: DataFrame) -> DataFrame:
+    """Which top-level fields the JSON objects of a raw topic carry with which type, how often and since when.
+
+    ``share`` is of all messages that hold an object. Payloads are reduced to their shapes before any shuffle.
+    """
+    shapes = messages.select("message_id", "publish_time", json_field_types("payload").alias("fields")).distinct()
+    seen = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    sightings = shapes.selectExpr("fields", "publish_time AS first_seen", "publish_time AS last_seen")
+    per_shape = materialize(sightings.groupBy("fields").agg(F.count("*").alias("n"), *seen)).dropna()
+    fields = per_shape.select(F.inline("fields"), "n", "first_seen", "last_seen").groupBy("field_name", "json_type")
+    share = (F.col("n_messages") / side_value(per_shape, F.sum("n"))).alias("share")
+    counted = fields.agg(F.sum("n").alias("n_messages"), *seen)
+    return counted.select("field_name", "json_type", "n_messages", share, "first_seen", "last_seen")
+
+
 def status_changes(checked: DataFrame) -> DataFrame:
     """Replace each checked message's record by the fields that panes need, or by nulls if it is ``enroute``."""
     change = F.when(is_status_change("record.ride_status"), F.col("record"))

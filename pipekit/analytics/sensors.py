@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pipekit.functions.columns import evaluated_once
 from pipekit.functions.numbers import choice_draw, normal_draw, parse_number
-from pipekit.functions.time import iso_text, processing_time
+from pipekit.functions.time import DEVICE_TIME_PATTERN, iso_text, micros_between, parse_zoned_time, processing_time
 from pipekit.operators.validation import require
 
 MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp_ntz, csv_line string"
@@ -30,11 +30,16 @@ TEST_VARIABLE = "pressureInBar"
 TEST_MEAN, TEST_DEVIATION = 60.0, 12.0
 
 
-def parse_lines(messages: DataFrame, threshold: float = LOW_PRESSURE, strict: bool = False) -> DataFrame:
+def parse_lines(
+    messages: DataFrame, threshold: float = LOW_PRESSURE, strict: bool = False, own_time: bool = False
+) -> DataFrame:
     """Add the reading in each ``csv_line`` and its ``route``.
 
     The route is ``bad`` below the threshold and otherwise ``good``, also for NaN. A line without a
     number in its fifth field is ``rejected`` and gets nulls; with ``strict`` it fails the job.
+
+    :param own_time: keep the line's first field as ``source_time``. By default that is the processing time,
+        since machine clocks cannot be trusted.
     """
     value = F.col("data_value")
     pieces = messages.withColumn("_fields", evaluated_once(F.split("csv_line", ",", 6)))
@@ -42,11 +47,20 @@ def parse_lines(messages: DataFrame, threshold: float = LOW_PRESSURE, strict: bo
     if strict:
         valued = require(valued, value.isNotNull(), F.format_string("Not a sensor reading: %s", "csv_line"))
     route = F.when(value.isNull(), REJECTED).when(value < threshold, BAD).otherwise(GOOD)
-    texts = (
-        F.when(value.isNotNull(), F.get("_fields", place)).alias(name)
-        for place, name in enumerate(READING_FIELDS[:-1], start=1)
-    )
-    return valued.select(*messages.columns, route.alias("route"), *texts, value)
+    texts = {
+        "source_time": F.get("_fields", 0) if own_time else iso_text(processing_time()),
+        **{name: F.get("_fields", place) for place, name in enumerate(READING_FIELDS[:-1], start=1)},
+    }
+    fields = (F.when(value.isNotNull(), text).alias(name) for name, text in texts.items())
+    return valued.select(*messages.columns, route.alias("route"), *fields, value)
+
+
+def reading_history(parsed: DataFrame) -> DataFrame:
+    """Every reading with its source time as UTC, if that is a real zoned time, and how much later it was published."""
+    readings = parsed.where(F.col("route") != REJECTED)
+    timed = readings.withColumn("measured_at", parse_zoned_time("source_time", DEVICE_TIME_PATTERN))
+    lag = micros_between("measured_at", "publish_time").alias("lag_micros")
+    return timed.select("message_id", "source_time", *READING_FIELDS, "measured_at", lag)
 
 
 def on_route(parsed: DataFrame, route: str) -> DataFrame:
@@ -60,17 +74,16 @@ def negative_alerts(parsed: DataFrame) -> DataFrame:
     return parsed.where("data_value < 0").select("message_id", "factory_code", "data_value", text.alias("alert_text"))
 
 
-def with_counters(parsed: DataFrame) -> DataFrame:
-    """Count parsed lines as they flow past. The counts appear among the query's observed metrics."""
+def reading_counters() -> dict[str, Column]:
+    """The named counters over parsed lines, as aggregates."""
     route = F.col("route")
-    return parsed.observe(
-        "readings",
-        F.count("*").alias("message-counter"),
-        F.count_if(route == REJECTED).alias("rejected-counter"),
-        F.count_if(route == GOOD).alias("good-counter"),
-        F.count_if(route == BAD).alias("bad-counter"),
-        F.count_if(F.col("data_value") < 0).alias("negative-counter"),
-    )
+    return {
+        "message-counter": F.count("*"),
+        "rejected-counter": F.count_if(route == REJECTED),
+        "good-counter": F.count_if(route == GOOD),
+        "bad-counter": F.count_if(route == BAD),
+        "negative-counter": F.count_if(F.col("data_value") < 0),
+    }
 
 
 def as_messages(readings: DataFrame, time: Column | None = None) -> DataFrame:

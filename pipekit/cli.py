@@ -51,6 +51,8 @@ JOBS = (
     rides.store_ride_records,
     rides.store_ride_revenue,
     rides.count_points_per_window,
+    rides.keep_run_rate,
+    rides.read_run_rate,
     rides.load_discounts,
     rides.price_discounted_rides,
     rides.convert_fares_to_currencies,
@@ -64,6 +66,10 @@ JOBS = (
     sketches.sketch_rides,
     sketches.estimate_rides,
     sensors.monitor_sensors,
+    sensors.store_sensor_history,
+    sensors.store_on_time_means,
+    sensors.repair_means,
+    sensors.read_repaired_means,
     sensors.publish_bad_readings,
     sensors.alert_on_negative_pressure,
     sensors.sort_readings,
@@ -75,6 +81,8 @@ JOBS = (
     scores.subtotal_score_panes,
     scores.keep_leaderboard,
     scores.read_leaderboard,
+    scores.keep_window_means,
+    scores.read_window_means,
     records.convert_files,
     records.replay_dead_letters,
     records.apply_delivery,

@@ -1,6 +1,6 @@
 """Strict reading of one JSON document or one CSV line under a flat schema.
 
-Both functions give a struct with the schema's fields, or null if the text is not well-formed or a
+The record functions give a struct with the schema's fields, or null if the text is not well-formed or a
 value does not fit its field. Whether required fields are filled is checked afterwards, in
 ``pipekit.operators.validation``.
 """
@@ -23,6 +23,9 @@ _DATE_PATTERN = r"\A\d{4}-\d\d-\d\d\z"
 # Text that ``from_json`` may have made from a list, an object, a boolean or a number.
 _MAYBE_NO_STRING_PATTERN = r'\A(?:[\[{"]|(?:true|false|-?Infinity|-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)'
 
+# A JSON string: as a field name with its colon in the first group, as a value with only its quotes in groups.
+_JSON_STRING_PATTERN = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")'
+
 # Types that JSON writes as strings.
 _QUOTED_TYPES = (T.StringType, T.TimestampNTZType, T.DateType, T.BinaryType)
 _CORRUPT = "__corrupt"
@@ -61,6 +64,43 @@ def json_record(document: ColumnOrName, schema: T.StructType, single_quotes: boo
     return F.when(F.is_valid_utf8(text), bind(parsed, checked))
 
 
+def json_field_types(document: ColumnOrName) -> Column:
+    """The ``field_name`` and ``json_type`` of each top-level field of one standard JSON object, else null.
+
+    Needs no schema. An integer is a number without fraction or exponent. Of a repeated name, the last counts.
+    """
+    text = as_column(document).cast("string")
+
+    def values_as_text(json: Column) -> Column:
+        strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+        return F.from_json(json, "map<string, string>", strictly)
+
+    def described(field: Column) -> Column:
+        value = field["value"]
+        json_type = (
+            F.when(value.isNull(), "null")
+            .when(value == "", "string")
+            .when(value.rlike(r"\A-?\d+\z"), "integer")
+            .when(value.isin("true", "false"), "boolean")
+            .when(value.startswith("["), "array")
+            .when(value.startswith("{"), "object")
+            .otherwise("float")
+        )
+        return F.struct(field["key"].alias("field_name"), json_type.alias("json_type"))
+
+    def last_of_each_name(fields: Column) -> Column:
+        def is_last(field: Column, place: Column) -> Column:
+            return ~F.array_contains(F.slice(fields["key"], place + 2, F.size(fields)), field["key"])
+
+        is_unique = F.size(F.array_distinct(fields["key"])) == F.size(fields)
+        return F.when(is_unique, fields).otherwise(F.filter(fields, is_last))
+
+    # With its strings emptied, a value's text tells its type.
+    fields = F.map_entries(values_as_text(F.regexp_replace(text, _JSON_STRING_PATTERN, "$1$2$3")))
+    is_object = F.is_valid_utf8(text) & values_as_text(text).isNotNull() & _ends_with_its_object(text)
+    return F.when(is_object, F.transform(bind(fields, last_of_each_name), described))
+
+
 def csv_record(line: ColumnOrName, schema: T.StructType) -> Column:
     """Read a line with exactly one comma-separated field per schema field.
 

@@ -19,11 +19,13 @@ from pipekit.analytics.rides import (
     status_changes,
     status_pane_rule,
 )
-from pipekit.functions.time import MINUTE, from_epoch_seconds
+from pipekit.functions.numbers import is_finite
+from pipekit.functions.time import MINUTE, from_epoch_seconds, seconds_between
 from pipekit.operators.joins import lookup_join
 from pipekit.operators.ranking import latest_per_key
 from pipekit.operators.routing import union_labelled
 from pipekit.operators.validation import accepted, rejected
+from pipekit.operators.windows import sliding_sums
 from pipekit.sources.schemas import compact_schema
 from pipekit.sources.tables import TableAppender, create_table, literal_table
 from pipekit.sources.topics import KEYED_MESSAGE_SCHEMA, MESSAGE_SCHEMA, topic_address
@@ -32,7 +34,7 @@ from pipekit.streaming.panes import start_panes
 from pipekit.streaming.run import Batch, Sink, StreamRun
 from pipekit.streaming.settings import NO_IDLE_BATCHES, few_state_stores
 from pipekit.streaming.sinks import fan_out, to_folder, to_table, to_topic, to_upsert_table
-from pipekit.streaming.windows import ALLOWED_DELAY, join_in_windows, window_totals
+from pipekit.streaming.windows import ALLOWED_DELAY, first_deliveries, join_in_windows, window_totals
 
 REVENUE_SCHEMA = "period_start:TIMESTAMP,total_cost:FLOAT,total_rides:INTEGER"
 DISCOUNT_SCHEMA = "passenger:INTEGER,discount:FLOAT"
@@ -71,13 +73,47 @@ def count_points_per_window(
     """Count points per window on an out-of-order stream, writing each window once it has closed.
 
     A written window is never revised. What comes too late for it is dropped and shows in the run's
-    ``late-rows-dropped`` counter, where a task's rows for the same window count as one.
+    ``late-rows-dropped`` counter.
     """
     points, count = run.read_topic(subscription, POINT_SCHEMA), {"n_points": F.count("*")}
     counts = window_totals(run, points, "event_timestamp", window_seconds, [], count, allowed_delay)
     run.store("counts", counts, output, settings=few_state_stores(run.spark))
 
 
+def keep_run_rate(
+    run: StreamRun,
+    subscription: str,
+    table_folder: str,
+    window_seconds: float = 10.0 * MINUTE,
+    step_seconds: float = MINUTE,
+    allowed_delay: float | None = None,
+) -> None:
+    """Keep what the running meters earn in every sliding window up to date, from its first point on.
+
+    A redelivered message counts once, and one without a finite increment not at all.
+
+    :param step_seconds: how often a window starts. It must divide the window's length.
+    :param allowed_delay: by default every message id is remembered and no point is too late. A delay
+        bounds that state.
+    """
+    points = run.read_topic(subscription, POINT_SCHEMA).where(is_finite("meter_increment"))
+    increments = points.select("message_id", "event_timestamp", "meter_increment")
+    sums = {"n_points": F.lit(1), "dollars": F.col("meter_increment")}
+    upsert = to_upsert_table(_earnings_table(run.spark, table_folder))
+
+    def add(batch: Batch) -> None:
+        upsert(batch.with_rows(sliding_sums(batch.rows, "event_timestamp", window_seconds, step_seconds, [], sums)))
+
+    unique = first_deliveries(increments, "message_id", "event_timestamp", allowed_delay)
+    run.start("earnings", unique, add, settings=NO_IDLE_BATCHES)
+
+
+def read_run_rate(spark: SparkSession, table_folder: str) -> DataFrame:
+    """The table that ``keep_run_rate`` keeps: each window's points and dollars per minute."""
+    rate = F.col("dollars") / (seconds_between("window_start", "window_end") / MINUTE)
+    return _earnings_table(spark, table_folder).read().withColumn("dollars_per_minute", rate).drop("dollars")
+
+
 def load_discounts(spark: SparkSession, discount_table: str) -> None:
     """Fill a missing or empty table with the standard discounts. A filled table stays as it is."""
     schema = compact_schema(DISCOUNT_SCHEMA)
@@ -226,6 +262,14 @@ def report_positions(
     run.start("positions", checked, outputs)
 
 
+def _earnings_table(spark: SparkSession, folder: str) -> UpsertTable:
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "window_end").agg(*(F.sum(n).alias(n) for n in ("n_points", "dollars")))
+
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, n_points bigint, dollars double"
+    return UpsertTable(spark, folder, schema, add_up)
+
+
 def _dropoffs(run: StreamRun, subscription: str) -> DataFrame:
     run.read_topic(subscription, POINT_SCHEMA).createOrReplaceTempView(POINTS_VIEW)
     return run.spark.sql(f"SELECT * FROM {POINTS_VIEW} WHERE ride_status = ?", [DROPOFF])

@@ -1,15 +1,17 @@
-"""Streaming jobs on game scores. Scores without a player or a time are skipped."""
+"""Streaming jobs on game scores. They skip scores without a time and, if they work per player, without a player."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipekit.analytics.scores import SCORE_SCHEMA, pane_rule, pane_subtotals, scored_at
+from pipekit.analytics.scores import SCORE_SCHEMA, Mean, pane_rule, pane_subtotals, scored_at
 from pipekit.functions.numbers import round_down
-from pipekit.functions.time import HOUR, MINUTE, from_epoch_seconds
+from pipekit.functions.time import HOUR, MICROS_PER_SECOND, MINUTE, from_epoch_seconds
 from pipekit.operators.joins import restrict_to
 from pipekit.operators.ranking import latest_per_key, top_n
 from pipekit.sources.storage import cached
 from pipekit.sources.upserts import UpsertTable
+from pipekit.streaming.clock import is_believable
+from pipekit.streaming.combiners import combine_windows, read_combined_windows
 from pipekit.streaming.panes import start_panes
 from pipekit.streaming.run import Batch, StreamRun
 from pipekit.streaming.settings import LOCAL_SESSION_MERGE
@@ -31,12 +33,22 @@ def total_player_sessions(
     output: str,
     gap_seconds: float = HOUR,
     allowed_delay: float | None = UPLOAD_DELAY,
+    dead_letters: str | None = None,
 ) -> None:
-    """Total each player's scores per playing session, once the session has closed."""
+    """Total each player's scores per playing session, once the session has closed.
+
+    :param dead_letters: gets the scores whose time cannot be believed, such as milliseconds sent for seconds,
+        which would close all sessions; by default a folder inside the checkpoint. The metric
+        ``unbelievable-counter`` counts them.
+    """
     scores = run.read_topic(subscription, SCORE_SCHEMA).where(F.isnotnull("player"))
     totals = {"n_rows": F.count("*"), "total_score": F.sum("score")}
-    sessions = session_totals(run, scores, scored_at(), gap_seconds, ["player"], totals, allowed_delay)
+    is_usable = is_believable(F.col("epoch_seconds").cast("decimal(19, 0)") * MICROS_PER_SECOND, allowed_delay)
+    time = F.when(is_usable, scored_at())
+    sessions = session_totals(run, scores, time, gap_seconds, ["player"], totals, allowed_delay)
     run.store("sessions", sessions, output, settings=LOCAL_SESSION_MERGE)
+    set_aside = scores.where(~is_usable).observe("set aside", F.count("*").alias("unbelievable-counter"))
+    run.store("unbelievable", set_aside, dead_letters or f"{run.checkpoint}/unbelievable")
 
 
 def subtotal_score_panes(
@@ -63,19 +75,20 @@ def keep_leaderboard(
     """Keep the best players of every window up to date. A score counts however late it comes.
 
     A negative score can drop a leader below anyone else, so the totals of all players are stored,
-    and each micro-batch ranks the windows that it touches afresh.
+    and each micro-batch ranks the windows that it touches afresh. The totals are laid out by time,
+    so it reads only those windows.
     """
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("first_second", "player").agg(F.sum("total_score").alias("total_score"))
 
-    totals = UpsertTable(run.spark, f"{folder}/totals", _TOTALS_SCHEMA, add_up)
+    totals = UpsertTable(run.spark, f"{folder}/totals", _TOTALS_SCHEMA, add_up, ["first_second", "player"])
     add_to_totals, replace_boards = to_upsert_table(totals), to_upsert_table(_board_table(run.spark, folder))
 
     def update(batch: Batch) -> None:
         with cached(batch.rows) as scores:
             add_to_totals(batch)
-            touched = restrict_to(totals.read(), scores, "first_second")
+            touched = totals.read(lambda stored: restrict_to(stored, scores, "first_second"))
             ranked = top_n(touched, ["first_second"], [F.desc("total_score"), "player"], n_places)
             leaders = F.collect_list(F.struct("place", "player", "total_score")).alias("leaders")
             version = F.lit(batch.number).cast("bigint").alias("version")
@@ -93,6 +106,17 @@ def read_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return boards.select(from_epoch_seconds("first_second").alias("window_start"), F.inline("leaders"))
 
 
+def keep_window_means(run: StreamRun, subscription: str, folder: str, window_seconds: float = MINUTE) -> None:
+    """Keep the mean score of every window up to date, whoever scored and however late a score comes."""
+    scores = run.read_topic(subscription, SCORE_SCHEMA)
+    combine_windows(run, "means", scores, scored_at(), window_seconds, [], "score", Mean(), folder)
+
+
+def read_window_means(spark: SparkSession, folder: str) -> DataFrame:
+    """The means that ``keep_window_means`` keeps: one row per window, with null if it has no score."""
+    return read_combined_windows(spark, folder, Mean(), "mean_score double")
+
+
 def _board_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(
         spark, f"{folder}/boards", _BOARDS_SCHEMA, lambda rows: latest_per_key(rows, ["first_second"], ["version"])

@@ -14,7 +14,8 @@ from pipekit.analytics.sensors import (
     negative_alerts,
     on_route,
     parse_lines,
-    with_counters,
+    reading_counters,
+    reading_history,
 )
 from pipekit.functions.numbers import floor_div
 from pipekit.functions.time import (
@@ -23,20 +24,28 @@ from pipekit.functions.time import (
     from_epoch_micros,
     from_instant,
     iso_text,
+    plus_seconds,
     processing_time,
+    window_start,
 )
-from pipekit.sources.storage import spread_single_file, unique_name
+from pipekit.sources.storage import spread_single_file, staged, unique_name
+from pipekit.sources.tables import create_table
 from pipekit.sources.topics import publish
-from pipekit.streaming.metrics import read_measured_topic
+from pipekit.sources.upserts import UpsertTable
+from pipekit.streaming.metrics import count_arrivals, measured
 from pipekit.streaming.run import StreamRun
 from pipekit.streaming.settings import NO_IDLE_BATCHES
-from pipekit.streaming.sinks import fan_out, to_folder, to_table, to_topic
+from pipekit.streaming.sinks import fan_out, to_folder, to_table, to_topic, unchanged
 from pipekit.streaming.windows import ALLOWED_DELAY, first_deliveries, window_totals
 
 WINDOW_SECONDS = 10
 # The columns that the monitoring job can fill. Its table may leave some out.
 MEANS_SCHEMA = "window_start:TIMESTAMP,window_end:TIMESTAMP,factory_code:STRING,mean:FLOAT,timestamp:STRING"
 
+_ARCHIVE_SCHEMA = f"{MESSAGE_SCHEMA}, arrival_time timestamp_ntz"
+_WINDOW = ["window_start", "factory_code"]
+_SUMS = "struct<n: bigint, total: double>"
+
 
 def monitor_sensors(
     run: StreamRun,
@@ -48,6 +57,7 @@ def monitor_sensors(
     threshold: float = LOW_PRESSURE,
     window_seconds: float = WINDOW_SECONDS,
     allowed_delay: float | None = ALLOWED_DELAY,
+    clock_column: str | None = None,
 ) -> None:
     """Divert and count bad readings, and append each factory's mean of the good ones to a table.
 
@@ -57,6 +67,7 @@ def monitor_sensors(
     :param findings_folder: gets the unparsable lines under ``rejected`` and a warning for each
         negative value under ``alerts``; by default a folder inside the checkpoint.
     :param metrics_table: if given, gets the job's rates, backlog and freshness over time.
+    :param clock_column: for a replay, the topic's time column that stands for the present in those metrics.
     """
     spark = run.spark
     means_sink = to_table(spark, table)
@@ -67,17 +78,64 @@ def monitor_sensors(
     means = window_totals(run, good, "publish_time", window_seconds, ["factory_code"], mean, allowed_delay)
     run.start("means", means.withColumn("timestamp", iso_text(processing_time())), means_sink)
 
-    if metrics_table:
-        messages = read_measured_topic(run, subscription, MESSAGE_SCHEMA, "findings", "bad-counter", metrics_table)
-    else:
-        messages = run.read_raw_topic(subscription, MESSAGE_SCHEMA)
-    findings = with_counters(parse_lines(messages, threshold)).where(F.col("route") != GOOD)
+    schema = f"{MESSAGE_SCHEMA}, {clock_column} timestamp_ntz" if clock_column else MESSAGE_SCHEMA
+    parsed, counters = parse_lines(run.read_raw_topic(subscription, schema), threshold), reading_counters()
+    # Good readings are only counted here, so their texts need not be cached.
+    texts = ("csv_line", "factory_code", "machine_id", "variable_name")
+    findings = parsed.withColumns({name: F.when(F.col("route") != GOOD, F.col(name)) for name in texts})
     outputs = fan_out(
         (_error_messages, to_topic(spark, error_topic)),
         (negative_alerts, to_folder(spark, f"{findings_folder}/alerts")),
         (_rejected_lines, to_folder(spark, f"{findings_folder}/rejected")),
+        (unchanged, run.counter_sink("findings", counters)),
+    )
+    if metrics_table:
+        count_arrivals(run, subscription, MESSAGE_SCHEMA)
+        clock = F.col(clock_column) if clock_column else processing_time()
+        outputs = measured(run, outputs, metrics_table, "bad-counter", counters["bad-counter"], clock)
+    run.start("findings", findings.drop("source_time"), outputs)
+
+
+def store_sensor_history(run: StreamRun, subscription: str, table: str, dead_letters: str) -> None:
+    """Append every reading, with its own time, to a typed table that is created if missing; set other lines aside."""
+    parsed = parse_lines(run.read_raw_topic(subscription, MESSAGE_SCHEMA), own_time=True)
+    create_table(run.spark, table, reading_history(parsed).schema)
+    history, letters = to_table(run.spark, table), to_folder(run.spark, dead_letters)
+    run.start("history", parsed, fan_out((reading_history, history), (_rejected_lines, letters)))
+
+
+def store_on_time_means(
+    spark: SparkSession, archive: str, table_folder: str, window_seconds: float = WINDOW_SECONDS, delay: float = 10.0
+) -> None:
+    """Store each factory's mean per window of the good readings that arrived on time.
+
+    :param delay: a reading is late if it arrived this many seconds after its window's end, or later still.
+    """
+    _merge_sums(spark, archive, table_folder, window_seconds, delay, "on_time")
+
+
+def repair_means(
+    spark: SparkSession, archive: str, table_folder: str, window_seconds: float = WINDOW_SECONDS, delay: float = 10.0
+) -> None:
+    """Correct the stored means with the archive's late readings. Only rows with new ones are written.
+
+    A row keeps its on-time and its late sums apart, and a repair replaces the latter. So no reading
+    counts twice, however often the repair is stopped or repeated while the archive grows.
+    """
+    _merge_sums(spark, archive, table_folder, window_seconds, delay, "late")
+
+
+def read_repaired_means(spark: SparkSession, table_folder: str) -> DataFrame:
+    """The stored means, each with what it was before any repair and what the repairs did to it."""
+    n_readings, total = (F.zeroifnull(f"on_time.{part}") + F.zeroifnull(f"late.{part}") for part in ("n", "total"))
+    action = F.when(F.isnull("late"), "kept").when(F.isnull("on_time"), "inserted").otherwise("updated")
+    return _sums_table(spark, table_folder).read().select(
+        *_WINDOW,
+        n_readings.alias("n_readings"),
+        (total / n_readings).alias("mean"),
+        F.expr("on_time.total / on_time.n AS first_mean"),
+        action.alias("action"),
     )
-    run.start("findings", findings, outputs)
 
 
 def publish_bad_readings(run: StreamRun, subscription: str, error_topic: str, threshold: float = LOW_PRESSURE) -> None:
@@ -95,7 +153,8 @@ def alert_on_negative_pressure(run: StreamRun, subscription: str, output: str) -
 def sort_readings(run: StreamRun, subscription: str, output: str, threshold: float = LOW_PRESSURE) -> None:
     """Store every message under ``route=good``, ``bad`` or ``rejected``, counting them on the way."""
     parsed = parse_lines(run.read_raw_topic(subscription, MESSAGE_SCHEMA), threshold)
-    run.store("readings", with_counters(parsed), output, partition_by=["route"])
+    folders, counters = to_folder(run.spark, output, ["route"]), run.counter_sink("readings", reading_counters())
+    run.start("readings", parsed, fan_out((unchanged, folders), (unchanged, counters)))
 
 
 def sort_archive(
@@ -117,13 +176,15 @@ def drop_redeliveries(
     output_topic: str,
     schema: str = MESSAGE_SCHEMA,
     allowed_delay: float | None = None,
+    salts: int = 1,
 ) -> None:
     """Copy an at-least-once topic into one that holds every message exactly once.
 
     :param allowed_delay: by default every id is remembered. A delay bounds that state, at the
         price of dropping any message that is delivered later still.
+    :param salts: over how many tasks to spread the copies of one message, if a sender may repeat it endlessly.
     """
-    unique = first_deliveries(run.read_topic(subscription, schema), "message_id", "publish_time", allowed_delay)
+    unique = first_deliveries(run.read_topic(subscription, schema), "message_id", "publish_time", allowed_delay, salts)
     run.start("unique", unique, to_topic(run.spark, output_topic), settings=NO_IDLE_BATCHES)
 
 
@@ -144,6 +205,31 @@ def publish_readings_live(run: StreamRun, topic: str, per_second: int, seed: int
     run.start("readings", as_messages(readings, from_instant("timestamp")), to_topic(run.spark, topic))
 
 
+def _sums_table(spark: SparkSession, folder: str) -> UpsertTable:
+    def most_complete(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_WINDOW).agg(*(F.max(kind).alias(kind) for kind in ("on_time", "late")))
+
+    schema = f"window_start timestamp_ntz, factory_code string, on_time {_SUMS}, late {_SUMS}"
+    return UpsertTable(spark, folder, schema, most_complete)
+
+
+def _merge_sums(spark: SparkSession, archive: str, folder: str, window_seconds: float, delay: float, kind: str) -> None:
+    """Upsert the sums of the ``on_time`` or the ``late`` good readings where they hold more than is stored."""
+    messages = spark.read.schema(_ARCHIVE_SCHEMA).parquet(archive)
+    windowed = messages.withColumn("window_start", window_start("publish_time", window_seconds))
+    is_late = F.col("arrival_time") >= plus_seconds("window_start", window_seconds + delay)
+    good = on_route(parse_lines(windowed.where(is_late == (kind == "late"))), GOOD)
+    sums = good.groupBy(*_WINDOW).agg(F.expr(f"(count(*) AS n, sum(data_value) AS total) AS {kind}"))
+
+    table = _sums_table(spark, folder)
+    stored = table.read().where(F.isnotnull(kind)).select(*_WINDOW, f"{kind}.n")
+    news = sums.withColumn("n", F.col(kind)["n"]).join(stored, stored.columns, "anti").drop("n")
+    with staged(news) as changed:
+        if not changed.isEmpty():
+            other = {"late": "on_time", "on_time": "late"}[kind]
+            table.upsert(changed.withColumn(other, F.lit(None).cast(_SUMS)), unique_name(kind))
+
+
 def _error_messages(parsed: DataFrame) -> DataFrame:
     return as_messages(on_route(parsed, BAD))
 

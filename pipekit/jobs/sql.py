@@ -1,15 +1,22 @@
 """A streaming job that is stated in SQL."""
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pipekit.analytics.rides import POINT_SCHEMA, POINTS_VIEW
 from pipekit.functions.columns import named
-from pipekit.functions.time import from_instant
-from pipekit.sources.tables import create_table
+from pipekit.functions.time import epoch_micros, from_instant
+from pipekit.sources.commits import Versions
+from pipekit.sources.tables import TableAppender, create_table
 from pipekit.streaming.run import StreamRun
-from pipekit.streaming.sinks import to_table
+from pipekit.streaming.sinks import to_table, to_versions
 from pipekit.streaming.windows import ALLOWED_DELAY, with_watermark
 
+_QUERY = "statement"
+_NEEDS_OTHER_MODE = "STREAMING_OUTPUT_MODE.UNSUPPORTED_OPERATION"
+
 
 def run_statement(
     run: StreamRun,
@@ -28,10 +35,34 @@ def run_statement(
 
     :param view: the name under which the statement sees the topic.
     :param time: the topic's event-time column.
+    :param allowed_delay: how many seconds a window waits for late rows. With none, every row counts
+        whatever its time, and aggregates are appended when the job is drained.
     """
-    with_watermark(run, run.read_topic(subscription, schema), time, allowed_delay).createOrReplaceTempView(view)
+    messages = run.read_topic(subscription, schema)
+    if allowed_delay is None:
+        messages.withColumn(time, F.timestamp_micros(epoch_micros(time))).createOrReplaceTempView(view)
+    else:
+        with_watermark(run, messages, time, allowed_delay).createOrReplaceTempView(view)
     results = run.spark.sql(statement)
     zoned = [field.name for field in results.schema if isinstance(field.dataType, T.TimestampType)]
     results = results.withColumns({name: from_instant(named(name)) for name in zoned})
     create_table(run.spark, table, results.schema)
-    run.start("statement", results, to_table(run.spark, table))
+    try:
+        run.start(_QUERY, results, to_table(run.spark, table))
+    except AnalysisException as refusal:
+        if allowed_delay is not None or refusal.getCondition() != _NEEDS_OTHER_MODE:
+            raise
+        _append_when_drained(run, results, table)
+
+
+def _append_when_drained(run: StreamRun, aggregates: DataFrame, table: str) -> None:
+    """Without a watermark no aggregate is final before the end, so keep the latest results until then."""
+    versions = Versions(run.spark, f"{run.checkpoint}/results/{_QUERY}")
+
+    def append_latest() -> None:
+        if (latest := versions.latest()) is not None:
+            final = run.spark.read.schema(aggregates.schema).parquet(versions.folder(latest))
+            TableAppender(run.spark, table).append(final, f"{run.job_id}_{_QUERY}")
+
+    run.start(_QUERY, aggregates, to_versions(versions), mode="complete")
+    run.when_drained(append_latest)

@@ -4,7 +4,7 @@ Everything is expressed on *entries*, which stand for a stretch of one key's act
 
 =========== ===================================================================================
 ``key``     the session key
-``at``      where the stretch starts, in microseconds; ``seq`` and ``copy`` break ties
+``at``      where the stretch starts, in microseconds; ``seq``, ``digest`` and ``copy`` break ties
 ``last``    where it ends
 ``n_rows``  how many rows it holds that no earlier pane has taken
 ``n_fired`` how many panes it has already fired
@@ -26,7 +26,7 @@ from pipekit.functions.time import duration_micros, epoch_micros, from_epoch_mic
 from pipekit.operators.ordered import ROWS_PER_SLICE, SLICE, Slicing, slice_hot_keys
 from pipekit.sources.storage import materialize
 
-_ORDER = ["at", "seq", "copy"]
+_ORDER = ["at", "seq", "digest", "copy"]
 
 
 @dataclass(frozen=True)
@@ -62,16 +62,22 @@ def session_panes(rows: DataFrame, rule: PaneRule) -> DataFrame:
     return as_panes(group_entries(entries, rule, slicing), rule)
 
 
+def entry_columns(rule: PaneRule) -> dict[str, Column]:
+    """A row's key, its place in the order, and its item. The digest orders different rows that tie."""
+    return {
+        "key": F.col(rule.key),
+        "at": epoch_micros(rule.time),
+        "seq": F.col(rule.tiebreak).cast("bigint"),
+        "digest": F.xxhash64(*rule.columns, *map(F.isnull, rule.columns)),
+        "copy": F.lit(0).cast("bigint"),
+        "item": F.struct(*rule.columns),
+    }
+
+
 def as_entries(rows: DataFrame, rule: PaneRule) -> DataFrame:
     """One entry per row."""
-    items = rows.where(F.isnotnull(rule.key) & F.isnotnull(rule.time)).select(
-        F.col(rule.key).alias("key"),
-        epoch_micros(rule.time).alias("at"),
-        F.col(rule.tiebreak).cast("bigint").alias("seq"),
-        F.lit(0).cast("bigint").alias("copy"),
-        F.struct(*rule.columns).alias("item"),
-    )
-    return _as_single_rows(items)
+    usable = rows.where(F.isnotnull(rule.key) & F.isnotnull(rule.time))
+    return _as_single_rows(usable.select(*(column.alias(name) for name, column in entry_columns(rule).items())))
 
 
 def slice_entries(
@@ -130,22 +136,8 @@ def is_full(rule: PaneRule) -> Column:
     return F.size("members") == rule.size
 
 
-def session_remainders(groups: DataFrame, rule: PaneRule) -> DataFrame:
-    """One group per session, whose members are the rows that are left once its full panes have fired."""
-    fires = is_full(rule)
-    sessions = groups.groupBy("key", "session_start").agg(
-        F.max("last").alias("last"),
-        (F.max("n_fired") + F.count_if(fires)).alias("n_fired"),
-        F.first(F.when(~fires & (F.size("members") > 0), F.col("members")), ignorenulls=True).alias("members"),
-    )
-    return sessions.withColumn("pane_index", F.col("n_fired"))
-
-
-def reopen_sessions(folder: str, like: DataFrame) -> DataFrame:
-    """Read stored session remainders as entries ``like`` the given ones: one per session and waiting row."""
-    members = F.array(F.struct(*_ORDER, "item")).alias("members")
-    schema = like.select("key", F.col("at").alias("session_start"), "last", "n_fired", members).schema
-    sessions = like.sparkSession.read.schema(schema).parquet(folder)
+def reopen_sessions(sessions: DataFrame) -> DataFrame:
+    """Open sessions as entries: one per session, and one per row among its waiting ``members``."""
     extents = sessions.selectExpr("key", "session_start AS at", "last", "0L AS n_rows", "n_fired")
     return _as_single_rows(sessions.select("key", F.inline("members"))).unionByName(extents, allowMissingColumns=True)
 

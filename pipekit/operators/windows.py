@@ -41,6 +41,28 @@ def aggregate_windows(
     return totals.select(*bounds, *keys, *aggregates)
 
 
+def sliding_sums(
+    rows: DataFrame,
+    time: ColumnOrName,
+    seconds: float,
+    step_seconds: float,
+    keys: Sequence[str],
+    sums: Mapping[str, Column],
+) -> DataFrame:
+    """Sum values per key and window of ``seconds``, one of which starts at every step.
+
+    Rows are summed per step first, so only those sums are copied to the overlapping windows.
+    """
+    size, step = duration_micros(seconds), duration_micros(step_seconds)
+    if size % step:
+        raise ValueError(f"A window of {seconds} seconds is no whole number of steps of {step_seconds}")
+    steps = aggregate_windows(rows, time, step_seconds, keys, {name: F.sum(value) for name, value in sums.items()})
+    copies = steps.withColumn("_back", F.explode(F.sequence(F.lit(0), F.lit(size - step), F.lit(step))))
+    opens = from_epoch_micros(epoch_micros("window_start") - F.col("_back"))
+    windows = copies.groupBy(opens.alias("window_start"), plus_seconds(opens, seconds).alias("window_end"), *keys)
+    return windows.agg(*(F.sum(name).alias(name) for name in sums))
+
+
 def aggregate_sessions(
     rows: DataFrame,
     time: ColumnOrName,

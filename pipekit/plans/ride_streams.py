@@ -36,6 +36,24 @@ FROM ride_points WHERE ride_status = 'dropoff' GROUP BY ALL
 """
 
 
+def stream_meter_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the fleet's running meters earn per minute, in sliding windows of ten minutes."""
+    work = Workspace(spark, "run_rate")
+    with work.run_to_end() as run:
+        rides.keep_run_rate(run, table_path(data_dir, "ride_points"), work.path("earnings"))
+    return rides.read_run_rate(spark, work.path("earnings"))
+
+
+STREAM_METER_RUN_RATE_SQL = """
+SELECT date_trunc('minute', event_timestamp) - to_minutes(back) AS window_start,
+       window_start + INTERVAL 10 MINUTE AS window_end,
+       count(*) AS n_points, sum(meter_increment) / 10 AS dollars_per_minute
+FROM (SELECT DISTINCT message_id, event_timestamp, meter_increment FROM ride_points WHERE isfinite(meter_increment)),
+     range(10) AS steps(back)
+GROUP BY ALL
+"""
+
+
 def ride_discounted_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drop-off priced by its number of passengers, with discounts from a stored table."""
     work, topic = Workspace(spark, "discounts"), table_path(data_dir, "ride_points")

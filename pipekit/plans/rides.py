@@ -72,6 +72,26 @@ FROM ({RIDE_RECORDS_SQL})
 """
 
 
+def ride_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and value types that the raw ride topic really carries, with their shares and time spans."""
+    return rides.profile_payloads(read_raw_table(spark, data_dir, "ride_messages"))
+
+
+RIDE_PAYLOAD_PROFILE_SQL = f"""
+WITH objects AS (SELECT DISTINCT * FROM ({RIDE_DOCUMENTS_SQL}) WHERE json_type(doc) = 'OBJECT'),
+fields AS (
+    SELECT publish_time, field.key AS field_name,
+           CASE WHEN field.type = 'VARCHAR' THEN 'string'
+                WHEN regexp_full_match(field.value, '-?[0-9]+') THEN 'integer'
+                WHEN field.type = 'DOUBLE' THEN 'float' ELSE lower(field.type) END AS json_type
+    FROM objects, json_each(doc) AS field
+    QUALIFY row_number() OVER (PARTITION BY message_id, field.key ORDER BY field.id DESC) = 1)
+SELECT field_name, json_type, count(*) AS n_messages, count(*) / (SELECT count(*) FROM objects) AS share,
+       min(publish_time) AS first_seen, max(publish_time) AS last_seen
+FROM fields GROUP BY field_name, json_type
+"""
+
+
 def ride_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's time by the device's own clock, and the 15-second window that holds it."""
     event_time = evaluated_once(parse_zoned_time("point_time", DEVICE_TIME_PATTERN)).alias("event_time")

@@ -9,6 +9,7 @@ from pipekit.analytics import machines
 from pipekit.analytics.sensors import READING_FIELDS, parse_lines
 from pipekit.functions.numbers import is_finite
 from pipekit.jobs import sensors
+from pipekit.plans.rides import ZONED_TIME_SQL
 from pipekit.plans.tables import Workspace, read_raw_table, read_table, table_path
 from pipekit.sources.schemas import compact_schema
 from pipekit.sources.tables import create_table, literal_table
@@ -42,6 +43,43 @@ FROM ({SENSOR_LINES_SQL}) WHERE NOT data_value < 10 GROUP BY ALL
 """
 
 
+def sensor_means_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each factory's stored ten-second means, after a repair has brought in the readings that came too late."""
+    archive, table = table_path(data_dir, "sensor_messages"), Workspace(spark, "repair").path("means")
+    sensors.store_on_time_means(spark, archive, table)
+    sensors.repair_means(spark, archive, table)
+    return sensors.read_repaired_means(spark, table)
+
+
+SENSOR_MEANS_LATE_REPAIR_SQL = f"""
+SELECT window_start, factory_code, count(*) AS n_readings, avg(data_value) AS mean,
+       avg(data_value) FILTER (NOT is_late) AS first_mean,
+       CASE WHEN bool_and(is_late) THEN 'inserted' WHEN bool_or(is_late) THEN 'updated' ELSE 'kept' END AS action
+FROM (SELECT *, time_bucket(INTERVAL 10 SECOND, publish_time) AS window_start,
+             arrival_time >= window_start + INTERVAL 20 SECOND AS is_late
+      FROM ({SENSOR_LINES_SQL}) JOIN (SELECT DISTINCT message_id, arrival_time FROM sensor_messages) USING (message_id))
+WHERE NOT data_value < 10 GROUP BY ALL
+"""
+
+
+def sensor_history_own_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history table of a stream's readings, each with its own time and how much later it was published."""
+    work = Workspace(spark, "history")
+    table = work.table("history")
+    with work.run_to_end() as run:
+        sensors.store_sensor_history(run, table_path(data_dir, "sensor_messages"), table, work.path("dead"))
+    return spark.table(table)
+
+
+SENSOR_HISTORY_OWN_TIME_SQL = f"""
+SELECT message_id, zoned AS source_time, factory_code, machine_id, variable_name, data_value,
+       {ZONED_TIME_SQL} AS measured_at, epoch_us(publish_time) - epoch_us(measured_at) AS lag_micros
+FROM ({SENSOR_LINES_SQL})
+JOIN (SELECT DISTINCT message_id, split_part(csv_line, ',', 1) AS zoned FROM sensor_messages) USING (message_id)
+WHERE data_value IS NOT NULL
+"""
+
+
 def sensor_error_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad readings, read back from the error topic that they were published to."""
     work = Workspace(spark, "errors")

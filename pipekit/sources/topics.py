@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pipekit.functions.columns import as_type
 from pipekit.functions.time import from_instant
 from pipekit.sources.commits import append_once
-from pipekit.sources.storage import is_file, make_folder
+from pipekit.sources.storage import is_file
 
 MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp_ntz, payload binary"
 KEYED_MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp_ntz, key binary, value binary"
@@ -39,12 +39,6 @@ def is_kafka(address: str) -> bool:
     return _KAFKA_ADDRESS.fullmatch(address) is not None
 
 
-def create_topic(spark: SparkSession, address: str) -> None:
-    """Make a folder topic readable before its first message. Brokers manage their own topics."""
-    if not is_kafka(address):
-        make_folder(spark, address)
-
-
 def stream_topic(spark: SparkSession, address: str, schema: str, limits: Mapping[str, int]) -> DataFrame:
     """Read a topic as a stream under a declared schema; ``limits`` bound each micro-batch."""
     reader = spark.readStream.options(**limits)

@@ -1,35 +1,61 @@
-"""Running totals of the metrics that a streaming query observes."""
+"""Named counters of a streaming job, which go on across restarts."""
 
 import json
+import logging
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from pipekit.sources.commits import Versions
-from pipekit.sources.storage import read_note, write_note
+from pipekit.sources.storage import exists, read_note, write_note
 
 LATE_ROWS_COUNTER = "late-rows-dropped"
+# Keeps a query's reports for hours, so that a slow listener misses none.
+LONG_MEMORY = {"spark.sql.streaming.numRecentProgressUpdates": "2000"}
 
+_LOG = logging.getLogger(__name__)
 _TOTALS_NOTE = "totals.json"
+_WINDOW_LOADS = "rows-per-window"
+_MOST_WINDOW_BINS = 10_000
 
 
-class QueryCounters:
-    """Adds up a query's integer metrics, which Spark reports per micro-batch, across restarts.
-
-    No batch is counted twice. Spark reports a batch only after committing it, so a process that is
-    killed in between leaves that batch out of the totals, though not out of the output.
-    """
+class StoredTotals:
+    """Totals that are stored under the number of the last micro-batch in them, so none counts twice."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._saved = spark, Versions(spark, folder)
         self.totals: Counter[str] = Counter()
-        self._next_batch = 0
+        self.next_batch = 0
         if (last_saved := self._saved.latest()) is not None:
             self.totals.update(json.loads(read_note(spark, f"{self._saved.folder(last_saved)}/{_TOTALS_NOTE}")))
-            self._next_batch = last_saved + 1
+            self.next_batch = last_saved + 1
+
+    def add(self, batch_number: int, increase: Mapping[str, int]) -> None:
+        """Add a micro-batch's counts, unless they are in the totals already."""
+        if batch_number < self.next_batch:
+            return
+        totals = self.totals.copy()
+        totals.update(increase)
+        if any(increase.values()):
+            note = json.dumps(totals)
+            self._saved.write(batch_number, lambda folder: write_note(self._spark, f"{folder}/{_TOTALS_NOTE}", note))
+        self.totals, self.next_batch = totals, batch_number + 1
+
+
+class ReportedTotals(StoredTotals):
+    """Adds up what Spark reports after each micro-batch: late rows and observed integer metrics.
+
+    A process that is killed between a commit and its report leaves that batch out. Counters that must
+    be exact go through ``StreamRun.counter_sink``, which stores them before the commit.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, query_checkpoint: str):
+        super().__init__(spark, folder)
+        self._query_checkpoint = query_checkpoint
 
     def follow(self, query: StreamingQuery) -> Iterator[StreamingQueryProgress]:
         """Count the micro-batches that finished since the last call, yielding the report of each."""
@@ -37,25 +63,33 @@ class QueryCounters:
         if latest is None:
             return
         # Fetching all recent reports is slow, and only needed if more than one is new.
-        for progress in query.recentProgress if latest.batchId > self._next_batch else [latest]:
+        for progress in query.recentProgress if latest.batchId > self.next_batch else [latest]:
             is_idle = "addBatch" not in progress.durationMs
-            if not is_idle and progress.batchId >= self._next_batch:
-                self._add(progress)
+            if not is_idle and progress.batchId >= self.next_batch:
+                self.add(progress.batchId, self._increase(progress))
                 yield progress
 
-    def _add(self, progress: StreamingQueryProgress) -> None:
-        self._next_batch = progress.batchId + 1
-        increase = {name: value for name, value in observed_metrics(progress).items() if isinstance(value, int)}
+    def _increase(self, progress: StreamingQueryProgress) -> dict[str, int]:
+        observed = {name: value for row in progress.observedMetrics.values() for name, value in row.asDict().items()}
+        increase = {name: value for name, value in observed.items() if isinstance(value, int)}
         if progress.stateOperators:
-            increase[LATE_ROWS_COUNTER] = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-        self.totals.update(increase)
-        if any(increase.values()):
-            self._saved.write(progress.batchId, self._save)
+            n_dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if n_dropped and _WINDOW_LOADS in observed:
+                n_dropped = max(n_dropped, self._rows_for_closed_windows(progress.batchId, observed[_WINDOW_LOADS]))
+            increase[LATE_ROWS_COUNTER] = n_dropped
+        return increase
 
-    def _save(self, folder: str) -> None:
-        write_note(self._spark, f"{folder}/{_TOTALS_NOTE}", json.dumps(self.totals))
+    def _rows_for_closed_windows(self, batch_number: int, loads: list[Mapping[str, float]]) -> int:
+        """A batch drops the rows of windows that the watermark of the batch before it had closed."""
+        entry = f"{self._query_checkpoint}/offsets/{batch_number - 1}"
+        if not exists(self._spark, entry):
+            _LOG.warning("The late rows of batch %d count once per task and window", batch_number)
+            return 0
+        watermark = json.loads(read_note(self._spark, entry).splitlines()[1])["batchWatermarkMs"]
+        return round(sum(load["y"] for load in loads if load["x"] <= watermark))
 
 
-def observed_metrics(progress: StreamingQueryProgress) -> dict:
-    """All metrics that a micro-batch observed, by name."""
-    return {name: value for row in progress.observedMetrics.values() for name, value in row.asDict().items()}
+def observe_window_loads(rows: DataFrame, window_end_millis: Column) -> DataFrame:
+    """Let ``LATE_ROWS_COUNTER`` count rows. Spark itself counts each task's partial result of a window as one."""
+    loads = F.histogram_numeric(window_end_millis, F.lit(_MOST_WINDOW_BINS))
+    return rows.observe(_WINDOW_LOADS, loads.alias(_WINDOW_LOADS))

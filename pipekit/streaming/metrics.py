@@ -1,67 +1,74 @@
 """A running job's health, recorded in a table for dashboards and alerts."""
 
+import time
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from pipekit.functions.columns import as_type
-from pipekit.functions.time import MICROS_PER_SECOND, epoch_micros
-from pipekit.sources.tables import TableAppender, create_table, literal_table
-from pipekit.sources.topics import is_kafka
-from pipekit.streaming.counters import observed_metrics
-from pipekit.streaming.run import StreamRun
+from pipekit.sources.storage import cached
+from pipekit.sources.tables import create_table, literal_table
+from pipekit.sources.topics import stream_topic
+from pipekit.streaming.run import Batch, Sink, StreamRun
+from pipekit.streaming.sinks import to_table
 
+MESSAGE_COUNTER = "message-counter"
+ARRIVAL_COUNTER = "arrival-counter"
 METRICS_SCHEMA = (
     "batch_id bigint, measured_at timestamp_ntz, n_messages bigint, batch_seconds double, "
     "input_per_second double, processed_per_second double, backlog_messages bigint, "
     "freshness_seconds double, counter string, counter_increase bigint, counter_total bigint"
 )
 
-_OBSERVATION = "freshness"
-_FILE_TIME = "_metadata.file_modification_time"
 
+def count_arrivals(run: StreamRun, address: str, schema: str) -> None:
+    """Start a query that counts every message of a topic once, as it arrives, whatever the run's limits."""
+    counters = run.counter_sink("arrivals", {ARRIVAL_COUNTER: F.count("*")})
+    run.start("arrivals", stream_topic(run.spark, address, schema, limits={}).select(), counters)
+    run.catch_up("arrivals")
 
-def read_measured_topic(run: StreamRun, address: str, schema: str, query: str, counter: str, table: str) -> DataFrame:
-    """Read a topic for ``query``, and add a row to ``table`` after each of its micro-batches.
 
-    ``backlog_messages`` counts the messages in files newer than those processed; for Kafka it is
-    how far the slowest partition lags. ``freshness_seconds`` is the age of the batch's newest
-    message. ``counter_total`` is the job's total of the observed metric named ``counter``.
-    """
-    spark = run.spark
-    create_table(spark, table, as_type(METRICS_SCHEMA))
-    appender = TableAppender(spark, table)
+def measured(run: StreamRun, sink: Sink, table: str, counter: str, increase: Column, clock: Column) -> Sink:
+    """Like ``sink``, but add a row to ``table`` with each micro-batch of messages.
+
+    ``sink`` must keep ``MESSAGE_COUNTER`` and ``counter``, whose aggregate is ``increase``. The backlog is
+    what ``count_arrivals`` has seen beyond the processed messages. ``freshness_seconds`` is the age of the
+    batch's newest message, and ``input_per_second`` the rate at which its messages were published.
 
-    def backlog(progress: StreamingQueryProgress, newest_file: float | None) -> int | None:
-        if is_kafka(address):
-            return int(progress.sources[0].metrics.get("maxOffsetsBehindLatest", 0))
-        if newest_file is None:
-            return None
-        return spark.read.schema(schema).parquet(address).where(F.col(_FILE_TIME).cast("double") > newest_file).count()
+    :param clock: the present, as the largest value in a batch: ``processing_time()``, or for a replay
+        the column that tells when each message arrived.
+    """
+    create_table(run.spark, table, as_type(METRICS_SCHEMA))
+    append = to_table(run.spark, table)
+    statistics = F.count("*"), increase, F.min("publish_time"), F.max("publish_time"), F.max(clock)
 
-    def record(name: str, progress: StreamingQueryProgress) -> None:
-        if name != query:
-            return
-        observed = observed_metrics(progress)
-        started, newest = datetime.fromisoformat(progress.timestamp), observed.get("newest_message")
+    def report(batch: Batch, seconds: float) -> DataFrame:
+        n_messages, n_counted, oldest, newest, now = batch.rows.agg(*statistics).first()
+        totals, published_in = run.counters, _seconds_between(oldest, newest)
         row = (
-            progress.batchId,
-            started.replace(tzinfo=None),
-            progress.numInputRows,
-            progress.batchDuration / 1_000,
-            progress.inputRowsPerSecond,
-            progress.processedRowsPerSecond,
-            backlog(progress, observed.get("newest_file")),
-            None if newest is None else started.timestamp() - newest,
+            batch.number,
+            now,
+            n_messages,
+            seconds,
+            n_messages / published_in if published_in else None,
+            n_messages / seconds,
+            max(totals[ARRIVAL_COUNTER] - totals[MESSAGE_COUNTER], 0),
+            _seconds_between(newest, now),
             counter,
-            observed.get(counter, 0),
-            run.counters[counter],
+            n_counted,
+            totals[counter],
         )
-        appender.append(literal_table(spark, [row], METRICS_SCHEMA), f"{run.job_id}_{name}_{progress.batchId}")
+        return literal_table(run.spark, [row], METRICS_SCHEMA)
+
+    def write(batch: Batch) -> None:
+        started = time.perf_counter()
+        with cached(batch.rows):
+            sink(batch)
+            append(batch.with_rows(report(batch, time.perf_counter() - started)))
+
+    return write
+
 
-    run.on_progress(record)
-    newest_message = (epoch_micros(F.max("publish_time")) / MICROS_PER_SECOND).alias("newest_message")
-    newest_file = [] if is_kafka(address) else [F.max(_FILE_TIME).cast("double").alias("newest_file")]
-    return run.read_topic(address, schema).observe(_OBSERVATION, newest_message, *newest_file)
+def _seconds_between(start: datetime | None, end: datetime | None) -> float | None:
+    return None if start is None or end is None else (end - start).total_seconds()

@@ -1,37 +1,52 @@
 """Count-triggered session panes on a stream.
 
-Spark's per-key state functions hand all rows of a key to one Python task, which a hot key turns
-into the bottleneck of the whole job. So each micro-batch runs the sliced operator of
-``pipekit.operators.panes`` instead, together with a table of the sessions that the batch before it
-left open. That table holds one row per open session, with the few rows still waiting for a pane.
+Spark's per-key state functions hand all rows of a key to one Python task, which a hot key turns into
+the bottleneck of the whole job. So the rows themselves go around the state:
+
+- Every task sums up its rows per key and stretch of time. Only these summaries reach the keyed state,
+  which keeps each open session with the few rows that still wait for a pane.
+- The state gives out the sessions that it held for the keys in the micro-batch, and those that expire.
+- The sliced operator of ``pipekit.operators.panes`` cuts the panes from those sessions and the rows.
+
+A micro-batch therefore writes and shuffles only the state of its own keys and of expiring sessions.
 """
 
+import json
+from collections.abc import Iterator
 from contextlib import ExitStack
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pipekit.functions.time import MICROS_PER_SECOND, epoch_micros
+from pipekit.functions.time import duration_micros, epoch_micros
 from pipekit.operators.panes import (
     PaneRule,
     as_entries,
     as_panes,
+    entry_columns,
     group_entries,
     is_full,
     reopen_sessions,
-    session_remainders,
     slice_entries,
 )
-from pipekit.session import run_together
-from pipekit.sources.commits import Versions
-from pipekit.sources.storage import cached, read_note, staged, write_note
+from pipekit.session import run_together, session_settings
+from pipekit.sources.storage import cached, staged
+from pipekit.streaming.clock import CLOCK, END_OF_TIME_MICROS, Clock, is_believable
 from pipekit.streaming.run import Batch, Sink, StreamRun
-from pipekit.streaming.settings import COMPACT_CACHES
+from pipekit.streaming.settings import COMPACT_SHUFFLES
 
-_IS_END = "_is_end"
-_NEWEST_TIME_NOTE = "_newest_time"
-_BEFORE_ALL_TIME = -(2**62)
+_SESSION = "_session"
+_ORDER = ["at", "seq", "digest"]
+_SESSION_TYPE = """session_start bigint, last bigint, n_fired bigint, has_expired boolean,
+                   members array<struct<at: bigint, seq: bigint, digest: bigint, item: string>>"""
 
 
 def start_panes(
@@ -47,69 +62,150 @@ def start_panes(
 
     A pane fires as soon as it is full, and its rows are forgotten. A session expires, firing its
     remainder, once the stream has seen a time ``allowed_delay`` seconds past the session's end, or
-    when the job is drained. Rows without a key join no pane but still move time forward.
+    when the job is drained. Rows without a key join no pane but still move time forward. Rows from
+    the future join their panes, but do not.
 
     If rows arrive in order, the panes are those of ``session_panes``, wherever batches begin and
     end. A late row is never dropped: it extends an open session, merges two whose panes are then
     counted together, or starts a session of its own.
 
-    :param input_sink: gets each micro-batch of ``rows`` too, without reading them a second time.
+    :param input_sink: gets each micro-batch of ``rows`` too.
     """
-    sessions = _OpenSessions(Versions(run.spark, f"{run.checkpoint}/sessions/{name}"), rule, allowed_delay, sink)
-    newest_time = F.coalesce(epoch_micros(F.max(rule.time)), F.lit(_BEFORE_ALL_TIME))
-    statistics = F.count(rule.key), newest_time, F.count(_IS_END) > 0
 
     def process(batch: Batch) -> None:
-        with cached(batch.rows) as marked:
-            n_keyed_rows, newest, is_end = marked.agg(*statistics).first()
-            arrived = batch.with_rows(marked.where(F.isnull(_IS_END)).drop(_IS_END))
-            writes = [partial(sessions.advance, arrived, n_keyed_rows, newest, is_end)]
+        with session_settings(batch.rows.sparkSession, COMPACT_SHUFFLES), cached(batch.rows) as both:
+            n_keyed_rows = both.agg(F.count(rule.key)).first()[0]
+            arrived = batch.with_rows(both.where(F.isnull(_SESSION)).drop(_SESSION))
+            sessions = both.where(F.isnotnull(_SESSION)).select(f"{_SESSION}.*")
+            writes = [partial(_fire, arrived, n_keyed_rows, sessions, rule, sink)]
             if input_sink:
                 writes.append(partial(input_sink, arrived))
             run_together(run.spark, *writes)
 
-    marker = run.end_marker().select(F.lit(True).alias(_IS_END))
-    run.start(name, rows.unionByName(marker, allowMissingColumns=True), process, settings=COMPACT_CACHES)
-
-
-class _OpenSessions:
-    """The sessions that each micro-batch leaves open, and the newest time that the stream has seen."""
-
-    def __init__(self, versions: Versions, rule: PaneRule, allowed_delay: float, sink: Sink):
-        self._versions, self._rule, self._sink = versions, rule, sink
-        self._patience = round((rule.gap_seconds + allowed_delay) * MICROS_PER_SECOND)
-
-    def advance(self, batch: Batch, n_keyed_rows: int, newest: int, is_end: bool) -> None:
-        """Add a batch's rows, fire what is due and store the rest. A repeat gives the same panes."""
-        entries, slicing = as_entries(batch.rows, self._rule), None
-        with ExitStack() as scratch:
-            if n_keyed_rows > self._rule.rows_per_slice:
-                entries, slicing = slice_entries(entries, self._rule, lambda rows: scratch.enter_context(staged(rows)))
-            if batch.number:
-                earlier = self._versions.folder(batch.number - 1)
-                entries = entries.unionByName(reopen_sessions(earlier, like=entries))
-                newest = max(newest, int(read_note(entries.sparkSession, f"{earlier}/{_NEWEST_TIME_NOTE}")))
-            self._settle(batch, group_entries(entries, self._rule, slicing), newest, is_end)
-
-    def _settle(self, batch: Batch, groups: DataFrame, newest: int, is_end: bool) -> None:
-        spark, rule = groups.sparkSession, self._rule
-
-        def fire(due: DataFrame) -> None:
-            self._sink(batch.with_rows(as_panes(due, rule)))
-
-        def save(folder: str, still_open: DataFrame | None = None) -> None:
-            if still_open is not None:
-                still_open.write.parquet(folder)
-            write_note(spark, f"{folder}/{_NEWEST_TIME_NOTE}", str(newest))
-
-        if is_end:
-            fire(groups)
-            self._versions.write(batch.number, save)
-            return
-        with cached(groups):
-            remainders, has_expired = session_remainders(groups, rule), F.col("last") <= newest - self._patience
-            run_together(
-                spark,
-                partial(fire, groups.where(is_full(rule)).unionByName(remainders.where(has_expired))),
-                partial(self._versions.write, batch.number, partial(save, still_open=remainders.where(~has_expired))),
-            )
+    tracked = _track_sessions(run, rows, rule, Clock(1, allowed_delay), allowed_delay)
+    run.start(name, rows.unionByName(tracked, allowMissingColumns=True), process)
+
+
+def _fire(arrived: Batch, n_keyed_rows: int, sessions: DataFrame, rule: PaneRule, sink: Sink) -> None:
+    """Fire the remainders of expired sessions, and the panes that the rows fill."""
+    due = sessions.where("has_expired").drop("has_expired").withColumn("pane_index", F.col("n_fired"))
+    with ExitStack() as scratch:
+        if n_keyed_rows:
+            entries, slicing = as_entries(arrived.rows, rule), None
+            if n_keyed_rows > rule.rows_per_slice:
+                entries, slicing = slice_entries(entries, rule, lambda rows: scratch.enter_context(staged(rows)))
+            entries = entries.unionByName(reopen_sessions(sessions.where("NOT has_expired")))
+            due = group_entries(entries, rule, slicing).where(is_full(rule)).unionByName(due)
+        sink(arrived.with_rows(as_panes(due, rule)))
+
+
+def _track_sessions(run: StreamRun, rows: DataFrame, rule: PaneRule, clock: Clock, allowed_delay: float) -> DataFrame:
+    """A stream of the sessions that each micro-batch continues or ends, as they were before it."""
+    columns = entry_columns(rule)
+    key_type, item_type = (field.dataType for field in rows.select(columns["key"], columns["item"]).schema)
+    micros = epoch_micros(rule.time)
+    # As JSON, an item passes through Python unchanged whatever its types.
+    as_json = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+    columns["item"] = F.when(columns["key"].isNotNull(), F.to_json(columns["item"], as_json))
+    timed = rows.where(micros.isNotNull()).select(*(columns[name].alias(name) for name in ("key", *_ORDER, "item")))
+    progress = F.when(is_believable(F.col("at"), allowed_delay), F.col("at")).otherwise(-clock.lead_micros)
+    watched = clock.watch(timed, progress, run)
+
+    tracker = _Tracker(rule.size, duration_micros(rule.gap_seconds), clock.lead_micros)
+    summaries = watched.drop(CLOCK).mapInArrow(tracker.summarize, timed.schema.toNullable().toDDL() + _Tracker.COUNTS)
+    # Spark drops rows that lag behind the watermark, so the summaries are stamped with the end of time.
+    never_late = F.lit(END_OF_TIME_MICROS).alias(CLOCK, metadata=watched.schema[CLOCK].metadata)
+    output = T.StructType().add("key", key_type).add("session", T.StringType())
+    keyed = summaries.select("*", never_late).groupBy("key")
+    given_out = keyed.applyInPandasWithState(
+        tracker.advance, output, "sessions string", "append", GroupStateTimeout.EventTimeTimeout
+    )
+    sessions = given_out.select("key", F.inline(F.array(F.from_json("session", _SESSION_TYPE))))
+    members = F.transform(
+        "members",
+        lambda member: F.struct(
+            *(member[name].alias(name) for name in _ORDER),
+            F.lit(0).cast("bigint").alias("copy"),
+            F.from_json(member["item"], item_type, as_json).alias("item"),
+        ),
+    )
+    return sessions.withColumn("members", members).select(F.struct("*").alias(_SESSION))
+
+
+class _Session(NamedTuple):
+    """A stretch of activity with ``n_rows`` that no pane has taken. ``latest`` holds enough of the last."""
+
+    start: int
+    last: int
+    n_fired: int
+    n_rows: int
+    latest: list[list]
+
+
+@dataclass(frozen=True)
+class _Tracker:
+    """Keeps each key's open sessions. What is left of a session after its full panes are its last rows,
+    so all but the last few rows of a stretch need only be counted."""
+
+    COUNTS = ", start bigint, n_rows bigint"
+
+    size: int
+    gap_micros: int
+    lead_micros: int
+
+    def summarize(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The last rows of each key and gap-long stretch. The very last also counts those left out."""
+        for batch in batches:
+            batch = batch.filter(batch["key"].is_valid()).sort_by([(name, "ascending") for name in ("key", *_ORDER)])
+            keys, times = batch["key"].dictionary_encode().indices.to_numpy(), batch["at"].to_numpy()
+            opens = np.diff(keys, prepend=-1) | np.diff(times // self.gap_micros, prepend=0) != 0
+            stretch, firsts = np.cumsum(opens) - 1, np.flatnonzero(opens)
+            lengths = np.diff(firsts, append=len(batch))[stretch]
+            n_after = firsts[stretch] + lengths - 1 - np.arange(len(batch))
+            n_rows = np.where(n_after == 0, np.maximum(lengths - self.size + 1, 1), 1)
+            counted = batch.append_column("start", pa.array(times[firsts[stretch]]))
+            yield counted.append_column("n_rows", pa.array(n_rows)).filter(n_after < self.size)
+
+    def advance(self, key: tuple, summaries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Take in a key's summaries or its timeout, and give out the sessions that the micro-batch needs."""
+        watermark = state.getCurrentWatermarkMs()
+        held = [_Session(*fields) for fields in json.loads(state.get[0])] if state.exists else []
+        still_open = [session for session in held if self._expiry(session) > watermark]
+        arrived = [] if state.hasTimedOut else [stretch for chunk in summaries for stretch in self._stretches(chunk)]
+        if sessions := self._merge(still_open + arrived):
+            state.update((json.dumps(sessions),))
+            # A timeout fires once the watermark has passed it.
+            state.setTimeoutTimestamp(max(min(map(self._expiry, sessions)) - 1, watermark, 1))
+        else:
+            state.remove()
+        needed = [session for session in held if arrived or self._expiry(session) <= watermark]
+        if needed:
+            yield pd.DataFrame({"key": key[0], "session": [self._as_json(session, watermark) for session in needed]})
+
+    def _stretches(self, summaries: pd.DataFrame) -> Iterator[_Session]:
+        for _, at, seq, digest, item, start, n_rows, *_ in summaries.iloc[:, :7].to_numpy(object).tolist():
+            yield _Session(start, at, 0, n_rows, [[at, seq, digest, item]])
+
+    def _merge(self, stretches: list[_Session]) -> list[_Session]:
+        groups, reach = [], None
+        for stretch in sorted(stretches):
+            if reach is None or stretch.start - reach >= self.gap_micros:
+                groups.append([])
+                reach = stretch.last
+            groups[-1].append(stretch)
+            reach = max(reach, stretch.last)
+        return [self._remainder(*zip(*group)) for group in groups]
+
+    def _remainder(self, starts: tuple, lasts: tuple, fired: tuple, counts: tuple, latest: tuple) -> _Session:
+        n_full, n_waiting = divmod(sum(counts), self.size)
+        rows = sorted(row for some in latest for row in some)
+        return _Session(starts[0], max(lasts), sum(fired) + n_full, n_waiting, rows[len(rows) - n_waiting :])
+
+    def _expiry(self, session: _Session) -> int:
+        """The watermark at which a session ends. Draining a job reaches it for any session."""
+        return -(-min(session.last + self.gap_micros + self.lead_micros, END_OF_TIME_MICROS * 3 // 4) // 1_000)
+
+    def _as_json(self, session: _Session, watermark: int) -> str:
+        members = [dict(zip([*_ORDER, "item"], row)) for row in session.latest]
+        extent = {"session_start": session.start, "last": session.last, "n_fired": session.n_fired}
+        return json.dumps({**extent, "has_expired": self._expiry(session) <= watermark, "members": members})

@@ -8,7 +8,7 @@ from enum import StrEnum
 from typing import NamedTuple, Self
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -23,7 +23,7 @@ from pipekit.sources.storage import (
     write_note,
 )
 from pipekit.sources.topics import is_kafka, stream_lines, stream_topic
-from pipekit.streaming.counters import QueryCounters
+from pipekit.streaming.counters import LONG_MEMORY, ReportedTotals, StoredTotals
 from pipekit.streaming.settings import state_defaults
 
 _LOG = logging.getLogger(__name__)
@@ -78,7 +78,9 @@ class StreamRun:
         self._interval_seconds = interval_seconds
         self._starters: dict[str, Callable[[], StreamingQuery]] = {}
         self._queries: dict[str, StreamingQuery] = {}
-        self._counters: dict[str, QueryCounters] = {}
+        self._reported: dict[str, ReportedTotals] = {}
+        self._counted: list[StoredTotals] = []
+        self._final_steps: list[Callable[[], None]] = []
         self._listeners: list[Callable[[str, StreamingQueryProgress], None]] = []
         self._end_folder = f"{checkpoint}/end-of-input"
         self._was_stopped = False
@@ -103,18 +105,30 @@ class StreamRun:
                     self._mark_end()
                     self._queries = {name: start() for name, start in self._starters.items()}
                     self._wait()
+                if self.until == Until.DRAINED and not self._was_stopped:
+                    for step in self._final_steps:
+                        step()
         finally:
             self.stop()
             self._report_progress()
 
     @property
     def counters(self) -> Counter[str]:
-        """The job's totals, over all its runs, of the integer metrics that its queries observe."""
+        """The job's totals over all its runs: its counter sinks, late rows and observed integer metrics."""
         totals = Counter()
-        for query in self._counters.values():
-            totals.update(query.totals)
+        for some in [*self._counted, *self._reported.values()]:
+            totals.update(some.totals)
         return totals
 
+    def counter_sink(self, name: str, counts: Mapping[str, Column]) -> Sink:
+        """A sink that adds integer aggregates of each micro-batch to the job's ``counters``.
+
+        They are stored before Spark commits the batch, so a kill neither loses nor repeats a count.
+        """
+        stored = StoredTotals(self.spark, f"{self.checkpoint}/counter-sinks/{name}")
+        self._counted.append(stored)
+        return lambda batch: stored.add(batch.number, dict(zip(counts, batch.rows.agg(*counts.values()).first())))
+
     def read_topic(self, address: str, schema: str) -> DataFrame:
         """A topic as a stream, within this run's batch limits."""
         return stream_topic(self.spark, address, schema, self._limits)
@@ -168,13 +182,17 @@ class StreamRun:
         writer = rows.writeStream.foreachBatch(lambda batch, number: sink(Batch(batch, number, f"{label}_{number}")))
         self._launch(name, writer.outputMode(mode), settings)
 
-    def catch_up(self) -> None:
-        """Let the queries started so far finish, so that later ones see their output.
+    def catch_up(self, *names: str) -> None:
+        """Let the named queries, or all started so far, finish, so that later ones see their output.
 
         Does nothing while running until stopped, when later queries keep picking up new output.
         """
         if self.until != Until.STOPPED:
-            self._wait()
+            self._wait(names)
+
+    def when_drained(self, step: Callable[[], None]) -> None:
+        """Call ``step`` once all queries have taken the last of an input that has ended."""
+        self._final_steps.append(step)
 
     def on_progress(self, listener: Callable[[str, StreamingQueryProgress], None]) -> None:
         """Call ``listener`` with the query's name and Spark's report after every micro-batch."""
@@ -203,23 +221,24 @@ class StreamRun:
 
         def start_query() -> StreamingQuery:
             # A query keeps a copy of the settings that it was started with.
-            with session_settings(self.spark, {**state_defaults(self.spark), **(settings or {})}):
+            with session_settings(self.spark, {**LONG_MEMORY, **state_defaults(self.spark), **(settings or {})}):
                 return writer.start()
 
         if self.until == Until.DRAINED and not self._limits:
             # One micro-batch takes all remaining input, so the end marker can travel with it.
             self._mark_end()
-        self._counters[name] = QueryCounters(self.spark, f"{self.checkpoint}/counters/{name}")
-        self._starters[name] = start_query
+        totals_folder = f"{self.checkpoint}/counters/{name}"
+        self._reported[name] = ReportedTotals(self.spark, totals_folder, self._query_checkpoint(name))
         self._queries[name] = start_query()
+        self._starters[name] = start_query
 
     def _mark_end(self) -> None:
         if not exists(self.spark, f"{self._end_folder}/marker"):
             write_note(self.spark, f"{self._end_folder}/marker", "end\n")
 
-    def _wait(self) -> None:
+    def _wait(self, names: Sequence[str] = ()) -> None:
         while True:
-            active = [query for query in self._queries.values() if query.isActive]
+            active = [self._queries[name] for name in names or self._queries if self._queries[name].isActive]
             self._report_progress()
             for query in self._queries.values():
                 if failure := query.exception():
@@ -231,7 +250,7 @@ class StreamRun:
 
     def _report_progress(self) -> None:
         for name, query in self._queries.items():
-            for progress in self._counters[name].follow(query):
+            for progress in self._reported[name].follow(query):
                 report = name, progress.batchId, progress.numInputRows, progress.batchDuration
                 _LOG.info("Query %s finished batch %d: %d rows in %d ms", *report)
                 for listener in self._listeners:

@@ -27,9 +27,12 @@ LOCAL_SESSION_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.loca
 # For a query that ends in ``join_in_windows`` or ``first_deliveries``. Their output never waits for
 # a window to close, so state can be freed with the next input instead of in an extra micro-batch.
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-# For a sink that caches the result of a shuffle: lets Spark merge small partitions first, so that a
-# small micro-batch is not written as one tiny file per shuffle partition.
-COMPACT_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# For a sink that shuffles: lets Spark merge small partitions, also in a stateful query and before caching,
+# so that a small micro-batch is not written as one tiny file per shuffle partition.
+COMPACT_SHUFFLES = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 _N_STORES = "spark.sql.shuffle.partitions"
 _TASKS_PER_SMALL_STORE = 4

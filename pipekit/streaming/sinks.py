@@ -4,50 +4,70 @@ They serve queries with several outputs, and tables and topics that others write
 with a single folder of its own uses Spark's file sink, through ``StreamRun.store``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pipekit.session import run_together
-from pipekit.sources.commits import append_once
-from pipekit.sources.storage import cached, make_folder
+from pipekit.sources.commits import Versions, append_once
+from pipekit.sources.storage import OwnFolder, cached, make_folder
 from pipekit.sources.tables import TableAppender
-from pipekit.sources.topics import create_topic, publish
+from pipekit.sources.topics import is_kafka, publish
 from pipekit.sources.upserts import UpsertTable
 from pipekit.streaming.run import Batch, Sink
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def to_folder(spark: SparkSession, folder: str) -> Sink:
+def to_folder(spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> Sink:
     """Append to a Parquet folder."""
     make_folder(spark, folder)
-    return lambda batch: append_once(batch.rows, folder, batch.change_id)
+    return _appending(lambda rows, change_id: append_once(rows, folder, change_id, partition_by))
 
 
 def to_topic(spark: SparkSession, address: str) -> Sink:
     """Publish to a topic. Only a Kafka topic may receive a repeated micro-batch twice."""
-    create_topic(spark, address)
-    return lambda batch: publish(batch.rows, address, batch.change_id)
+    if is_kafka(address):
+        return lambda batch: publish(batch.rows, address, batch.change_id)
+    return to_folder(spark, address)
 
 
 def to_table(spark: SparkSession, table: str) -> Sink:
     """Append to a table. Raises at once if the table does not exist."""
-    appender = TableAppender(spark, table)
-    return lambda batch: appender.append(batch.rows, batch.change_id)
+    return _appending(TableAppender(spark, table).append)
 
 
 def to_upsert_table(table: UpsertTable) -> Sink:
     """Merge into a keyed table, and keep a long run from piling up old versions of it."""
 
     def write(batch: Batch) -> None:
-        table.upsert(batch.rows, batch.change_id)
-        table.tidy()
+        if table.has_applied(batch.change_id):
+            _discard(batch)
+        else:
+            table.upsert(batch.rows, batch.change_id)
+            table.tidy()
 
     return write
 
 
+def to_versions(versions: Versions) -> Sink:
+    """Keep only the latest results of a query that gives out all of them in every micro-batch."""
+
+    def write(batch: Batch) -> None:
+        if versions.latest() == batch.number:
+            _discard(batch)
+        else:
+            versions.write(batch.number, batch.rows.write.parquet)
+
+    return write
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The transformation for a branch of ``fan_out`` that takes the rows as they are."""
+    return rows
+
+
 def fan_out(*branches: tuple[Transform, Sink]) -> Sink:
     """Feed several sinks side by side, each through its own transformation, from one reading of the batch."""
 
@@ -57,3 +77,23 @@ def fan_out(*branches: tuple[Transform, Sink]) -> Sink:
             run_together(rows.sparkSession, *writes)
 
     return write
+
+
+def _appending(append: Callable[[DataFrame, str], OwnFolder | None]) -> Sink:
+    """Spark repeats only its last micro-batch, so the receipt of each is removed when the next comes."""
+    receipts: list[OwnFolder] = []
+
+    def write(batch: Batch) -> None:
+        if receipts:
+            receipts.pop().remove()
+        if receipt := append(batch.rows, batch.change_id):
+            receipts.append(receipt)
+        else:
+            _discard(batch)
+
+    return write
+
+
+def _discard(batch: Batch) -> None:
+    """Compute a repeated micro-batch all the same: that is when stateful operators store their state."""
+    batch.rows.write.format("noop").mode("append").save()

@@ -2,29 +2,24 @@
 
 Each operator takes an ``allowed_delay`` in seconds. A window closes once the stream has seen a time
 that far past its end; then its state is freed and rows that still come for it are dropped. With
-``None`` nothing closes, and no row is dropped, until the job is drained.
+``None`` nothing closes, and no row is dropped, until the job is drained. A time that is not
+believable (see ``pipekit.streaming.clock``) fails the query before it can close any window.
 """
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipekit.functions.columns import ColumnOrName, as_column, named
-from pipekit.functions.time import DAY, MICROS_PER_SECOND, duration_micros, epoch_micros, from_epoch_micros
+from pipekit.functions.columns import ColumnOrName, named
+from pipekit.functions.time import duration_micros
 from pipekit.operators.joins import salted_join
+from pipekit.streaming.clock import CLOCK, Clock
+from pipekit.streaming.counters import observe_window_loads
 from pipekit.streaming.run import StreamRun
 
 ALLOWED_DELAY = 120.0
 
-_CLOCK = "_clock"
-_YEAR = 366 * DAY
-_NEVER_SECONDS = 12_000 * _YEAR
-_END_OF_TIME_MICROS = 30_000 * _YEAR * MICROS_PER_SECOND
-
 
 def window_totals(
     run: StreamRun,
@@ -36,8 +31,11 @@ def window_totals(
     allowed_delay: float | None,
 ) -> DataFrame:
     """Aggregate per fixed window and key. Each window comes out once, when it closes."""
-    clock = _Clock(seconds, allowed_delay)
-    windows = clock.attach(rows, time, run).groupBy(clock.window().alias("_window"), *keys)
+    clock = Clock(seconds, allowed_delay)
+    clocked = clock.attach(rows, time, run)
+    if allowed_delay is not None:
+        clocked = observe_window_loads(clocked, clock.window_end_millis())
+    windows = clocked.groupBy(clock.window().alias("_window"), *keys)
     totals = windows.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     bounds = (clock.read(f"_window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
     return totals.select(*bounds, *keys, *aggregates)
@@ -57,8 +55,8 @@ def session_totals(
     Rows exactly one gap apart belong to different sessions. Spark would join them, so it is given a
     gap that is one microsecond shorter, and the microsecond is added back to ``session_end``.
     """
-    clock = _Clock(gap_seconds, allowed_delay)
-    session = F.session_window(_CLOCK, f"{duration_micros(gap_seconds) - 1} microseconds")
+    clock = Clock(gap_seconds, allowed_delay)
+    session = F.session_window(CLOCK, f"{duration_micros(gap_seconds) - 1} microseconds")
     sessions = clock.attach(rows, time, run).groupBy(*keys, session)
     return sessions.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())).select(
         *keys,
@@ -81,66 +79,36 @@ def join_in_windows(
     Whichever row comes first waits for the other. At any moment nearly all rows fall into the
     current window, so the join is salted.
     """
-    clock = _Clock(seconds, allowed_delay)
+    clock = Clock(seconds, allowed_delay)
     left, right = (
-        clock.attach(side, time).withColumn("_window", clock.window()).drop(_CLOCK)
+        clock.attach(side, time).withColumn("_window", clock.window()).drop(CLOCK)
         for side, time in ((rows, rows_time), (sparse, sparse_time))
     )
     joined = salted_join(left, right, ["_window"])
     return joined.withColumn("window_start", clock.read("_window.start")).drop("_window")
 
 
-def first_deliveries(rows: DataFrame, identity: str, time: str, allowed_delay: float | None) -> DataFrame:
+def first_deliveries(
+    rows: DataFrame, identity: str, time: str, allowed_delay: float | None, salts: int = 1
+) -> DataFrame:
     """Keep the first copy of each message. Rows with the same ``identity`` are copies.
 
-    Spark's de-duplication sends all copies of a message to one task. In case a stuck sender repeats
-    a message endlessly, every task first drops the copies within each bundle of its own rows.
+    :param salts: all copies of a message meet in one task. Where a stuck sender may repeat one endlessly,
+        more salts first thin them out by input partition, at the price of remembering each id twice.
     """
+    clocked = Clock(1, allowed_delay).attach(rows, time)
+    if salts > 1:
+        salted = clocked.withColumn("_salt", F.spark_partition_id() % salts)
+        clocked = salted.dropDuplicates([identity, CLOCK, "_salt"]).drop("_salt")
+    return clocked.dropDuplicates([identity, CLOCK]).drop(CLOCK)
 
-    def one_per_bundle(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bundle in bundles:
-            yield bundle.take(pc.index_in(bundle[identity].unique(), bundle[identity]))
-
-    thinned = rows.mapInArrow(one_per_bundle, rows.schema)
-    return _Clock(1, allowed_delay).attach(thinned, time).dropDuplicates([identity, _CLOCK]).drop(_CLOCK)
 
-
-def with_watermark(run: StreamRun, rows: DataFrame, time: str, allowed_delay: float | None) -> DataFrame:
+def with_watermark(run: StreamRun, rows: DataFrame, time: str, allowed_delay: float) -> DataFrame:
     """Turn ``time`` into the zoned, watermarked column that Spark's own window functions expect.
 
-    For queries in SQL. Unlike with the other operators, a time before 1970 counts as late.
+    For queries in SQL. Their watermark starts at 1970, so an earlier time is late, and is counted as that.
     """
-    watched = _Clock(1, allowed_delay, lead_years=0).attach(rows, time, run)
-    timed = watched.select(*(F.col(_CLOCK).alias(time) if name == time else named(name) for name in rows.columns))
+    watched = Clock(1, allowed_delay, runs_ahead=False).attach(rows, time, run)
+    timed = watched.select(*(F.col(CLOCK).alias(time) if name == time else named(name) for name in rows.columns))
     # Filters stay above an observation, so all messages and the end marker move the watermark.
     return timed.observe("messages", F.count("*").alias("message-counter"))
-
-
-class _Clock:
-    """The event-time column that Spark's watermark follows.
-
-    The watermark starts at 1970, so rows from devices with unset clocks could count as late from
-    the outset. This clock therefore runs some 2,000 years ahead, by a whole number of windows.
-    """
-
-    def __init__(self, window_seconds: float, allowed_delay: float | None, lead_years: int = 2_000):
-        self._size = duration_micros(window_seconds)
-        self._lead = lead_years * _YEAR * MICROS_PER_SECOND // self._size * self._size
-        self._delay = _NEVER_SECONDS if allowed_delay is None else allowed_delay
-
-    def attach(self, rows: DataFrame, time: ColumnOrName, run: StreamRun | None = None) -> DataFrame:
-        """Add the clock to rows that have a time. If ``run`` drains, it jumps past every window."""
-        timed = rows.where(as_column(time).isNotNull())
-        clocked = timed.withColumn(_CLOCK, F.timestamp_micros(epoch_micros(time) + self._lead))
-        end = F.timestamp_micros(F.lit(_END_OF_TIME_MICROS))
-        if run is not None:
-            clocked = clocked.unionByName(run.end_marker().select(end.alias(_CLOCK)), allowMissingColumns=True)
-        watched = clocked.withWatermark(_CLOCK, f"{math.ceil(self._delay * 1_000)} milliseconds")
-        return watched.where(F.col(_CLOCK) < end)
-
-    def window(self) -> Column:
-        return F.window(_CLOCK, f"{self._size} microseconds")
-
-    def read(self, column: str, plus_micros: int = 0) -> Column:
-        """The real time behind a reading of the clock."""
-        return from_epoch_micros(F.unix_micros(column) - (self._lead - plus_micros))

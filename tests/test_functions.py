@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pipekit.functions import geo, numbers, text, time
-from pipekit.functions.records import csv_record, json_record
+from pipekit.functions.records import csv_record, json_field_types, json_record
 from pipekit.sources.schemas import compact_schema
 
 
@@ -172,3 +172,18 @@ def test_all_types_are_read_from_json_and_csv(evaluate):
     lines = {"2025-01-02T02:00:00Z,2025-01-02,true,1.5,aGk=": record, ",2025,,,": None, ",,,x,": None}
     assert evaluate(lambda v: json_record(v, schema), documents) == documents
     assert evaluate(lambda v: csv_record(v, schema), lines) == lines
+
+
+def test_field_types_follow_how_a_value_is_written(frame):
+    # The damaged documents are made up for the test.
+    written = r'{"a" :1.0,"b":-12,"c":1e2,"d":"7","e":{"a":1,"a":2},"f":["x"],"g":null,"h":1,"\u0068":true,"i":"\":"}'
+    huge = '{"big": 1' + "0" * 50 + ', "over": 1e999, "": ""}'
+    types = "float integer float string object array null boolean string".split()
+    expected = {
+        written: list(zip("abcdefghi", types)),
+        huge: [("big", "integer"), ("over", "float"), ("", "string")],
+        " {} ": [],
+        **dict.fromkeys([None, "", "[{}]", "{'a': 1}", '{"a": 1', '{"a": 1} {}', '{"a": NaN}', '{"a": "\\x"}', "null"]),
+    }
+    documents = frame("text string", zip(expected))
+    assert dict(documents.select("text", json_field_types("text")).collect()) == expected

@@ -11,7 +11,7 @@ from pipekit.plans.tables import SCHEMAS, table_path
 from pipekit.sources.schemas import compact_schema
 from pipekit.sources.tables import create_table
 from pipekit.streaming.run import Until
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, assert_rows, data_folder
 
 RUNS = (Until.CAUGHT_UP, Until.CAUGHT_UP, Until.DRAINED)
 
@@ -86,3 +86,21 @@ def test_player_sessions(replay, path, stored):
 def test_leaderboard(spark, replay, path):
     replay(scores.keep_leaderboard, ["game_scores"], path("board"))
     assert_result_of("stream_leaderboard", scores.read_leaderboard(spark, path("board")))
+
+
+def test_window_means(spark, replay, path):
+    replay(scores.keep_window_means, ["game_scores"], path("means"))
+    in_one_batch = named_queries()["user_mean_combiner"].run(spark, data_folder("sf0.001")).where("scope = 'window'")
+    assert_rows(scores.read_window_means(spark, path("means")), in_one_batch.select("window_start", "mean_score"))
+
+
+def test_run_rate(spark, replay, path):
+    replay(rides.keep_run_rate, ["ride_points"], path("earnings"))
+    assert_result_of("stream_meter_run_rate", rides.read_run_rate(spark, path("earnings")))
+
+
+def test_sensor_history(spark, replay, path, table, stored):
+    replay(sensors.store_sensor_history, ["sensor_messages"], table, path("dead"))
+    assert_result_of("sensor_history_own_time", spark.table(table))
+    n_messages = pq.read_metadata(table_path(data_folder("sf0.001"), "sensor_messages")).num_rows
+    assert spark.table(table).count() + stored("dead").count() == n_messages

@@ -11,7 +11,7 @@ from pipekit.jobs.sql import run_statement
 from pipekit.sources.topics import KEYED_MESSAGE_SCHEMA, MESSAGE_SCHEMA
 from pipekit.streaming.counters import LATE_ROWS_COUNTER
 from pipekit.streaming.run import Until
-from tests.support import START_SECOND, assert_rows, at
+from tests.support import START_SECOND, START_SECOND, assert_rows, at
 
 
 def point(message_id, second, fare=None, status="dropoff", **fields):
@@ -38,10 +38,10 @@ def test_points_for_a_closed_window_are_dropped(feed, run_job, path, stored):
     topic = feed(POINT_SCHEMA)
     topic.publish(point(1, 0), point(2, 180))
     run_job(rides.count_points_per_window, topic.address, path("out"))
-    topic.publish(point(3, 59), point(4, 60))
+    topic.publish(*[point(3, 59)] * 50, point(4, 60))
     run = run_job(rides.count_points_per_window, topic.address, path("out"), until=Until.DRAINED)
     assert_rows(stored("out").drop("window_end"), [(at(0), 1), (at(60), 1), (at(180), 1)])
-    assert run.counters[LATE_ROWS_COUNTER] == 1
+    assert run.counters[LATE_ROWS_COUNTER] == 50
 
 
 def test_discounts_are_loaded_once_and_read_from_the_table(spark, feed, run_job, table, path, stored):
@@ -72,6 +72,23 @@ def test_a_statement_closes_its_windows_even_for_rows_that_it_filters_out(spark,
     assert run.counters == {"message-counter": 5, LATE_ROWS_COUNTER: 1}
 
 
+def test_a_statement_without_a_delay_keeps_times_before_1970(spark, feed, run_job, table):
+    topic, before_1970 = feed(POINT_SCHEMA), -START_SECOND - 60
+    statement = "SELECT window.start, count(*) AS n FROM ride_stream GROUP BY window(event_timestamp, '1 minute')"
+    for until in (Until.CAUGHT_UP, Until.DRAINED):
+        topic.publish(point(1, 0), point(2, before_1970))
+        run_job(run_statement, statement, topic.address, table, allowed_delay=None, until=until)
+    run_job(run_statement, statement, topic.address, table, allowed_delay=None, until=Until.DRAINED)
+    assert_rows(spark.table(table), [(at(before_1970), 2), (at(0), 2)])
+
+
+def test_a_statement_without_a_delay_or_aggregates_writes_at_once(spark, feed, run_job, table):
+    topic = feed(POINT_SCHEMA)
+    topic.publish(point(1, 5))
+    run_job(run_statement, "SELECT event_timestamp FROM ride_stream", topic.address, table, allowed_delay=None)
+    assert_rows(spark.table(table), [(at(5),)])
+
+
 def test_a_fare_waits_across_a_restart_for_its_rates(feed, run_job, path, stored):
     points, ticks = feed(POINT_SCHEMA), feed(TICK_SCHEMA, "ticks")
     points.publish(point(1, 99.999, 10.0), point(2, 100, 10.0))

@@ -1,5 +1,7 @@
 from datetime import datetime
 
+import pytest
+
 from pipekit.analytics.scores import SCORE_SCHEMA
 from pipekit.jobs import scores
 from pipekit.streaming.run import Until
@@ -42,3 +44,36 @@ def test_a_negative_score_lets_an_unranked_player_move_up(spark, feed, run_job,
         (at(60), 1, "z", 1),
     ]
     assert_rows(scores.read_leaderboard(spark, path("board")), expected)
+
+
+@pytest.mark.parametrize(("allowed_delay", "n_set_aside"), [(None, 1), (scores.UPLOAD_DELAY, 2)])
+def test_a_time_in_the_wrong_unit_loses_no_score(feed, run_job, path, stored, allowed_delay, n_set_aside):
+    topic, options = feed(SCORE_SCHEMA), {"allowed_delay": allowed_delay, "dead_letters": path("dead")}
+    topic.publish(score("a", 1, 0), (90, "milliseconds", 2, 1_749_859_200_000), (91, "nanoseconds", 4, 1_749 * 10**15))
+    topic.publish(score("b", 8, 5))
+    run_job(scores.total_player_sessions, topic.address, path("out"), limits={"maxFilesPerTrigger": 1}, **options)
+    topic.publish(score("a", 16, 10), score("c", 32, 20))
+    run = run_job(scores.total_player_sessions, topic.address, path("out"), until=Until.DRAINED, **options)
+
+    seen = stored("out").select("player", "total_score").union(stored("dead").select("player", "score"))
+    assert_rows(seen, [("a", 17), ("milliseconds", 2), ("nanoseconds", 4), ("b", 8), ("c", 32)])
+    assert stored("dead").count() == run.counters["unbelievable-counter"] == n_set_aside
+
+
+def test_one_new_score_reads_only_the_totals_near_its_window(spark, feed, run_job, path, monkeypatch):
+    topic, scans, restrict_to = feed(SCORE_SCHEMA), [], scores.restrict_to
+    topic.publish(*(score(f"player {n % 500}", 1, 60 * (n // 500)) for n in range(200_000)))
+    run_job(scores.keep_leaderboard, topic.address, path("board"))
+
+    def counted(*arguments):
+        restricted = restrict_to(*arguments)
+        restricted.collect()
+        scans.append(restricted._jdf.queryExecution().executedPlan().collectLeaves().head().metrics())
+        return restricted
+
+    monkeypatch.setattr(scores, "restrict_to", counted)
+    topic.publish(score("player 3", 9, 6_000))
+    run_job(scores.keep_leaderboard, topic.address, path("board"))
+    assert 500 < scans[0].apply("numOutputRows").value() <= 25_000
+    leader = scores.read_leaderboard(spark, path("board")).where("total_score > 1")
+    assert_rows(leader, [(at(6_000), 1, "player 3", 10)])

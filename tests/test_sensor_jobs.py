@@ -13,6 +13,7 @@ from pipekit.sources.tables import create_table
 from pipekit.streaming.run import StreamRun, Until
 from tests.support import assert_rows, at
 
+ARCHIVE_SCHEMA = f"{MESSAGE_SCHEMA}, arrival_time timestamp_ntz"
 LINES = [f"t,plant,press,bar,{value}" for value in ("10", "30,extra", " 9.99 ", "-0.0", "-1E-7", "ERR")]
 LINES += ["t,,press,bar,NaN", 't,"a,b",press,bar,5', "t,plant,press,bar", None]
 
@@ -66,6 +67,43 @@ def test_metrics_follow_a_shrinking_backlog(spark, topic, run_job, table, path):
     assert all(row.freshness_seconds > 0 and row.processed_per_second > 0 for row in metrics.collect())
 
 
+def test_freshness_is_the_age_of_the_newest_message_by_the_given_clock(spark, feed, run_job, table, path):
+    topic = feed(ARCHIVE_SCHEMA)
+    topic.publish((1, at(0), LINES[0], at(47)), (2, at(4), LINES[0], at(5)))
+    create_table(spark, table, compact_schema(sensors.MEANS_SCHEMA))
+    options = {"metrics_table": f"{table}_metrics", "clock_column": "arrival_time"}
+    run_job(sensors.monitor_sensors, topic.address, path("errors"), table, **options)
+    metrics = spark.table(f"{table}_metrics").select("measured_at", "freshness_seconds", "input_per_second")
+    assert_rows(metrics, [(at(47), 43.0, 0.5)])
+
+
+def test_a_repair_changes_only_rows_with_new_late_readings(spark, feed, path, tmp_path):
+    archive = feed(ARCHIVE_SCHEMA)
+
+    def reading(factory, value, arrival):
+        return 1, at(9), f"t,{factory},m,bar,{value}", at(arrival)
+
+    def repaired():
+        sensors.repair_means(spark, archive.address, path("means"))
+        return sensors.read_repaired_means(spark, path("means")).drop("window_start")
+
+    archive.publish(reading("a", 10, 19.999), reading("a", 30, 20), reading("b", 50, 9), reading("c", "NaN", 99))
+    archive.publish(reading("b", 9, 99))
+    sensors.store_on_time_means(spark, archive.address, path("means"))
+    others = [("b", 1, 50.0, 50.0, "kept"), ("c", 1, math.nan, None, "inserted")]
+    for _ in range(2):
+        assert_rows(repaired(), [("a", 2, 20.0, 10.0, "updated"), *others])
+    archive.publish(reading("a", 80, 5_000))
+    assert_rows(repaired(), [("a", 3, 40.0, 10.0, "updated"), *others])
+    assert len(list(tmp_path.glob("means/0*"))) == 3
+
+
+def test_a_lines_own_time_is_kept_only_on_request(frame):
+    messages = frame(MESSAGE_SCHEMA, [(1, at(0), LINES[0])])
+    assert is_recent(parse_lines(messages).first().source_time)
+    assert parse_lines(messages, own_time=True).first().source_time == "t"
+
+
 def test_counters_add_up_over_batches(topic, run_job, path, stored):
     topic.publish((20, at(2), "t,a,m,bar,-Infinity"))
     run = run_job(sensors.sort_readings, topic.address, path("out"), limits={"maxFilesPerTrigger": 1})

@@ -1,8 +1,8 @@
 import random
+import re
 from collections import Counter
 from datetime import datetime
 from itertools import batched
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pipekit.operators.joins import lookup_join
 from pipekit.operators.panes import PaneRule
 from pipekit.session import session_settings
-from pipekit.sources.storage import visible_names
+from pipekit.sources.storage import all_names
 from pipekit.streaming.counters import LATE_ROWS_COUNTER
 from pipekit.streaming.frequent import read_frequent_items, track_frequent_items
 from pipekit.streaming.panes import start_panes
@@ -67,8 +67,8 @@ def test_a_window_is_written_once_and_late_rows_are_counted(topic, count_job, ru
     run_job(count_job, 5)
     assert stored("out").collect() == [(at(start), 2)]
 
-    topic.publish(("a", at(start + 2), 5), ("a", at(start + 8), 6))
-    assert run_job(count_job, 5, until=Until.DRAINED).counters[LATE_ROWS_COUNTER] == 1
+    topic.publish(*[("a", at(start + 2), 5)] * 50, ("a", at(start - 100), 7), ("a", at(start + 8), 6))
+    assert run_job(count_job, 5, until=Until.DRAINED).counters[LATE_ROWS_COUNTER] == 51
     assert_rows(stored("out"), [(at(start), 2), (at(start + 7), 3)])
 
 
@@ -85,6 +85,43 @@ def test_draining_waits_for_the_last_batch_and_keeps_times_before_1970(topic, co
         run_job(count_job, None)
 
 
+def test_a_time_from_the_future_stops_the_job_before_it_closes_any_window(topic, count_job, run_job, path, spark):
+    topic.publish(("a", at(0), 1), ("a", datetime(9999, 1, 1), 2))
+    with pytest.raises(StreamingQueryException, match="9999-01-01 00:00:00 is not believable"):
+        run_job(count_job, 5)
+    assert spark.read.schema("n bigint").parquet(path("out")).isEmpty()
+
+
+def test_counters_survive_a_kill_and_count_a_repeated_batch_once(spark, topic, run_job, path):
+    def job(run, crash):
+        counters = run.counter_sink("rows", {"n": F.count("*")})
+
+        def write(batch):
+            counters(batch)
+            if crash:
+                raise RuntimeError("power cut")
+
+        run.start("count", run.read_topic(topic.address, SCHEMA), write)
+
+    topic.publish(("a", at(0), 1), ("a", at(0), 2))
+    # This run commits its batch but, like a killed one, never gets to read Spark's report.
+    job(StreamRun(spark, path("checkpoint"), Until.CAUGHT_UP), crash=False)
+    for query in spark.streams.active:
+        query.awaitTermination()
+    topic.publish(("a", at(0), 3))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        run_job(job, crash=True)
+    assert run_job(job, crash=False).counters == {"n": 3}
+
+
+def test_a_run_keeps_only_the_receipt_of_its_last_batch(spark, topic, run_job, path, stored):
+    for number in range(4):
+        topic.publish(("a", at(0), number))
+    sink = to_folder(spark, path("out"))
+    run_job(lambda run: run.start("copy", run.read_topic(topic.address, SCHEMA), sink), limits=FILE_BY_FILE)
+    assert (stored("out").count(), len(all_names(spark, path("out/_changes")))) == (4, 1)
+
+
 def test_a_drain_that_is_stopped_early_closes_nothing(spark, topic, count_job, run_job, path, stored):
     for number in range(4):
         topic.publish(("a", at(0), number))
@@ -149,17 +186,21 @@ def test_windows_resume_from_the_state_store_of_a_cluster(spark, topic, count_jo
     assert list(tmp_path.glob("checkpoint/**/*.changelog"))
 
 
-def test_endless_copies_are_thinned_before_the_shuffle(topic, run_job, path, stored):
+@pytest.mark.parametrize(("salts", "n_meeting"), [(1, 25_000), (8, 5)])
+def test_copies_are_dropped_in_the_jvm_and_salts_thin_them_first(topic, run_job, path, stored, salts, n_meeting):
     reports = []
 
     def job(run):
-        run.store("unique", first_deliveries(run.read_topic(topic.address, SCHEMA), "id", "t", None), path("out"))
+        unique = first_deliveries(run.read_topic(topic.address, SCHEMA), "id", "t", None, salts)
+        assert not re.search("Python|Arrow|Pandas", unique._jdf.queryExecution().analyzed().toString())
+        run.store("unique", unique, path("out"))
         run.on_progress(lambda name, progress: reports.append(progress.stateOperators[0].customMetrics))
 
-    topic.publish(*[("a", at(0), 1)] * 25_000, ("b", at(0), 2))
+    for others in ([("b", at(0), 2)], [], [], [], []):
+        topic.publish(*[("a", at(0), 1)] * 5_000, *others)
     run_job(job)
     assert_rows(stored("out"), [("a", at(0), 1), ("b", at(0), 2)])
-    assert reports[0]["numDroppedDuplicateRows"] < 10
+    assert reports[0]["numDroppedDuplicateRows"] == n_meeting - 1
 
 
 def test_a_stream_joins_a_table_too_large_to_broadcast(spark, topic, run_job, path, stored):
@@ -187,16 +228,49 @@ def test_ordered_panes_ignore_batch_boundaries_and_restarts(topic, pane_job, run
     assert_rows(stored("out"), panes_by_hand(events, size, GAP))
 
 
-def test_full_panes_fire_at_once_and_expired_sessions_are_forgotten(spark, topic, pane_job, run_job, path, stored):
+@pytest.fixture
+def pane_states(pane_job, run_job):
+    """Runs the pane job, and gives Spark's report on its state after each micro-batch."""
+
+    def run_once(size, allowed_delay):
+        states = []
+
+        def job(run):
+            pane_job(run, size, allowed_delay)
+            run.on_progress(lambda name, progress: states.extend(progress.stateOperators))
+
+        run_job(job)
+        return states
+
+    return run_once
+
+
+def test_full_panes_fire_at_once_and_expired_sessions_are_forgotten(topic, pane_states, stored):
     topic.publish(("a", at(0), 1), ("a", at(1), 2), ("a", at(2), 3), (None, at(11.999), 4))
-    run_job(pane_job, 2, 0)
+    assert pane_states(2, 0)[-1].numRowsTotal == 1
     assert_rows(stored("out"), [("a", at(0), 0, True, [1, 2])])
 
     topic.publish((None, at(12), 5))
-    run_job(pane_job, 2, 0)
+    assert pane_states(2, 0)[-1].numRowsTotal == 0
     assert_rows(stored("out"), [("a", at(0), 0, True, [1, 2]), ("a", at(0), 1, False, [3])])
-    states = path("checkpoint/sessions/panes")
-    assert spark.read.parquet(str(Path(states, visible_names(spark, states)[-1]))).isEmpty()
+
+
+def test_a_batch_writes_only_the_state_of_its_own_keys(topic, pane_states, stored):
+    topic.publish(*((f"key {number}", at(0), number) for number in range(5_000)))
+    pane_states(2, 100)
+    topic.publish(("key 7", at(1), -1))
+    states = pane_states(2, 100)
+    assert (sum(state.numRowsUpdated for state in states), states[-1].numRowsTotal) == (1, 5_000)
+    assert_rows(stored("out"), [("key 7", at(0), 0, True, [7, -1])])
+
+
+def test_a_row_from_the_future_gets_its_pane_but_expires_no_session(topic, pane_job, run_job, stored):
+    future = datetime(9999, 1, 1)
+    topic.publish(("a", at(0), 1), ("b", future, 2))
+    run_job(pane_job, 2, 0)
+    topic.publish(("a", at(1), 3))
+    run_job(pane_job, 2, 0, until=Until.DRAINED)
+    assert_rows(stored("out"), [("a", at(0), 0, True, [1, 3]), ("b", future, 0, False, [2])])
 
 
 def test_a_small_batch_of_panes_makes_few_files(spark, topic, pane_job, run_job, stored):
