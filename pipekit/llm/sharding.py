@@ -5,6 +5,10 @@ exponentially distributed with its weight as the rate. The shortest wins, and th
 that child (the straw buckets of Weil et al., *CRUSH*, 2006). A child wins in proportion to its weight,
 and its draw does not depend on its siblings. So changing a subtree's weight moves rows only into or
 out of that subtree, never between two others.
+
+A shard can also be a *spare*, which keeps its place in the tree but takes no rows. Where a spare would
+have won, its branch is delayed until the first shard in service. Waiting times have no memory, so the
+other shards still fill exactly by weight, and putting a spare into service moves rows only into it.
 """
 
 import math
@@ -16,30 +20,39 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pipekit.functions.columns import bind
 from pipekit.llm.ranks import with_rank
 from pipekit.sources.tables import literal_table
 
+_TREE_SCHEMA = "levels array<array<array<struct<seed: bigint, weight: double, delay: int, place: int>>>>"
+
 
 @dataclass(frozen=True)
 class Shard:
-    """A leaf of the tree. One with weight zero gets no rows."""
+    """A leaf of the tree. Make it a spare while it is not built yet, or to drain it."""
 
     number: int
     weight: float = 1.0
+    is_spare: bool = False
 
     @property
     def name(self) -> str:
         """What the shard's draws are derived from."""
         return f"shard-{self.number}"
 
+    @property
+    def shards(self) -> list["Shard"]:
+        """The leaves at or below this node."""
+        return [self]
+
 
 @dataclass(frozen=True)
 class Branch:
     """A region or a rack.
 
     :param name: what its draws are derived from; renaming a branch moves its rows.
-    :param fixed_weight: by default a branch weighs as much as its children, so a new shard draws rows
-        into its whole region. Under a fixed weight, changes inside a branch stay inside it.
+    :param fixed_weight: by default a branch weighs as much as its children, so a heavier shard draws rows
+        into its whole region. Under a fixed weight, changes of weight inside a branch stay inside it.
     """
 
     name: str
@@ -51,13 +64,19 @@ class Branch:
         """The branch's share of its parent's rows, relative to its siblings."""
         return sum(child.weight for child in self.children) if self.fixed_weight is None else self.fixed_weight
 
+    @property
+    def shards(self) -> list[Shard]:
+        """The leaves below this node that have a weight."""
+        return [shard for child in self.children if child.weight for shard in child.shards]
+
 
 def even_tree(n_shards: int, shards_per_rack: int, racks_per_region: int) -> list[Branch]:
-    """Regions that hold shards 0 to ``n_shards - 1`` of equal weight, filled one after another.
+    """Regions that hold shards 0 to ``n_shards - 1`` of equal weight. Spares fill up the last region.
 
-    If all regions are full, one more shard opens a new region and so takes rows only into itself.
+    Whatever the count, one more shard takes rows only into itself.
     """
-    shards = map(Shard, range(n_shards))
+    per_region = shards_per_rack * racks_per_region
+    shards = (Shard(n, is_spare=n >= n_shards) for n in range(math.ceil(n_shards / per_region) * per_region))
     racks = (Branch(f"rack-{n}", members) for n, members in enumerate(batched(shards, shards_per_rack)))
     return [Branch(f"region-{n}", members) for n, members in enumerate(batched(racks, racks_per_region))]
 
@@ -65,22 +84,21 @@ def even_tree(n_shards: int, shards_per_rack: int, racks_per_region: int) -> lis
 def with_shard(rows: DataFrame, regions: Sequence[Branch], key: str = "doc_id", name: str = "shard") -> DataFrame:
     """Add each row's shard number. Only its ``key`` and the tree decide, and nothing is shuffled.
 
-    Rows with equal keys, null included, share a shard. A row makes one draw per child along its path.
+    Rows with equal keys, null included, share a shard. A row draws for the children along its path, and
+    for those of the branches that hold spares.
     """
-    levels, numbers = _levels(regions)
-    schema = "levels array<array<array<struct<seed: bigint, weight: double, place: int>>>>, numbers array<int>"
-    tree = literal_table(rows.sparkSession, [(levels, numbers)], schema).select(F.struct("*")).scalar()
+    levels, delays = _levels(Branch("", regions), key)
+    tree = literal_table(rows.sparkSession, [(levels,)], _TREE_SCHEMA).scalar()
 
-    def waiting_time(child: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(child["seed"], key), 11) + 1) / float(2**53)
-        return F.struct((-F.log(uniform) / child["weight"]).alias("time"), child["place"].alias("place"))
+    def descend(delays: Column) -> Column:
+        def arrival(child: Column) -> Column:
+            time = _waiting_time(child["seed"], child["weight"], key) + delays[child["delay"]]
+            return F.struct(time.alias("time"), child["place"].alias("place"))
 
-    def descend(place: Column, level: Column) -> Column:
-        return F.array_min(F.transform(level[place], waiting_time))["place"]
+        return F.aggregate(name, F.lit(0), lambda at, level: F.array_min(F.transform(level[at], arrival))["place"])
 
     # Subqueries are not allowed inside higher-order functions, so the tree becomes a column first.
-    leaf = F.aggregate(F.col(name)["levels"], F.lit(0), descend)
-    return rows.withColumn(name, tree).withColumn(name, F.col(name)["numbers"][leaf])
+    return rows.withColumn(name, tree).withColumn(name, bind(F.array(*delays), descend))
 
 
 def assign_shards(rows: DataFrame, regions: Sequence[Branch], key: str = "doc_id") -> DataFrame:
@@ -91,29 +109,57 @@ def assign_shards(rows: DataFrame, regions: Sequence[Branch], key: str = "doc_id
     return with_rank(with_shard(rows, regions, key), "shard", [key], "slot")
 
 
-def _levels(regions: Sequence[Branch]) -> tuple[list, list[int]]:
-    """For each level and node, the seed, weight and place of its children; and the leaves' numbers."""
-    nodes, levels = [("", Branch("", regions))], []
+def _levels(root: Branch, key: str) -> tuple[list, list[Column]]:
+    """For each level and branch, its children's draws and their places below; a shard's place is its number.
+
+    Also the delays that the children refer to. The first is none at all.
+    """
+    if len({shard.number for shard in root.shards}) < len(root.shards) or not _is_in_service(root):
+        raise ValueError("Each shard needs a number of its own, and one must be in service")
+    nodes, levels, delays = [("", root)], [], [F.lit(0.0)]
     while all(isinstance(node, Branch) for _, node in nodes):
-        level, below = [], []
-        for path, node in nodes:
-            level.append([])
-            for child in _weighted_children(node):
-                below.append((f"{path}/{child.name}", child))
-                seed = xxhash.xxh64_intdigest(below[-1][0].encode()) >> 1
-                level[-1].append((seed, float(child.weight), len(below) - 1))
+        level, below = [[] for _ in nodes], []
+        for entries, parent in zip(level, nodes):
+            for path, child in _children(*parent):
+                if _is_in_service(child):
+                    has_spares = any(shard.is_spare for shard in child.shards)
+                    place = child.number if isinstance(child, Shard) else len(below)
+                    entries.append((_seed(path), float(child.weight), len(delays) if has_spares else 0, place))
+                    delays += [_delay(path, child, key)] if has_spares else []
+                    below.append((path, child))
         nodes = below
         levels.append(level)
-    numbers = [node.number for _, node in nodes if isinstance(node, Shard)]
-    if len(set(numbers)) < len(nodes):
-        raise ValueError("All shards must lie at the same depth, each under a number of its own")
-    return levels, numbers
+    if not all(isinstance(node, Shard) for _, node in nodes):
+        raise ValueError("All shards must lie at the same depth")
+    return levels, delays
+
+
+def _delay(path: str, node: Branch | Shard, key: str) -> Column:
+    """How much later than a node's first shard its first shard in service arrives."""
+    if not any(shard.is_spare for shard in node.shards):
+        return F.lit(0.0)
+    children = _children(path, node)
+    times = [_waiting_time(F.lit(_seed(at)).cast("bigint"), F.lit(child.weight), key) for at, child in children]
+    served = (time + _delay(at, child, key) for time, (at, child) in zip(times, children) if _is_in_service(child))
+    return F.array_min(F.array(*served)) - F.array_min(F.array(*times))
+
+
+def _waiting_time(seed: Column, weight: Column, key: str) -> Column:
+    return -F.log((F.shiftrightunsigned(F.xxhash64(seed, key), 11) + 1) / float(2**53)) / weight
+
+
+def _seed(path: str) -> int:
+    return xxhash.xxh64_intdigest(path.encode()) >> 1
+
+
+def _is_in_service(node: Branch | Shard) -> bool:
+    return not all(shard.is_spare for shard in node.shards)
 
 
-def _weighted_children(branch: Branch) -> list[Branch | Shard]:
+def _children(path: str, branch: Branch) -> list[tuple[str, Branch | Shard]]:
+    """The children that have a weight, each with its path."""
     if len({child.name for child in branch.children}) < len(branch.children):
         raise ValueError(f"The children of {branch.name!r} must have different names")
-    weights = [child.weight for child in branch.children]
-    if not any(weights) or not all(0 <= weight < math.inf for weight in weights):
-        raise ValueError(f"The weights below {branch.name!r} must be finite, not negative and not all zero")
-    return [child for child in branch.children if child.weight]
+    if not all(0 <= child.weight < math.inf for child in branch.children):
+        raise ValueError(f"The weights below {branch.name!r} must be finite and not negative")
+    return [(f"{path}/{child.name}", child) for child in branch.children if child.weight]

@@ -51,10 +51,21 @@ def test_under_a_fixed_weight_changes_stay_inside_the_rack(moves):
     assert {(a, b) for a, b in moves(two_regions(RACK), two_regions(grown)) if a != b} == {(0, 8), (1, 8)}
 
 
-def test_a_shard_in_a_new_region_takes_its_share_and_nothing_else_moves(moves):
-    moved = Counter({pair: n for pair, n in moves(even_tree(40, 4, 2), even_tree(41, 4, 2)).items() if len(set(pair)) > 1})
-    assert {after for _, after in moved} == {40}
-    assert moved.total() == pytest.approx(N_ROWS / 41, rel=0.15)
+@pytest.mark.parametrize("n_shards", [1, 11, 12, 15, 40])
+def test_one_more_shard_takes_its_share_and_nothing_else_moves(moves, n_shards):
+    counts, loads = moves(even_tree(n_shards, 4, 2), even_tree(n_shards + 1, 4, 2)), Counter()
+    for (before, after), n_rows in counts.items():
+        assert after in (before, n_shards)
+        loads[after] += n_rows
+    even = N_ROWS / (n_shards + 1)
+    assert loads == pytest.approx(dict.fromkeys(range(n_shards + 1), even), abs=4 * even**0.5)
+
+
+def test_draining_a_shard_spreads_only_its_rows_by_weight(moves):
+    drained = replace(RACK, children=[Shard(0), Shard(1, 3, is_spare=True)])
+    moved = {(a, b): n for (a, b), n in moves(two_regions(RACK), two_regions(drained)).items() if a != b}
+    weights = {0: 1, 2: 1, 3: 1, 4: 1, 5: 4, 6: 1}
+    assert moved == pytest.approx({(1, shard): N_ROWS / 4 * weight / 9 for shard, weight in weights.items()}, rel=0.15)
 
 
 def test_slots_are_gapless_and_do_not_depend_on_partitioning(spark):
