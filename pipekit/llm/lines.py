@@ -114,19 +114,21 @@ def _stretches_for_one_edit(distinct: DataFrame, texts: DataFrame, stage: Stage)
 
     Two lines that are one edit apart become equal when any stretch around the edit is deleted. So halves
     are deleted first, which rules out most lines with four keys each, and then blocks within the halves
-    that found a partner. Stretches are measured on the shorter line of a pair, which has ``base``
-    characters: each line stands once for the shorter and once for the longer one.
+    that found a partner. Of those blocks, only the ones in which the partners first differ are needed.
+    Stretches are measured on the shorter line of a pair, which has ``base`` characters: each line stands
+    once for the shorter and once for the longer one.
     """
     halves = distinct.select(*_PLACE, F.posexplode("half_keys").alias("half", "key"))
-    suspects = _with_lines(_sharing_key(halves, stage).select(*_PLACE, "half"), texts)
+    suspects = _with_lines(_with_key_where(halves, F.count("*") > 1, stage).select(*_PLACE, "half"), texts)
     suspects = suspects.withColumn("n_chars", F.length("line")).withColumn("half", F.array(*_halves())[F.col("half")])
     suspects = suspects.select(*_PLACE, "line", "half.*").withColumn("step", F.expr("int(sqrt(high - low)) + 1"))
     suspects = stage(suspects.hint("rebalance", *_PLACE))
 
     blocks = suspects.withColumn("low", F.explode(F.sequence("low", F.expr("greatest(low, high - 1)"), "step")))
     blocks = blocks.withColumn("high", F.expr("least(high, low + step)"))
-    keyed = stage(blocks.select(*_PLACE, "low", "high", _stretch_key(F.struct("base", "low", "high")).alias("key")))
-    shared = _sharing_key(keyed, stage).select(*_PLACE, "low", "high")
+    key, content = _stretch_key(F.struct("base", "low", "high")), F.expr("substr(line, low + 1, high - low + 1)")
+    keyed = stage(blocks.select(*_PLACE, "low", "high", key.alias("key"), F.xxhash64(content).alias("content")))
+    shared = _with_key_where(keyed, F.min("content") != F.max("content"), stage).select(*_PLACE, "low", "high")
     return stage(shared.join(suspects.select(*_PLACE, "line").distinct(), list(_PLACE)))
 
 
@@ -159,10 +161,10 @@ def _after_earliest(keyed: DataFrame, keys: Sequence[str], stage: Stage) -> Data
     return keyed.join(_shared_keys(keyed, keys, stage), list(keys)).where(F.col("earliest") < F.struct(*_PLACE))
 
 
-def _sharing_key(keyed: DataFrame, stage: Stage) -> DataFrame:
-    """The rows whose key another row has too."""
-    shared = stage(keyed.groupBy("key").count().where("count > 1").select("key"))
-    return keyed.join(shared, "key", "semi")
+def _with_key_where(keyed: DataFrame, condition: Column, stage: Stage) -> DataFrame:
+    """The rows of the keys that meet an aggregate ``condition``."""
+    chosen = stage(keyed.groupBy("key").agg(condition.alias("is_met")).where("is_met").select("key"))
+    return keyed.join(chosen, "key", "semi")
 
 
 def _shared_keys(keyed: DataFrame, keys: Sequence[str], stage: Stage) -> DataFrame:

@@ -33,6 +33,8 @@ def test_the_earliest_line_stays_and_odd_rows_survive(spark):
         3: footer,
         4: long,
         5: f"first\n{long[:90_000]}x{long[90_000:]}\nlast",
+        6: "=" * 100_000,
+        7: "=" * 100_001,
         **ODD_TEXTS,
     }
     result = remove_repeated_lines(with_odd_rows(corpus(spark, texts), 1, texts[1]))
@@ -43,8 +45,9 @@ def test_the_earliest_line_stays_and_odd_rows_survive(spark):
         2: ("Own words\nPage 23 of the annual report!\n", 4, 1),
         3: ("", 1, 1),
         5: ("first\nlast", 3, 1),
+        7: ("", 1, 1),
     }
-    unchanged = [(4, long), *ODD_TEXTS.items(), (None, texts[1]), (None, None)]
+    unchanged = [(4, long), (6, texts[6]), *ODD_TEXTS.items(), (None, texts[1]), (None, None)]
     assert_rows([row[:2] for row in rows if not row.n_removed], unchanged)
     assert_clashing_columns_kept(result, rows)
 
