@@ -8,8 +8,10 @@ window* stands for them all (Feng and Deng, *Allign*, 2021). A document of ``n``
 1. Windows with equal min-hashes are joined. Each meets the first few holders of its min-hash.
 2. For each pair of documents, an interval join finds where enough hash functions agree at once.
 3. There, the Jaccard similarity of every passage's shingles is computed.
-4. Where too many min-hashes have further holders for step 2 to be sure, passages are also joined on
-   their whole content. So no verbatim repeat is lost, however common its shingles are.
+
+Where several min-hashes have too many holders for all to meet, passages are joined on longer keys too.
+Bands of min-hashes tell a similar passage from those that share only a phrase, and a hash of the whole
+content makes sure that no verbatim repeat is lost, however common its shingles are.
 """
 
 from collections.abc import Iterator
@@ -20,17 +22,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipekit.functions.columns import bind
 from pipekit.llm import arrays
 from pipekit.llm.corpus import Stage, comparable_texts, staging, store, unique_documents, with_findings
 from pipekit.llm.spans import covered_spans, gaps, gather_spans, or_no_spans
+from pipekit.operators.ranking import top_n
 
 _WORD_WITH_SPACE = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 _WINDOW_SCHEMA = "min_hash bigint, doc_id bigint, start int, end int"
 _MATCH_SCHEMA = "doc_id bigint, source_id bigint, start int, end int"
+_EARLINESS = ("doc_id", "start")
 _STARTS_PER_BLOCK = 512
 _SHINGLES_PER_STEP = 100_000
 
@@ -45,6 +49,7 @@ class PassageSearch:
 
     :param n_hashes: with ``min_agreeing`` of them, the defaults propose 98% of pairs at a similarity of 0.8.
     :param n_holders: how many of a min-hash's earliest windows each later one is joined with.
+    :param n_bands: of ``min_agreeing`` min-hashes each, for crowded passages. The default proposes 94%.
     """
 
     passage_words: int = 50
@@ -53,6 +58,7 @@ class PassageSearch:
     n_hashes: int = 6
     min_agreeing: int = 3
     n_holders: int = 3
+    n_bands: int = 4
 
     def __post_init__(self):
         if not (0 < self.shingle_words <= self.passage_words and 0 < self.min_agreeing <= self.n_hashes):
@@ -125,19 +131,23 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
 def _search(texts: DataFrame, search: PassageSearch) -> DataFrame:
     with staging(texts.sparkSession) as stage:
         windows = _shared_windows(texts, search, stage)
-        place = F.row_number().over(Window.partitionBy("min_hash").orderBy("doc_id", "start"))
-        holders = stage(windows.withColumn("place", place).where(F.col("place") <= search.n_holders + 1))
-        stretches = stage(_agreeing_stretches(windows, holders.where(F.col("place") <= search.n_holders), search))
-        unsure = stage(_unsure_stretches(windows, holders.where(F.col("place") > search.n_holders), search))
+        # Up to one window more than there are holders, all windows of a min-hash meet.
+        earliest = stage(top_n(windows, ["min_hash"], _EARLINESS, search.n_holders + 2))
+        place = F.col("place")
+        holders, crowded = earliest.where(place <= search.n_holders), earliest.where(place > search.n_holders + 1)
+        stretches = stage(_agreeing_stretches(windows, holders, search.min_agreeing))
+        unsure = stage(_unsure_stretches(windows, crowded, search))
 
         involved = stretches.select("owner").union(unsure.select("owner")).distinct().toDF("doc_id")
         cutting = texts.join(involved.hint("shuffle_hash"), "doc_id", "semi")
         blocks = stage(cutting.mapInArrow(partial(_blocks, search=search), "owner bigint, block int, shingles binary"))
-        near = stage(_verified(_with_shingles(stretches, blocks, search), search))
-        verbatim = _verbatim(_with_shingles(unsure, blocks, search), search, stage)
+        longer = stage(_longer_keys(_with_shingles(unsure, blocks, search), search))
+        bands, contents = longer.where("NOT is_content").drop("is_content"), longer.where("is_content")
+        banded = _agreeing_stretches(bands, stage(top_n(bands, ["min_hash"], _EARLINESS, 1)), 1)
 
-        merged = near.union(verbatim).groupBy("doc_id", "source_id").agg(covered_spans(gather_spans()).alias("spans"))
-        return store(merged.select("doc_id", "source_id", F.inline("spans")))
+        candidates = stage(_merged(stretches.union(banded), "doc_id", "source_id", "owner"))
+        near = stage(_verified(_with_shingles(candidates, blocks, search), search))
+        return store(_merged(near.union(_verbatim(contents, search, stage)), "doc_id", "source_id"))
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
@@ -151,40 +161,41 @@ def _shared_windows(texts: DataFrame, search: PassageSearch, stage: Stage) -> Da
 def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches):
         shingles, bounds = arrays.shingle_hashes(batch["text"], search.shingle_words)
-        for salt in arrays.mix(np.arange(1, search.n_hashes + 1, dtype=np.uint64)):
+        for salt in _salts(search.n_hashes):
             hashes = arrays.mix(shingles ^ salt)
             lows, roots, highs = compact_windows(hashes, bounds, search.width)
             rows = np.searchsorted(bounds, roots, "right") - 1
             starts = np.maximum(lows, roots - search.width + 1) - bounds[rows]
             ends = np.minimum(roots, highs - search.width) + 1 - bounds[rows]
-            # Neighbouring windows of a repeated shingle become one, however their tie was broken.
-            runs = arrays.run_bounds(hashes[roots], rows)
-            firsts, lasts = runs[:-1], runs[1:] - 1
-            columns = {
-                "min_hash": hashes[roots[firsts]].view(np.int64),
-                "doc_id": batch["doc_id"].take(rows[firsts]),
-                "start": starts[firsts].astype(np.int32),
-                "end": ends[lasts].astype(np.int32),
-            }
-            yield pa.record_batch(columns)
-
-
-def _agreeing_stretches(windows: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
+            yield _joined_windows(hashes[roots], batch["doc_id"], rows, starts, ends)
+
+
+def _joined_windows(
+    keys: np.ndarray, doc_ids: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.RecordBatch:
+    """Neighbouring windows of a row that have the same key become one, however ties were broken."""
+    runs = arrays.run_bounds(keys, rows)
+    firsts, lasts = runs[:-1], runs[1:] - 1
+    places = {"start": starts[firsts].astype(np.int32), "end": ends[lasts].astype(np.int32)}
+    return pa.record_batch({"min_hash": keys[firsts].view(np.int64), "doc_id": doc_ids.take(rows[firsts]), **places})
+
+
+def _agreeing_stretches(windows: DataFrame, holders: DataFrame, min_agreeing: int) -> DataFrame:
     """For each pair of documents, the starts in either ``owner`` at which enough of their windows overlap."""
     sources = holders.selectExpr("min_hash", "doc_id AS source_id", "start AS source_start", "end AS source_end")
     pairs = windows.join(sources, "min_hash").where("source_id < doc_id").groupBy("doc_id", "source_id")
     pairs = pairs.agg(gather_spans().alias("own"), gather_spans("source_start", "source_end").alias("other"))
-    sides = pairs.where(F.size("own") >= search.min_agreeing).selectExpr(
+    sides = pairs.where(F.size("own") >= min_agreeing).selectExpr(
         "doc_id", "source_id", "stack(2, doc_id, own, source_id, other) AS (owner, spans)"
     )
-    overlaps = sides.withColumn("spans", covered_spans(F.col("spans"), search.min_agreeing))
+    overlaps = sides.withColumn("spans", covered_spans(F.col("spans"), min_agreeing))
     return overlaps.select("doc_id", "source_id", "owner", F.inline("spans"))
 
 
 def _unsure_stretches(windows: DataFrame, crowded: DataFrame, search: PassageSearch) -> DataFrame:
-    """The starts at which fewer than ``min_agreeing`` min-hashes were joined with all their holders."""
+    """The starts at which crowded min-hashes could propose a pair alone, or the others could not."""
     per_document = windows.join(crowded, "min_hash", "semi").groupBy(F.col("doc_id").alias("owner"))
-    spans = covered_spans(gather_spans(), search.n_hashes - search.min_agreeing + 1)
+    spans = covered_spans(gather_spans(), min(search.min_agreeing, search.n_hashes - search.min_agreeing + 1))
     return per_document.agg(spans.alias("spans")).select("owner", F.inline("spans"))
 
 
@@ -252,27 +263,42 @@ def _verify_pairs(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatc
     return pa.record_batch({**ids, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
 
 
-def _verbatim(parts: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
-    """The passages whose content an earlier document has too, each with the earliest as its source."""
+def _longer_keys(parts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Windows whose passages share a band of min-hashes or, where ``is_content``, all their shingles."""
+    width, salts = search.width, _salts(search.n_bands * search.min_agreeing).reshape(-1, search.min_agreeing)
 
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys_of(shingles: np.ndarray) -> Iterator[tuple[bool, np.ndarray]]:
+        yield True, arrays.window_hashes(arrays.mix(shingles), width)
+        for band in salts:
+            yield False, sum(arrays.window_minima(arrays.mix(shingles ^ salt), width) for salt in band)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             data, bounds = arrays.bytes_of(batch["text"])
-            contents = arrays.window_hashes(arrays.mix(np.frombuffer(data, "<u4").astype(np.uint64)), search.width)
-            n_starts = np.diff(bounds) // 4 - search.width + 1
-            columns = {
-                "content": contents[arrays.ranges(bounds[:-1] // 4, n_starts)].view(np.int64),
-                "doc_id": np.repeat(batch["owner"].to_numpy(), n_starts),
-                "start": arrays.ranges(batch["start"].to_numpy(), n_starts).astype(np.int32),
-            }
-            yield pa.record_batch(columns)
-
-    schema = "content bigint, doc_id bigint, start int"
-    passages = stage(parts.withColumnRenamed("shingles", "text").mapInArrow(spell_out, schema))
-    holders = passages.groupBy("content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+            n_starts = np.diff(bounds) // 4 - width + 1
+            places, rows = arrays.ranges(bounds[:-1] // 4, n_starts), np.repeat(np.arange(len(batch)), n_starts)
+            starts = arrays.ranges(batch["start"].to_numpy(), n_starts)
+            for is_content, keys in keys_of(np.frombuffer(data, "<u4").astype(np.uint64)):
+                windows = _joined_windows(keys[places], batch["owner"], rows, starts, starts + 1)
+                yield windows.append_column("is_content", pa.repeat(is_content, len(windows)))
+
+    return parts.withColumnRenamed("shingles", "text").mapInArrow(cut, f"{_WINDOW_SCHEMA}, is_content boolean")
+
+
+def _verbatim(contents: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
+    """The passages whose content an earlier document has too, each with the earliest as its source."""
+    holders = contents.groupBy("min_hash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
     sources = stage(holders.where("source_id < last_id").drop("last_id"))
-    repeats = passages.join(sources.hint("shuffle_hash"), "content").where("source_id < doc_id")
-    return repeats.select("doc_id", "source_id", "start", (F.col("start") + search.passage_words).alias("end"))
+    repeats = contents.join(sources.hint("shuffle_hash"), "min_hash").where("source_id < doc_id")
+    return repeats.select("doc_id", "source_id", "start", (F.col("end") + search.passage_words - 1).alias("end"))
+
+
+def _merged(spans: DataFrame, *keys: str) -> DataFrame:
+    return spans.groupBy(*keys).agg(covered_spans(gather_spans()).alias("spans")).select(*keys, F.inline("spans"))
+
+
+def _salts(count: int) -> np.ndarray:
+    return arrays.mix(np.arange(1, count + 1, dtype=np.uint64))
 
 
 def _find(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ SCHEMA = "doc_id bigint, text string"
 CLASHING = ["start", "end", "line", "count", "key", "found", "node", "spans", "words", "row", "label", "a.b"]
 
 
-def prose(seed: int | str, n_words: int) -> str:
+def prose(seed: object, n_words: int) -> str:
     """Words of random letters, which no other seed repeats."""
     draw = random.Random(str(seed))
     return " ".join("".join(draw.choices("abcdeéfghiklmnoprstu", k=draw.randint(3, 8))) for _ in range(n_words))

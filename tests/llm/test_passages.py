@@ -50,7 +50,8 @@ def test_every_subsequence_lies_in_one_window_that_holds_its_min_hash(rows, widt
 def test_nearly_all_similar_passages_are_found_and_nothing_else(spark):
     texts = {n: prose(n, 110) for n in range(8)}
     for n in range(8):
-        edited = with_word_replaced(texts[n], 30, 82) if n % 2 else texts[n].replace(" ", " new ", 45).replace(" new", "", 44)
+        words = texts[n].split()
+        edited = with_word_replaced(texts[n], 30, 82) if n % 2 else " ".join([*words[:45], "new", *words[45:]])
         texts[10 + n] = f"{prose(-n - 1, 9)} {edited}\n{prose(-n - 50, 9)}"
     texts[20] = with_word_replaced(texts[0], *range(0, 110, 12))
     texts[21] = f"{prose(21, 30)} {' '.join(texts[1].split()[:44])} {prose(22, 30)}"
@@ -72,6 +73,16 @@ def test_no_verbatim_repeat_is_lost_however_many_documents_hold_its_shingles(spa
     assert places(duplicate_passages(corpus(spark, texts)).collect()) == expected
 
 
+def test_a_near_duplicate_is_found_behind_many_documents_that_quote_its_phrases(spark):
+    originals, texts = [prose(f"original {n}", 70) for n in range(10)], {}
+    for n, original in enumerate(originals):
+        quotes = [" ".join(original.split()[start : start + 20]) for start in range(0, 61, 15)] * 5
+        texts |= {100 * n + k: f"{prose((n, k), 40)} {quote} {prose((k, n, 0), 40)}" for k, quote in enumerate(quotes)}
+        texts |= {2_000 + n: original, 3_000 + n: with_word_replaced(original, 35)}
+    rows = duplicate_passages(corpus(spark, texts)).collect()
+    assert {(row.doc_id, row.source_id) for row in rows} == {(3_000 + n, 2_000 + n) for n in range(10)}
+
+
 def test_passages_are_cut_from_the_text_and_odd_rows_survive(spark):
     texts = {1: PASSAGE, 2: f"\n Before  {PASSAGE}\n\nbetween\t{PASSAGE} after. ", 3: PASSAGE, **ODD_TEXTS}
     result = remove_duplicate_passages(with_odd_rows(corpus(spark, texts), 1, PASSAGE))
