@@ -5,15 +5,19 @@ the ``labels`` and ``benchmark`` tables. All but the last return the columns tha
 their names. A null text counts as empty, and an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipekit.llm.corpus import store
 from pipekit.llm.decontamination import flag_contamination
 from pipekit.llm.lines import NOT_BLANK, remove_repeated_lines
-from pipekit.llm.queries import packing_report, read_benchmark, read_documents, read_labels
+from pipekit.llm.packing import pack_pieces
+from pipekit.llm.queries import checksummed_pieces, read_benchmark, read_documents, read_labels
 from pipekit.llm.rules import drop_low_quality
 from pipekit.llm.simhash import drop_near_duplicates
+from pipekit.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +57,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeated or without an id too, into sequences, and return one row per piece."""
-    return packing_report(docs)
+    """Pack every row, repeated or without an id too. Returns each piece's token ids and its place in a sequence.
+
+    ``pipekit.llm.packing.assemble_sequences`` turns that into one padded row per sequence.
+    """
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [
@@ -74,6 +81,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="holds documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("--save-to", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.save_to)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and text beside the whole ``row``, where an operator's results cannot replace any column."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

@@ -104,11 +104,10 @@ def _candidates(texts: DataFrame, sketched: DataFrame, partitions: Sequence[Row]
     """The documents and items whose sketches share enough hashes."""
 
     def sketch(width: int) -> Column:
-        n_shingles = F.size("words") - width + 1
+        words, n_shingles = F.col("words"), F.size("words") - width + 1
         ceilings = [F.when(n_shingles >= row.n_needed, row.ceiling) for row in partitions if row.width == width]
-        hashes = F.transform(
-            _starts(F.col("words"), F.lit(width)), lambda at: F.xxhash64(*(F.col("words")[at + n] for n in range(width)))
-        )
+        starts = _starts(words, F.lit(width))
+        hashes = F.transform(starts, lambda at: F.xxhash64(*(words[at + n] for n in range(width))))
         return bind(F.array_max(F.array(*ceilings)), lambda ceiling: F.filter(hashes, lambda value: value <= ceiling))
 
     sketches = [F.array().cast("array<bigint>"), *map(sketch, {row.width for row in partitions})]

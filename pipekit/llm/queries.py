@@ -53,7 +53,7 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document on one of 40 shards, and show where it would lie with one shard more.
 
-    The shards fill five regions of two racks. The next one opens a sixth, so rows move only into it.
+    The shards fill five regions of two racks. Only a document's id and the number of shards decide.
     """
     sized = read_documents(spark, data_dir).select(
         "doc_id",
@@ -74,13 +74,13 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 2048 tokens, and list where each piece of a document lies."""
-    return packing_report(read_documents(spark, data_dir))
+    return packing.pack_pieces(checksummed_pieces(read_documents(spark, data_dir)).drop("ids"))
 
 
-def packing_report(documents: DataFrame) -> DataFrame:
-    """Each piece's place in the packed sequences, with a checksum that stands for its ids."""
-    pieces = packing.cut_pieces(documents, _encoder()).withColumn("ids_crc32", F.crc32("ids"))
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as pieces of at most a sequence, each with its token ``ids`` and their checksum."""
+    pieces = packing.cut_pieces(documents, _encoder())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,8 @@ WITH items AS (
     FROM benchmark WHERE len(words) > 0),
 item_shingles AS (
     SELECT item_id, row_number() OVER () AS item,
-           list_distinct([array_to_string(words[n:n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)]) AS own
+           list_distinct([array_to_string(words[n:n + width - 1], ' ')
+                          FOR n IN range(1, len(words) - width + 2)]) AS own
     FROM items),
 held AS (
     SELECT DISTINCT doc_id, array_to_string(following[1:width], ' ') AS shingle

@@ -2,7 +2,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pipekit.llm.classifier import CHUNK_BYTES, ByteNetwork, Training, cut_chunks, fit_classifier, fit_network, with_scores
+from pipekit.llm.classifier import (
+    CHUNK_BYTES,
+    ByteNetwork,
+    Training,
+    cut_chunks,
+    fit_classifier,
+    fit_network,
+    with_scores,
+)
 from tests.llm import by_hand
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, corpus, prose, with_odd_rows
 
@@ -49,7 +57,8 @@ def test_junk_is_found_in_unseen_documents_even_at_their_end(spark, frame):
 def test_the_sample_is_bounded_and_ignores_partitioning(spark, frame, monkeypatch):
     samples = []
     monkeypatch.setattr("pipekit.llm.classifier.fit_network", lambda texts, *_: samples.append(texts.to_pylist()))
-    documents, labels = corpus(spark, {n: f"{n:010d}" for n in range(300)}), frame(LABEL_SCHEMA, zip(range(300), [1] * 300))
+    documents = corpus(spark, {n: f"{n:010d}" for n in range(300)})
+    labels = frame(LABEL_SCHEMA, zip(range(300), [1] * 300))
     fit_classifier(documents, labels, training=Training(max_documents=50))
     fit_classifier(documents.repartition(5), labels, training=Training(max_bytes=205))
     assert len(samples[0]) == 50 and samples[1] == samples[0][:20]

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pipekit.llm import queries
+from pipekit.llm.__main__ import main
 from pipekit.plans.tables import table_path
 from tests.llm import by_hand
 from tests.support import assert_rows, data_folder
@@ -38,8 +39,9 @@ def sql(data_dir):
     return lambda statement: connection.sql(statement).fetchall()
 
 
-def test_document_shards(spark, data_dir, texts):
-    rows = queries.document_shards(spark, data_dir).collect()
+def test_document_shards_from_the_command_line(spark, data_dir, texts, path, stored):
+    main(["document-shards", "--data-dir", data_dir, "--save-to", path("out")])
+    rows = stored("out").collect()
     expected = [(doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()), "key") for doc_id, text in texts.items()]
     assert_rows([row[:4] for row in rows], expected)
     sizes = Counter(row.shard for row in rows)

@@ -46,7 +46,8 @@ def test_an_item_is_found_in_a_long_text_whatever_its_case_and_punctuation(spark
     items = [(1, question), (1, question), (1, f"{question} Why?"), (None, prose("item", 9)), (2, None), (3, " ?! ")]
     result = flag_contamination(with_odd_rows(corpus(spark, texts), 3, texts[3]), frame(ITEM_SCHEMA, items))
     rows = result.collect()
-    assert_rows([(row.doc_id, row.n_items, row.containment) for row in rows if row.contaminated], [(1, 1, 1), (3, 2, 1)])
+    flagged = [(row.doc_id, row.n_items, row.containment) for row in rows if row.contaminated]
+    assert_rows(flagged, [(1, 1, 1), (3, 2, 1)])
     assert len(rows) == len(texts) + 2
     assert_clashing_columns_kept(result, rows)
 

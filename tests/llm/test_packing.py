@@ -14,7 +14,7 @@ from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_odd_rows
 from tests.support import assert_rows
 
 LENGTH = 64
-TEXTS = {**{n: prose(n, n) for n in range(60)}, **dict.fromkeys(range(100, 130), "a b c"), 70: prose(70, 5_000), **ODD_TEXTS}
+TEXTS = {n: prose(n, n) for n in [*range(60), 5_000]} | dict.fromkeys(range(100, 130), "a b c") | ODD_TEXTS
 
 
 @pytest.fixture(scope="module")

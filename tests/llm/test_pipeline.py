@@ -1,3 +1,6 @@
+from collections import defaultdict
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,18 +44,19 @@ def write_tables(frame, tmp_path):
 def test_every_stage_takes_effect_and_keeps_the_columns(spark, write_tables):
     data_dir = write_tables(with_odd_rows(corpus(spark, CLEAN | JUNK | SPECIAL | ODD_TEXTS), 2, CLEAN[2]))
     docs = original = corpus_pipeline.read_documents(spark, data_dir)
-    good = [*CLEAN, None]
-    survivors = [[*good, 2, *SPECIAL], [*good, 200, 201, 203, 204, 205], [*good, 200, 201, 203, 205], [*good, 200, 201, 203]]
+    survivors = [[2, *SPECIAL], [200, 201, 203, 204, 205], [200, 201, 203, 205], [200, 201, 203]]
     for (_, stage), expected in zip(corpus_pipeline.STAGES[:-1], survivors, strict=True):
         docs = store(stage(spark, docs, data_dir))
         rows = docs.collect()
         assert docs.dtypes == original.dtypes and all(row.n_chars == len(row.text) for row in rows)
-        assert_rows([row[:1] for row in rows], zip(expected))
+        assert_rows([row[:1] for row in rows], zip([*CLEAN, None, *expected]))
         assert_clashing_columns_kept(docs, rows)
 
     assert {row.text for row in rows} == {*CLEAN.values(), SPECIAL[200], prose(201, 60), LONG}
-    lengths = corpus_pipeline.pack(spark, docs, data_dir).groupBy("doc_id").sum("length")
-    assert_rows(lengths, [(row.doc_id, len(by_hand.token_ids(row.text))) for row in rows])
+    packed = defaultdict(list)
+    for piece in corpus_pipeline.pack(spark, docs, data_dir).orderBy("start").collect():
+        packed[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert packed == {row.doc_id: by_hand.token_ids(row.text) for row in rows}
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, write_tables):

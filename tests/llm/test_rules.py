@@ -18,8 +18,8 @@ BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "
 def test_counts_equal_those_by_hand(spark):
     draw, half = random.Random(6), prose("half", 25)
     texts = {n: "".join(draw.choices([*"ab#é<  \n\n\r\t", " ", "a b "], k=n)) for n in range(400)}
-    texts |= {500: prose(1, 49), 501: prose(1, 50), 502: f"{half} {prose(2, 50)} {half}", 503: f"{half} {prose(2, 49)} {half}"}
-    texts |= {504: prose(3, 90_000) * 2, **ODD_TEXTS}
+    texts |= {500: prose(1, 49), 501: prose(1, 50), 502: f"{half} {prose(2, 50)} {half}"}
+    texts |= {503: f"{half} {prose(2, 49)} {half}", 504: prose(3, 90_000) * 2, **ODD_TEXTS}
     measured = rules.measure(corpus(spark, texts), stratum="doc_id").select("doc_id", *BASE)
     assert_rows(measured, [(doc_id, *by_hand.base_counts(text)) for doc_id, text in texts.items()])
 
@@ -34,12 +34,12 @@ def test_binomial_bounds_are_exact():
 
 def test_no_stratum_loses_more_good_documents_than_promised(spark):
     # Good code has many symbols, so the cutoff that suits prose would reject much of it.
-    stratum = F.expr("CASE WHEN id % 1000 = 1 THEN 'rare' WHEN id % 20 = 3 THEN 'code' WHEN id % 2 = 0 THEN 'prose' END")
+    stratum = F.expr("if(id % 1000 = 1, 'rare', if(id % 20 = 3, 'code', if(id % 2 = 0, 'prose', NULL)))")
     is_good, spread = uniform_draw(1, "label", "id") < 0.6, uniform_draw(1, "symbols", "id")
     n_symbols = F.when(~is_good, 25 + 200 * spread).otherwise(F.when(stratum == "code", 80).otherwise(10) * spread)
-    counts = dict.fromkeys(SIGNALS, F.lit(0)) | {"n_words": F.lit(100), "word_chars": F.lit(500), "n_symbols": n_symbols}
+    counts = dict.fromkeys(SIGNALS, F.lit(0)) | {"n_words": F.lit(100), "word_chars": F.lit(500)}
     columns = {"doc_id": F.col("id"), "stratum": stratum, "base_failed": F.lit(False), "quality": is_good.cast("int")}
-    measured = spark.range(60_000).withColumns(columns | counts)
+    measured = spark.range(60_000).withColumns(columns | counts | {"n_symbols": n_symbols})
 
     calibration = rules.calibrate(measured, measured.where("id < 20000"))
     by_stratum = {row.stratum: row for row in calibration.collect()}

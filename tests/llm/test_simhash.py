@@ -54,7 +54,7 @@ def test_fingerprints_and_groups_of_odd_rows(spark):
     prints = {doc_id: signed(by_hand.simhash(text)) for doc_id, text in TEXTS.items()}
     groups = by_hand.components(prints, 4)
     assert (groups[21], groups[23], groups[901], prints[901]) == (20, 22, -5, 0)
-    expected = [*((doc_id, prints[doc_id], groups[doc_id]) for doc_id in TEXTS), (None, prints[9], None), (None, 0, None)]
+    expected = [*((n, prints[n], groups[n]) for n in TEXTS), (None, prints[9], None), (None, 0, None)]
     assert_rows(near_duplicate_groups(with_odd_rows(corpus(spark, TEXTS), 9, TEXTS[9])), expected)
 
 
