@@ -38,7 +38,8 @@ def fit_linear(training: DataFrame, features: Sequence[str], label: str, toleran
         return F.lit(0.0)
     *columns, (low, median, high) = quantiles
     offsets = [F.col(name) - middle for name, (_, middle, _) in zip(features, columns)]
-    remoteness = sum(((x / (b - a) / _LEVERAGE_RANGES) ** 4 for x, (a, _, b) in zip(offsets, columns) if b > a), F.lit(0.0))
+    distances = [offset / (top - bottom) for offset, (bottom, _, top) in zip(offsets, columns) if top > bottom]
+    remoteness = sum(((distance / _LEVERAGE_RANGES) ** 4 for distance in distances), F.lit(0.0))
     terms = [f"x{n}" for n in range(len(features) + 1)]
     design = training.select(F.lit(1.0), *offsets, label, 1 / (1 + remoteness)).toDF(*terms, "y", "trust")
 

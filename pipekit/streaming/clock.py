@@ -51,7 +51,7 @@ class Clock:
     def attach(self, rows: DataFrame, time: ColumnOrName, run: StreamRun | None = None) -> DataFrame:
         """Add the clock to the rows that have a time. One that is not believable fails the query."""
         time, micros = as_column(time), epoch_micros(time)
-        complaint = F.format_string("The event time %s is not believable; set such rows aside first", time.cast("string"))
+        complaint = F.format_string("The time %s is not believable; set such rows aside first", time.cast("string"))
         checked = F.when(is_believable(micros, self._allowed_delay), micros).otherwise(F.raise_error(complaint))
         return self.watch(rows.where(time.isNotNull()), checked, run)
 
