@@ -9,6 +9,7 @@ the bottleneck of the whole job. So the rows themselves go around the state:
 - The sliced operator of ``pipekit.operators.panes`` cuts the panes from those sessions and the rows.
 
 A micro-batch therefore writes and shuffles only the state of its own keys and of expiring sessions.
+A backfill that takes an ended input in a single micro-batch keeps no state at all.
 """
 
 import json
@@ -21,12 +22,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pipekit.functions.time import duration_micros, epoch_micros
+from pipekit.functions.time import duration_micros
 from pipekit.operators.panes import (
     PaneRule,
     as_entries,
@@ -45,6 +46,9 @@ from pipekit.streaming.settings import COMPACT_SHUFFLES
 
 _SESSION = "_session"
 _ORDER = ["at", "seq", "digest"]
+_MEMBER = [*_ORDER, "item"]
+# As JSON, an item passes through pandas unchanged whatever its types.
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 _SESSION_TYPE = """session_start bigint, last bigint, n_fired bigint, has_expired boolean,
                    members array<struct<at: bigint, seq: bigint, digest: bigint, item: string>>"""
 
@@ -71,65 +75,69 @@ def start_panes(
 
     :param input_sink: gets each micro-batch of ``rows`` too.
     """
+    needs_state = not run.takes_all_at_once(name)
 
     def process(batch: Batch) -> None:
         with session_settings(batch.rows.sparkSession, COMPACT_SHUFFLES), cached(batch.rows) as both:
-            n_keyed_rows = both.agg(F.count(rule.key)).first()[0]
-            arrived = batch.with_rows(both.where(F.isnull(_SESSION)).drop(_SESSION))
-            sessions = both.where(F.isnotnull(_SESSION)).select(f"{_SESSION}.*")
+            arrived, sessions, n_keyed_rows = batch, None, both.agg(F.count(rule.key)).first()[0]
+            if needs_state:
+                arrived = batch.with_rows(both.where(F.isnull(_SESSION)).drop(_SESSION))
+                sessions = both.where(F.isnotnull(_SESSION)).select(f"{_SESSION}.*")
             writes = [partial(_fire, arrived, n_keyed_rows, sessions, rule, sink)]
             if input_sink:
                 writes.append(partial(input_sink, arrived))
             run_together(run.spark, *writes)
 
-    tracked = _track_sessions(run, rows, rule, Clock(1, allowed_delay), allowed_delay)
-    run.start(name, rows.unionByName(tracked, allowMissingColumns=True), process)
+    if needs_state:
+        rows = rows.unionByName(_track_sessions(run, rows, rule, allowed_delay), allowMissingColumns=True)
+    run.start(name, rows, process)
 
 
-def _fire(arrived: Batch, n_keyed_rows: int, sessions: DataFrame, rule: PaneRule, sink: Sink) -> None:
-    """Fire the remainders of expired sessions, and the panes that the rows fill."""
-    due = sessions.where("has_expired").drop("has_expired").withColumn("pane_index", F.col("n_fired"))
+def _fire(arrived: Batch, n_keyed_rows: int, sessions: DataFrame | None, rule: PaneRule, sink: Sink) -> None:
+    """Fire the panes that the rows fill, and the remainders of expired ``sessions``, or of all without any."""
+    entries, slicing = as_entries(arrived.rows, rule), None
     with ExitStack() as scratch:
-        if n_keyed_rows:
-            entries, slicing = as_entries(arrived.rows, rule), None
-            if n_keyed_rows > rule.rows_per_slice:
-                entries, slicing = slice_entries(entries, rule, lambda rows: scratch.enter_context(staged(rows)))
-            entries = entries.unionByName(reopen_sessions(sessions.where("NOT has_expired")))
-            due = group_entries(entries, rule, slicing).where(is_full(rule)).unionByName(due)
+        if n_keyed_rows > rule.rows_per_slice:
+            entries, slicing = slice_entries(entries, rule, lambda rows: scratch.enter_context(staged(rows)))
+        if sessions is None:
+            due = group_entries(entries, rule, slicing)
+        else:
+            due = sessions.where("has_expired").drop("has_expired").withColumn("pane_index", F.col("n_fired"))
+            if n_keyed_rows:
+                entries = entries.unionByName(reopen_sessions(sessions.where("NOT has_expired")))
+                due = group_entries(entries, rule, slicing).where(is_full(rule)).unionByName(due)
         sink(arrived.with_rows(as_panes(due, rule)))
 
 
-def _track_sessions(run: StreamRun, rows: DataFrame, rule: PaneRule, clock: Clock, allowed_delay: float) -> DataFrame:
+def _track_sessions(run: StreamRun, rows: DataFrame, rule: PaneRule, allowed_delay: float) -> DataFrame:
     """A stream of the sessions that each micro-batch continues or ends, as they were before it."""
-    columns = entry_columns(rule)
+    columns, clock = entry_columns(rule), Clock(1, allowed_delay)
     key_type, item_type = (field.dataType for field in rows.select(columns["key"], columns["item"]).schema)
-    micros = epoch_micros(rule.time)
-    # As JSON, an item passes through Python unchanged whatever its types.
-    as_json = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
-    columns["item"] = F.when(columns["key"].isNotNull(), F.to_json(columns["item"], as_json))
-    timed = rows.where(micros.isNotNull()).select(*(columns[name].alias(name) for name in ("key", *_ORDER, "item")))
+    columns["item"] = F.when(columns["key"].isNotNull(), F.to_json(columns["item"], _EXACT_JSON))
+    timed = rows.where(F.isnotnull(rule.time)).select(*(columns[name].alias(name) for name in ("key", *_MEMBER)))
     progress = F.when(is_believable(F.col("at"), allowed_delay), F.col("at")).otherwise(-clock.lead_micros)
     watched = clock.watch(timed, progress, run)
 
     tracker = _Tracker(rule.size, duration_micros(rule.gap_seconds), clock.lead_micros)
-    summaries = watched.drop(CLOCK).mapInArrow(tracker.summarize, timed.schema.toNullable().toDDL() + _Tracker.COUNTS)
+    counted = timed.schema.toNullable().add("start", T.LongType()).add("n_rows", T.LongType())
+    summaries = watched.drop(CLOCK).mapInArrow(tracker.summarize, counted)
     # Spark drops rows that lag behind the watermark, so the summaries are stamped with the end of time.
     never_late = F.lit(END_OF_TIME_MICROS).alias(CLOCK, metadata=watched.schema[CLOCK].metadata)
-    output = T.StructType().add("key", key_type).add("session", T.StringType())
-    keyed = summaries.select("*", never_late).groupBy("key")
-    given_out = keyed.applyInPandasWithState(
-        tracker.advance, output, "sessions string", "append", GroupStateTimeout.EventTimeTimeout
+    keyed = summaries.select("key", F.to_json(F.struct("start", "n_rows", *_MEMBER)).alias("summary"), never_late)
+    given_out = keyed.groupBy("key").applyInPandasWithState(
+        tracker.advance,
+        T.StructType().add("key", key_type).add("session", T.StringType()),
+        "sessions string",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
+
+    def as_member(stored: Column) -> Column:
+        item = F.from_json(stored["item"], item_type, _EXACT_JSON).alias("item")
+        return F.struct(*(stored[name].alias(name) for name in _ORDER), columns["copy"].alias("copy"), item)
+
     sessions = given_out.select("key", F.inline(F.array(F.from_json("session", _SESSION_TYPE))))
-    members = F.transform(
-        "members",
-        lambda member: F.struct(
-            *(member[name].alias(name) for name in _ORDER),
-            F.lit(0).cast("bigint").alias("copy"),
-            F.from_json(member["item"], item_type, as_json).alias("item"),
-        ),
-    )
-    return sessions.withColumn("members", members).select(F.struct("*").alias(_SESSION))
+    return sessions.withColumn("members", F.transform("members", as_member)).select(F.struct("*").alias(_SESSION))
 
 
 class _Session(NamedTuple):
@@ -147,8 +155,6 @@ class _Tracker:
     """Keeps each key's open sessions. What is left of a session after its full panes are its last rows,
     so all but the last few rows of a stretch need only be counted."""
 
-    COUNTS = ", start bigint, n_rows bigint"
-
     size: int
     gap_micros: int
     lead_micros: int
@@ -158,7 +164,7 @@ class _Tracker:
         for batch in batches:
             batch = batch.filter(batch["key"].is_valid()).sort_by([(name, "ascending") for name in ("key", *_ORDER)])
             keys, times = batch["key"].dictionary_encode().indices.to_numpy(), batch["at"].to_numpy()
-            opens = np.diff(keys, prepend=-1) | np.diff(times // self.gap_micros, prepend=0) != 0
+            opens = (np.diff(keys, prepend=-1) != 0) | (np.diff(times // self.gap_micros, prepend=0) != 0)
             stretch, firsts = np.cumsum(opens) - 1, np.flatnonzero(opens)
             lengths = np.diff(firsts, append=len(batch))[stretch]
             n_after = firsts[stretch] + lengths - 1 - np.arange(len(batch))
@@ -183,8 +189,8 @@ class _Tracker:
             yield pd.DataFrame({"key": key[0], "session": [self._as_json(session, watermark) for session in needed]})
 
     def _stretches(self, summaries: pd.DataFrame) -> Iterator[_Session]:
-        for _, at, seq, digest, item, start, n_rows, *_ in summaries.iloc[:, :7].to_numpy(object).tolist():
-            yield _Session(start, at, 0, n_rows, [[at, seq, digest, item]])
+        for summary in map(json.loads, summaries["summary"]):
+            yield _Session(summary["start"], summary["at"], 0, summary["n_rows"], [[summary[n] for n in _MEMBER]])
 
     def _merge(self, stretches: list[_Session]) -> list[_Session]:
         groups, reach = [], None
@@ -206,6 +212,6 @@ class _Tracker:
         return -(-min(session.last + self.gap_micros + self.lead_micros, END_OF_TIME_MICROS * 3 // 4) // 1_000)
 
     def _as_json(self, session: _Session, watermark: int) -> str:
-        members = [dict(zip([*_ORDER, "item"], row)) for row in session.latest]
+        members = [dict(zip(_MEMBER, row)) for row in session.latest]
         extent = {"session_start": session.start, "last": session.last, "n_fired": session.n_fired}
         return json.dumps({**extent, "has_expired": self._expiry(session) <= watermark, "members": members})

@@ -147,6 +147,17 @@ class StreamRun:
         make_folder(self.spark, self._end_folder)
         return self.spark.readStream.text(self._end_folder)
 
+    def takes_all_at_once(self, name: str) -> bool:
+        """Whether the query's first micro-batch is also its last. A restart gets the same answer."""
+        note = f"{self.checkpoint}/single-batch/{name}"
+        if exists(self.spark, note):
+            return True
+        if self.until != Until.DRAINED or self._limits or exists(self.spark, self._query_checkpoint(name)):
+            return False
+        self._mark_end()
+        write_note(self.spark, note, "")
+        return True
+
     def store(
         self,
         name: str,
