@@ -4,6 +4,7 @@ import json
 import logging
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +60,9 @@ class ReportedTotals(StoredTotals):
 
     def follow(self, query: StreamingQuery) -> Iterator[StreamingQueryProgress]:
         """Count the micro-batches that finished since the last call, yielding the report of each."""
-        latest = query.lastProgress
-        if latest is None:
-            return
-        # Fetching all recent reports is slow, and only needed if more than one is new.
-        for progress in query.recentProgress if latest.batchId > self.next_batch else [latest]:
+        # Converting a report is slow, so only the new ones are fetched.
+        new = takewhile(lambda report: report.batchId() >= self.next_batch, reversed(query._jsq.recentProgress()))
+        for progress in reversed([StreamingQueryProgress.fromJson(json.loads(report.json())) for report in new]):
             is_idle = "addBatch" not in progress.durationMs
             if not is_idle and progress.batchId >= self.next_batch:
                 self.add(progress.batchId, self._increase(progress))
