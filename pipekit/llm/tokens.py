@@ -1,8 +1,10 @@
 """Turning texts into token ids inside tasks, with a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterable
-from functools import cached_property
+import re
+import string
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, partial
 from itertools import batched, chain
 from pathlib import Path
 
@@ -18,6 +20,8 @@ BATCH_BYTES = 12 * 2**20
 _MOST_WORDS = 800_000
 _TEXTS_PER_CALL = 256
 _PROBE = "  One two\n\nthree,\t4 5 . six's \r\n"
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
+_PLAIN_PROBES = [word + mark for word in (*string.ascii_letters, string.ascii_letters) for mark in ("", ".", ",")]
 
 
 def tokenizer_file(name: str) -> str:
@@ -39,12 +43,17 @@ class Encoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         tokenizer = self._load()
         self.n_ids = max(tokenizer.get_vocab_size(), end_id + 1)
-        self._drops_spaces = np.array_equal(_encode(tokenizer, [_PROBE])[0], _encode(tokenizer, _PROBE.split())[0])
+        self._drops_spaces = _in_full(tokenizer, [_PROBE]) == [sum(_in_full(tokenizer, _PROBE.split()), [])]
+        probes = [*_PLAIN_PROBES, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]
+        self._encode_words = _by_model if _by_model(tokenizer, probes) == _in_full(tokenizer, probes) else _in_full
         self._words, self._ids, self._bounds = pa.array([], pa.string()), np.empty(0, "<u4"), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of non-null texts, and their bounds."""
-        ids, bounds = self._by_word(texts) if self._drops_spaces else _encode(self._tokenizer, texts.to_pylist())
+        if self._drops_spaces:
+            ids, bounds = self._by_word(texts)
+        else:
+            ids, bounds = _flattened(partial(_in_full, self._tokenizer), texts.to_pylist())
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     @cached_property
@@ -73,7 +82,8 @@ class Encoder:
         """Each word's place among the remembered words, to which the new ones are added."""
         n_known = len(self._words)
         encoded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        ids, bounds = _encode(self._tokenizer, encoded.dictionary[n_known:].to_numpy(zero_copy_only=False))
+        new_words = encoded.dictionary[n_known:].to_numpy(zero_copy_only=False)
+        ids, bounds = _flattened(partial(self._encode_words, self._tokenizer), new_words)
         bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
         self._words, self._ids, self._bounds = encoded.dictionary, np.concatenate([self._ids, ids]), bounds
         return encoded.indices[n_known:].to_numpy()
@@ -88,10 +98,27 @@ class Encoder:
         self._words, self._ids, self._bounds = self._words.take(kept), ids, bounds_of(lengths)
 
 
-def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+def _in_full(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _by_model(tokenizer: Tokenizer, words: Sequence[str]) -> list[list[int]]:
+    """Like ``_in_full``, for a tokenizer that only lowers a plain word and splits off its final mark.
+
+    Normalizing and splitting take most of a tokenizer's time, so such words go straight to its model.
+    """
+    tokenize, matches = tokenizer.model.tokenize, list(map(_PLAIN_WORD.fullmatch, words))
+    marks = {mark: [token.id for token in tokenize(mark)] for mark in ".,"} | {"": []}
+    others = iter(_in_full(tokenizer, [word for word, match in zip(words, matches) if not match]))
+    return [
+        [token.id for token in tokenize(match[1].lower())] + marks[match[2]] if match else next(others)
+        for match in matches
+    ]
+
+
+def _flattened(encode: Callable[[Sequence[str]], list], texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
     ids, lengths = [np.empty(0, "<u4")], []
-    for some in batched(texts, _TEXTS_PER_CALL):
-        rows = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+    for rows in map(encode, batched(texts, _TEXTS_PER_CALL)):
         ids.append(np.fromiter(chain.from_iterable(rows), "<u4"))
         lengths += map(len, rows)
     return np.concatenate(ids), bounds_of(np.array(lengths, np.int64))
