@@ -50,9 +50,8 @@ def local_session(shared_folder: Path) -> SparkSession:
 def duckdb_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of every table."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = table_path(data_dir, name)
-        connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
     return connection
 
 
