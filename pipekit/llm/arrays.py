@@ -92,6 +92,11 @@ def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def fields_of(lists: pa.Array) -> list[np.ndarray]:
+    """The row of each struct in a column of lists, and then each of the structs' fields."""
+    return [column.to_numpy() for column in (lists.value_parent_indices(), *lists.flatten().flatten())]
+
+
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of non-null texts, and their bounds. A word is a run without ASCII white space."""
     parts = pc.ascii_split_whitespace(texts)

@@ -9,9 +9,9 @@ window* stands for them all (Feng and Deng, *Allign*, 2021). A document of ``n``
 2. For each pair of documents, an interval join finds where enough hash functions agree at once.
 3. There, the Jaccard similarity of every passage's shingles is computed.
 
-Where several min-hashes have too many holders for all to meet, passages are joined on longer keys too.
-Bands of min-hashes tell a similar passage from those that share only a phrase, and a hash of the whole
-content makes sure that no verbatim repeat is lost, however common its shingles are.
+A min-hash is *crowded* if it has too many holders for all to meet. Every passage with such a min-hash
+is also searched exactly, so the bound on holders loses nothing. Equal passages meet by a hash of their
+content. Those that are still open then meet all holders of their rarest shingles (see ``prefix_filter``).
 """
 
 from collections.abc import Iterator
@@ -26,17 +26,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipekit.functions.columns import bind
-from pipekit.llm import arrays
+from pipekit.llm import arrays, prefix_filter
 from pipekit.llm.corpus import Stage, comparable_texts, staging, store, unique_documents, with_findings
+from pipekit.llm.prefix_filter import SHINGLE_BYTES, unpack_shingles
 from pipekit.llm.spans import covered_spans, gaps, gather_spans, or_no_spans
 from pipekit.operators.ranking import top_n
 
 _WORD_WITH_SPACE = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 _WINDOW_SCHEMA = "min_hash bigint, doc_id bigint, start int, end int"
 _MATCH_SCHEMA = "doc_id bigint, source_id bigint, start int, end int"
+_BLOCK_SCHEMA = "owner bigint, block int, block_start int, block_end int, shingles binary"
 _EARLINESS = ("doc_id", "start")
 _STARTS_PER_BLOCK = 512
 _SHINGLES_PER_STEP = 100_000
+# A passage needs only one partner, so it tries this many holders of a shingle before it meets them all.
+_HOLDERS_TRIED_FIRST = 16
 
 
 @dataclass(frozen=True)
@@ -48,8 +52,8 @@ class PassageSearch:
     shingle, which keeps innocent neighbouring words out. A longer duplicate is a run of such passages.
 
     :param n_hashes: with ``min_agreeing`` of them, the defaults propose 98% of pairs at a similarity of 0.8.
-    :param n_holders: how many of a min-hash's earliest windows each later one is joined with.
-    :param n_bands: of ``min_agreeing`` min-hashes each, for crowded passages. The default proposes 94%.
+    :param n_holders: how many of a min-hash's earliest windows each later one is joined with. Where there
+        are more, the exact search takes over.
     """
 
     passage_words: int = 50
@@ -58,7 +62,6 @@ class PassageSearch:
     n_hashes: int = 6
     min_agreeing: int = 3
     n_holders: int = 3
-    n_bands: int = 4
 
     def __post_init__(self):
         if not (0 < self.shingle_words <= self.passage_words and 0 < self.min_agreeing <= self.n_hashes):
@@ -69,6 +72,11 @@ class PassageSearch:
         """The shingles of a passage."""
         return self.passage_words - self.shingle_words + 1
 
+    @property
+    def slack(self) -> int:
+        """How far past its partner's end deleted words can move a passage's last shingle."""
+        return round((1 - self.min_similarity) * self.width)
+
 
 def duplicate_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The words from ``start`` up to ``end`` of ``doc_id`` that duplicate the earlier document ``source_id``.
@@ -130,24 +138,74 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
 
 def _search(texts: DataFrame, search: PassageSearch) -> DataFrame:
     with staging(texts.sparkSession) as stage:
-        windows = _shared_windows(texts, search, stage)
+        stretches, unsure = _proposals(texts, search, stage)
+        blocks = stage(_blocks(stretches.select(*unsure.columns).union(unsure), texts, search))
+        found = _verified(stretches, blocks, search, stage)
+        if not unsure.isEmpty():
+            found = _completed(found, unsure, blocks, search, stage)
+        return store(_merged(found, "doc_id", "source_id"))
+
+
+def _proposals(texts: DataFrame, search: PassageSearch, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The stretches in which pairs of documents agree, and the unsure ones, whose partners may not all be known."""
+    with staging(texts.sparkSession) as briefly:
+        windows = _shared_windows(texts, search, briefly)
         # Up to one window more than there are holders, all windows of a min-hash meet.
-        earliest = stage(top_n(windows, ["min_hash"], _EARLINESS, search.n_holders + 2))
+        earliest = briefly(top_n(windows, ["min_hash"], _EARLINESS, search.n_holders + 2))
         place = F.col("place")
         holders, crowded = earliest.where(place <= search.n_holders), earliest.where(place > search.n_holders + 1)
         stretches = stage(_agreeing_stretches(windows, holders, search.min_agreeing))
-        unsure = stage(_unsure_stretches(windows, crowded, search))
-
-        involved = stretches.select("owner").union(unsure.select("owner")).distinct().toDF("doc_id")
-        cutting = texts.join(involved.hint("shuffle_hash"), "doc_id", "semi")
-        blocks = stage(cutting.mapInArrow(partial(_blocks, search=search), "owner bigint, block int, shingles binary"))
-        longer = stage(_longer_keys(_with_shingles(unsure, blocks, search), search))
-        bands, contents = longer.where("NOT is_content").drop("is_content"), longer.where("is_content")
-        banded = _agreeing_stretches(bands, stage(top_n(bands, ["min_hash"], _EARLINESS, 1)), 1)
-
-        candidates = stage(_merged(stretches.union(banded), "doc_id", "source_id", "owner"))
-        near = stage(_verified(_with_shingles(candidates, blocks, search), search))
-        return store(_merged(near.union(_verbatim(contents, search, stage)), "doc_id", "source_id"))
+        return stretches, stage(_unsure_stretches(windows, crowded, search))
+
+
+def _completed(
+    found: DataFrame, unsure: DataFrame, blocks: DataFrame, search: PassageSearch, stage: Stage
+) -> DataFrame:
+    """Add every duplicate among the ``unsure`` passages whose words are not all ``found`` yet."""
+    with staging(found.sparkSession) as briefly:
+        excerpts = briefly(_with_shingles(unsure, blocks, search).withColumnRenamed("owner", "doc_id"))
+        end = F.col("start") + (F.length("shingles") / SHINGLE_BYTES).cast("int") + search.shingle_words - 1
+        whole = excerpts.select("doc_id", "start", end.alias("end"), F.xxhash64("shingles").alias("content"))
+        copies = stage(_verbatim(whole, briefly))
+        originals = stage(excerpts.join(copies.hint("shuffle_hash"), ["doc_id", "start"], "anti"))
+
+    index = stage(prefix_filter.index_shingles(originals, search.width))
+    contents = index.selectExpr("doc_id", "at AS start", f"at + {search.passage_words} AS end", "content")
+    repeats = stage(_merged(_verbatim(contents.where(F.isnotnull("content")), stage), "doc_id", "source_id"))
+    found = found.union(copies).union(repeats)
+
+    known = stage(prefix_filter.known_shingles(index, stage))
+    for n_tried in (_HOLDERS_TRIED_FIRST, None):
+        settled = _settled(found, search)
+        probes = stage(prefix_filter.probes(originals, known, settled, search.width, search.min_similarity))
+        if probes.isEmpty():
+            break
+        holders = index.join(probes.select("shingle").distinct(), "shingle", "semi").select("shingle", "doc_id", "at")
+        holders = stage(top_n(holders, ["shingle"], ["doc_id", "at"], n_tried) if n_tried else holders)
+        found = found.union(_verified(stage(_probed_stretches(probes, holders, search)), blocks, search, stage))
+    return found
+
+
+def _settled(found: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per document, the ``spans`` of starts of the passages that lie wholly in duplicate words."""
+
+    def starts(words: Column) -> Column:
+        return words.withField("end", words["end"] - search.passage_words + 1)
+
+    return found.groupBy("doc_id").agg(F.transform(covered_spans(gather_spans()), starts).alias("spans"))
+
+
+def _probed_stretches(probes: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
+    """For each probe and earlier holder of its shingle, the starts in either ``owner`` that are to be compared."""
+    sources = holders.select(
+        "shingle",
+        F.col("doc_id").alias("source_id"),
+        F.greatest(F.col("at") - search.width + 1 - search.slack, F.lit(0)).alias("source_start"),
+        (F.col("at") + 1 + search.slack).alias("source_end"),
+    )
+    sides = "stack(2, doc_id, start, end, source_id, source_start, source_end) AS (owner, start, end)"
+    pairs = probes.join(sources, "shingle").where("source_id < doc_id")
+    return _merged(pairs.selectExpr("doc_id", "source_id", sides), "doc_id", "source_id", "owner")
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
@@ -193,56 +251,66 @@ def _agreeing_stretches(windows: DataFrame, holders: DataFrame, min_agreeing: in
 
 
 def _unsure_stretches(windows: DataFrame, crowded: DataFrame, search: PassageSearch) -> DataFrame:
-    """The starts at which crowded min-hashes could propose a pair alone, or the others could not."""
-    per_document = windows.join(crowded, "min_hash", "semi").groupBy(F.col("doc_id").alias("owner"))
-    spans = covered_spans(gather_spans(), min(search.min_agreeing, search.n_hashes - search.min_agreeing + 1))
-    return per_document.agg(spans.alias("spans")).select("owner", F.inline("spans"))
+    """The starts of the passages with any crowded min-hash, and of those just after them."""
+    reaching = windows.join(crowded, "min_hash", "semi").withColumn("end", F.col("end") + search.slack)
+    return _merged(reaching.withColumnRenamed("doc_id", "owner"), "owner")
+
 
+def _blocks(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The shingles of the passages that start in any stretch, in blocks, so that joins move bounded rows."""
+    per_document = stretches.distinct().groupBy(F.col("owner").alias("doc_id"))
+    wanted = per_document.agg(covered_spans(gather_spans()).alias("spans"))
+    return texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(partial(_cut, search=search), _BLOCK_SCHEMA)
 
-def _blocks(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """Each document's shingles as 32-bit hashes, in overlapping blocks, so that joins move bounded rows."""
+
+def _cut(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches):
-        shingles, bounds = arrays.shingle_hashes(batch["text"], search.shingle_words)
-        n_blocks = -(-(np.diff(bounds) - search.width + 1) // _STARTS_PER_BLOCK)
-        rows, numbers = np.repeat(np.arange(len(batch)), n_blocks), arrays.ranges(0 * n_blocks, n_blocks)
-        firsts = bounds[rows] + numbers * _STARTS_PER_BLOCK
-        lengths = np.minimum(bounds[rows + 1] - firsts, _STARTS_PER_BLOCK + search.width - 1)
-        blocks = arrays.as_binaries(shingles[arrays.ranges(firsts, lengths)].astype("<u4"), arrays.bounds_of(lengths))
-        owners = batch["doc_id"].take(rows)
-        yield pa.record_batch({"owner": owners, "block": numbers.astype(np.int32), "shingles": blocks})
+        words, bounds = arrays.words_of(batch["text"].cast(pa.string()))
+        rows, starts, ends = arrays.fields_of(batch["spans"])
+        ends = np.minimum(ends, np.diff(bounds)[rows] - search.passage_words + 1)
+        n_blocks = (ends - 1) // _STARTS_PER_BLOCK - starts // _STARTS_PER_BLOCK + 1
+        numbers = arrays.ranges(starts // _STARTS_PER_BLOCK, n_blocks)
+        rows, starts, ends = np.repeat([rows, starts, ends], n_blocks, axis=1)
+        starts, ends = np.clip([starts, ends], numbers * _STARTS_PER_BLOCK, (numbers + 1) * _STARTS_PER_BLOCK)
+
+        n_words = ends - starts + search.passage_words - 1
+        chosen = words.take(arrays.ranges(bounds[rows] + starts, n_words))
+        parts = pc.binary_join(pa.ListArray.from_arrays(arrays.bounds_of(n_words), chosen), " ")
+        shingles = arrays.as_binaries(*arrays.shingle_hashes(parts, search.shingle_words))
+        places = dict(zip(("block", "block_start", "block_end"), np.array([numbers, starts, ends], np.int32)))
+        yield pa.record_batch({"owner": batch["doc_id"].take(rows), **places, "shingles": shingles})
 
 
 def _with_shingles(stretches: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
     """Cut stretches where blocks end, and add the ``shingles`` of the passages that start in each part."""
     numbers = F.expr(f"explode(sequence(int(start div {_STARTS_PER_BLOCK}), int((end - 1) div {_STARTS_PER_BLOCK})))")
-    block_start = F.col("block") * _STARTS_PER_BLOCK
-    start, end = F.greatest("start", block_start), F.least("end", block_start + _STARTS_PER_BLOCK)
-    shingles = F.substr("shingles", 4 * (start - block_start) + 1, 4 * (end - start + search.width - 1))
-    parts = stretches.withColumn("block", numbers).join(blocks, ["owner", "block"])
-    return parts.withColumns({"start": start, "shingles": shingles}).drop("block", "end")
+    start, end = F.greatest("start", "block_start"), F.least("end", "block_end")
+    n_before, n_shingles = start - F.col("block_start"), end - start + search.width - 1
+    shingles = F.substr("shingles", SHINGLE_BYTES * n_before + 1, SHINGLE_BYTES * n_shingles)
+    parts = stretches.withColumn("block", numbers).join(blocks, ["owner", "block"]).where(start < end)
+    return parts.withColumns({"start": start, "shingles": shingles}).drop("block", "block_start", "block_end", "end")
 
 
-def _verified(parts: DataFrame, search: PassageSearch) -> DataFrame:
+def _verified(stretches: DataFrame, blocks: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pairs in arrays.row_slices(batch["n_bytes"].to_numpy(), 4 * _SHINGLES_PER_STEP):
+            for pairs in arrays.row_slices(batch["n_bytes"].to_numpy(), SHINGLE_BYTES * _SHINGLES_PER_STEP):
                 yield _verify_pairs(batch[pairs], search)
 
     part = F.struct((F.col("owner") == F.col("doc_id")).alias("is_own"), "start", "shingles")
-    pairs = parts.groupBy("doc_id", "source_id")
+    pairs = _with_shingles(stretches, blocks, search).groupBy("doc_id", "source_id")
     pairs = pairs.agg(F.sort_array(F.collect_list(part)).alias("parts"), F.sum(F.length("shingles")).alias("n_bytes"))
-    return pairs.mapInArrow(verify, _MATCH_SCHEMA)
+    return stage(pairs.mapInArrow(verify, _MATCH_SCHEMA))
 
 
 def _verify_pairs(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     """The spans of each pair's own passages that have an equal or similar one among its source's."""
     width, pair_of_part = search.width, pairs["parts"].value_parent_indices().to_numpy().astype(np.int64)
     is_own, part_starts, shingles = pairs["parts"].flatten().flatten()
-    data, bounds = arrays.bytes_of(shingles)
-    bounds = bounds // 4
+    shingles, bounds = unpack_shingles(shingles)
     part = arrays.row_numbers(bounds)
     # With its pair's number in the upper half, a shingle equals only those of the same pair.
-    values = pair_of_part[part] << 32 | np.frombuffer(data, "<u4")
+    values = pair_of_part[part] << 32 | shingles.astype(np.uint32)
     is_own = is_own.to_numpy(zero_copy_only=False)[part]
     starts = arrays.ranges(bounds[:-1], np.diff(bounds) - width + 1)
     own, other = starts[is_own[starts]], starts[~is_own[starts]]
@@ -251,10 +319,9 @@ def _verify_pairs(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatc
     is_duplicate = _find(contents[own], contents[other]) >= 0
     rest = np.flatnonzero(~is_duplicate)
     rest = rest[_find(values[own[rest] + width - 1], values[~is_own]) >= 0]
-    partners = _find(values[own[rest]], values[other])
-    rest, partners = rest[partners >= 0], other[partners[partners >= 0]]
-    passages = sliding_window_view(values.astype(np.uint32), width)
-    is_duplicate[rest] = _jaccard(passages[own[rest]], passages[partners]) >= search.min_similarity
+    other = other[np.isin(values[other], values[own[rest]])]
+    other = other[np.unique(contents[other], return_index=True)[1]]
+    is_duplicate[rest] = _has_partner(values, own[rest], other, search)
 
     found = own[is_duplicate]
     places = ((pair_of_part << 32) + part_starts.to_numpy() - bounds[:-1])[part[found]] + found
@@ -263,34 +330,24 @@ def _verify_pairs(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatc
     return pa.record_batch({**ids, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
 
 
-def _longer_keys(parts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Windows whose passages share a band of min-hashes or, where ``is_content``, all their shingles."""
-    width, salts = search.width, _salts(search.n_bands * search.min_agreeing).reshape(-1, search.min_agreeing)
-
-    def keys_of(shingles: np.ndarray) -> Iterator[tuple[bool, np.ndarray]]:
-        yield True, arrays.window_hashes(arrays.mix(shingles), width)
-        for band in salts:
-            yield False, sum(arrays.window_minima(arrays.mix(shingles ^ salt), width) for salt in band)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches):
-            data, bounds = arrays.bytes_of(batch["text"])
-            n_starts = np.diff(bounds) // 4 - width + 1
-            places, rows = arrays.ranges(bounds[:-1] // 4, n_starts), np.repeat(np.arange(len(batch)), n_starts)
-            starts = arrays.ranges(batch["start"].to_numpy(), n_starts)
-            for is_content, keys in keys_of(np.frombuffer(data, "<u4").astype(np.uint64)):
-                windows = _joined_windows(keys[places], batch["owner"], rows, starts, starts + 1)
-                yield windows.append_column("is_content", pa.repeat(is_content, len(windows)))
-
-    return parts.withColumnRenamed("shingles", "text").mapInArrow(cut, f"{_WINDOW_SCHEMA}, is_content boolean")
+def _has_partner(values: np.ndarray, own: np.ndarray, other: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Compare each own passage with the others that start with its first shingle, until one is similar."""
+    passages = sliding_window_view(values.astype(np.uint32), search.width)
+    other = other[np.argsort(values[other])]
+    nexts, ends = (np.searchsorted(values[other], values[own], side) for side in ("left", "right"))
+    has_partner, left = np.zeros(len(own), bool), np.arange(len(own))
+    while len(left := left[(nexts[left] < ends[left]) & ~has_partner[left]]):
+        has_partner[left] = _jaccard(passages[own[left]], passages[other[nexts[left]]]) >= search.min_similarity
+        nexts[left] += 1
+    return has_partner
 
 
-def _verbatim(contents: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
-    """The passages whose content an earlier document has too, each with the earliest as its source."""
-    holders = contents.groupBy("min_hash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+def _verbatim(spans: DataFrame, stage: Stage) -> DataFrame:
+    """The spans whose ``content`` an earlier document has too, each with the earliest as its source."""
+    holders = spans.groupBy("content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
     sources = stage(holders.where("source_id < last_id").drop("last_id"))
-    repeats = contents.join(sources.hint("shuffle_hash"), "min_hash").where("source_id < doc_id")
-    return repeats.select("doc_id", "source_id", "start", (F.col("end") + search.passage_words - 1).alias("end"))
+    repeats = spans.join(sources.hint("shuffle_hash"), "content").where("source_id < doc_id")
+    return repeats.select("doc_id", "source_id", "start", "end")
 
 
 def _merged(spans: DataFrame, *keys: str) -> DataFrame:

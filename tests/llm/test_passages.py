@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from pipekit.llm.arrays import bounds_of, mix
 from pipekit.llm.passages import PassageSearch, compact_windows, duplicate_passages, remove_duplicate_passages
+from pipekit.llm.prefix_filter import distinct_counts
 from tests.llm import by_hand
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -83,6 +84,29 @@ def test_a_near_duplicate_is_found_behind_many_documents_that_quote_its_phrases(
     assert {(row.doc_id, row.source_id) for row in rows} == {(3_000 + n, 2_000 + n) for n in range(10)}
 
 
+def test_the_only_similar_source_is_found_behind_any_number_of_close_misses(spark):
+    texts, expected = {}, set()
+    for n in range(6):
+        words = prose(f"template {n}", 50).split()
+
+        def filled(*slots: tuple[int, str]) -> str:
+            return " ".join(dict(slots).get(at, word) for at, word in enumerate(words))
+
+        # Each of these is two words from the plain template, and together they hold all its shingles often.
+        for k in range(90):
+            first, second = ((8, 30), (14, 36), (20, 42))[k % 3]
+            texts[1_000 * n + k] = filled((first, f"left{k}"), (second, f"right{k}"))
+        texts |= {1_000 * n + 500: filled((25, "changed")), 1_000 * n + 501: filled()}
+        expected.add((1_000 * n + 501, 1_000 * n + 500, 0, 50))
+    assert set(map(tuple, duplicate_passages(corpus(spark, texts)).collect())) == expected
+
+
+@given(st.lists(st.integers(0, 5), min_size=1, max_size=40), st.integers(1, 8))
+def test_distinct_counts_equal_the_sizes_of_sets(values, width):
+    expected = [len(set(values[at : at + width])) for at in range(len(values) - width + 1)]
+    assert distinct_counts(np.array(values), width)[: len(expected)].tolist() == expected
+
+
 def test_passages_are_cut_from_the_text_and_odd_rows_survive(spark):
     texts = {1: PASSAGE, 2: f"\n Before  {PASSAGE}\n\nbetween\t{PASSAGE} after. ", 3: PASSAGE, **ODD_TEXTS}
     result = remove_duplicate_passages(with_odd_rows(corpus(spark, texts), 1, PASSAGE))
