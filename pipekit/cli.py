@@ -204,6 +204,7 @@ _OPTION_BY_TYPE = {
     float: {"type": float},
     float | None: {"type": _seconds_or_none, "metavar": "SECONDS|none"},
     bool: {"action": argparse.BooleanOptionalAction},
+    bool | None: {"action": argparse.BooleanOptionalAction},
     Sequence[str]: {"nargs": "+"},
     Sequence[tuple[str, float]]: {"nargs": "+", "type": _pair_of(float), "metavar": "NAME=NUMBER"},
 }

@@ -49,14 +49,15 @@ def convert_files(
     tokenizer: Tokenizer | None = None,
     batch_size: int = BATCH_SIZE,
     csv_header: bool = False,
-    csv_multiline: bool = False,
+    csv_multiline: bool | None = None,
 ) -> Tally:
     """Convert JSON, CSV, Avro or Parquet files under a schema, tokenizing them on request.
 
     :param schema_file: JSON with a list of ``fields``, each with a name, a type and a mode.
     :param batch_size: how many records the tokenizer gets at once. If it fails, all become dead letters.
     :param csv_header: CSV input starts with the field names.
-    :param csv_multiline: its quoted values may span lines, so that no file can be split among tasks.
+    :param csv_multiline: whether its quoted values span lines, so that no file can be split among tasks. If it
+        is not given, an extra scan finds out.
     """
     input_format, output_format = known_format(input_format), known_format(output_format)
     schema = read_schema_file(spark, schema_file)

@@ -31,6 +31,8 @@ FORMATS = {
 # Formats that store types, so that their records need no parsing.
 TYPED_FORMATS = ("AVRO", "PARQUET")
 _CORRUPT = "__corrupt"
+# Whole fields, quoted or not, and then a quote that is not closed.
+_ENDS_IN_QUOTES = r'^(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
 
 
 def known_format(file_format: str) -> str:
@@ -74,7 +76,7 @@ def load_files(
     file_format: str,
     schema: T.StructType,
     csv_header: bool = False,
-    csv_multiline: bool = False,
+    csv_multiline: bool | None = None,
 ) -> DataFrame:
     """Read files as checked rows (see ``check_records``) with ``source_file`` and ``payload``.
 
@@ -82,7 +84,8 @@ def load_files(
     right before it. CSV with a header is read the way ``write_files`` writes it. Avro and Parquet
     fields outside the schema are not read.
 
-    :param csv_multiline: quoted values of CSV with a header may span lines. Each file then goes to one task.
+    :param csv_multiline: whether quoted values of CSV with a header span lines. Each file then goes to one task.
+        If it is not given, a parallel scan of the files finds out.
     """
     file_format = known_format(file_format)
     if file_format in TYPED_FORMATS:
@@ -93,6 +96,8 @@ def load_files(
     elif file_format == "CSV" and csv_header:
         texts = T.StructType([T.StructField(n, T.StringType()) for n in [*schema.names, _CORRUPT]])
         options = {**_CSV_DIALECT, **_exact_csv_reading(), "columnNameOfCorruptRecord": _CORRUPT}
+        if csv_multiline is None:
+            csv_multiline = _has_open_quote(spark, pattern)
         lines = {} if csv_multiline else {"multiLine": "false", "lineSep": _line_end(spark, pattern)}
         rows = spark.read.options(**options | lines).schema(texts).csv(pattern)
         fields = [named(name) for name in schema.names]
@@ -107,6 +112,11 @@ def load_files(
     return check_records(rows, record, schema, keep=[origin, payload.alias("payload")])
 
 
+def _has_open_quote(spark: SparkSession, pattern: str) -> bool:
+    """Whether any line of the CSV files ends inside a quoted value."""
+    return not spark.read.text(pattern, lineSep="\n").where(F.col("value").rlike(_ENDS_IN_QUOTES)).isEmpty()
+
+
 def _line_end(spark: SparkSession, pattern: str) -> str:
     """How the header of the first file ends. Left to itself, Spark would also cut at a lone carriage return."""
     header = spark.read.text(pattern, lineSep="\n").first()

@@ -100,6 +100,18 @@ def test_a_csv_file_with_a_header_is_split_unless_values_may_span_lines(spark, t
     assert accepted(load_files(spark, f"{tmp_path}/tall.csv", "CSV", schema, True, True)).collect() == [(1, "a\nb")]
 
 
+@pytest.mark.parametrize(
+    ("field", "text"), [('"a\nb"', "a\nb"), ('"a"",\n""b"', 'a",\n"b'), ('"a,""b"""', 'a,"b"'), ('5" nail', '5" nail')]
+)
+def test_a_csv_file_is_read_whole_only_if_a_value_spans_lines(spark, tmp_path, field, text):
+    (tmp_path / "input.csv").write_text("id,s\n" + "0,text\n" * 5_000 + f"1,{field}\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        checked = load_files(spark, f"{tmp_path}/input.csv", "CSV", compact_schema("id:INTEGER,s:STRING"), True)
+        loads = [row[1] for row in checked.groupBy(F.spark_partition_id()).count().collect()]
+        assert accepted(checked).where("id = 1").collect() == [(1, text)]
+    assert sum(loads) == 5_001 and (len(loads) == 1) == ("\n" in text)
+
+
 def test_schemas_round_trip_and_refuse_the_unknown(spark, path):
     assert json_schema(schema_as_json(SCHEMA)) == SCHEMA
     for wrong in ("a:TEXT", "a", "a:STRING:REPEATED", "a:STRING,A:FLOAT", ":STRING"):
