@@ -57,6 +57,29 @@ def covered(starts: np.ndarray, ends: np.ndarray, depth: int = 1) -> tuple[np.nd
     return points[changes > 0], points[changes < 0]
 
 
+def previous_places(values: np.ndarray) -> np.ndarray:
+    """The last place before each value that holds an equal one, or -1."""
+    order = np.argsort(values, kind="stable")
+    is_repeat = values[order[1:]] == values[order[:-1]]
+    previous = np.full(len(values), -1)
+    previous[order[1:][is_repeat]] = order[:-1][is_repeat]
+    return previous
+
+
+def distinct_sums(weights: np.ndarray, previous: np.ndarray, width: int) -> np.ndarray:
+    """The weight of the distinct ones among every ``width`` consecutive values, given their ``previous_places``."""
+    places = np.arange(len(weights))
+    firsts = np.maximum(np.maximum(previous, places - width) + 1, 0)
+    steps = np.bincount(firsts, weights, len(weights))
+    steps[1:] -= weights[:-1]
+    return steps[: max(len(weights) - width + 1, 0)].cumsum()
+
+
+def last_at_least(values: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """For each floor, the last place whose value reaches it, or -1."""
+    return len(values) - 1 - np.maximum.accumulate(values[::-1]).searchsorted(floors)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = (values ^ (values >> 30)) * np.uint64(_MIXERS[0])

@@ -7,7 +7,9 @@ window* stands for them all (Feng and Deng, *Allign*, 2021). A document of ``n``
 
 1. Windows with equal min-hashes are joined. Each meets the first few holders of its min-hash.
 2. For each pair of documents, an interval join finds where enough hash functions agree at once.
-3. There, the Jaccard similarity of every passage's shingles is computed.
+3. There, passages of every length are compared by the Jaccard similarity of their shingles (see ``alignment``).
+
+A *stretch* is a part of a document, given as the range of words at which its shortest passages start.
 
 A min-hash is *crowded* if it has too many holders for all to meet. Every passage with such a min-hash
 is also searched exactly, so the bound on holders loses nothing. Equal passages meet by a hash of their
@@ -17,18 +19,19 @@ content. Those that are still open then meet all holders of their rarest shingle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipekit.functions.columns import bind
 from pipekit.llm import arrays, prefix_filter
+from pipekit.llm.alignment import similar_spans
 from pipekit.llm.corpus import Stage, comparable_texts, staging, store, unique_documents, with_findings
-from pipekit.llm.prefix_filter import SHINGLE_BYTES, unpack_shingles
+from pipekit.llm.prefix_filter import SHINGLE_BYTES, open_stretches, unpack_shingles
 from pipekit.llm.spans import covered_spans, gaps, gather_spans, or_no_spans
 from pipekit.operators.ranking import top_n
 
@@ -47,9 +50,11 @@ _HOLDERS_TRIED_FIRST = 16
 class PassageSearch:
     """What counts as a duplicate passage, and how hard to look for one.
 
-    A passage of ``passage_words`` is a duplicate if an earlier document has one as long whose set of
-    shingles has a Jaccard similarity of ``min_similarity`` or more. It must start and end with a shared
-    shingle, which keeps innocent neighbouring words out. A longer duplicate is a run of such passages.
+    A passage has ``passage_words`` or more. It is a duplicate if an earlier document has one whose set of
+    shingles has a Jaccard similarity of ``min_similarity`` or more, and which has at least that share of
+    its length. It counts from its first to its last shared shingle, which keeps innocent neighbouring words
+    out, so the span that is reported can be a little shorter than ``passage_words``. New words between two
+    verbatim passages are neighbours too, and not an edit, unless the source has the two in that order.
 
     :param n_hashes: with ``min_agreeing`` of them, the defaults propose 98% of pairs at a similarity of 0.8.
     :param n_holders: how many of a min-hash's earliest windows each later one is joined with. Where there
@@ -72,11 +77,6 @@ class PassageSearch:
         """The shingles of a passage."""
         return self.passage_words - self.shingle_words + 1
 
-    @property
-    def slack(self) -> int:
-        """How far past its partner's end deleted words can move a passage's last shingle."""
-        return round((1 - self.min_similarity) * self.width)
-
 
 def duplicate_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The words from ``start`` up to ``end`` of ``doc_id`` that duplicate the earlier document ``source_id``.
@@ -140,7 +140,7 @@ def _search(texts: DataFrame, search: PassageSearch) -> DataFrame:
     with staging(texts.sparkSession) as stage:
         stretches, unsure = _proposals(texts, search, stage)
         blocks = stage(_blocks(stretches.select(*unsure.columns).union(unsure), texts, search))
-        found = _verified(stretches, blocks, search, stage)
+        found = _verified(stretches, blocks, None, search, stage)
         if not unsure.isEmpty():
             found = _completed(found, unsure, blocks, search, stage)
         return store(_merged(found, "doc_id", "source_id"))
@@ -155,7 +155,7 @@ def _proposals(texts: DataFrame, search: PassageSearch, stage: Stage) -> tuple[D
         place = F.col("place")
         holders, crowded = earliest.where(place <= search.n_holders), earliest.where(place > search.n_holders + 1)
         stretches = stage(_agreeing_stretches(windows, holders, search.min_agreeing))
-        return stretches, stage(_unsure_stretches(windows, crowded, search))
+        return stretches, stage(_unsure_stretches(windows, crowded))
 
 
 def _completed(
@@ -163,7 +163,7 @@ def _completed(
 ) -> DataFrame:
     """Add every duplicate among the ``unsure`` passages whose words are not all ``found`` yet."""
     with staging(found.sparkSession) as briefly:
-        excerpts = briefly(_with_shingles(unsure, blocks, search).withColumnRenamed("owner", "doc_id"))
+        excerpts = briefly(_excerpts(unsure, blocks, search))
         end = F.col("start") + (F.length("shingles") / SHINGLE_BYTES).cast("int") + search.shingle_words - 1
         whole = excerpts.select("doc_id", "start", end.alias("end"), F.xxhash64("shingles").alias("content"))
         copies = stage(_verbatim(whole, briefly))
@@ -175,41 +175,51 @@ def _completed(
     found = found.union(copies).union(repeats)
 
     known = stage(prefix_filter.known_shingles(index, stage))
+    compared = None
     for n_tried in (_HOLDERS_TRIED_FIRST, None):
-        settled = _settled(found, search)
+        settled = stage(_settled(found, search))
         probes = stage(prefix_filter.probes(originals, known, settled, search.width, search.min_similarity))
         if probes.isEmpty():
             break
-        holders = index.join(probes.select("shingle").distinct(), "shingle", "semi").select("shingle", "doc_id", "at")
-        holders = stage(top_n(holders, ["shingle"], ["doc_id", "at"], n_tried) if n_tried else holders)
-        found = found.union(_verified(stage(_probed_stretches(probes, holders, search)), blocks, search, stage))
+        holders = index.join(probes.select("shingle").distinct(), "shingle", "semi")
+        holders = holders.select("shingle", "doc_id", "start", "end").distinct()
+        holders = stage(top_n(holders, ["shingle"], _EARLINESS, n_tried) if n_tried else holders)
+        pairs = _probed_pairs(probes, holders)
+        compared = stage(pairs if compared is None else pairs.subtract(compared))
+        found = found.union(_verified(stage(_paired_stretches(compared)), blocks, settled, search, stage))
     return found
 
 
+def _excerpts(stretches: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``shingles`` of each stretch in one piece, since a passage may cross any number of blocks."""
+    parts = _with_shingles(stretches, blocks, search).groupBy(F.col("owner").alias("doc_id"), "start")
+    ordered = F.sort_array(F.collect_list(F.struct("block", "shingles")))["shingles"]
+    return parts.agg(F.aggregate(ordered, F.lit(b""), lambda whole, part: F.concat(whole, part)).alias("shingles"))
+
+
 def _settled(found: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per document, the ``spans`` of starts of the passages that lie wholly in duplicate words."""
+    """Per document, the ``spans`` of the shingles that lie wholly in duplicate words."""
 
     def starts(words: Column) -> Column:
-        return words.withField("end", words["end"] - search.passage_words + 1)
+        return words.withField("end", words["end"] - search.shingle_words + 1)
 
     return found.groupBy("doc_id").agg(F.transform(covered_spans(gather_spans()), starts).alias("spans"))
 
 
-def _probed_stretches(probes: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each probe and earlier holder of its shingle, the starts in either ``owner`` that are to be compared."""
-    sources = holders.select(
-        "shingle",
-        F.col("doc_id").alias("source_id"),
-        F.greatest(F.col("at") - search.width + 1 - search.slack, F.lit(0)).alias("source_start"),
-        (F.col("at") + 1 + search.slack).alias("source_end"),
-    )
+def _probed_pairs(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """The stretch of each probe, with that of every earlier holder of its shingle."""
+    sources = holders.selectExpr("shingle", "doc_id AS source_id", "start AS source_start", "end AS source_end")
+    return probes.join(sources, "shingle").where("source_id < doc_id").drop("shingle").distinct()
+
+
+def _paired_stretches(pairs: DataFrame) -> DataFrame:
+    """For each pair of documents, the stretches of either ``owner`` that are to be compared."""
     sides = "stack(2, doc_id, start, end, source_id, source_start, source_end) AS (owner, start, end)"
-    pairs = probes.join(sources, "shingle").where("source_id < doc_id")
     return _merged(pairs.selectExpr("doc_id", "source_id", sides), "doc_id", "source_id", "owner")
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
-    """The windows whose min-hash occurs twice, each as the range of words at which its passages start."""
+    """The windows whose min-hash occurs twice, each as the stretch that holds its passages of all lengths."""
     with staging(texts.sparkSession) as briefly:
         windows = briefly(texts.mapInArrow(partial(_windows, search=search), _WINDOW_SCHEMA))
         shared = briefly(windows.groupBy("min_hash").count().where("count > 1").select("min_hash"))
@@ -223,8 +233,7 @@ def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
             hashes = arrays.mix(shingles ^ salt)
             lows, roots, highs = compact_windows(hashes, bounds, search.width)
             rows = np.searchsorted(bounds, roots, "right") - 1
-            starts = np.maximum(lows, roots - search.width + 1) - bounds[rows]
-            ends = np.minimum(roots, highs - search.width) + 1 - bounds[rows]
+            starts, ends = lows - bounds[rows], highs - search.width + 1 - bounds[rows]
             yield _joined_windows(hashes[roots], batch["doc_id"], rows, starts, ends)
 
 
@@ -232,9 +241,9 @@ def _joined_windows(
     keys: np.ndarray, doc_ids: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> pa.RecordBatch:
     """Neighbouring windows of a row that have the same key become one, however ties were broken."""
-    runs = arrays.run_bounds(keys, rows)
-    firsts, lasts = runs[:-1], runs[1:] - 1
-    places = {"start": starts[firsts].astype(np.int32), "end": ends[lasts].astype(np.int32)}
+    firsts = arrays.run_bounds(keys, rows)[:-1]
+    starts, ends = np.minimum.reduceat(starts, firsts), np.maximum.reduceat(ends, firsts)
+    places = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
     return pa.record_batch({"min_hash": keys[firsts].view(np.int64), "doc_id": doc_ids.take(rows[firsts]), **places})
 
 
@@ -250,10 +259,9 @@ def _agreeing_stretches(windows: DataFrame, holders: DataFrame, min_agreeing: in
     return overlaps.select("doc_id", "source_id", "owner", F.inline("spans"))
 
 
-def _unsure_stretches(windows: DataFrame, crowded: DataFrame, search: PassageSearch) -> DataFrame:
-    """The starts of the passages with any crowded min-hash, and of those just after them."""
-    reaching = windows.join(crowded, "min_hash", "semi").withColumn("end", F.col("end") + search.slack)
-    return _merged(reaching.withColumnRenamed("doc_id", "owner"), "owner")
+def _unsure_stretches(windows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The stretches that hold the passages with any crowded min-hash."""
+    return _merged(windows.join(crowded, "min_hash", "semi").withColumnRenamed("doc_id", "owner"), "owner")
 
 
 def _blocks(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -282,64 +290,98 @@ def _cut(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[p
 
 
 def _with_shingles(stretches: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
-    """Cut stretches where blocks end, and add the ``shingles`` of the passages that start in each part."""
+    """The ``shingles`` of each stretch, in one part per ``block``. The parts keep its ``start`` and do not overlap."""
     numbers = F.expr(f"explode(sequence(int(start div {_STARTS_PER_BLOCK}), int((end - 1) div {_STARTS_PER_BLOCK})))")
     start, end = F.greatest("start", "block_start"), F.least("end", "block_end")
-    n_before, n_shingles = start - F.col("block_start"), end - start + search.width - 1
+    n_shared = F.when(start > F.col("start"), search.width - 1).otherwise(0)
+    n_before, n_shingles = start - F.col("block_start") + n_shared, end - start + search.width - 1 - n_shared
     shingles = F.substr("shingles", SHINGLE_BYTES * n_before + 1, SHINGLE_BYTES * n_shingles)
     parts = stretches.withColumn("block", numbers).join(blocks, ["owner", "block"]).where(start < end)
-    return parts.withColumns({"start": start, "shingles": shingles}).drop("block", "block_start", "block_end", "end")
+    return parts.withColumn("shingles", shingles).drop("block_start", "block_end", "end")
 
 
-def _verified(stretches: DataFrame, blocks: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
+def _verified(
+    stretches: DataFrame, blocks: DataFrame, settled: DataFrame | None, search: PassageSearch, stage: Stage
+) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pairs in arrays.row_slices(batch["n_bytes"].to_numpy(), SHINGLE_BYTES * _SHINGLES_PER_STEP):
                 yield _verify_pairs(batch[pairs], search)
 
-    part = F.struct((F.col("owner") == F.col("doc_id")).alias("is_own"), "start", "shingles")
+    part = F.struct((F.col("owner") == F.col("doc_id")).alias("is_own"), "start", "block", "shingles")
     pairs = _with_shingles(stretches, blocks, search).groupBy("doc_id", "source_id")
     pairs = pairs.agg(F.sort_array(F.collect_list(part)).alias("parts"), F.sum(F.length("shingles")).alias("n_bytes"))
+    if settled is None:
+        pairs = pairs.withColumn("spans", or_no_spans(F.lit(None)))
+    else:
+        pairs = pairs.join(settled, "doc_id", "left")
     return stage(pairs.mapInArrow(verify, _MATCH_SCHEMA))
 
 
 def _verify_pairs(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     """The spans of each pair's own passages that have an equal or similar one among its source's."""
     width, pair_of_part = search.width, pairs["parts"].value_parent_indices().to_numpy().astype(np.int64)
-    is_own, part_starts, shingles = pairs["parts"].flatten().flatten()
+    is_own, offsets, _, shingles = pairs["parts"].flatten().flatten()
     shingles, bounds = unpack_shingles(shingles)
-    part = arrays.row_numbers(bounds)
-    # With its pair's number in the upper half, a shingle equals only those of the same pair.
-    values = pair_of_part[part] << 32 | shingles.astype(np.uint32)
-    is_own = is_own.to_numpy(zero_copy_only=False)[part]
+    keys = (pair_of_part, is_own.to_numpy(zero_copy_only=False), offsets.to_numpy())
+    first_parts = arrays.run_bounds(*keys)
+    bounds = bounds[first_parts]
+    stretch = arrays.row_numbers(bounds)
+    pair, is_own, offsets = (key[first_parts[:-1]][stretch] for key in keys)
+    # Mixed with its pair's number, a shingle equals only those of the same pair.
+    values = arrays.mix(shingles + pair.view(np.uint64))
     starts = arrays.ranges(bounds[:-1], np.diff(bounds) - width + 1)
     own, other = starts[is_own[starts]], starts[~is_own[starts]]
 
-    contents = arrays.window_hashes(arrays.mix(values.view(np.uint64)), width)
-    is_duplicate = _find(contents[own], contents[other]) >= 0
-    rest = np.flatnonzero(~is_duplicate)
-    rest = rest[_find(values[own[rest] + width - 1], values[~is_own]) >= 0]
-    other = other[np.isin(values[other], values[own[rest]])]
-    other = other[np.unique(contents[other], return_index=True)[1]]
-    is_duplicate[rest] = _has_partner(values, own[rest], other, search)
-
-    found = own[is_duplicate]
-    places = ((pair_of_part << 32) + part_starts.to_numpy() - bounds[:-1])[part[found]] + found
-    starts, ends = arrays.covered(places, places + search.passage_words)
+    contents = arrays.window_hashes(values, width)
+    equal = own[_find(contents[own], contents[other]) >= 0]
+    firsts, ends = arrays.covered(equal, equal + width)
+    is_found = np.zeros(len(values), bool)
+    is_found[arrays.ranges(firsts, ends - firsts)] = True
+    places = (pair << 32) + offsets + np.arange(len(values)) - bounds[stretch]
+    rows, *spans = arrays.fields_of(pairs["spans"])
+    n_begun, n_ended = (np.searchsorted((rows.astype(np.int64) << 32) + side, places, "right") for side in spans)
+    is_settled = is_found | is_own & (n_begun > n_ended)
+
+    numbers = pc.dictionary_encode(values).indices.to_numpy()
+    n_own = np.bincount(numbers, is_own)
+    is_shared = ((n_own > 0) & (n_own < np.bincount(numbers)))[numbers]
+    for mine, theirs in _open_comparisons(numbers, bounds, pair, is_own, is_shared, is_settled, search):
+        for span in similar_spans(values[mine], values[theirs], is_settled[mine], width, search.min_similarity):
+            is_found[mine][span] = is_settled[mine][span] = True
+
+    # New words between two verbatim passages are no edit if the source does not go on from one to the other.
+    lows, highs, n_shared = ends[:-1], firsts[1:], arrays.bounds_of(is_shared)
+    first_before = _find(contents[lows - width], contents[other])
+    last_after = len(other) - 1 - _find(contents[highs], contents[other[::-1]])
+    is_apart = (last_after <= first_before) & (n_shared[lows] == n_shared[highs])
+    is_found[arrays.ranges(lows[is_apart], (highs - lows)[is_apart])] = False
+
+    starts, ends = arrays.covered(places[is_found], places[is_found] + search.shingle_words)
     ids = {name: pairs[name].take(starts >> 32) for name in ("doc_id", "source_id")}
     return pa.record_batch({**ids, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
 
 
-def _has_partner(values: np.ndarray, own: np.ndarray, other: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """Compare each own passage with the others that start with its first shingle, until one is similar."""
-    passages = sliding_window_view(values.astype(np.uint32), search.width)
-    other = other[np.argsort(values[other])]
-    nexts, ends = (np.searchsorted(values[other], values[own], side) for side in ("left", "right"))
-    has_partner, left = np.zeros(len(own), bool), np.arange(len(own))
-    while len(left := left[(nexts[left] < ends[left]) & ~has_partner[left]]):
-        has_partner[left] = _jaccard(passages[own[left]], passages[other[nexts[left]]]) >= search.min_similarity
-        nexts[left] += 1
-    return has_partner
+def _open_comparisons(
+    numbers: np.ndarray,
+    bounds: np.ndarray,
+    pair: np.ndarray,
+    is_own: np.ndarray,
+    is_shared: np.ndarray,
+    is_settled: np.ndarray,
+    search: PassageSearch,
+) -> Iterator[tuple[slice, slice]]:
+    """The runs of own and of source shingles that share enough to hold a duplicate beyond what ``is_settled``."""
+    previous = arrays.previous_places(numbers)
+    is_first = previous < bounds[arrays.row_numbers(bounds)]
+
+    starts = arrays.ranges(bounds[:-1], np.diff(bounds) - search.width + 1)
+    sizes = arrays.distinct_sums(np.ones(len(numbers)), previous, search.width)[starts]
+    fewest = np.minimum.reduceat(sizes, arrays.run_bounds(pair[starts])[:-1])[pair]
+    runs = open_stretches(is_shared, is_first, is_settled, fewest, bounds, search.width, search.min_similarity)
+    for _, of_pair in groupby(map(slice, *runs), lambda run: pair[run.start]):
+        both = list(of_pair)
+        yield from product([run for run in both if is_own[run.start]], [run for run in both if not is_own[run.start]])
 
 
 def _verbatim(spans: DataFrame, stage: Stage) -> DataFrame:
@@ -361,12 +403,3 @@ def _salts(count: int) -> np.ndarray:
 def _find(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
     """The first place of each wanted value, or -1."""
     return pc.index_in(wanted, pa.array(among)).fill_null(-1).to_numpy()
-
-
-def _jaccard(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    def n_distinct(rows: np.ndarray) -> np.ndarray:
-        rows = np.sort(rows, axis=1)
-        return 1 + (rows[:, 1:] != rows[:, :-1]).sum(axis=1)
-
-    n_either = n_distinct(np.hstack([some, others]))
-    return (n_distinct(some) + n_distinct(others) - n_either) / n_either

@@ -1,18 +1,18 @@
 """An exact filter for similar passages: the few shingles of which any partner must hold one.
 
-A similar passage can lack only so many of a passage's shingles. So it holds one of the rarest, if one
-more than that is taken (Chaudhuri et al., *A Primitive Operator for Similarity Joins*, 2006). A shingle
+A similar passage can lack only a share of a passage's shingles. So it holds one of the rarest, if more
+than that share is taken (Chaudhuri et al., *A Primitive Operator for Similarity Joins*, 2006). To serve
+all lengths at once, shingles are taken from the rarest up until no passage can do without them. A shingle
 that no earlier document has is the rarest of all and leads to nobody. That settles most passages, such
 as those that run from boilerplate into new text, without meeting any of the boilerplate's holders.
 
-An *excerpt* is a bounded run of a document's 64-bit ``shingles`` from ``start``, at least a passage long.
+An *excerpt* is a run of a document's 64-bit ``shingles`` from ``start``, at least a passage long.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +21,10 @@ from pipekit.llm.corpus import Stage
 
 SHINGLE_BYTES = 8
 
-_INDEX_SCHEMA = "doc_id bigint, start int, at int, shingle bigint, content bigint, n_distinct int"
-_PROBE_SCHEMA = "doc_id bigint, excerpt int, at int, shingle bigint"
+_INDEX_SCHEMA = "doc_id bigint, start int, end int, at int, shingle bigint, content bigint, n_distinct int"
+_PROBE_SCHEMA = "doc_id bigint, shingle bigint, start int, end int"
 _SLICE_BYTES = 2**18
-# Enough bits to number the shingles of a slice.
-_NUMBER_BITS = 20
-_ROUNDING_ERROR = 1e-9
+_ROUNDING_ERROR = 1e-4
 
 
 def unpack_shingles(shingles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +36,8 @@ def unpack_shingles(shingles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def index_shingles(excerpts: DataFrame, width: int) -> DataFrame:
     """Each ``shingle`` of each excerpt and the place that it is ``at`` in its document.
 
-    Where a passage of ``width`` shingles starts, also a hash of its ``content`` and its ``n_distinct`` shingles.
+    The excerpt's passages of ``width`` shingles begin from ``start`` up to ``end``. ``content`` is a hash of the
+    one that begins at the shingle, and ``n_distinct`` the fewest distinct shingles of any that holds it.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,14 +46,18 @@ def index_shingles(excerpts: DataFrame, width: int) -> DataFrame:
             rows = arrays.row_numbers(bounds)
             is_tail = np.arange(len(shingles)) + width > bounds[rows + 1]
             contents = np.pad(arrays.window_hashes(shingles, width), (0, width - 1))
+            sizes = np.where(is_tail, width, distinct_counts(shingles, width))
+            fewest = arrays.window_minima(np.pad(sizes, (width - 1, 0), constant_values=width), width)
+            ends = batch["start"].to_numpy() + np.diff(bounds) - width + 1
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
                     "start": batch["start"].take(rows),
+                    "end": ends[rows].astype(np.int32),
                     "at": arrays.ranges(batch["start"].to_numpy(), np.diff(bounds)).astype(np.int32),
                     "shingle": shingles.astype(np.int64),
                     "content": pa.array(contents.view(np.int64), mask=is_tail),
-                    "n_distinct": pa.array(distinct_counts(shingles, width).astype(np.int32), mask=is_tail),
+                    "n_distinct": fewest.astype(np.int32),
                 }
             )
 
@@ -67,7 +70,7 @@ def known_shingles(index: DataFrame, stage: Stage) -> DataFrame:
         F.min("doc_id").alias("first_id"),
         F.max("doc_id").alias("last_id"),
         F.count("*").alias("n_holders"),
-        F.zeroifnull(F.min("n_distinct")).alias("fewest_distinct"),
+        F.min("n_distinct").alias("fewest_distinct"),
     )
     shared = stage(counts.where("first_id < last_id").drop("last_id"))
     known = index.join(shared.hint("shuffle_hash"), "shingle").where("first_id < doc_id").groupBy("doc_id", "start")
@@ -75,10 +78,10 @@ def known_shingles(index: DataFrame, stage: Stage) -> DataFrame:
 
 
 def probes(excerpts: DataFrame, known: DataFrame, settled: DataFrame, width: int, min_similarity: float) -> DataFrame:
-    """Each ``shingle`` whose holders must be compared with the passages that start from ``start`` up to ``end``.
+    """Each ``shingle`` whose holders must be compared with the stretch from ``start`` up to ``end``.
 
-    ``known`` comes from ``known_shingles``. ``settled`` has, per ``doc_id``, the ``spans`` of starts
-    that need no partner. A partner must share a passage's first and last shingle.
+    ``known`` comes from ``known_shingles``. ``settled`` has, per ``doc_id``, the ``spans`` of shingles
+    that need no partner.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +90,7 @@ def probes(excerpts: DataFrame, known: DataFrame, settled: DataFrame, width: int
 
     facts = known.join(settled, "doc_id", "left")
     joined = excerpts.withColumnRenamed("shingles", "text").join(facts, ["doc_id", "start"])
-    chosen = joined.mapInArrow(choose, _PROBE_SCHEMA).groupBy("doc_id", "excerpt", "shingle")
-    return chosen.agg(F.min("at").alias("start"), (F.max("at") + 1).alias("end")).drop("excerpt")
+    return joined.mapInArrow(choose, _PROBE_SCHEMA).distinct()
 
 
 def distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
@@ -99,6 +101,47 @@ def distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
     return width - np.cumsum(np.bincount(firsts, minlength=len(values)) - np.bincount(ends, minlength=len(values)))
 
 
+def open_stretches(
+    is_held: np.ndarray,
+    previous: np.ndarray,
+    is_settled: np.ndarray,
+    fewest_distinct: np.ndarray,
+    bounds: np.ndarray,
+    width: int,
+    min_similarity: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of shingles in which a passage could still add to what ``is_settled``.
+
+    :param is_held: whether a partner may have the shingle.
+    :param previous: the ``previous_places`` of the shingles, since a repeated one counts only once.
+    :param fewest_distinct: no passage or partner with the shingle has fewer distinct ones.
+    """
+    rows = arrays.row_numbers(bounds)
+    starts = arrays.ranges(bounds[:-1], np.diff(bounds) - width + 1)
+    # A passage's first ``width`` shingles are counted exactly. After them, a doubtful repeat counts in its favour.
+    may_count = np.where(is_held, previous < np.arange(len(rows)) - width, previous < bounds[rows])
+
+    def totals(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return arrays.distinct_sums(weights, previous, width)[starts], np.cumsum(weights * may_count)
+
+    heads, sums = totals(is_held - float(min_similarity))
+    # Each row lies so far below the one before that no passage reaches into it.
+    sums -= 2 * (bounds[rows] + bounds[rows + 1])
+    ends = arrays.last_at_least(sums, sums[starts + width - 1] - heads - _ROUNDING_ERROR) + 1
+    starts, ends = starts[ends - starts >= width], ends[ends - starts >= width]
+
+    n_needed = np.ceil(2 * fewest_distinct * min_similarity / (1 + min_similarity) - _ROUNDING_ERROR)
+    heads, sums = totals(is_held / np.maximum(n_needed, 1))
+    has_enough = heads + sums[ends - 1] - sums[starts + width - 1] >= 1 - _ROUNDING_ERROR
+    starts, ends = starts[has_enough], ends[has_enough]
+
+    held, n_held, n_open = np.flatnonzero(is_held), arrays.bounds_of(is_held), arrays.bounds_of(~is_settled)
+    is_open = n_open[held[n_held[ends] - 1] + 1] > n_open[held[n_held[starts]]]
+    row_shifts = rows[starts[is_open]] << 32
+    starts, ends = arrays.covered(row_shifts + starts[is_open], row_shifts + ends[is_open])
+    return starts % 2**32, ends % 2**32
+
+
 def _choose_probes(batch: pa.RecordBatch, width: int, min_similarity: float) -> pa.RecordBatch:
     shingles, bounds = unpack_shingles(batch["text"])
     shifts = bounds[:-1] - batch["start"].to_numpy()
@@ -106,38 +149,30 @@ def _choose_probes(batch: pa.RecordBatch, width: int, min_similarity: float) ->
     rows, places, *known = arrays.fields_of(batch["known"])
     facts[:, shifts[rows] + places] = known
 
-    is_open = n_holders > 0
+    is_settled = np.zeros(len(shingles), bool)
     rows, *spans = arrays.fields_of(batch["spans"])
     firsts, ends = (np.clip(shifts[rows] + places, bounds[rows], bounds[rows + 1]) for places in spans)
-    is_open[arrays.ranges(firsts, ends - firsts)] = False
-    starts = arrays.ranges(bounds[:-1], np.diff(bounds) - width + 1)
-    starts = starts[is_open[starts] & (n_holders[starts + width - 1] > 0)]
-
-    values, numbers = np.unique(shingles, return_inverse=True)
-    rarities = sliding_window_view(n_holders << _NUMBER_BITS | numbers, width)[starts]
-    passages, chosen = _rarest(rarities, fewest_distinct[starts], min_similarity)
-    rows = arrays.row_numbers(bounds)[starts[passages]]
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"].take(rows),
-            "excerpt": batch["start"].take(rows),
-            "at": (starts[passages] - shifts[rows]).astype(np.int32),
-            "shingle": values[chosen % 2**_NUMBER_BITS].view(np.int64),
-        }
-    )
-
-
-def _rarest(rarities: np.ndarray, partner_sizes: np.ndarray, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and values of each passage's probes: its rarest shingles, or an end if that has fewer holders."""
-    rarer_end = np.minimum(rarities[:, :1], rarities[:, -1:])
-    rarities = np.sort(rarities, axis=1)
-    is_distinct = np.diff(rarities, axis=1, prepend=-1) != 0
-    sizes = is_distinct.sum(axis=1)
-    both_sizes = sizes + np.maximum(partner_sizes, min_similarity * sizes)
-    may_lack = sizes - np.ceil(both_sizes * min_similarity / (1 + min_similarity) - _ROUNDING_ERROR)
-
-    n_holders = rarities >> _NUMBER_BITS
-    in_prefix = is_distinct & (is_distinct.cumsum(axis=1) <= may_lack[:, None] + 1) & (n_holders > 0)
-    is_end_rarer = rarer_end >> _NUMBER_BITS < (n_holders * in_prefix).sum(axis=1, keepdims=True)
-    rows, columns = np.nonzero(np.where(is_end_rarer, is_distinct & (rarities == rarer_end), in_prefix))
-    return rows, rarities[rows, columns]
+    is_settled[arrays.ranges(firsts, ends - firsts)] = True
+
+    rows = arrays.row_numbers(bounds)
+    is_held = n_holders > 0
+    # Of about equally rare shingles every fourth goes first, which is mostly enough.
+    turns = 2 * np.frexp(n_holders)[1] + ((np.arange(len(shingles)) - bounds[rows]) % 4 > 0)
+    left, chosen = np.arange(len(shingles)), [np.empty((3, 0), np.int64)]
+    while n_left := len(left):
+        columns = (is_held[left], arrays.previous_places(shingles[left]), is_settled[left], fewest_distinct[left])
+        starts, ends = open_stretches(*columns, bounds, width, min_similarity)
+        left, bounds = left[arrays.ranges(starts, ends - starts)], arrays.bounds_of(ends - starts)
+        # A narrower stretch has fewer doubtful repeats, so it may narrow again without any probe.
+        if len(left) < n_left:
+            continue
+        is_taken = is_held[left] & (turns[left] == turns[left[is_held[left]]].min())
+        stretch = arrays.row_numbers(bounds)
+        chosen.append(np.stack([left, left[bounds[stretch]], left[bounds[stretch + 1] - width] + 1])[:, is_taken])
+        keys = shingles[left] + stretch.view(np.uint64)
+        is_held[left[np.isin(keys, keys[is_taken])]] = False
+
+    places, *stretch = np.hstack(chosen)
+    starts, ends = (np.array(stretch) - shifts[rows[places]]).astype(np.int32)
+    doc_ids, taken = batch["doc_id"].take(rows[places]), shingles[places].view(np.int64)
+    return pa.record_batch({"doc_id": doc_ids, "shingle": taken, "start": starts, "end": ends})

@@ -120,6 +120,22 @@ def similar_words(texts: Texts, width: int, shingle_words: int, min_similarity:
     return removed
 
 
+def similar_shingles(own: list, other: list, width: int, min_similarity: float) -> set[int]:
+    """The places from the first to the last shared shingle of each similar passage of ``width`` or more."""
+
+    def passages(shingles: list) -> list[tuple[range, set]]:
+        spans = combinations(range(len(shingles) + 1), 2)
+        return [(range(start, end), set(shingles[start:end])) for start, end in spans if end - start >= width]
+
+    found, partners = set(), passages(other)
+    for span, passage in passages(own):
+        for other_span, partner in partners:
+            if min(len(other_span) / len(span), len(passage & partner) / len(passage | partner)) >= min_similarity:
+                shared = [place for place in span if own[place] in partner]
+                found.update(range(shared[0], shared[-1] + 1))
+    return found
+
+
 def within_edits(one: str, other: str, n_edits: int) -> bool:
     if one == other or not n_edits or abs(len(one) - len(other)) > n_edits:
         return one == other

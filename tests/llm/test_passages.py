@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -5,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from pipekit.llm.alignment import similar_spans
 from pipekit.llm.arrays import bounds_of, mix
 from pipekit.llm.passages import PassageSearch, compact_windows, duplicate_passages, remove_duplicate_passages
 from pipekit.llm.prefix_filter import distinct_counts
@@ -101,6 +103,46 @@ def test_the_only_similar_source_is_found_behind_any_number_of_close_misses(spar
     assert set(map(tuple, duplicate_passages(corpus(spark, texts)).collect())) == expected
 
 
+def edited_copies(cases: list[tuple[int, tuple[int, ...]]], n_quotes: int) -> dict[int, str]:
+    """Per length and edited places, an original and a copy that starts at word 20, after quotes of its phrases."""
+    texts = {}
+    for n, (n_words, edits) in enumerate(cases):
+        original = prose(f"original {n}", n_words)
+        for start in list(range(0, n_words, 15)) * n_quotes:
+            quote = " ".join(original.split()[start : start + 20])
+            texts[len(texts)] = f"{prose((len(texts), 0), 16)} {quote} {prose((len(texts), 1), 25)}"
+        texts[10_000 + n] = f"{prose((n, 2), 7)} {original} {prose((n, 3), 30)}"
+        texts[20_000 + n] = f"{prose((n, 4), 20)} {with_word_replaced(original, *edits)} {prose((n, 5), 20)}"
+    return texts
+
+
+def with_random_edits(draw: random.Random, values: list[int], n_values: int) -> list[int]:
+    values = list(values)
+    for _ in range(draw.randint(0, 4)):
+        at = draw.randint(0, len(values))
+        values[at : at + draw.randint(0, 2)] = draw.choices(range(n_values), k=draw.randint(0, 3))
+    turn = draw.choice([0, draw.randint(0, len(values))])
+    return values[turn:] + values[:turn]
+
+
+@pytest.mark.parametrize("n_quotes", [0, 12])
+def test_a_long_passage_is_found_although_no_fifty_of_its_words_are_similar(spark, n_quotes):
+    cases = [(60, (29, 30)), (80, (39, 40)), (1_200, (*range(485, 500), *range(1_000, 1_010)))]
+    rows = duplicate_passages(corpus(spark, edited_copies(cases, n_quotes))).collect()
+    assert set(map(tuple, rows)) == {(20_000 + n, 10_000 + n, 20, 20 + size) for n, (size, _) in enumerate(cases)}
+
+
+def test_branch_and_bound_equals_comparing_all_passages():
+    for seed in range(400):
+        draw = random.Random(seed)
+        width, similarity, n_values = draw.randint(1, 8), draw.choice([0.6, 0.8, 0.8, 1]), draw.choice([5, 15, 500])
+        base = draw.choices(range(n_values), k=draw.randint(16, 20))
+        own, other = (with_random_edits(draw, base, n_values) for _ in range(2))
+        spans = similar_spans(np.array(own), np.array(other), np.zeros(len(own), bool), width, similarity)
+        found = {place for span in spans for place in range(span.start, span.stop)}
+        assert found == by_hand.similar_shingles(own, other, width, similarity), seed
+
+
 @given(st.lists(st.integers(0, 5), min_size=1, max_size=40), st.integers(1, 8))
 def test_distinct_counts_equal_the_sizes_of_sets(values, width):
     expected = [len(set(values[at : at + width])) for at in range(len(values) - width + 1)]
