@@ -143,6 +143,29 @@ def test_branch_and_bound_equals_comparing_all_passages():
         assert found == by_hand.similar_shingles(own, other, width, similarity), seed
 
 
+@pytest.mark.parametrize("n_quotes", [0, 12])
+def test_edits_near_an_end_do_not_hide_a_passage_and_its_neighbours_stay(spark, n_quotes):
+    cases = [(100, (49, 50)), (151, (49, 50, 100, 101)), (52, (3,)), (52, (48,)), (50, (0, 49))]
+    spans = [(20, 120), (20, 171), (24, 72), (20, 68), (21, 69)]
+    rows = duplicate_passages(corpus(spark, edited_copies(cases, n_quotes))).collect()
+    assert set(map(tuple, rows)) == {(20_000 + n, 10_000 + n, *span) for n, span in enumerate(spans)}
+
+
+def test_the_exact_search_equals_comparing_all_passages(spark):
+    draw, texts, expected = random.Random(0), {}, {}
+    for family in range(12):
+        n_values = (12, 500)[family % 2]
+        base = draw.choices(range(n_values), k=20)
+        variants = [with_random_edits(draw, base, n_values) for _ in range(5)]
+        for n, variant in enumerate(variants):
+            doc_id = 10 * family + n
+            expected[doc_id] = set().union(*(by_hand.similar_shingles(variant, old, 9, 0.8) for old in variants[:n]))
+            # The later copies make every min-hash crowded.
+            texts |= {1_000 * copy + doc_id: " ".join(f"{family}w{word}" for word in variant) for copy in range(5)}
+    found = places(duplicate_passages(corpus(spark, texts), PassageSearch(passage_words=9, shingle_words=1)).collect())
+    assert {doc_id: found[doc_id] for doc_id in expected} == expected
+
+
 @given(st.lists(st.integers(0, 5), min_size=1, max_size=40), st.integers(1, 8))
 def test_distinct_counts_equal_the_sizes_of_sets(values, width):
     expected = [len(set(values[at : at + width])) for at in range(len(values) - width + 1)]
