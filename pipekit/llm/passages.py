@@ -93,6 +93,9 @@ def remove_duplicate_passages(documents: DataFrame, search: PassageSearch = Pass
 
     Adds the maximal ``removed`` spans of words and the sorted ``source_ids`` that they were found in. A
     null text stays null. Rows that share an id become one, and a row without an id is unchanged.
+
+    ``source_ids`` holds a verified source for every removed word, but not every similar earlier document:
+    the search for a passage ends once its words are accounted for.
     """
     documents = unique_documents(documents)
     found = _search(comparable_texts(documents), search).groupBy("doc_id")
