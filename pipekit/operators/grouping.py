@@ -50,11 +50,15 @@ def join_texts(rows: DataFrame, keys: Sequence[str], text: str, position: str, s
 
     :param position: an integer column, such as a line number. Equal positions are ordered by text.
     """
-    chunks = join_text_chunks(rows, keys, text, position, separator)
-    return chunks.groupBy(*keys).agg(
-        F.coalesce(F.sum("n_texts"), F.lit(0)).alias("n_texts"),
-        _joined_in_order("joined_text", "chunk", separator).alias("joined_text"),
-    )
+    return _joined_chunks(join_text_chunks(rows, keys, text, position, separator), keys, separator)
+
+
+def join_distinct_text_chunks(rows: DataFrame, keys: Sequence[str], text: str, separator: str) -> DataFrame:
+    """Like ``join_distinct_texts``, but one row per ``chunk``, an ascending range of a key's texts."""
+    distinct = rows.select(*keys, text).dropna(subset=text).distinct()
+    ranged = distinct.repartitionByRange(*keys, text).withColumn("chunk", F.spark_partition_id())
+    joined = F.array_join(F.sort_array(F.collect_list(text)), separator)
+    return ranged.groupBy(*keys, "chunk").agg(F.count("*").alias("n_texts"), joined.alias("joined_text"))
 
 
 def join_distinct_texts(rows: DataFrame, keys: Sequence[str], text: str, separator: str) -> DataFrame:
@@ -62,9 +66,14 @@ def join_distinct_texts(rows: DataFrame, keys: Sequence[str], text: str, separat
 
     Without keys there is always one row, with empty text if there is nothing to join.
     """
-    distinct = rows.select(*keys, text).dropna(subset=text).distinct()
-    joined = F.array_join(F.sort_array(F.collect_list(text)), separator)
-    return distinct.groupBy(*keys).agg(F.count("*").alias("n_texts"), joined.alias("joined_text"))
+    return _joined_chunks(join_distinct_text_chunks(rows, keys, text, separator), keys, separator)
+
+
+def _joined_chunks(chunks: DataFrame, keys: Sequence[str], separator: str) -> DataFrame:
+    return chunks.groupBy(*keys).agg(
+        F.coalesce(F.sum("n_texts"), F.lit(0)).alias("n_texts"),
+        _joined_in_order("joined_text", "chunk", separator).alias("joined_text"),
+    )
 
 
 def _value(rows: DataFrame, keys: Sequence[str]) -> Column:

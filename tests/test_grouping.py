@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pipekit.operators import grouping, ranking
+from pipekit.session import session_settings
 from tests.support import assert_rows, physical_plan
 
 
@@ -38,6 +39,16 @@ def test_distinct_texts_are_joined_by_code_point(frame, texts, expected):
     assert grouping.join_distinct_texts(frame("t string", zip(texts)), [], "t", "|").collect() == [expected]
 
 
+def test_distinct_texts_are_sorted_in_ranges_before_they_meet(spark):
+    rows = spark.range(6_000).select((F.col("id") % 3_000).cast("string").alias("t"))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "12"}
+    with session_settings(spark, settings):
+        joined = grouping.join_distinct_texts(rows, [], "t", "|")
+        assert "rangepartitioning" in physical_plan(joined)
+        assert joined.collect() == [(3_000, "|".join(sorted(map(str, range(3_000)))))]
+        assert max(row.n_texts for row in grouping.join_distinct_text_chunks(rows, [], "t", "|").collect()) < 1_000
+
+
 def test_ties_take_separate_places(frame):
     rows = frame("k string, v int", [("a", 5), ("a", 5), ("a", 1), (None, -1)])
     assert_rows(ranking.top_n(rows, ["k"], [F.desc("v")], 2), [("a", 5, 1), ("a", 5, 2), (None, -1, 1)])
