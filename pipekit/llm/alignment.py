@@ -4,6 +4,9 @@ With ``t`` the least similarity, a passage and a partner are similar exactly if
 shingles, at 1 for a shared one and ``-t`` for any other, sum to ``t`` times the passage's. So prefix sums
 find all partners of a passage at once. A *box* is a range of starts with a range of ends. The same sums,
 with every doubtful shingle counted in favour, rule out a whole box or narrow where its partners can lie.
+
+Most comparisons need no boxes. Where no shingle repeats and the shared ones come in the same order, the best
+passages begin and end with whole *matches*, runs that both sides have, and their lengths give the similarity.
 """
 
 import math
@@ -14,6 +17,65 @@ import numpy as np
 from pipekit.llm import arrays
 
 _ROUNDING_ERROR = 1e-6
+_LARGE_SUM_ERROR = 0.01
+# A shingle that comes more often in a pair of documents is left to the branch and bound.
+_MOST_OCCURRENCES = 4
+
+
+def aligned_spans(
+    previous: np.ndarray, bounds: np.ndarray, is_own: np.ndarray, width: int, min_similarity: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bound the ``similar_spans`` of every own row of shingles with every other row before it, all at once.
+
+    Gives the starts and ends of spans that surely lie in them, and whether each shingle possibly does. The two
+    differ only through *irregular* shingles, which repeat or are out of order: these count as unshared for
+    the first, and as shared for the second.
+
+    :param previous: the ``previous_places`` of the shingles.
+    """
+    rows = arrays.row_numbers(bounds)
+    (own, other, lengths), is_irregular = _ordered_matches(previous, rows, is_own)
+    comparisons = arrays.row_numbers(arrays.run_bounds(rows[own], rows[other]))
+    n_matched, own_ends, other_ends = arrays.bounds_of(lengths), own + lengths, other + lengths
+
+    # A passage and its partner are similar if what they share reaches this part of their two lengths.
+    cost = max(min_similarity / (1 + min_similarity), _ROUNDING_ERROR)
+    # Each comparison lies so far below the one before that no passage reaches into it.
+    drops = comparisons * 4.0 * (len(rows) + n_matched[-1])
+    opening = n_matched[:-1] - cost * (own + other) - drops
+    closing = n_matched[1:] - cost * (own_ends + other_ends) - drops + _LARGE_SUM_ERROR
+
+    def spans(credit_before: np.ndarray, credit_through: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lasts, firsts = arrays.last_at_least(closing + credit_through, opening + credit_before), np.arange(len(own))
+        # A side that is shorter than a passage is filled up with unshared shingles, which can rule an end out.
+        while len(firsts := firsts[lasts[firsts] >= firsts]):
+            last = lasts[firsts]
+            sizes = np.maximum([own_ends[last] - own[firsts], other_ends[last] - other[firsts]], width).sum(axis=0)
+            n_shared = n_matched[last + 1] + credit_through[last] - n_matched[firsts] - credit_before[firsts]
+            firsts = firsts[n_shared < cost * sizes - _ROUNDING_ERROR]
+            lasts[firsts] -= 1
+        is_similar = lasts >= np.arange(len(own))
+        return own[is_similar], own_ends[lasts[is_similar]]
+
+    irregular = np.flatnonzero(is_irregular)
+    row_credits = np.diff(irregular.searchsorted(bounds)) / 2
+
+    def credits(starts: np.ndarray) -> np.ndarray:
+        # An irregular shingle is at best half of a shared pair. Beyond the reach it costs more than it brings.
+        row = rows[starts]
+        reach = width + row_credits[row] / cost
+        return irregular.searchsorted(np.clip([starts - reach, starts + lengths + reach], *bounds[[row, row + 1]])) / 2
+
+    is_possible = arrays.in_spans(*spans(*(credits(own) + credits(other))), len(rows))
+    # With similarity to spare, a span can go on beyond its matches to an irregular shingle.
+    spare = np.array([np.maximum.accumulate(closing[::-1])[::-1] - opening, closing - np.minimum.accumulate(opening)])
+    before, after = (spare + row_credits[rows[own]] + row_credits[rows[other]]) / cost
+    stops = np.concatenate([[-1], irregular, [len(rows)]])
+    lows = stops[stops.searchsorted(np.clip(own - before, bounds[rows[own]], own))]
+    highs = stops[stops.searchsorted(np.clip(own_ends + after, own_ends, bounds[rows[own] + 1])) - 1] + 1
+    reaches = np.array([np.minimum(lows, own), np.maximum(highs, own_ends)])[:, is_possible[own]]
+    needs_no_match = 2 * row_credits >= min_similarity * width - _ROUNDING_ERROR
+    return *spans(*np.zeros((2, len(own)))), is_possible | arrays.in_spans(*reaches, len(rows)) | needs_no_match[rows]
 
 
 def similar_spans(
@@ -80,6 +142,36 @@ def similar_spans(
             boxes.append((first_start, last_start, middle + 1, last_end, *reach))
 
 
+def _ordered_matches(previous: np.ndarray, rows: np.ndarray, is_own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The own starts, other starts and lengths of the matches, in order per pair of rows, and what is irregular."""
+    repeats = np.flatnonzero(previous >= 0)
+    firsts = arrays.first_places(previous)
+    is_irregular = np.bincount(firsts, minlength=len(rows)) > _MOST_OCCURRENCES
+    is_irregular[firsts[repeats[rows[previous[repeats]] == rows[repeats]]]] = True
+    is_irregular = is_irregular[firsts]
+
+    own = other = repeats[is_own[repeats] & ~is_irregular[repeats]]
+    matches = [np.empty((3, 0), np.int64)]
+    while len(own):
+        other = previous[other]
+        runs = arrays.run_bounds(own - np.arange(len(own)), own - other, rows[own], rows[other])
+        matches.append(np.stack([own[runs[:-1]], other[runs[:-1]], np.diff(runs)]))
+        goes_on = previous[other] >= 0
+        own, other = own[goes_on], other[goes_on]
+    matches = np.hstack(matches)
+    matches = matches[:, ~is_own[matches[1]]]
+    matches = matches[:, np.lexsort((matches[0], rows[matches[1]]))]
+
+    while True:
+        turns = np.flatnonzero((np.diff(rows[matches[:2]]) == 0).all(axis=0) & (np.diff(matches[1]) < 0))
+        if not len(turns):
+            return matches, is_irregular
+        shorter = turns + (matches[2, turns + 1] < matches[2, turns])
+        for starts in matches[:2, shorter]:
+            is_irregular[arrays.ranges(starts, matches[2, shorter])] = True
+        matches = np.delete(matches, shorter, axis=1)
+
+
 def _partner_places(weights: np.ndarray, previous: np.ndarray, min_length: int, min_sum: float) -> np.ndarray:
     """The places in the spans of ``min_length`` or more whose distinct shingles weigh ``min_sum`` or more.
 

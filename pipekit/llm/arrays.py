@@ -9,7 +9,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh64_intdigest
+
+from pipekit.llm.hashing import xxh64
 
 SLICE_BYTES = 2**20
 
@@ -57,15 +58,45 @@ def covered(starts: np.ndarray, ends: np.ndarray, depth: int = 1) -> tuple[np.nd
     return points[changes > 0], points[changes < 0]
 
 
+def in_spans(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Whether each place up to ``size`` lies in any of the half-open intervals."""
+    edges = np.concatenate([[0], np.stack(covered(starts, ends), axis=1).ravel(), [size]])
+    return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
+
+
+def find(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The first place of each wanted value, or -1."""
+    return pc.index_in(wanted, pa.array(among)).fill_null(-1).to_numpy()
+
+
+def grouping_order(values: np.ndarray) -> np.ndarray:
+    """An order of the places in which equal integers follow each other, the earlier first."""
+    # Plain numbers sort several times faster than places do, so each place rides in the low bits of a hash.
+    low_bits = np.uint64(2 ** len(values).bit_length() - 1)
+    hashes = values.astype(np.uint64) * np.uint64(_GOLDEN_RATIO)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(values), dtype=np.uint64)) & low_bits).view(np.int64)
+    hashes = hashes[order]
+    return order[np.argsort(hashes, kind="stable")] if (hashes[1:] < hashes[:-1]).any() else order
+
+
 def previous_places(values: np.ndarray) -> np.ndarray:
     """The last place before each value that holds an equal one, or -1."""
-    order = np.argsort(values, kind="stable")
+    order = grouping_order(values)
     is_repeat = values[order[1:]] == values[order[:-1]]
     previous = np.full(len(values), -1)
     previous[order[1:][is_repeat]] = order[:-1][is_repeat]
     return previous
 
 
+def first_places(previous: np.ndarray) -> np.ndarray:
+    """The first place that holds each value, given their ``previous_places``."""
+    firsts, later = np.arange(len(previous)), np.flatnonzero(previous >= 0)
+    firsts[later] = previous[later]
+    while len(later := later[previous[firsts[later]] >= 0]):
+        firsts[later] = firsts[firsts[later]]
+    return firsts
+
+
 def distinct_sums(weights: np.ndarray, previous: np.ndarray, width: int) -> np.ndarray:
     """The weight of the distinct ones among every ``width`` consecutive values, given their ``previous_places``."""
     places = np.arange(len(weights))
@@ -139,9 +170,13 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     n_shingles = np.maximum(n_words - width + 1, n_words > 0)
     firsts = ranges(bounds[:-1], n_shingles)
     ends = np.minimum(firsts + width, np.repeat(bounds[1:], n_shingles))
-    data, places = spaced.tobytes(), zip(offsets[firsts].data, (offsets[ends] - 1).data)
-    hashes = (xxh64_intdigest(data[start:end], _SHINGLE_SEED) for start, end in places)
-    return np.fromiter(hashes, np.uint64, len(firsts)), bounds_of(n_shingles)
+    return xxh64(spaced, offsets[firsts], offsets[ends] - 1, _SHINGLE_SEED), bounds_of(n_shingles)
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """The XXH64 of each word, with A to Z lowered."""
+    data, bounds = bytes_of(pc.ascii_lower(words))
+    return xxh64(data, bounds[:-1], bounds[1:], _SHINGLE_SEED)
 
 
 def row_slices(sizes: np.ndarray, max_size: int) -> Iterator[slice]:

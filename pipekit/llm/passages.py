@@ -5,7 +5,7 @@ All passages that lie within a node's subtree and contain the node share its min
 window* stands for them all (Feng and Deng, *Allign*, 2021). A document of ``n`` words has only about
 ``2 n / passage length`` of them.
 
-1. Windows with equal min-hashes are joined. Each meets the first few holders of its min-hash.
+1. Windows with equal min-hashes are joined (see ``bundles``). Each meets the first few holders of its min-hash.
 2. For each pair of documents, an interval join finds where enough hash functions agree at once.
 3. There, passages of every length are compared by the Jaccard similarity of their shingles (see ``alignment``).
 
@@ -18,30 +18,37 @@ content. Those that are still open then meet all holders of their rarest shingle
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipekit.functions.columns import bind
 from pipekit.llm import arrays, prefix_filter
-from pipekit.llm.alignment import similar_spans
+from pipekit.llm.alignment import aligned_spans, similar_spans
+from pipekit.llm.bundles import BUNDLE_BYTES, consult, records, unpack
 from pipekit.llm.corpus import Stage, comparable_texts, staging, store, unique_documents, with_findings
-from pipekit.llm.prefix_filter import SHINGLE_BYTES, open_stretches, unpack_shingles
+from pipekit.llm.prefix_filter import EXCERPT_SCHEMA, SHINGLE_BYTES, few_excerpts, open_stretches, unpack_shingles
 from pipekit.llm.spans import covered_spans, gaps, gather_spans, or_no_spans
 from pipekit.operators.ranking import top_n
 
 _WORD_WITH_SPACE = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
-_WINDOW_SCHEMA = "min_hash bigint, doc_id bigint, start int, end int"
+_WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
+_HOLDER = np.dtype([*_WINDOW.descr, ("is_crowded", "?")])
+_BUNDLE_SCHEMA = "bundle bigint, n_keys bigint, windows binary"
+_STRETCH_SCHEMA = "doc_id bigint, source_id bigint, owner bigint, start int, end int"
 _MATCH_SCHEMA = "doc_id bigint, source_id bigint, start int, end int"
 _BLOCK_SCHEMA = "owner bigint, block int, block_start int, block_end int, shingles binary"
 _EARLINESS = ("doc_id", "start")
+_PAIR = ("doc_id", "source_id")
 _STARTS_PER_BLOCK = 512
 _SHINGLES_PER_STEP = 100_000
+# Every pair gets a copy of its shingles. So pairs take turns on the disk, in waves of this many times all blocks.
+_COPIES_PER_WAVE = 4
+_MIN_SHINGLES_PER_WAVE = 2**26
 # A passage needs only one partner, so it tries this many holders of a shingle before it meets them all.
 _HOLDERS_TRIED_FIRST = 16
 
@@ -142,50 +149,44 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
 def _search(texts: DataFrame, search: PassageSearch) -> DataFrame:
     with staging(texts.sparkSession) as stage:
         stretches, unsure = _proposals(texts, search, stage)
-        blocks = stage(_blocks(stretches.select(*unsure.columns).union(unsure), texts, search))
-        found = _verified(stretches, blocks, None, search, stage)
+        with staging(texts.sparkSession) as briefly:
+            wanted = _with_stretches(texts, stretches)
+            blocks = briefly(wanted.mapInArrow(lambda rows: _blocks(_excerpts(rows, search), search), _BLOCK_SCHEMA))
+            found = _verified(stretches, blocks, None, search, stage)
         if not unsure.isEmpty():
-            found = _completed(found, unsure, blocks, search, stage)
+            found = _completed(found, _with_stretches(texts, unsure), search, stage)
         return store(_merged(found, "doc_id", "source_id"))
 
 
 def _proposals(texts: DataFrame, search: PassageSearch, stage: Stage) -> tuple[DataFrame, DataFrame]:
     """The stretches in which pairs of documents agree, and the unsure ones, whose partners may not all be known."""
     with staging(texts.sparkSession) as briefly:
-        windows = _shared_windows(texts, search, briefly)
-        # Up to one window more than there are holders, all windows of a min-hash meet.
-        earliest = briefly(top_n(windows, ["min_hash"], _EARLINESS, search.n_holders + 2))
-        place = F.col("place")
-        holders, crowded = earliest.where(place <= search.n_holders), earliest.where(place > search.n_holders + 1)
-        stretches = stage(_agreeing_stretches(windows, holders, search.min_agreeing))
-        return stretches, stage(_unsure_stretches(windows, crowded))
+        bundles = briefly(texts.mapInArrow(partial(_window_bundles, search=search), _BUNDLE_SCHEMA))
+        steps = (partial(step, search=search) for step in (_earliest_windows, _first_holders, _proposed_stretches))
+        stretches = consult(bundles, *steps, _STRETCH_SCHEMA, stage)
+    return stretches.where(F.isnotnull("source_id")), stretches.where(F.isnull("source_id"))
 
 
-def _completed(
-    found: DataFrame, unsure: DataFrame, blocks: DataFrame, search: PassageSearch, stage: Stage
-) -> DataFrame:
-    """Add every duplicate among the ``unsure`` passages whose words are not all ``found`` yet."""
+def _completed(found: DataFrame, unsure: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
+    """Add every duplicate among the passages of the ``unsure`` texts whose words are not all ``found`` yet."""
     with staging(found.sparkSession) as briefly:
-        excerpts = briefly(_excerpts(unsure, blocks, search))
-        end = F.col("start") + (F.length("shingles") / SHINGLE_BYTES).cast("int") + search.shingle_words - 1
-        whole = excerpts.select("doc_id", "start", end.alias("end"), F.xxhash64("shingles").alias("content"))
-        copies = stage(_verbatim(whole, briefly))
-        originals = stage(excerpts.join(copies.hint("shuffle_hash"), ["doc_id", "start"], "anti"))
+        copies, originals = _copies_and_originals(unsure, search, stage, briefly)
+        dense = prefix_filter.dense_excerpts(originals, search.width, search.min_similarity, stage)
 
-    index = stage(prefix_filter.index_shingles(originals, search.width))
-    contents = index.selectExpr("doc_id", "at AS start", f"at + {search.passage_words} AS end", "content")
-    repeats = stage(_merged(_verbatim(contents.where(F.isnotnull("content")), stage), "doc_id", "source_id"))
+    contents = prefix_filter.passage_contents(dense, search.width)
+    contents = contents.withColumn("end", F.col("start") + search.passage_words)
+    repeats = stage(_merged(_verbatim(contents, stage), "doc_id", "source_id"))
     found = found.union(copies).union(repeats)
 
-    known = stage(prefix_filter.known_shingles(index, stage))
+    index = prefix_filter.index_shingles(dense, search.width)
+    blocks = stage(dense.drop("facts").mapInArrow(partial(_blocks, search=search), _BLOCK_SCHEMA))
     compared = None
     for n_tried in (_HOLDERS_TRIED_FIRST, None):
         settled = stage(_settled(found, search))
-        probes = stage(prefix_filter.probes(originals, known, settled, search.width, search.min_similarity))
+        probes = stage(prefix_filter.probes(dense, settled, search.width, search.min_similarity))
         if probes.isEmpty():
             break
-        holders = index.join(probes.select("shingle").distinct(), "shingle", "semi")
-        holders = holders.select("shingle", "doc_id", "start", "end").distinct()
+        holders = index.join(probes.select("shingle").distinct().hint("shuffle_hash"), "shingle", "semi")
         holders = stage(top_n(holders, ["shingle"], _EARLINESS, n_tried) if n_tried else holders)
         pairs = _probed_pairs(probes, holders)
         compared = stage(pairs if compared is None else pairs.subtract(compared))
@@ -193,11 +194,17 @@ def _completed(
     return found
 
 
-def _excerpts(stretches: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
-    """The ``shingles`` of each stretch in one piece, since a passage may cross any number of blocks."""
-    parts = _with_shingles(stretches, blocks, search).groupBy(F.col("owner").alias("doc_id"), "start")
-    ordered = F.sort_array(F.collect_list(F.struct("block", "shingles")))["shingles"]
-    return parts.agg(F.aggregate(ordered, F.lit(b""), lambda whole, part: F.concat(whole, part)).alias("shingles"))
+def _copies_and_originals(
+    texts: DataFrame, search: PassageSearch, stage_copies: Stage, stage_originals: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """The spans of the excerpts that equal one of an earlier document, and the other excerpts in bundles."""
+    with staging(texts.sparkSession) as briefly:
+        excerpts = briefly(texts.mapInArrow(partial(_excerpts, search=search), EXCERPT_SCHEMA))
+        end = F.col("start") + (F.length("shingles") / SHINGLE_BYTES).cast("int") + search.shingle_words - 1
+        whole = briefly(excerpts.select("doc_id", "start", end.alias("end"), F.xxhash64("shingles").alias("content")))
+        copies = stage_copies(_verbatim(whole, briefly))
+        originals = excerpts.join(copies.hint("shuffle_hash"), ["doc_id", "start"], "anti")
+        return copies, stage_originals(prefix_filter.bundle_excerpts(originals))
 
 
 def _settled(found: DataFrame, search: PassageSearch) -> DataFrame:
@@ -221,73 +228,129 @@ def _paired_stretches(pairs: DataFrame) -> DataFrame:
     return _merged(pairs.selectExpr("doc_id", "source_id", sides), "doc_id", "source_id", "owner")
 
 
-def _shared_windows(texts: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
-    """The windows whose min-hash occurs twice, each as the stretch that holds its passages of all lengths."""
-    with staging(texts.sparkSession) as briefly:
-        windows = briefly(texts.mapInArrow(partial(_windows, search=search), _WINDOW_SCHEMA))
-        shared = briefly(windows.groupBy("min_hash").count().where("count > 1").select("min_hash"))
-        return stage(windows.join(shared.hint("shuffle_hash"), "min_hash", "semi"))
+def _window_bundles(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """The windows of some whole documents per row, each as the stretch that holds its passages of all lengths."""
+    for batch in arrays.small_batches(batches, BUNDLE_BYTES):
+        if windows := b"".join(some.tobytes() for some in _windows(batch, search)):
+            n_keys = len(windows) // _WINDOW.itemsize
+            yield pa.record_batch({"bundle": batch["doc_id"][:1], "n_keys": [n_keys], "windows": [windows]})
 
 
-def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches):
+def _windows(texts: pa.RecordBatch, search: PassageSearch) -> Iterator[np.ndarray]:
+    for batch in arrays.small_batches([texts]):
         shingles, bounds = arrays.shingle_hashes(batch["text"], search.shingle_words)
         for salt in _salts(search.n_hashes):
             hashes = arrays.mix(shingles ^ salt)
             lows, roots, highs = compact_windows(hashes, bounds, search.width)
             rows = np.searchsorted(bounds, roots, "right") - 1
             starts, ends = lows - bounds[rows], highs - search.width + 1 - bounds[rows]
-            yield _joined_windows(hashes[roots], batch["doc_id"], rows, starts, ends)
+            # Min-hashes are small numbers, so they are scrambled to fill all buckets.
+            yield _joined_windows(arrays.mix(hashes[roots]), batch["doc_id"].to_numpy()[rows], starts, ends)
 
 
-def _joined_windows(
-    keys: np.ndarray, doc_ids: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> pa.RecordBatch:
-    """Neighbouring windows of a row that have the same key become one, however ties were broken."""
-    firsts = arrays.run_bounds(keys, rows)[:-1]
+def _joined_windows(keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Neighbouring windows of a document that have the same key become one, however ties were broken."""
+    firsts = arrays.run_bounds(keys, doc_ids)[:-1]
     starts, ends = np.minimum.reduceat(starts, firsts), np.maximum.reduceat(ends, firsts)
-    places = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
-    return pa.record_batch({"min_hash": keys[firsts].view(np.int64), "doc_id": doc_ids.take(rows[firsts]), **places})
-
-
-def _agreeing_stretches(windows: DataFrame, holders: DataFrame, min_agreeing: int) -> DataFrame:
-    """For each pair of documents, the starts in either ``owner`` at which enough of their windows overlap."""
-    sources = holders.selectExpr("min_hash", "doc_id AS source_id", "start AS source_start", "end AS source_end")
-    pairs = windows.join(sources, "min_hash").where("source_id < doc_id").groupBy("doc_id", "source_id")
-    pairs = pairs.agg(gather_spans().alias("own"), gather_spans("source_start", "source_end").alias("other"))
-    sides = pairs.where(F.size("own") >= min_agreeing).selectExpr(
-        "doc_id", "source_id", "stack(2, doc_id, own, source_id, other) AS (owner, spans)"
-    )
-    overlaps = sides.withColumn("spans", covered_spans(F.col("spans"), min_agreeing))
-    return overlaps.select("doc_id", "source_id", "owner", F.inline("spans"))
-
-
-def _unsure_stretches(windows: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The stretches that hold the passages with any crowded min-hash."""
-    return _merged(windows.join(crowded, "min_hash", "semi").withColumnRenamed("doc_id", "owner"), "owner")
-
-
-def _blocks(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The shingles of the passages that start in any stretch, in blocks, so that joins move bounded rows."""
-    per_document = stretches.distinct().groupBy(F.col("owner").alias("doc_id"))
-    wanted = per_document.agg(covered_spans(gather_spans()).alias("spans"))
-    return texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(partial(_cut, search=search), _BLOCK_SCHEMA)
-
-
-def _cut(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    return records(_WINDOW, keys[firsts], doc_ids[firsts], starts, ends)
+
+
+def _by_earliness(windows: np.ndarray, n_unordered: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order by key and its bounds. Where a key has more than ``n_unordered`` windows, the earliest go first."""
+    order = np.argsort(windows["key"])
+    bounds = arrays.run_bounds(windows["key"][order])
+    is_tied = np.repeat(np.diff(bounds) > n_unordered, np.diff(bounds))
+    tied = windows.take(order[is_tied])
+    order[is_tied] = order[is_tied][np.lexsort([tied[name] for name in reversed(_WINDOW.names)])]
+    return order, bounds
+
+
+def _earliest_windows(bundle: pa.RecordBatch, search: PassageSearch) -> np.ndarray:
+    """As many of a bundle's windows per min-hash as it takes to tell its holders and whether it is crowded."""
+    windows, n_wanted = unpack(bundle["windows"], _WINDOW)[0], search.n_holders + 2
+    order, bounds = _by_earliness(windows, n_wanted)
+    return windows.take(order[arrays.ranges(bounds[:-1], np.minimum(np.diff(bounds), n_wanted))])
+
+
+def _first_holders(packed: pa.Array, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
+    """The holders of each min-hash, for every bundle that has a later window or has to know that it is crowded."""
+    windows, parcels = unpack(packed, _WINDOW)
+    order, bounds = _by_earliness(windows, 1)
+    keys, rows, sizes = arrays.row_numbers(bounds), arrays.row_numbers(parcels)[order], np.diff(bounds)
+    latest = np.flatnonzero(sizes[keys] > 1)[::-1]
+    latest = latest[arrays.previous_places(keys[latest] * len(packed) + rows[latest]) < 0]
+    # Up to one window more than there are holders, all windows of a min-hash meet.
+    is_crowded, firsts = sizes[keys[latest]] > search.n_holders + 1, bounds[keys[latest]]
+    n_met = np.where(is_crowded, search.n_holders, np.minimum(latest - firsts, search.n_holders))
+    holders = windows.take(order[arrays.ranges(firsts, n_met)])
+    answers = records(_HOLDER, *(holders[name] for name in _WINDOW.names), np.repeat(is_crowded, n_met))
+    return answers, np.repeat(rows[latest], n_met)
+
+
+def _proposed_stretches(bundle: pa.RecordBatch, answers: pa.Array, search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """Without a source, the stretches with any crowded min-hash; and then the agreeing ones."""
+    windows, holders = unpack(bundle["windows"], _WINDOW)[0], unpack(answers, _HOLDER)[0]
+    holders = holders.take(arrays.grouping_order(holders["key"]))
+    bounds = arrays.run_bounds(holders["key"])
+    keys = arrays.find(windows["key"], holders["key"][bounds[:-1]])
+    windows, firsts, n_met = windows.compress(keys >= 0), bounds[keys[keys >= 0]], np.diff(bounds)[keys[keys >= 0]]
+    doc_ids, documents = np.unique(windows["doc_id"], return_inverse=True)
+
+    is_crowded = holders["is_crowded"][firsts]
+    owners, places = _overlaps(documents[is_crowded], windows.compress(is_crowded), 1)
+    ids = {"doc_id": doc_ids[owners], "source_id": pa.nulls(len(owners), pa.int64())}
+    yield pa.record_batch({**ids, "owner": ids["doc_id"], **places})
+
+    source_ids, sources = np.unique(holders["doc_id"], return_inverse=True)
+    own, other = np.repeat(np.arange(len(windows)), n_met), arrays.ranges(firsts, n_met)
+    pairs, numbers, sizes = np.unique((documents[own] << 32) + sources[other], return_inverse=True, return_counts=True)
+    ids = pa.record_batch({"doc_id": doc_ids[pairs >> 32], "source_id": source_ids[pairs % 2**32]})
+    is_kept = (sizes[numbers] >= search.min_agreeing) & (holders["doc_id"][other] < windows["doc_id"][own])
+    sides = (windows.take(own[is_kept]), holders.take(other[is_kept]))
+    sides = [_overlaps(numbers[is_kept], side, search.min_agreeing) for side in sides]
+    for owner, (agreeing, places), (opposite, _) in zip(ids.column_names, sides, reversed(sides)):
+        both = ids.take(agreeing)
+        stretches = pa.record_batch({**dict(zip(both.column_names, both.columns)), "owner": both[owner], **places})
+        yield stretches.filter(np.isin(agreeing, opposite))
+
+
+def _overlaps(groups: np.ndarray, windows: np.ndarray, depth: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The group, ``start`` and ``end`` of each stretch in which ``depth`` or more windows of a group overlap."""
+    starts, ends = arrays.covered((groups << 32) + windows["start"], (groups << 32) + windows["end"], depth)
+    return starts >> 32, {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
+
+
+def _with_stretches(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The texts that own any of the stretches, each with the ``spans`` that these cover."""
+    wanted = stretches.select("owner", "start", "end").distinct().groupBy(F.col("owner").alias("doc_id"))
+    return texts.join(wanted.agg(covered_spans(gather_spans()).alias("spans")).hint("shuffle_hash"), "doc_id")
+
+
+def _excerpts(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """The shingles of the passages that start in each of the texts' ``spans``."""
     for batch in arrays.small_batches(batches):
         words, bounds = arrays.words_of(batch["text"].cast(pa.string()))
         rows, starts, ends = arrays.fields_of(batch["spans"])
-        ends = np.minimum(ends, np.diff(bounds)[rows] - search.passage_words + 1)
+        n_words, n_shingles = ends - starts + search.passage_words - 1, ends - starts + search.width - 1
+        hashes = arrays.word_hashes(words.take(arrays.ranges(bounds[rows] + starts, n_words)))
+        places = arrays.ranges(arrays.bounds_of(n_words)[:-1], n_shingles)
+        shingles = arrays.mix(arrays.window_hashes(hashes, search.shingle_words)[places])
+        shingles = arrays.as_binaries(shingles, arrays.bounds_of(n_shingles))
+        yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "start": starts, "shingles": shingles})
+
+
+def _blocks(excerpts: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """The excerpts in blocks, so that joins move bounded rows."""
+    for batch in few_excerpts(excerpts):
+        (shingles, bounds), starts = unpack_shingles(batch["shingles"]), batch["start"].to_numpy()
+        shifts, ends = bounds[:-1] - starts, starts + np.diff(bounds) - search.width + 1
         n_blocks = (ends - 1) // _STARTS_PER_BLOCK - starts // _STARTS_PER_BLOCK + 1
         numbers = arrays.ranges(starts // _STARTS_PER_BLOCK, n_blocks)
-        rows, starts, ends = np.repeat([rows, starts, ends], n_blocks, axis=1)
+        rows, starts, ends = np.repeat([np.arange(len(batch)), starts, ends], n_blocks, axis=1)
         starts, ends = np.clip([starts, ends], numbers * _STARTS_PER_BLOCK, (numbers + 1) * _STARTS_PER_BLOCK)
 
-        n_words = ends - starts + search.passage_words - 1
-        chosen = words.take(arrays.ranges(bounds[rows] + starts, n_words))
-        parts = pc.binary_join(pa.ListArray.from_arrays(arrays.bounds_of(n_words), chosen), " ")
-        shingles = arrays.as_binaries(*arrays.shingle_hashes(parts, search.shingle_words))
+        sizes = ends - starts + search.width - 1
+        shingles = arrays.as_binaries(shingles[arrays.ranges(shifts[rows] + starts, sizes)], arrays.bounds_of(sizes))
         places = dict(zip(("block", "block_start", "block_end"), np.array([numbers, starts, ends], np.int32)))
         yield pa.record_batch({"owner": batch["doc_id"].take(rows), **places, "shingles": shingles})
 
@@ -311,14 +374,26 @@ def _verified(
             for pairs in arrays.row_slices(batch["n_bytes"].to_numpy(), SHINGLE_BYTES * _SHINGLES_PER_STEP):
                 yield _verify_pairs(batch[pairs], search)
 
+    def n_shingles(rows: DataFrame, start: str, end: str) -> int:
+        return rows.agg(F.sum(F.col(end) - F.col(start) + search.width - 1)).first()[0] or 0
+
+    per_wave = max(_COPIES_PER_WAVE * n_shingles(blocks, "block_start", "block_end"), _MIN_SHINGLES_PER_WAVE)
+    n_waves = n_shingles(stretches, "start", "end") // per_wave + 1
+    waves = (stretches.where(F.pmod(F.xxhash64(*_PAIR), n_waves) == wave) for wave in range(n_waves))
+    found = [stage(_pairs(wave, blocks, settled, search).mapInArrow(verify, _MATCH_SCHEMA)) for wave in waves]
+    return reduce(DataFrame.union, found)
+
+
+def _pairs(stretches: DataFrame, blocks: DataFrame, settled: DataFrame | None, search: PassageSearch) -> DataFrame:
+    """Per pair of documents, the ``parts`` of the stretches of both, and the later one's settled ``spans``."""
     part = F.struct((F.col("owner") == F.col("doc_id")).alias("is_own"), "start", "block", "shingles")
-    pairs = _with_shingles(stretches, blocks, search).groupBy("doc_id", "source_id")
+    pairs = _with_shingles(stretches, blocks, search).repartition(*_PAIR).groupBy(*_PAIR)
     pairs = pairs.agg(F.sort_array(F.collect_list(part)).alias("parts"), F.sum(F.length("shingles")).alias("n_bytes"))
     if settled is None:
-        pairs = pairs.withColumn("spans", or_no_spans(F.lit(None)))
-    else:
-        pairs = pairs.join(settled, "doc_id", "left")
-    return stage(pairs.mapInArrow(verify, _MATCH_SCHEMA))
+        return pairs.withColumn("spans", or_no_spans(F.lit(None)))
+    # Joined by pair, the shingles stay where they are.
+    spans = stretches.select(*_PAIR).distinct().join(settled, "doc_id")
+    return pairs.join(spans.hint("shuffle_hash"), list(_PAIR), "left")
 
 
 def _verify_pairs(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
@@ -329,44 +404,56 @@ def _verify_pairs(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatc
     keys = (pair_of_part, is_own.to_numpy(zero_copy_only=False), offsets.to_numpy())
     first_parts = arrays.run_bounds(*keys)
     bounds = bounds[first_parts]
-    stretch = arrays.row_numbers(bounds)
-    pair, is_own, offsets = (key[first_parts[:-1]][stretch] for key in keys)
+    pair, is_own, offsets = (key[first_parts[:-1]] for key in keys)
+    shifts = (pair << 32) + offsets - bounds[:-1]
+    pair, is_own = np.repeat(pair, np.diff(bounds)), np.repeat(is_own, np.diff(bounds))
     # Mixed with its pair's number, a shingle equals only those of the same pair.
     values = arrays.mix(shingles + pair.view(np.uint64))
-    starts = arrays.ranges(bounds[:-1], np.diff(bounds) - width + 1)
-    own, other = starts[is_own[starts]], starts[~is_own[starts]]
-
+    previous = arrays.previous_places(values)
+    # A pair's source comes before its own shingles, and so holds the first of all that they share.
+    earliest, is_shared = arrays.first_places(previous), np.zeros(len(values), bool)
+    is_shared[earliest[is_own]] = True
+    is_shared = (is_shared & ~is_own)[earliest]
+
+    is_start = arrays.in_spans(bounds[:-1], bounds[1:] - width + 1, len(values) - width + 1)
+    starts = np.flatnonzero(is_start & arrays.window_minima(is_shared, width))
     contents = arrays.window_hashes(values, width)
-    equal = own[_find(contents[own], contents[other]) >= 0]
-    firsts, ends = arrays.covered(equal, equal + width)
-    is_found = np.zeros(len(values), bool)
-    is_found[arrays.ranges(firsts, ends - firsts)] = True
-    places = (pair << 32) + offsets + np.arange(len(values)) - bounds[stretch]
+    originals = starts[arrays.first_places(arrays.previous_places(contents[starts]))]
+    equal = _runs(starts[is_own[starts] & ~is_own[originals]])
+    firsts, ends = arrays.covered(equal[0], equal[1] + width - 1)
+    is_found = arrays.in_spans(firsts, ends, len(values))
+    places = np.repeat(shifts, np.diff(bounds)) + np.arange(len(values))
     rows, *spans = arrays.fields_of(pairs["spans"])
-    n_begun, n_ended = (np.searchsorted((rows.astype(np.int64) << 32) + side, places, "right") for side in spans)
-    is_settled = is_found | is_own & (n_begun > n_ended)
-
-    numbers = pc.dictionary_encode(values).indices.to_numpy()
-    n_own = np.bincount(numbers, is_own)
-    is_shared = ((n_own > 0) & (n_own < np.bincount(numbers)))[numbers]
-    for mine, theirs in _open_comparisons(numbers, bounds, pair, is_own, is_shared, is_settled, search):
+    left = np.flatnonzero(is_own & ~is_found)
+    n_begun, n_ended = (np.searchsorted((rows.astype(np.int64) << 32) + side, places[left], "right") for side in spans)
+    left = left[n_begun == n_ended]
+
+    lows, highs, is_possible = aligned_spans(previous, bounds, is_own, width, search.min_similarity)
+    is_new = left.searchsorted(lows) < left.searchsorted(highs)
+    is_found |= arrays.in_spans(lows[is_new], highs[is_new], len(values))
+    left = left[is_possible[left] & ~is_found[left]]
+    is_settled = is_own.copy()
+    is_settled[left] = False
+    for mine, theirs in _open_comparisons(values, bounds, pair, is_own, is_shared, is_settled, search):
         for span in similar_spans(values[mine], values[theirs], is_settled[mine], width, search.min_similarity):
             is_found[mine][span] = is_settled[mine][span] = True
 
     # New words between two verbatim passages are no edit if the source does not go on from one to the other.
-    lows, highs, n_shared = ends[:-1], firsts[1:], arrays.bounds_of(is_shared)
-    first_before = _find(contents[lows - width], contents[other])
-    last_after = len(other) - 1 - _find(contents[highs], contents[other[::-1]])
-    is_apart = (last_after <= first_before) & (n_shared[lows] == n_shared[highs])
+    lows, highs, shared = ends[:-1], firsts[1:], np.flatnonzero(is_shared)
+    before, after, other = contents[lows - width], contents[highs], contents[starts[~is_own[starts]]]
+    other = other[arrays.find(other, np.concatenate([before, after])) >= 0]
+    is_apart = len(other) - 1 - arrays.find(after, other[::-1]) <= arrays.find(before, other)
+    is_apart &= shared.searchsorted(lows) == shared.searchsorted(highs)
     is_found[arrays.ranges(lows[is_apart], (highs - lows)[is_apart])] = False
 
-    starts, ends = arrays.covered(places[is_found], places[is_found] + search.shingle_words)
+    starts, ends = _runs(places[is_found])
+    starts, ends = arrays.covered(starts, ends + search.shingle_words - 1)
     ids = {name: pairs[name].take(starts >> 32) for name in ("doc_id", "source_id")}
     return pa.record_batch({**ids, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
 
 
 def _open_comparisons(
-    numbers: np.ndarray,
+    values: np.ndarray,
     bounds: np.ndarray,
     pair: np.ndarray,
     is_own: np.ndarray,
@@ -375,14 +462,19 @@ def _open_comparisons(
     search: PassageSearch,
 ) -> Iterator[tuple[slice, slice]]:
     """The runs of own and of source shingles that share enough to hold a duplicate beyond what ``is_settled``."""
-    previous = arrays.previous_places(numbers)
-    is_first = previous < bounds[arrays.row_numbers(bounds)]
-
-    starts = arrays.ranges(bounds[:-1], np.diff(bounds) - search.width + 1)
-    sizes = arrays.distinct_sums(np.ones(len(numbers)), previous, search.width)[starts]
-    fewest = np.minimum.reduceat(sizes, arrays.run_bounds(pair[starts])[:-1])[pair]
-    runs = open_stretches(is_shared, is_first, is_settled, fewest, bounds, search.width, search.min_similarity)
-    for _, of_pair in groupby(map(slice, *runs), lambda run: pair[run.start]):
+    is_open = np.isin(pair[bounds[:-1]], pair[is_own & ~is_settled])
+    if not is_open.any():
+        return
+    lengths = np.diff(bounds)[is_open]
+    kept, bounds = arrays.ranges(bounds[:-1][is_open], lengths), arrays.bounds_of(lengths)
+    previous = arrays.previous_places(values[kept])
+
+    starts = arrays.ranges(bounds[:-1], lengths - search.width + 1)
+    sizes = arrays.distinct_sums(np.ones(len(kept)), previous, search.width)[starts]
+    fewest = np.minimum.reduceat(sizes, arrays.run_bounds(pair[kept[starts]])[:-1])
+    columns = (is_shared[kept], previous, is_settled[kept], np.repeat(fewest, np.diff(arrays.run_bounds(pair[kept]))))
+    starts, ends = open_stretches(*columns, bounds, search.width, search.min_similarity)
+    for _, of_pair in groupby(map(slice, kept[starts], kept[ends - 1] + 1), lambda run: pair[run.start]):
         both = list(of_pair)
         yield from product([run for run in both if is_own[run.start]], [run for run in both if not is_own[run.start]])
 
@@ -403,6 +495,7 @@ def _salts(count: int) -> np.ndarray:
     return arrays.mix(np.arange(1, count + 1, dtype=np.uint64))
 
 
-def _find(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """The first place of each wanted value, or -1."""
-    return pc.index_in(wanted, pa.array(among)).fill_null(-1).to_numpy()
+def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of consecutive places."""
+    bounds = arrays.run_bounds(places - np.arange(len(places)))
+    return places[bounds[:-1]], places[bounds[1:] - 1] + 1

@@ -6,96 +6,116 @@ all lengths at once, shingles are taken from the rarest up until no passage can
 that no earlier document has is the rarest of all and leads to nobody. That settles most passages, such
 as those that run from boilerplate into new text, without meeting any of the boilerplate's holders.
 
-An *excerpt* is a run of a document's 64-bit ``shingles`` from ``start``, at least a passage long.
+An *excerpt* is a run of a document's 64-bit ``shingles`` from ``start``, at least a passage long. It is
+*dense* where other documents have so many of its shingles that it can hold a passage or a partner. One count of
+all shingles finds those parts, and nothing after it looks at the rest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pipekit.llm import arrays
+from pipekit.llm.bundles import BUNDLE_BYTES, consult, records, unpack
 from pipekit.llm.corpus import Stage
 
 SHINGLE_BYTES = 8
+EXCERPT_SCHEMA = "doc_id bigint, start int, shingles binary"
 
-_INDEX_SCHEMA = "doc_id bigint, start int, end int, at int, shingle bigint, content bigint, n_distinct int"
+_BUNDLE_SCHEMA = f"bundle bigint, n_keys bigint, excerpts array<struct<{EXCERPT_SCHEMA}>>"
+_DENSE_SCHEMA = f"{EXCERPT_SCHEMA}, facts binary"
+_INDEX_SCHEMA = "shingle bigint, doc_id bigint, start int, end int"
+_CONTENT_SCHEMA = "doc_id bigint, start int, content bigint"
 _PROBE_SCHEMA = "doc_id bigint, shingle bigint, start int, end int"
+# Only the magnitude of ``n_holders`` matters, and a float cannot wrap around.
+_COUNT = np.dtype([("key", "<u8"), ("first_id", "<i8"), ("n_holders", "<f4"), ("fewest", "<u2"), ("is_shared", "?")])
+_FACT = np.dtype([("turn", "u1"), ("fewest", "<u2")])
 _SLICE_BYTES = 2**18
 _ROUNDING_ERROR = 1e-4
 
 
 def unpack_shingles(shingles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes in a column of excerpts, and their bounds."""
-    data, bounds = arrays.bytes_of(shingles)
-    return np.frombuffer(data, "<u8"), bounds // SHINGLE_BYTES
+    return unpack(shingles, np.dtype("<u8"))
 
 
-def index_shingles(excerpts: DataFrame, width: int) -> DataFrame:
-    """Each ``shingle`` of each excerpt and the place that it is ``at`` in its document.
+def few_excerpts(batches: Iterable[pa.RecordBatch], max_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same excerpts in batches with about ``max_bytes`` of shingles."""
+    for batch in batches:
+        yield from (batch[rows] for rows in arrays.text_slices(batch["shingles"], max_bytes))
 
-    The excerpt's passages of ``width`` shingles begin from ``start`` up to ``end``. ``content`` is a hash of the
-    one that begins at the shingle, and ``n_distinct`` the fewest distinct shingles of any that holds it.
+
+def bundle_excerpts(excerpts: DataFrame) -> DataFrame:
+    """The excerpts in bundles, which must be stored for ``dense_excerpts``."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_excerpts(batches, BUNDLE_BYTES):
+            rows = pa.ListArray.from_arrays([0, len(batch)], batch.drop_columns("id").to_struct_array())
+            n_keys = unpack_shingles(batch["shingles"])[1][-1:]
+            yield pa.record_batch({"bundle": batch["id"][:1], "n_keys": n_keys, "excerpts": rows})
+
+    named = excerpts.selectExpr("doc_id", "start", "shingles", "xxhash64(doc_id, start) AS id")
+    return named.mapInArrow(bundle, _BUNDLE_SCHEMA)
+
+
+def dense_excerpts(bundles: DataFrame, width: int, min_similarity: float, stage: Stage) -> DataFrame:
+    """The dense parts of the excerpts, with two ``facts`` on each shingle.
+
+    ``turn`` puts rare shingles first, and is 0 unless an earlier document has the shingle. ``fewest`` is the
+    fewest distinct shingles of any passage that holds it, and 0 unless another document has it.
     """
+    narrow = partial(_dense_parts, width=width, min_similarity=min_similarity)
+    return consult(bundles, partial(_own_counts, width=width), _shared_counts, narrow, _DENSE_SCHEMA, stage)
+
+
+def index_shingles(dense: DataFrame, width: int) -> DataFrame:
+    """Each shared ``shingle`` of each dense excerpt, whose passages begin from ``start`` up to ``end``."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches):
-            shingles, bounds = unpack_shingles(batch["text"])
-            rows = arrays.row_numbers(bounds)
-            is_tail = np.arange(len(shingles)) + width > bounds[rows + 1]
-            contents = np.pad(arrays.window_hashes(shingles, width), (0, width - 1))
-            sizes = np.where(is_tail, width, distinct_counts(shingles, width))
-            fewest = arrays.window_minima(np.pad(sizes, (width - 1, 0), constant_values=width), width)
-            ends = batch["start"].to_numpy() + np.diff(bounds) - width + 1
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "start": batch["start"].take(rows),
-                    "end": ends[rows].astype(np.int32),
-                    "at": arrays.ranges(batch["start"].to_numpy(), np.diff(bounds)).astype(np.int32),
-                    "shingle": shingles.astype(np.int64),
-                    "content": pa.array(contents.view(np.int64), mask=is_tail),
-                    "n_distinct": fewest.astype(np.int32),
-                }
-            )
-
-    return excerpts.withColumnRenamed("shingles", "text").mapInArrow(index, _INDEX_SCHEMA)
-
-
-def known_shingles(index: DataFrame, stage: Stage) -> DataFrame:
-    """Per excerpt, by ``doc_id`` and ``start``, its ``known`` shingles: those that an earlier document has too."""
-    counts = index.groupBy("shingle").agg(
-        F.min("doc_id").alias("first_id"),
-        F.max("doc_id").alias("last_id"),
-        F.count("*").alias("n_holders"),
-        F.min("n_distinct").alias("fewest_distinct"),
-    )
-    shared = stage(counts.where("first_id < last_id").drop("last_id"))
-    known = index.join(shared.hint("shuffle_hash"), "shingle").where("first_id < doc_id").groupBy("doc_id", "start")
-    return known.agg(F.collect_list(F.struct("at", "n_holders", "fewest_distinct")).alias("known"))
-
-
-def probes(excerpts: DataFrame, known: DataFrame, settled: DataFrame, width: int, min_similarity: float) -> DataFrame:
+        for batch in few_excerpts(batches):
+            shingles, bounds = unpack_shingles(batch["shingles"])
+            rows, starts = arrays.row_numbers(bounds), batch["start"].to_numpy()
+            is_listed = _is_shared(batch) & (arrays.previous_places(shingles) < bounds[rows])
+            rows, ends = rows[is_listed], (starts + np.diff(bounds) - width + 1).astype(np.int32)
+            holders = {"doc_id": batch["doc_id"].take(rows), "start": starts[rows], "end": ends[rows]}
+            yield pa.record_batch({"shingle": shingles[is_listed].view(np.int64), **holders})
+
+    return dense.mapInArrow(index, _INDEX_SCHEMA)
+
+
+def passage_contents(dense: DataFrame, width: int) -> DataFrame:
+    """The ``start`` and a hash of the ``content`` of every ``width`` shingles that are all shared."""
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_excerpts(batches):
+            shingles, bounds = unpack_shingles(batch["shingles"])
+            places = arrays.ranges(bounds[:-1], np.diff(bounds) - width + 1)
+            places = places[arrays.window_minima(_is_shared(batch), width)[places]]
+            hashes = arrays.window_hashes(shingles, width)[places].view(np.int64)
+            yield pa.record_batch({**_located(batch, bounds, places), "content": hashes})
+
+    return dense.mapInArrow(contents, _CONTENT_SCHEMA)
+
+
+def probes(dense: DataFrame, settled: DataFrame, width: int, min_similarity: float) -> DataFrame:
     """Each ``shingle`` whose holders must be compared with the stretch from ``start`` up to ``end``.
 
-    ``known`` comes from ``known_shingles``. ``settled`` has, per ``doc_id``, the ``spans`` of shingles
-    that need no partner.
+    ``settled`` has, per ``doc_id``, the ``spans`` of shingles that need no partner.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches, _SLICE_BYTES):
+        for batch in few_excerpts(batches):
             yield _choose_probes(batch, width, min_similarity)
 
-    facts = known.join(settled, "doc_id", "left")
-    joined = excerpts.withColumnRenamed("shingles", "text").join(facts, ["doc_id", "start"])
-    return joined.mapInArrow(choose, _PROBE_SCHEMA).distinct()
+    return dense.join(settled, "doc_id", "left").mapInArrow(choose, _PROBE_SCHEMA).distinct()
 
 
 def distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
     """For each place, ``width`` less the repeats among that many values from there."""
-    order = np.argsort(values, kind="stable")
+    order = arrays.grouping_order(values)
     is_repeat = (values[order[1:]] == values[order[:-1]]) & (np.diff(order) < width)
     firsts, ends = np.maximum(order[1:][is_repeat] - width + 1, 0), order[:-1][is_repeat] + 1
     return width - np.cumsum(np.bincount(firsts, minlength=len(values)) - np.bincount(ends, minlength=len(values)))
@@ -142,12 +162,80 @@ def open_stretches(
     return starts % 2**32, ends % 2**32
 
 
+def _own_counts(bundle: pa.RecordBatch, width: int) -> np.ndarray:
+    """The count of each shingle within one bundle."""
+    doc_ids, _, shingles = bundle["excerpts"].flatten().flatten()
+    shingles, bounds = unpack_shingles(shingles)
+    sizes = distinct_counts(shingles, width)
+    sizes[arrays.ranges(bounds[1:] - width + 1, np.full(len(doc_ids), width - 1))] = width
+    sizes = np.pad(sizes, (width - 1, 0), constant_values=width).clip(max=2**16 - 1).astype(np.uint16)
+    holders = np.repeat(doc_ids.to_numpy(), np.diff(bounds))
+    counts = records(_COUNT, shingles, holders, 1, arrays.window_minima(sizes, width), False)
+    return _totals(counts, np.argsort(shingles))[0]
+
+
+def _shared_counts(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each bundle's count of a shingle that several documents have, the count over all bundles."""
+    counts, bounds = unpack(packed, _COUNT)
+    order = arrays.grouping_order(counts["key"])
+    totals, sizes = _totals(counts, order)
+    shared = np.flatnonzero(totals["is_shared"])
+    rows = arrays.row_numbers(bounds)[order[np.repeat(totals["is_shared"], sizes)]]
+    return totals.take(np.repeat(shared, sizes[shared])), rows
+
+
+def _totals(counts: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One count per key, and how many it sums up, given an ``order`` that brings equal keys together."""
+    bounds = arrays.run_bounds(counts["key"][order])
+    totals, sizes = counts.take(order[bounds[:-1]]), np.diff(bounds)
+    repeated = np.flatnonzero(sizes > 1)
+    counts = counts.take(order[arrays.ranges(bounds[repeated], sizes[repeated])])
+    firsts = arrays.bounds_of(sizes[repeated])[:-1]
+    for name, combine in zip(_COUNT.names[1:], (np.minimum, np.add, np.minimum, np.logical_or)):
+        totals[name][repeated] = combine.reduceat(counts[name], firsts)
+    totals["is_shared"][repeated] |= totals["first_id"][repeated] < np.maximum.reduceat(counts["first_id"], firsts)
+    return totals, sizes
+
+
+def _dense_parts(
+    bundle: pa.RecordBatch, answers: pa.Array, width: int, min_similarity: float
+) -> Iterator[pa.RecordBatch]:
+    excerpts, counts = pa.RecordBatch.from_struct_array(bundle["excerpts"].flatten()), unpack(answers, _COUNT)[0]
+    shingles, bounds = unpack_shingles(excerpts["shingles"])
+    numbers = arrays.find(shingles, counts["key"])
+    shared = np.flatnonzero(numbers >= 0)
+    counts, rows = counts.take(numbers[shared]), arrays.row_numbers(bounds)[shared]
+    # Of about equally rare shingles every fourth goes first, which is mostly enough.
+    turns = 2 * np.frexp(counts["n_holders"])[1] + ((shared - bounds[rows]) % 4 > 0)
+    facts = np.zeros(len(shingles), _FACT)
+    facts["turn"][shared] = turns * (counts["first_id"] < excerpts["doc_id"].to_numpy()[rows])
+    facts["fewest"][shared] = counts["fewest"]
+
+    for batch in few_excerpts([excerpts.append_column("facts", arrays.as_binaries(facts, bounds))]):
+        (shingles, bounds), facts = unpack_shingles(batch["shingles"]), unpack(batch["facts"], _FACT)[0]
+        fewest, nothing = facts["fewest"].astype(np.int64), np.zeros(len(shingles), bool)
+        columns = (fewest > 0, arrays.previous_places(shingles), nothing, fewest)
+        starts, ends = open_stretches(*columns, bounds, width, min_similarity)
+        kept, kept_bounds = arrays.ranges(starts, ends - starts), arrays.bounds_of(ends - starts)
+        shingles, facts = (arrays.as_binaries(column.take(kept), kept_bounds) for column in (shingles, facts))
+        yield pa.record_batch({**_located(batch, bounds, starts), "shingles": shingles, "facts": facts})
+
+
+def _located(excerpts: pa.RecordBatch, bounds: np.ndarray, places: np.ndarray) -> dict[str, pa.Array]:
+    """The ``doc_id`` and the ``start`` within it of places among the excerpts' shingles."""
+    rows = bounds.searchsorted(places, "right") - 1
+    starts = excerpts["start"].to_numpy()[rows] + places - bounds[rows]
+    return {"doc_id": excerpts["doc_id"].take(rows), "start": pa.array(starts, pa.int32())}
+
+
+def _is_shared(dense: pa.RecordBatch) -> np.ndarray:
+    return unpack(dense["facts"], _FACT)[0]["fewest"] > 0
+
+
 def _choose_probes(batch: pa.RecordBatch, width: int, min_similarity: float) -> pa.RecordBatch:
-    shingles, bounds = unpack_shingles(batch["text"])
+    shingles, bounds = unpack_shingles(batch["shingles"])
     shifts = bounds[:-1] - batch["start"].to_numpy()
-    n_holders, fewest_distinct = facts = np.zeros((2, len(shingles)), np.int64)
-    rows, places, *known = arrays.fields_of(batch["known"])
-    facts[:, shifts[rows] + places] = known
+    turns, fewest_distinct = (unpack(batch["facts"], _FACT)[0][name].astype(np.int64) for name in _FACT.names)
 
     is_settled = np.zeros(len(shingles), bool)
     rows, *spans = arrays.fields_of(batch["spans"])
@@ -155,9 +243,7 @@ def _choose_probes(batch: pa.RecordBatch, width: int, min_similarity: float) ->
     is_settled[arrays.ranges(firsts, ends - firsts)] = True
 
     rows = arrays.row_numbers(bounds)
-    is_held = n_holders > 0
-    # Of about equally rare shingles every fourth goes first, which is mostly enough.
-    turns = 2 * np.frexp(n_holders)[1] + ((np.arange(len(shingles)) - bounds[rows]) % 4 > 0)
+    is_held = turns > 0
     left, chosen = np.arange(len(shingles)), [np.empty((3, 0), np.int64)]
     while n_left := len(left):
         columns = (is_held[left], arrays.previous_places(shingles[left]), is_settled[left], fewest_distinct[left])

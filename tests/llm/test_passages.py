@@ -5,11 +5,14 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from xxhash import xxh64_intdigest
 
-from pipekit.llm.alignment import similar_spans
-from pipekit.llm.arrays import bounds_of, mix
+from pipekit.llm.alignment import aligned_spans, similar_spans
+from pipekit.llm.arrays import bounds_of, mix, previous_places, ranges
+from pipekit.llm.hashing import xxh64
 from pipekit.llm.passages import PassageSearch, compact_windows, duplicate_passages, remove_duplicate_passages
 from pipekit.llm.prefix_filter import distinct_counts
+from pipekit.sources.storage import materialize
 from tests.llm import by_hand
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -166,6 +169,57 @@ def test_the_exact_search_equals_comparing_all_passages(spark):
     assert {doc_id: found[doc_id] for doc_id in expected} == expected
 
 
+def test_matches_bound_the_similar_spans_and_equal_them_without_repeats():
+    for seed in range(600):
+        draw = random.Random(seed)
+        width, similarity = draw.randint(1, 14), draw.choice([0.6, 0.8, 0.8, 1])
+        if is_plain := seed % 3 == 0:
+            own, other = ([value for value in range(60) if draw.random() < 0.85] for _ in range(2))
+        else:
+            n_values = draw.choice([15, 300, 3_000])
+            base = draw.choices(range(n_values), k=draw.randint(25, 60))
+            own, other = (with_random_edits(draw, base, n_values) for _ in range(2))
+        spans = similar_spans(np.array(own), np.array(other), np.zeros(len(own), bool), width, similarity)
+        similar = {len(other) + place for span in spans for place in range(span.start, span.stop)}
+
+        sizes = np.array([len(other), len(own)])
+        rows = (previous_places(np.array(other + own)), bounds_of(sizes), np.repeat([False, True], sizes))
+        starts, ends, is_possible = aligned_spans(*rows, width, similarity)
+        sure, possible = set(ranges(starts, ends - starts)), set(np.flatnonzero(is_possible))
+        assert sure <= similar <= possible, seed
+        assert sure == possible or not is_plain, seed
+
+
+def test_strings_hashed_together_get_their_own_xxh64():
+    data = random.Random(0).randbytes(500)
+    starts, lengths = np.mgrid[:300, :140].reshape(2, -1)
+    expected = [xxh64_intdigest(data[start : start + length], 42) for start, length in zip(starts, lengths)]
+    assert xxh64(np.frombuffer(data, np.uint8), starts, starts + lengths, 42).tolist() == expected
+
+
+def test_a_common_phrase_does_not_make_a_stored_row_of_every_word_around_it(spark, monkeypatch):
+    n_rows = []
+
+    def counted(rows, folder):
+        stored = materialize(rows, folder)
+        n_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("pipekit.llm.corpus.materialize", counted)
+    texts = {n: f"{prose(n, 150)} {prose('phrase', 25)} {prose(-n - 1, 150)}" for n in range(200)}
+    texts[500] = with_word_replaced(texts[199], 100, 101)
+    assert list(map(tuple, duplicate_passages(corpus(spark, texts)).collect())) == [(500, 199, 0, 325)]
+    assert sum(n_rows) < 20 * len(texts)
+
+
+def test_neither_bundles_nor_waves_change_the_result(spark, monkeypatch):
+    documents = corpus(spark, {n: with_word_replaced(prose(n % 4, 200), 20 + 5 * n, 21 + 5 * n) for n in range(32)})
+    at_once = sorted(duplicate_passages(documents.coalesce(1)).collect())
+    assert places(at_once) == {n: set(range(200)) for n in range(4, 32)}
+    monkeypatch.setattr("pipekit.llm.passages._MIN_SHINGLES_PER_WAVE", 1)
+    assert sorted(duplicate_passages(documents.repartition(7)).collect()) == at_once
+
+
 @given(st.lists(st.integers(0, 5), min_size=1, max_size=40), st.integers(1, 8))
 def test_distinct_counts_equal_the_sizes_of_sets(values, width):
     expected = [len(set(values[at : at + width])) for at in range(len(values) - width + 1)]
