@@ -13,7 +13,8 @@ A *stretch* is a part of a document, given as the range of words at which its sh
 
 A min-hash is *crowded* if it has too many holders for all to meet. Every passage with such a min-hash
 is also searched exactly, so the bound on holders loses nothing. Equal passages meet by a hash of their
-content. Those that are still open then meet all holders of their rarest shingles (see ``prefix_filter``).
+content. Those that are still open then meet the holders of their rarest shingles (see ``prefix_filter``),
+except those for which an earlier holder is at least as good a partner (see ``outlines``).
 """
 
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipekit.functions.columns import bind
-from pipekit.llm import arrays, prefix_filter
+from pipekit.llm import arrays, outlines, prefix_filter
 from pipekit.llm.alignment import aligned_spans, similar_spans
 from pipekit.llm.bundles import BUNDLE_BYTES, consult, records, unpack
 from pipekit.llm.corpus import Stage, comparable_texts, staging, store, unique_documents, with_findings
@@ -178,18 +179,19 @@ def _completed(found: DataFrame, unsure: DataFrame, search: PassageSearch, stage
     repeats = stage(_merged(_verbatim(contents, stage), "doc_id", "source_id"))
     found = found.union(copies).union(repeats)
 
-    index = prefix_filter.index_shingles(dense, search.width)
     blocks = stage(dense.drop("facts").mapInArrow(partial(_blocks, search=search), _BLOCK_SCHEMA))
     compared = None
-    for n_tried in (_HOLDERS_TRIED_FIRST, None):
+    # Below the second of these levels, the holders that are tried first are all there are.
+    for min_level in (0, (_HOLDERS_TRIED_FIRST + 1).bit_length()):
         settled = stage(_settled(found, search))
-        probes = stage(prefix_filter.probes(dense, settled, search.width, search.min_similarity))
+        probes = stage(prefix_filter.probes(dense, settled, min_level, search.width, search.min_similarity))
         if probes.isEmpty():
             break
-        holders = index.join(probes.select("shingle").distinct().hint("shuffle_hash"), "shingle", "semi")
-        holders = stage(top_n(holders, ["shingle"], _EARLINESS, n_tried) if n_tried else holders)
-        pairs = _probed_pairs(probes, holders)
-        compared = stage(pairs if compared is None else pairs.subtract(compared))
+        if compared is None:
+            compared = stage(_first_pairs(probes, dense, search, stage))
+        else:
+            pairs = outlines.probed_pairs(probes, dense, min_level, search.width, search.min_similarity, stage)
+            compared = stage(pairs.subtract(compared))
         found = found.union(_verified(stage(_paired_stretches(compared)), blocks, settled, search, stage))
     return found
 
@@ -216,8 +218,11 @@ def _settled(found: DataFrame, search: PassageSearch) -> DataFrame:
     return found.groupBy("doc_id").agg(F.transform(covered_spans(gather_spans()), starts).alias("spans"))
 
 
-def _probed_pairs(probes: DataFrame, holders: DataFrame) -> DataFrame:
-    """The stretch of each probe, with that of every earlier holder of its shingle."""
+def _first_pairs(probes: DataFrame, dense: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
+    """The stretch of each probe, with those of the first few holders of its shingle if they are earlier."""
+    index = prefix_filter.index_shingles(dense, search.width)
+    holders = index.join(probes.select("shingle").distinct().hint("shuffle_hash"), "shingle", "semi")
+    holders = stage(top_n(holders, ["shingle"], _EARLINESS, _HOLDERS_TRIED_FIRST))
     sources = holders.selectExpr("shingle", "doc_id AS source_id", "start AS source_start", "end AS source_end")
     return probes.join(sources, "shingle").where("source_id < doc_id").drop("shingle").distinct()
 

@@ -29,10 +29,10 @@ _BUNDLE_SCHEMA = f"bundle bigint, n_keys bigint, excerpts array<struct<{EXCERPT_
 _DENSE_SCHEMA = f"{EXCERPT_SCHEMA}, facts binary"
 _INDEX_SCHEMA = "shingle bigint, doc_id bigint, start int, end int"
 _CONTENT_SCHEMA = "doc_id bigint, start int, content bigint"
-_PROBE_SCHEMA = "doc_id bigint, shingle bigint, start int, end int"
+_PROBE_SCHEMA = "doc_id bigint, excerpt int, shingle bigint, start int, end int"
 # Only the magnitude of ``n_holders`` matters, and a float cannot wrap around.
 _COUNT = np.dtype([("key", "<u8"), ("first_id", "<i8"), ("n_holders", "<f4"), ("fewest", "<u2"), ("is_shared", "?")])
-_FACT = np.dtype([("turn", "u1"), ("fewest", "<u2")])
+_FACT = np.dtype([("level", "u1"), ("turn", "u1"), ("fewest", "<u2")])
 _SLICE_BYTES = 2**18
 _ROUNDING_ERROR = 1e-4
 
@@ -42,6 +42,11 @@ def unpack_shingles(shingles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return unpack(shingles, np.dtype("<u8"))
 
 
+def unpack_facts(facts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The facts in a column of dense excerpts, and their bounds."""
+    return unpack(facts, _FACT)
+
+
 def few_excerpts(batches: Iterable[pa.RecordBatch], max_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same excerpts in batches with about ``max_bytes`` of shingles."""
     for batch in batches:
@@ -62,10 +67,10 @@ def bundle_excerpts(excerpts: DataFrame) -> DataFrame:
 
 
 def dense_excerpts(bundles: DataFrame, width: int, min_similarity: float, stage: Stage) -> DataFrame:
-    """The dense parts of the excerpts, with two ``facts`` on each shingle.
+    """The dense parts of the excerpts, with three ``facts`` on each shingle, all 0 unless another document has it.
 
-    ``turn`` puts rare shingles first, and is 0 unless an earlier document has the shingle. ``fewest`` is the
-    fewest distinct shingles of any passage that holds it, and 0 unless another document has it.
+    ``level`` is the bit length of its count. ``turn`` puts low levels first, and is 0 unless an earlier document
+    has the shingle. ``fewest`` is the fewest distinct shingles of any passage that holds it.
     """
     narrow = partial(_dense_parts, width=width, min_similarity=min_similarity)
     return consult(bundles, partial(_own_counts, width=width), _shared_counts, narrow, _DENSE_SCHEMA, stage)
@@ -100,15 +105,16 @@ def passage_contents(dense: DataFrame, width: int) -> DataFrame:
     return dense.mapInArrow(contents, _CONTENT_SCHEMA)
 
 
-def probes(dense: DataFrame, settled: DataFrame, width: int, min_similarity: float) -> DataFrame:
+def probes(dense: DataFrame, settled: DataFrame, min_level: int, width: int, min_similarity: float) -> DataFrame:
     """Each ``shingle`` whose holders must be compared with the stretch from ``start`` up to ``end``.
 
-    ``settled`` has, per ``doc_id``, the ``spans`` of shingles that need no partner.
+    ``excerpt`` is the start of the dense excerpt around it. ``settled`` has, per ``doc_id``, the ``spans`` of
+    shingles that need no partner. Partners that share a shingle below ``min_level`` are not looked for.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_excerpts(batches):
-            yield _choose_probes(batch, width, min_similarity)
+            yield _choose_probes(batch, min_level, width, min_similarity)
 
     return dense.join(settled, "doc_id", "left").mapInArrow(choose, _PROBE_SCHEMA).distinct()
 
@@ -205,14 +211,16 @@ def _dense_parts(
     numbers = arrays.find(shingles, counts["key"])
     shared = np.flatnonzero(numbers >= 0)
     counts, rows = counts.take(numbers[shared]), arrays.row_numbers(bounds)[shared]
+    levels = np.frexp(counts["n_holders"])[1]
     # Of about equally rare shingles every fourth goes first, which is mostly enough.
-    turns = 2 * np.frexp(counts["n_holders"])[1] + ((shared - bounds[rows]) % 4 > 0)
+    turns = 2 * levels + ((shared - bounds[rows]) % 4 > 0)
     facts = np.zeros(len(shingles), _FACT)
+    facts["level"][shared] = levels
     facts["turn"][shared] = turns * (counts["first_id"] < excerpts["doc_id"].to_numpy()[rows])
     facts["fewest"][shared] = counts["fewest"]
 
     for batch in few_excerpts([excerpts.append_column("facts", arrays.as_binaries(facts, bounds))]):
-        (shingles, bounds), facts = unpack_shingles(batch["shingles"]), unpack(batch["facts"], _FACT)[0]
+        (shingles, bounds), facts = unpack_shingles(batch["shingles"]), unpack_facts(batch["facts"])[0]
         fewest, nothing = facts["fewest"].astype(np.int64), np.zeros(len(shingles), bool)
         columns = (fewest > 0, arrays.previous_places(shingles), nothing, fewest)
         starts, ends = open_stretches(*columns, bounds, width, min_similarity)
@@ -229,13 +237,13 @@ def _located(excerpts: pa.RecordBatch, bounds: np.ndarray, places: np.ndarray) -
 
 
 def _is_shared(dense: pa.RecordBatch) -> np.ndarray:
-    return unpack(dense["facts"], _FACT)[0]["fewest"] > 0
+    return unpack_facts(dense["facts"])[0]["fewest"] > 0
 
 
-def _choose_probes(batch: pa.RecordBatch, width: int, min_similarity: float) -> pa.RecordBatch:
+def _choose_probes(batch: pa.RecordBatch, min_level: int, width: int, min_similarity: float) -> pa.RecordBatch:
     shingles, bounds = unpack_shingles(batch["shingles"])
     shifts = bounds[:-1] - batch["start"].to_numpy()
-    turns, fewest_distinct = (unpack(batch["facts"], _FACT)[0][name].astype(np.int64) for name in _FACT.names)
+    levels, turns, fewest_distinct = (unpack_facts(batch["facts"])[0][name].astype(np.int64) for name in _FACT.names)
 
     is_settled = np.zeros(len(shingles), bool)
     rows, *spans = arrays.fields_of(batch["spans"])
@@ -243,7 +251,7 @@ def _choose_probes(batch: pa.RecordBatch, width: int, min_similarity: float) ->
     is_settled[arrays.ranges(firsts, ends - firsts)] = True
 
     rows = arrays.row_numbers(bounds)
-    is_held = turns > 0
+    is_held = (turns > 0) & (levels >= min_level)
     left, chosen = np.arange(len(shingles)), [np.empty((3, 0), np.int64)]
     while n_left := len(left):
         columns = (is_held[left], arrays.previous_places(shingles[left]), is_settled[left], fewest_distinct[left])
@@ -260,5 +268,5 @@ def _choose_probes(batch: pa.RecordBatch, width: int, min_similarity: float) ->
 
     places, *stretch = np.hstack(chosen)
     starts, ends = (np.array(stretch) - shifts[rows[places]]).astype(np.int32)
-    doc_ids, taken = batch["doc_id"].take(rows[places]), shingles[places].view(np.int64)
-    return pa.record_batch({"doc_id": doc_ids, "shingle": taken, "start": starts, "end": ends})
+    excerpts = {"doc_id": batch["doc_id"].take(rows[places]), "excerpt": batch["start"].take(rows[places])}
+    return pa.record_batch({**excerpts, "shingle": shingles[places].view(np.int64), "start": starts, "end": ends})

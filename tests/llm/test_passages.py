@@ -212,6 +212,61 @@ def test_a_common_phrase_does_not_make_a_stored_row_of_every_word_around_it(spar
     assert sum(n_rows) < 20 * len(texts)
 
 
+def near_copy(draw: random.Random, words: list[str], n_edits: int) -> list[str]:
+    """The words with a few replaced, left out or put in."""
+    words = list(words)
+    for _ in range(n_edits):
+        at = draw.randrange(len(words))
+        words[at : at + draw.choice([0, 1, 1, 3])] = prose(draw.random(), draw.choice([0, 1, 1, 2])).split()
+    return words
+
+
+def test_near_copies_are_not_all_compared_with_each_other(spark, monkeypatch):
+    n_pairs = []
+
+    def counted(rows, folder):
+        stored = materialize(rows, folder)
+        if {"doc_id", "source_id"} <= set(stored.columns):
+            n_pairs.append(stored.select("doc_id", "source_id").distinct().count())
+        return stored
+
+    monkeypatch.setattr("pipekit.llm.corpus.materialize", counted)
+    draw, words = random.Random(0), prose("original", 150).split()
+    texts = {n: " ".join(near_copy(draw, words, n % 10)) for n in range(800)}
+    found = places(duplicate_passages(corpus(spark, texts)).collect())
+    assert all(repeated <= found[doc_id] for doc_id, repeated in by_hand.verbatim_words(texts, 50).items())
+    assert max(n_pairs) < 20 * len(texts)
+
+
+def test_a_shortened_copy_is_found_as_the_only_source_among_many_near_copies(spark):
+    texts, expected = {}, set()
+    for n in range(6):
+        words = prose(f"template {n}", 80 + n).split()
+        texts |= {1_000 * n + k: with_word_replaced(" ".join(words), k - 1) for k in range(60)}
+        texts[1_000 * n + 500] = " ".join(words[:30] + words[-30:])
+        texts[1_000 * n + 501] = " ".join([*words[:30], "new", *words[-30:]])
+        expected.add((1_000 * n + 501, 1_000 * n + 500, 0, 61))
+    rows = duplicate_passages(corpus(spark, texts)).where("doc_id % 1000 >= 500").collect()
+    assert set(map(tuple, rows)) == expected
+
+
+def test_letting_near_copies_stand_in_for_each_other_equals_comparing_all_passages(spark, monkeypatch):
+    monkeypatch.setattr("pipekit.llm.passages._HOLDERS_TRIED_FIRST", 1)
+    draw, texts, expected = random.Random(0), {}, {}
+    for family in range(24):
+        values = draw.choices(range(14), k=20) if family % 4 == 0 else range(20)
+        base = [f"{family}w{value}" for value in values]
+        variants = [near_copy(draw, base, 0 if n == 2 else draw.randint(1, 4)) for n in range(14)]
+        for n, variant in enumerate(variants):
+            doc_id = 100 * family + n
+            expected[doc_id] = set().union(*(by_hand.similar_shingles(variant, old, 9, 0.8) for old in variants[:n]))
+            # The later copies make every min-hash crowded.
+            texts |= {10_000 * copy + doc_id: " ".join(variant) for copy in range(3)}
+    search = PassageSearch(passage_words=9, shingle_words=1, min_agreeing=6, n_holders=1)
+    found = places(duplicate_passages(corpus(spark, texts), search).collect())
+    assert {doc_id: found[doc_id] for doc_id in expected} == expected
+
+
 def test_neither_bundles_nor_waves_change_the_result(spark, monkeypatch):
     documents = corpus(spark, {n: with_word_replaced(prose(n % 4, 200), 20 + 5 * n, 21 + 5 * n) for n in range(32)})
     at_once = sorted(duplicate_passages(documents.coalesce(1)).collect())
