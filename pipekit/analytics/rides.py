ride_summaries: keep a ride's points together in the shuffle

Symptom: Summarizing 0.03 GB of ride points wrote and read 67 MB of shuffle, about twice the input.
Evidence: Dropping redeliveries hashed whole rows, which scattered each ride over all tasks (48 MB). The partial aggregate then still sent 439,920 rows for 79,229 rides (19 MB).
Fix: Send a ride's points side by side to one task and drop the copies there. Only ride ids frequent enough to overload a task are spread by message; one more scan of ride_id finds them, 10,000 at most. Nothing is broadcast.
Effect: at 1 GB of input CPU 259 -> 212 s, shuffle 0.73 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.18 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 722 -> 657 s, shuffle 4.84 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.10 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 241 -> 286 s, shuffle 0.65 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -5,7 +5,7 @@ at least once, and the reports count a redelivered message once unless they say
 Unconfigured meters all send the same ride id, so no report assumes that a ride is small.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipekit.functions.geo import great_circle_km, is_usable_position
@@ -16,6 +16,7 @@ from pipekit.operators.panes import PaneRule, session_panes
 from pipekit.operators.side_inputs import side_value
 from pipekit.operators.validation import accepted, check_records
 from pipekit.operators.windows import aggregate_sessions, count_open_intervals
+from pipekit.session import shuffle_partitions
 from pipekit.sources.schemas import compact_schema
 from pipekit.sources.storage import materialize
 
@@ -35,6 +36,11 @@ RECORD_SCHEMA = compact_schema(
     "meter_reading:FLOAT,meter_increment:FLOAT,ride_status:STRING,passenger_count:INTEGER"
 )
 
+# A ride stays in one task only if it has less than this part of a task's even share of the points.
+_MAX_PART_OF_TASK = 0.1
+# The least support that ``freqItems`` accepts. It then lists at most 10,000 values.
+_MIN_SUPPORT = 1e-4
+
 
 def has_status(status: str) -> Column:
     """Whether a point has exactly this status; case and white space matter."""
@@ -110,8 +116,10 @@ def status_sessions(points: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS)
 
 def summarize_rides(points: DataFrame) -> DataFrame:
     """Each ride's number of points, first pick-up, last drop-off, duration and final fare."""
-    columns = ["ride_id", "message_id", "event_timestamp", "ride_status", "meter_reading"]
-    messages = points.where(F.isnotnull("ride_id")).select(*columns).distinct()
+    # Adding zero turns a reading of -0.0 into 0.0.
+    meter = (F.col("meter_reading") + 0).alias("meter_reading")
+    columns = ["ride_id", "message_id", "event_timestamp", "ride_status", meter]
+    messages = _distinct_by_ride(points.where(F.isnotnull("ride_id")).select(*columns))
     recency = F.when(has_status(DROPOFF), F.struct("event_timestamp", "message_id"))
     pickup, dropoff = _ride_bounds()
     return messages.groupBy("ride_id").agg(
@@ -167,6 +175,21 @@ def audit_feed(points: DataFrame) -> DataFrame:
     return faults.where("missing_points > 0 OR resent_points > 0 OR meter_drops > 0")
 
 
+def _distinct_by_ride(points: DataFrame) -> DataFrame:
+    """Like ``distinct``, but a ride's points end up in one task, which can reduce them to a single row.
+
+    Only the few rides that would overload a task are spread by message. Finding them costs a scan of ``ride_id``.
+    """
+    support = max(_MAX_PART_OF_TASK / shuffle_partitions(points.sparkSession), _MIN_SUPPORT)
+    is_frequent = F.col("ride_id").isin(points.freqItems(["ride_id"], support).first()[0])
+    salt = F.when(is_frequent, F.hash("message_id", "event_timestamp"))
+    in_order = Window.partitionBy("ride_id", salt).orderBy(*points.drop("ride_id").columns)
+    is_first_copy = F.row_number().over(in_order) == F.rank().over(in_order)
+    # The long id is much of a row, and the shuffle compresses it away where a ride's points follow each other.
+    points = points.sortWithinPartitions("ride_id")
+    return points.withColumn("is_first_copy", is_first_copy).where("is_first_copy").drop("is_first_copy")
+
+
 def _ride_bounds() -> tuple[Column, Column]:
     time = F.col("event_timestamp")
     return F.min(F.when(has_status(PICKUP), time)), F.max(F.when(has_status(DROPOFF), time))
